@@ -1,8 +1,9 @@
 """Compare the dictionaries that publishers attached to datasets with the master's fields.
 
 A sheet row and a master row match if they belong to one dataset and have the same normalised,
-non-empty name. Names repeat on both sides, so each side is counted per name before they meet.
-``classified`` is the result of ``classify_attachments``; ``sheets`` are rows of template sheets.
+non-empty name. Names repeat on both sides, so one side is always reduced to a row per name before
+they meet. ``workbooks`` and ``entries`` are the results of ``usable_workbooks`` and
+``dataset_entries``.
 """
 
 from datetime import datetime
@@ -19,12 +20,14 @@ from fieldlore.operators.master import master_scope
 from fieldlore.operators.similarity import within_two_edits
 from fieldlore.scratch import materialize
 
-ENTRY = ["datasetid", "dataset_name", "attachment_url"]
+ATTACHMENT = ["datasetid", "dataset_name", "attachment_url"]
+FIELD = ["datasetid", "name"]
 
 
 def attachment_worklist(master: DataFrame) -> DataFrame:
     """The attached dictionaries that the master knows, each with its ``field_count``."""
-    return count_by(master_scope(master, "valid").where("data_dictionary_attached"), ENTRY, "field_count")
+    attached = master_scope(master, "valid").where("data_dictionary_attached")
+    return count_by(attached, ATTACHMENT, "field_count")
 
 
 def classify_attachments(worklist: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -43,71 +46,65 @@ def classify_attachments(worklist: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
-def _workbooks(classified: DataFrame) -> DataFrame:
-    return classified.where("file_kind = 'xlsx'").select(*ENTRY)
+def usable_workbooks(classified: DataFrame) -> DataFrame:
+    """The attachments whose sheet could be read."""
+    return classified.where("file_kind = 'xlsx'").select(*ATTACHMENT)
 
 
-def _named_fields(master: DataFrame, *columns: str) -> DataFrame:
-    return fill_blanks(master.select("datasetid", normalize_key("field_name").alias("name"), *columns))
-
-
-def _named_rows(sheets: DataFrame) -> DataFrame:
-    name = normalize_key("field_name").alias("name")
-    return sheets.select(F.expr("download_url AS attachment_url"), name, "sheet_row", "field_definition")
-
-
-def _sheet_names(sheets: DataFrame) -> DataFrame:
-    """Per workbook and name: its rows, its undefined rows, and its first and last definition."""
-    entry = "if(field_definition = '', NULL, struct(attachment_url, sheet_row, field_definition))"
-    return (
-        _named_rows(sheets)
-        .groupBy("attachment_url", "name")
-        .agg(
-            F.expr("count(1) AS sheet_rows"),
-            F.expr("count_if(field_definition = '') AS undefined_rows"),
-            F.expr(f"min({entry}) AS first_entry"),
-            F.expr(f"max({entry}) AS last_entry"),
-        )
+def dataset_entries(workbooks: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """The template rows of each dataset's workbooks, with the field name as normalised ``name``."""
+    rows = sheet_rows.select(
+        F.expr("download_url AS attachment_url"),
+        "sheet_row",
+        normalize_key("field_name").alias("name"),
+        "field_definition",
     )
+    return tiled_join(workbooks, rows, ["attachment_url"])
 
 
-def _dataset_sheet_names(classified: DataFrame, sheets: DataFrame, *columns: str) -> DataFrame:
-    links = _workbooks(classified).drop("dataset_name").distinct()
-    names = _sheet_names(sheets).select("attachment_url", "name", *columns)
-    return tiled_join(links, names, ["attachment_url"])
+def _named_fields(master: DataFrame, *columns: str) -> DataFrame:
+    name = normalize_key("field_name").alias("name")
+    return fill_blanks(master.select("datasetid", name, *columns))
 
 
-def attachment_definitions(master: DataFrame, classified: DataFrame, sheets: DataFrame) -> DataFrame:
+def attachment_definitions(master: DataFrame, entries: DataFrame) -> DataFrame:
     """``columnid``, ``status`` and the last ``field_definition`` that a sheet gives the field."""
-    entries = _dataset_sheet_names(classified, sheets.where("field_definition != ''"), "last_entry")
+    last = F.max_by("field_definition", F.struct("attachment_url", "sheet_row"))
     defined = (
-        entries.where("name != ''")
-        .groupBy("datasetid", "name")
-        .agg(F.expr("max(last_entry).field_definition AS field_definition"))
+        entries.where("name != '' AND field_definition != ''")
+        .groupBy(*FIELD)
+        .agg(last.alias("field_definition"))
     )
-    matched = lookup(_named_fields(master, "columnid", "status"), defined, ["datasetid", "name"], "inner")
+    matched = lookup(_named_fields(master, "columnid", "status"), defined, FIELD, "inner")
     return matched.select("columnid", "status", "field_definition")
 
 
-def match_attachment_fields(
-    master: DataFrame, classified: DataFrame, sheets: DataFrame, at: datetime
-) -> DataFrame:
+def match_attachment_fields(master: DataFrame, entries: DataFrame, at: datetime) -> DataFrame:
     """A patch that completes every field that a sheet defines and that is not complete yet."""
-    open_fields = attachment_definitions(master, classified, sheets).where(F.col("status") != rules.COMPLETE)
-    return open_fields.select("columnid", "field_definition", *rules.stamp_status(rules.COMPLETE, at))
+    defined = attachment_definitions(master, entries).where(F.col("status") != rules.COMPLETE)
+    return defined.select("columnid", "field_definition", *rules.stamp_status(rules.COMPLETE, at))
+
+
+def _entry_counts(entries: DataFrame) -> DataFrame:
+    """Per workbook and name: its ``sheet_rows``, and how many of them lack a definition."""
+    return entries.groupBy(*ATTACHMENT, "name").agg(
+        F.expr("count(1) AS sheet_rows"),
+        F.expr("count_if(field_definition = '') AS undefined_rows"),
+    )
 
 
 def only_in_master(
-    master: DataFrame, classified: DataFrame, sheets: DataFrame, global_names: DataFrame
+    master: DataFrame, workbooks: DataFrame, entries: DataFrame, global_names: DataFrame
 ) -> DataFrame:
-    """The non-global fields that a workbook omits, and once per such row those it leaves undefined."""
-    local = lookup(_named_fields(master, "columnid", "dataset_name"), global_names, "name", "left_anti")
-    compared = tiled_join(_workbooks(classified).toDF("datasetid", "_title", "attachment_url"), local, ["datasetid"])
-    listed = _sheet_names(sheets).where("name != ''").select("attachment_url", "name", "undefined_rows")
-    gaps = lookup(compared, listed, ["attachment_url", "name"]).selectExpr(
+    """The non-global fields that a workbook omits or, once per such row, leaves undefined."""
+    titled = master.withColumnRenamed("dataset_name", "title")
+    fields = tiled_join(workbooks, _named_fields(titled, "columnid", "title"), ["datasetid"])
+    local = lookup(fields, global_names, "name", "left_anti")
+    listed = _entry_counts(entries.where("name != ''"))
+    gaps = lookup(local, listed, [*ATTACHMENT, "name"]).selectExpr(
         "columnid",
         "datasetid",
-        "dataset_name",
+        "title AS dataset_name",
         "name AS field_name",
         "undefined_rows IS NOT NULL AS in_sheet",
         "coalesce(undefined_rows, 1) AS times",
@@ -115,35 +112,29 @@ def only_in_master(
     return repeat_rows(gaps, "times")
 
 
-def only_in_attachment(
-    master: DataFrame, classified: DataFrame, sheets: DataFrame, global_names: DataFrame
-) -> DataFrame:
+def only_in_attachment(master: DataFrame, entries: DataFrame, global_names: DataFrame) -> DataFrame:
     """The non-global sheet rows that name no field of their dataset."""
-    local = lookup(_named_rows(sheets).drop("field_definition"), global_names, "name", "left_anti")
-    compared = tiled_join(_workbooks(classified), local, ["attachment_url"])
+    local = lookup(entries, global_names, "name", "left_anti")
     known = _named_fields(master).where("name != ''").distinct()
-    unknown = lookup(compared, known, ["datasetid", "name"], "left_anti")
-    return unknown.selectExpr(*ENTRY, "sheet_row", "name AS field_name")
+    unknown = lookup(local, known, FIELD, "left_anti")
+    return unknown.selectExpr(*ATTACHMENT, "sheet_row", "name AS field_name")
 
 
 def match_report(
-    master: DataFrame, classified: DataFrame, sheets: DataFrame, global_names: DataFrame
+    master: DataFrame, workbooks: DataFrame, entries: DataFrame, global_names: DataFrame
 ) -> DataFrame:
     """How well each workbook matches its dataset. Only ``matched_cnt`` includes global names."""
     is_global = global_names.withColumn("is_global", F.lit(True))
-    workbooks = _workbooks(classified)
-    attached = lookup(_named_fields(master), workbooks.select("datasetid").distinct(), "datasetid", "left_semi")
-    field_names = count_by(attached, ["datasetid", "name"], "fields")
+    field_counts = count_by(_named_fields(master), FIELD, "fields")
     totals = (
-        lookup(field_names, is_global, "name")
+        lookup(field_counts, is_global, "name")
         .groupBy("datasetid")
         .agg(F.expr("sum(if(is_global, 0, fields)) AS local_fields"))
     )
-    listed = _dataset_sheet_names(classified, sheets, "sheet_rows", "undefined_rows")
     sums = (
-        lookup(lookup(listed, is_global, "name"), field_names, ["datasetid", "name"])
+        lookup(lookup(_entry_counts(entries), is_global, "name"), field_counts, FIELD)
         .withColumn("fields", F.expr("if(name = '', 0, coalesce(fields, 0))"))
-        .groupBy("datasetid", "attachment_url")
+        .groupBy(*ATTACHMENT)
         .agg(
             F.expr("sum(fields * sheet_rows) AS matched_cnt"),
             F.expr("sum(if(is_global, 0, fields)) AS listed_fields"),
@@ -152,9 +143,9 @@ def match_report(
             F.expr("sum(if(is_global, 0, sheet_rows)) AS tot_fields_in_attch"),
         )
     )
-    counted = lookup(lookup(workbooks, totals, "datasetid"), sums, ["datasetid", "attachment_url"])
+    counted = lookup(workbooks, totals, "datasetid").join(sums, ATTACHMENT, "left")
     return counted.na.fill(0).selectExpr(
-        *ENTRY,
+        *ATTACHMENT,
         "matched_cnt",
         "local_fields - listed_fields + undefined_pairs AS only_in_master",
         "only_in_attached",
@@ -163,29 +154,29 @@ def match_report(
     )
 
 
-def near_matches(master: DataFrame, classified: DataFrame, sheets: DataFrame) -> DataFrame:
+def near_matches(master: DataFrame, entries: DataFrame) -> DataFrame:
     """For each field that no sheet row names, the closest unclaimed entry within two edits."""
-    listed = (
-        _dataset_sheet_names(classified, sheets, "first_entry")
-        .groupBy("datasetid", "name")
-        .agg(F.expr("min(first_entry) AS entry"), F.expr("true AS in_sheet"))
+    entry = "if(field_definition = '', NULL, struct(attachment_url, sheet_row, field_definition))"
+    listed = entries.groupBy(*FIELD).agg(
+        F.expr(f"min({entry}) AS entry"), F.expr("true AS in_sheet")
     )
-    datasets = _workbooks(classified).select("datasetid").distinct()
+    datasets = entries.select("datasetid").distinct()
     fields = lookup(_named_fields(master, "columnid"), datasets, "datasetid", "left_semi")
-    named = fields.selectExpr("datasetid", "name", "true AS in_master").distinct()
+    named = fields.select(*FIELD).distinct().withColumn("in_master", F.lit(True))
     unmatched = materialize(
-        named.join(listed, ["datasetid", "name"], "full").where(
-            "name != '' AND (in_sheet IS NULL OR (in_master IS NULL AND entry IS NOT NULL))"
-        )
+        named.join(listed, FIELD, "full")
+        .where("name != '' AND (in_sheet IS NULL OR (in_master IS NULL AND entry IS NOT NULL))")
+        .withColumnRenamed("datasetid", "group")
     )
-    sides = [unmatched.where(side).selectExpr("datasetid AS group", "name") for side in ("in_master", "in_sheet")]
-    entries = unmatched.where("in_sheet").selectExpr("datasetid AS group", "name AS right_name", "entry")
+    wanting, unclaimed = unmatched.where("in_master"), unmatched.where("in_sheet")
+    pairs = within_two_edits(wanting.select("group", "name"), unclaimed.select("group", "name"))
+    offers = unclaimed.selectExpr("group", "name AS right_name", "entry")
     closest = (
-        lookup(within_two_edits(*sides), entries, ["group", "right_name"])
+        lookup(pairs, offers, ["group", "right_name"])
         .groupBy(F.expr("group AS datasetid"), F.expr("left_name AS name"))
         .agg(F.expr("min(struct(distance, entry, right_name)) AS best"))
     )
-    return lookup(fields, closest, ["datasetid", "name"], "inner").selectExpr(
+    return lookup(_named_fields(master, "columnid"), closest, FIELD, "inner").selectExpr(
         "columnid",
         "datasetid",
         "name AS field_name",
@@ -193,3 +184,31 @@ def near_matches(master: DataFrame, classified: DataFrame, sheets: DataFrame) ->
         "best.distance AS edit_distance",
         "best.entry.field_definition AS field_definition",
     )
+
+
+def unused_workbooks(attachments: DataFrame, worklist: DataFrame) -> DataFrame:
+    """The catalog's ``.xlsx`` attachments that the master does not use as dictionaries."""
+    listed = (
+        attachments.where(has_extension("attachment_url", "xlsx"))
+        .groupBy(F.expr("dataset_id AS datasetid"), "dataset_name", "attachment_url")
+        .agg(F.expr("bool_or(data_dictionary_attached) AS named_as_dictionary"))
+    )
+    used = worklist.select("datasetid", "attachment_url").distinct()
+    return listed.join(used, used.columns, "left_anti")
+
+
+def definable_fields(master: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per workbook, how many of its dataset's fields it defines, and how many of them need it."""
+    workbook = entries.drop("sheet_row", "name", "field_definition").columns
+    defined = entries.where("name != '' AND field_definition != ''").select(*workbook, "name")
+    lacking = master.withColumn("lacking", ~rules.is_documented(count_attachments=False))
+    fields = (
+        _named_fields(lacking, "lacking")
+        .groupBy(*FIELD)
+        .agg(F.expr("count(1) AS fields"), F.expr("count_if(lacking) AS lacking"))
+    )
+    return (
+        lookup(defined.distinct(), fields, FIELD, "inner")
+        .groupBy(*workbook)
+        .agg(F.expr("sum(fields) AS matched_fields"), F.expr("sum(lacking) AS undefined_fields"))
+    )

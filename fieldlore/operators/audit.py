@@ -9,12 +9,16 @@ from fieldlore.operators.sequences import runs
 
 SUCCESS, FAILED = "success", "failed"
 TOLERANCE_PERCENT = 5
+# The line that a status message has for each load.
+STATUS_LINE = "%s: %s-> Total Rows:%s, Rows Inserted: %s, Link: %s"
 _LINES_PER_PARAGRAPH = 4_096
 
 
 def load_outcome(tolerance_percent: int = TOLERANCE_PERCENT) -> Column:
     """``success`` if the target holds as many rows as were offered, or nearly all were written."""
-    source, written = (F.col(name).cast("decimal(20)") for name in ("source_count", "written_count"))
+    source, written = (
+        F.col(name).cast("decimal(20)") for name in ("source_count", "written_count")
+    )
     close = F.abs(written - source) * 100 <= source * tolerance_percent
     passed = (written == source) | (F.col("stored_count") == F.col("source_count")) | close
     return F.when(passed, SUCCESS).otherwise(FAILED)
@@ -38,6 +42,16 @@ def load_audit(loads: DataFrame) -> DataFrame:
     )
 
 
+def _join_messages(messages: DataFrame, *keys: Column) -> DataFrame:
+    in_order = F.expr("sort_array(collect_list(struct(load_no, message))).message")
+    return messages.groupBy("run_id", "job_name", *keys).agg(
+        F.expr("min(load_no) AS load_no"),
+        F.expr("sum(load_count) AS load_count"),
+        F.expr("sum(failed_count) AS failed_count"),
+        F.array_join(in_order, "\n").alias("message"),
+    )
+
+
 def job_summary(loads: DataFrame, host: str) -> DataFrame:
     """One status message per run of a job, with a line for each of its loads.
 
@@ -45,12 +59,10 @@ def job_summary(loads: DataFrame, host: str) -> DataFrame:
     a few long values instead of every load of a large run.
     """
     shown = ("target_name", "source_count", "written_count", "target_id")
-    texts = [or_empty(F.col(name).cast("string")) for name in shown]
-    line = F.format_string(
-        "%s: %s-> Total Rows:%s, Rows Inserted: %s, Link: http://%s/%s",
-        F.upper("outcome"), *texts[:3], F.lit(host), texts[3],
-    )
-    messages = _judged(loads, "run_id", "job_name", *shown).select(
+    name, offered, written, target = (or_empty(F.col(column).cast("string")) for column in shown)
+    link = F.concat(F.lit(f"http://{host}/"), target)
+    line = F.format_string(STATUS_LINE, F.upper("outcome"), name, offered, written, link)
+    lines = _judged(loads, "run_id", "job_name", *shown).select(
         "run_id",
         "job_name",
         "load_no",
@@ -58,21 +70,22 @@ def job_summary(loads: DataFrame, host: str) -> DataFrame:
         (F.col("outcome") == FAILED).cast("long").alias("failed_count"),
         line.alias("message"),
     )
-    for paragraph in ([F.expr(f"load_no div {_LINES_PER_PARAGRAPH} AS paragraph")], []):
-        messages = messages.groupBy("run_id", "job_name", *paragraph).agg(
-            F.expr("min(load_no) AS load_no"),
-            F.expr("sum(load_count) AS load_count"),
-            F.expr("sum(failed_count) AS failed_count"),
-            F.array_join(F.expr("sort_array(collect_list(struct(load_no, message))).message"), "\n").alias("message"),
-        )
-    subject = "concat(if(failed_count > 0, 'FAILED: ', 'SUCCESS: '), job_name) AS subject"
-    return messages.selectExpr("run_id", "job_name", subject, "load_count", "failed_count", "message")
+    paragraphs = _join_messages(lines, F.expr(f"load_no div {_LINES_PER_PARAGRAPH}"))
+    return _join_messages(paragraphs).selectExpr(
+        "run_id",
+        "job_name",
+        "concat(if(failed_count > 0, 'FAILED: ', 'SUCCESS: '), job_name) AS subject",
+        "load_count",
+        "failed_count",
+        "message",
+    )
 
 
 def failure_streaks(loads: DataFrame, min_length: int = 2) -> DataFrame:
     """The runs of consecutive failed loads of one target, and whether a good load followed."""
     spells = runs(_judged(loads, "target_id", "finished_at"), "target_id", "load_no", "outcome")
-    return spells.where((F.col("head.outcome") == FAILED) & (F.col("row_count") >= min_length)).selectExpr(
+    streaks = spells.where((F.col("head.outcome") == FAILED) & (F.col("row_count") >= min_length))
+    return streaks.selectExpr(
         "target_id",
         "head.load_no AS first_load_no",
         "last_order AS last_load_no",

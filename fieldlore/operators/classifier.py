@@ -13,9 +13,9 @@ from fieldlore.scratch import materialize, snapshot
 from fieldlore.session import side_by_side
 
 FOLDS = 5
-# A token speaks for a label only if it goes with it in at least one of so many uses. That removes
-# noise, and it means that no token has more labels than this.
-MAX_LABELS_PER_TOKEN = 20
+# A token speaks for a label only if it goes with it in at least this share of its uses; rarer
+# pairings are noise.
+MIN_LABEL_SHARE = 0.05
 # The number of imagined uses, spread like the labels overall, that each token starts with.
 SMOOTHING = 2
 # Frequent labels already collect more evidence, so their frequency gets little further weight.
@@ -41,7 +41,7 @@ def _evidence(uses: DataFrame, priors: DataFrame) -> DataFrame:
     against = f"(total - n + {SMOOTHING} * (1 - prior)) / (total + {SMOOTHING}) / (1 - prior)"
     return (
         lookup(lookup(uses, totals, ["token", "fold"]), priors, ["fold", "label"])
-        .where(f"n * {MAX_LABELS_PER_TOKEN} >= total AND n > total * prior")
+        .where(f"n >= total * {MIN_LABEL_SHARE} AND n > total * prior")
         .selectExpr("fold", "token", "label", "prior", f"bigint(-1e6 * ln({against})) AS weight")
     )
 
@@ -51,14 +51,18 @@ def held_out_predictions(examples: DataFrame, tokens: DataFrame) -> DataFrame:
 
     Args:
         examples: One row per ``id``, with its ``group`` and its ``label`` or null.
-        tokens: Distinct rows of ``id`` and ``token``.
+        tokens: The same three columns once for each distinct ``token`` of the example.
 
     Returns:
         ``id``, ``label``, ``predicted`` and a ``confidence`` from 0 to 1. The last two are null
         only if no other group has a label to learn from.
     """
     labelled_group = F.expr("if(label IS NULL, NULL, group)")
-    listed = snapshot(examples, first=F.min(labelled_group), last=F.max(labelled_group))
+    listed, seen = side_by_side(
+        examples.sparkSession,
+        lambda: snapshot(examples, first=F.min(labelled_group), last=F.max(labelled_group)),
+        lambda: materialize(tokens),
+    )
     # Two groups are pinned to different folds, so that even a few never all share one.
     fold = (
         F.when(F.isnull("label"), FOLDS)
@@ -66,13 +70,10 @@ def held_out_predictions(examples: DataFrame, tokens: DataFrame) -> DataFrame:
         .when(F.col("group") == listed.metrics["last"], 1)
         .otherwise(F.pmod(F.hash("group"), F.lit(FOLDS)))
     )
-    folded = listed.rows.select("id", "label", fold.alias("fold"))
-    seen, priors = side_by_side(
-        examples.sparkSession,
-        lambda: materialize(lookup(tokens.selectExpr("id", "xxhash64(token) AS token"), folded, "id", "inner")),
-        lambda: materialize(_priors(folded.where("label IS NOT NULL"))),
-    )
-    evidence = _evidence(_training_counts(seen.where("label IS NOT NULL"), ["token", "label"]), priors)
+    folded, seen = listed.rows.withColumn("fold", fold), seen.withColumn("fold", fold)
+    priors = materialize(_priors(folded.where("label IS NOT NULL")))
+    uses = _training_counts(seen.where("label IS NOT NULL"), ["token", "label"])
+    evidence = materialize(_evidence(uses, priors))
 
     base = f"pow(prior, {PRIOR_WEIGHT})"
     verdicts = (

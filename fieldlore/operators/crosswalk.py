@@ -26,14 +26,14 @@ COVERAGE_COUNTS = {
 
 @dataclass(frozen=True)
 class Agency:
-    """An agency's department in the master, and what its feature classes put before a layer name."""
+    """An agency's department in the master, and the prefix of its feature classes."""
 
     department: str = "Transit Authority"
     class_prefix: str = "tra."
 
 
 def tracked_layers(inventory: DataFrame, agency: Agency) -> DataFrame:
-    """The ``feature_class`` of each tracked layer, with each ``datasetid`` built on it or ``''``."""
+    """Each tracked layer's ``feature_class``, with each ``datasetid`` built on it or ``''``."""
     layer = normalize_key("layer_name")
     feature_class = F.concat(F.lit(agency.class_prefix.lower()), layer)
     return (
@@ -59,8 +59,12 @@ def crosswalk_sources(agency_fields: DataFrame, layers: DataFrame) -> DataFrame:
     )
     keys = ["feature_class", "attribute"]
     partners = count_by(keyed.where("sheet = 'field_defs' AND attribute != ''"), keys, "partners")
-    published = keyed.where("sheet = 'field_list'").where(~F.col("destination_attribute").eqNullSafe(UNPUBLISHED))
-    tracked = lookup(published, layers.select("feature_class").distinct(), "feature_class", "left_semi")
+    published = keyed.where("sheet = 'field_list'").where(
+        ~F.col("destination_attribute").eqNullSafe(UNPUBLISHED)
+    )
+    tracked = lookup(
+        published, layers.select("feature_class").distinct(), "feature_class", "left_semi"
+    )
     return (
         lookup(tracked, partners, keys)
         .groupBy(
@@ -76,14 +80,16 @@ def crosswalk_sources(agency_fields: DataFrame, layers: DataFrame) -> DataFrame:
 
 def layer_fields(master: DataFrame, layers: DataFrame, agency: Agency) -> DataFrame:
     """The agency's master rows, by ``feature_class`` and normalised ``name``."""
-    columns = ("datasetid", "columnid", "dataset_name", "open_data_portal_url", "field_name", "field_type")
+    columns = (
+        "datasetid", "columnid", "dataset_name", "open_data_portal_url", "field_name", "field_type"
+    )
     fields = fill_blanks(master.where(F.col("department") == agency.department), *columns)
     named = fields.withColumn("name", normalize_key("field_name")).where("name != ''")
     return tiled_join(layers.where("datasetid != ''"), named, ["datasetid"])
 
 
 def crosswalk_to_master(entries: DataFrame, fields: DataFrame) -> DataFrame:
-    """One row in the shape of a steward's sheet per defined entry and master field that it names."""
+    """One row in the shape of a steward's sheet per defined entry and field that it names."""
     matched = tiled_join(entries.where("defined"), fields, ["feature_class", "name"]).selectExpr(
         "columnid",
         "dataset_name",
@@ -123,4 +129,6 @@ def crosswalk_coverage(entries: DataFrame, fields: DataFrame) -> DataFrame:
         .agg(*[F.expr(f"sum({amount}) AS {name}") for name, amount in COVERAGE_COUNTS.items()])
     )
     sums = [f"coalesce(sum({name}), 0) AS {name}" for name in COVERAGE_COUNTS]
-    return union_all([classes, classes.selectExpr("true AS is_total", "'' AS feature_class", *sums)])
+    return union_all(
+        [classes, classes.selectExpr("true AS is_total", "'' AS feature_class", *sums)]
+    )

@@ -6,12 +6,15 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from fieldlore.functions import ColumnOrName, quoted
+from fieldlore.session import shuffle_partitions
 
 
-def project(df: DataFrame, keep: Iterable[str] | None = None, drop: Iterable[str] = ()) -> DataFrame:
+def project(
+    df: DataFrame, keep: Iterable[str] | None = None, drop: Iterable[str] = ()
+) -> DataFrame:
     """Keep or drop columns by name, ignoring names that the table lacks."""
     present = set(df.columns) - set(drop)
     wanted = df.columns if keep is None else keep
@@ -36,7 +39,8 @@ def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer recognises as empty."""
-    return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).where("false")
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(*nulls).where("false")
 
 
 def filter_values(
@@ -49,16 +53,9 @@ def filter_values(
 
 def sparsify(df: DataFrame, blanks: Sequence[str] = ("",)) -> DataFrame:
     """Turn the strings in ``blanks``, and NaN, into null, which sparse writers leave out."""
-    listed = ", ".join(f"CAST(X'{blank.encode().hex()}' AS STRING)" for blank in blanks)
-
-    def cell(name: str, kind: Any) -> str:
-        if isinstance(kind, StringType) and blanks:
-            return f"if({name} IN ({listed}), NULL, {name}) AS {name}"
-        if isinstance(kind, DoubleType | FloatType):
-            return f"if(isnan({name}), NULL, {name}) AS {name}"
-        return name
-
-    return df.selectExpr(*[cell(quoted(field.name), field.dataType) for field in df.schema])
+    floats = [name for name, kind in df.dtypes if kind in ("float", "double")]
+    numbers = {name: F.when(~F.isnan(quoted(name)), F.col(quoted(name))) for name in floats}
+    return df.replace(dict.fromkeys(blanks)).withColumns(numbers)
 
 
 def populated_count(columns: Iterable[str]) -> Column:
@@ -127,6 +124,14 @@ def most_frequent(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     )
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all tasks by key, ahead of work that costs far more than their bytes tell.
+
+    The number of partitions is fixed, so that adaptive execution does not merge them again.
+    """
+    return df.repartition(shuffle_partitions(df.sparkSession), *keys)
+
+
 def repeat_rows(df: DataFrame, times: str, chunk: int = 10_000) -> DataFrame:
     """Repeat each row as often as its column ``times`` says, and drop that column.
 
@@ -137,7 +142,7 @@ def repeat_rows(df: DataFrame, times: str, chunk: int = 10_000) -> DataFrame:
         "_start", F.explode(F.sequence(F.lit(0), count - 1, F.lit(chunk)))
     )
     size = F.least(count - F.col("_start"), F.lit(chunk))
-    spread = chunks.repartition(*chunks.columns)
-    return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1), size))).drop(
-        times, "_start", "_copy"
+    copies = spread(chunks, *chunks.columns).withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), size))
     )
+    return copies.drop(times, "_start", "_copy")

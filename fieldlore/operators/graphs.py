@@ -30,7 +30,9 @@ def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     pointers = arcs.groupBy("node").agg(lowest.alias("next"))
     walk = pointers
     for _ in range(3):
-        walk = lookup(walk.selectExpr("node", "next AS last"), pointers.toDF("last", "next"), "last")
+        walk = lookup(
+            walk.selectExpr("node", "next AS last"), pointers.toDF("last", "next"), "last"
+        )
     return walk.selectExpr("node", "least(last, next) AS leader")
 
 
@@ -55,9 +57,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = levels.pop().selectExpr("node", f"struct({len(levels)} AS level, leader) AS label")
     while levels:
         above = lookup(levels.pop(), labels.toDF("leader", "label"), "leader")
-        labels = above.selectExpr("node", f"coalesce(label, struct({len(levels)} AS level, leader)) AS label")
+        labels = above.selectExpr(
+            "node", f"coalesce(label, struct({len(levels)} AS level, leader)) AS label"
+        )
     labels = materialize(labels)
-    totals = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    totals = labels.groupBy("label").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     return lookup(labels, totals, "label").drop("label")
 
 

@@ -42,17 +42,18 @@ def latest_hits(catalog: DataFrame, *columns: Column | str) -> DataFrame:
     return last_per_key(hits, ["view_id"], "hit_no")
 
 
-def latest_views(catalog: DataFrame) -> DataFrame:
-    """Each view's last hit, with all that the field table needs of it."""
+def latest_views(catalog: DataFrame, with_columns: bool = True) -> DataFrame:
+    """Each view's last hit, with what the field table needs of it.
+
+    Map views take their name, times and columns from a layer, so they need no ``with_columns``.
+    """
     return latest_hits(
         catalog,
-        "view_name",
         "view_type",
         "flags",
-        *VIEW_TIMES,
-        "view_columns",
         F.get("child_views", 0).alias("childview"),
         portal.publishing_department("metadata.custom_fields").alias("department"),
+        *(["view_name", *VIEW_TIMES, "view_columns"] if with_columns else []),
     )
 
 
@@ -66,7 +67,8 @@ def view_sightings(hits: DataFrame) -> DataFrame:
         ), hit_no) AS last"""
     )
     seen = hits.groupBy("view_id").agg(last, F.expr("count(1) AS times_seen")).select("*", "last.*")
-    return seen.select("view_id", "page_no", "times_seen", "view_name", "view_type", "column_count", "attachment_count")
+    described = ("view_name", "view_type", "column_count", "attachment_count")
+    return seen.select("view_id", "page_no", "times_seen", *described)
 
 
 def filter_views(views: DataFrame, view_types: Sequence[str] = DATASET_VIEW_TYPES) -> DataFrame:
@@ -102,15 +104,29 @@ def tabular_fields(views: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return explode_columns(filter_views(views, ["tabular"]), carry)
 
 
+def views_with_fields(views: DataFrame) -> DataFrame:
+    """The ``systemid`` of each view for which ``explode_columns`` gives a row."""
+    named = views.where(F.array_max("view_columns.api_name") != "")
+    return named.selectExpr("view_id AS systemid")
+
+
 def view_details(documents: DataFrame) -> DataFrame:
-    """Read ``requested_id, body`` pairs as views. All is null for a malformed body."""
-    detail = F.try_variant_get(parse_object("body"), "$", VIEW_DOCUMENT).cast(_VIEW_DETAIL)
-    return documents.select("requested_id", F.inline(F.array(detail)))
+    """Read ``requested_id, body`` pairs as views.
+
+    A ``malformed`` body, which is not one well-formed JSON object, gives nulls and is kept.
+    """
+    detail = F.try_variant_get("document", "$", VIEW_DOCUMENT).cast(_VIEW_DETAIL)
+    return documents.withColumn("document", parse_object("body")).select(
+        "requested_id",
+        F.expr("document IS NULL AS malformed"),
+        F.expr("if(document IS NULL, body, NULL) AS body"),
+        F.inline(F.array(detail)),
+    )
 
 
-def malformed_documents(documents: DataFrame) -> DataFrame:
-    """The documents whose body is not one well-formed JSON object."""
-    return documents.where(parse_object("body").isNull())
+def malformed_documents(details: DataFrame) -> DataFrame:
+    """``requested_id`` and ``body`` of the ``view_details`` that could not be read."""
+    return details.where("malformed").select("requested_id", "body")
 
 
 def child_requests(views: DataFrame) -> DataFrame:
@@ -120,23 +136,23 @@ def child_requests(views: DataFrame) -> DataFrame:
     )
 
 
+def layered_views(views: DataFrame, details: DataFrame) -> DataFrame:
+    """The map views with the columns, name and times of their first layer."""
+    return lookup(child_requests(views), details, "requested_id", "inner")
+
+
 def expand_geo_columns(views: DataFrame, details: DataFrame) -> DataFrame:
-    """The fields of map views: the first layer's columns, name and times under the map's id."""
-    return explode_columns(lookup(child_requests(views), details, "requested_id", "inner"))
+    """The fields of map views: the first layer's columns under the map's id and department."""
+    return explode_columns(layered_views(views, details))
 
 
-def geo_views_without_columns(views: DataFrame, documents: DataFrame) -> DataFrame:
+def geo_views_without_columns(views: DataFrame, details: DataFrame) -> DataFrame:
     """The map views whose layer gave no usable document, with the ``reason``."""
-    parsed = documents.select("requested_id", parse_object("body").alias("document"))
-    answers = parsed.select(
-        "requested_id",
-        F.col("document").isNotNull().alias("well_formed"),
-        F.array_size(F.try_variant_get("document", "$.columns", "array<variant>")).alias("columns"),
-    )
+    answers = details.selectExpr("requested_id", "malformed", "array_size(view_columns) AS columns")
     reason = (
-        F.when(F.col("childview").isNull(), "no child view")
-        .when(F.col("well_formed").isNull(), "no document")
-        .when(~F.col("well_formed"), "malformed document")
+        F.when(F.isnull("childview"), "no child view")
+        .when(F.isnull("malformed"), "no document")
+        .when(F.col("malformed"), "malformed document")
         .when(F.zeroifnull("columns") == 0, "no columns")
     )
     judged = lookup(child_requests(views), answers, "requested_id")

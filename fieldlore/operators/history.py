@@ -7,8 +7,7 @@ from fieldlore.functions import rules
 from fieldlore.functions.text import is_filled
 from fieldlore.operators.frames import fill_blanks
 from fieldlore.operators.joins import lookup
-from fieldlore.operators.sequences import exact_median, runs
-from fieldlore.scratch import materialize
+from fieldlore.operators.sequences import rank_within, ranked_median, runs
 
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -30,7 +29,7 @@ def status_history(queue: DataFrame) -> DataFrame:
 
 
 def review_waits(queue: DataFrame) -> DataFrame:
-    """Each field's ``hours`` from its first review request to the next answer, null without one."""
+    """Each field's ``hours`` from its first review request to the next answer, if there is one."""
     timed = queue.where("sent_at IS NOT NULL AND columnid IS NOT NULL")
     requests = (
         timed.where(F.col("status") == rules.FOR_REVIEW)
@@ -49,14 +48,18 @@ def review_waits(queue: DataFrame) -> DataFrame:
 
 
 def review_turnaround(queue: DataFrame, master: DataFrame) -> DataFrame:
-    """Per department: requested and answered fields, and the mean, exact median and longest wait."""
+    """Per department: requested and answered fields, and the mean, exact median and longest wait.
+
+    Equal waits are ordered by field, so that even very many of them are ranked by several tasks.
+    """
     departments = fill_blanks(master, "columnid", "department")
-    waits = materialize(review_waits(queue).join(departments, "columnid").drop("columnid"))
-    totals = waits.groupBy("department").agg(
+    waits = review_waits(queue).join(departments, "columnid")
+    marked = waits.withColumn("answered", F.isnotnull("hours"))
+    ranked = rank_within(marked, ["department", "answered"], ["hours", "columnid"])
+    return ranked.groupBy("department").agg(
         F.expr("count(1) AS requested_fields"),
         F.expr("count(hours) AS answered_fields"),
         F.expr("avg(hours) AS mean_hours"),
+        ranked_median("hours").alias("median_hours"),
         F.expr("max(hours) AS max_hours"),
     )
-    medians = exact_median(waits, ["department"], "hours", "median_hours")
-    return totals.join(medians, "department", "left").select(*totals.columns[:-1], "median_hours", "max_hours")

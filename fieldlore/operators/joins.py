@@ -6,13 +6,17 @@ is under the session's threshold, and shuffles it otherwise.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlore.functions import quoted
-from fieldlore.operators.frames import count_by, rename
+from fieldlore.operators.frames import rename, spread, union_all
+from fieldlore.scratch import snapshot
 from fieldlore.session import shuffle_partitions
 
+# Tiles reach their tasks by hash, so it takes several per task to load the tasks evenly.
+TILES_PER_TASK = 8
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left"
@@ -32,26 +36,49 @@ def lookup(
     return rows.join(rename(table, theirs), F.expr(same), how).drop(*theirs.values())
 
 
+def _crowded_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_pairs: int
+) -> DataFrame:
+    """The keys that give over ``tile_pairs`` rows, with their number of tiles and larger side."""
+    mentions = union_all(
+        side.select(*keys, F.lit(is_left).alias("_left"))
+        for side, is_left in ((left, True), (right, False))
+    )
+    counts = (
+        mentions.dropna()
+        .groupBy(*keys)
+        .agg(F.expr("count_if(_left) AS _lefts"), F.expr("count_if(NOT _left) AS _rights"))
+    )
+    needed = F.col("_lefts") / tile_pairs * F.col("_rights")
+    useful = F.lit(TILES_PER_TASK * shuffle_partitions(left.sparkSession))
+    return counts.where(needed > 1).select(
+        *keys,
+        F.ceil(F.least(needed, useful)).alias("_tiles"),
+        F.expr("_lefts >= _rights AS _left_is_larger"),
+    )
+
+
 def tiled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 500
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_pairs: int = 10_000
 ) -> DataFrame:
     """Inner join for keys that may repeat on both sides, where the output outgrows the input.
 
-    Adaptive execution judges partitions by their input and would miss that. So a key's left rows
-    are hashed into tiles of about ``tile_rows``, its right rows are copied to each tile, and the
-    tiles are spread over all tasks. The result equals that of a plain join.
+    Adaptive execution judges partitions by their input and would miss that, so the keys are
+    counted first. Where one gives over ``tile_pairs`` rows, its larger side is dealt into tiles by
+    each row's hash, its smaller side is copied to every tile, and the tiles are spread over all
+    tasks. The result equals that of a plain join.
     """
-    crowded = (
-        count_by(left, keys, "_rows")
-        .where(F.col("_rows") > tile_rows)
-        .select(*keys, F.ceil(F.col("_rows") / tile_rows).alias("_tiles"))
-    )
-    tiles = F.coalesce("_tiles", F.lit(1))
-    one_tile = F.pmod(F.xxhash64(*left.columns), tiles)
-    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-    on, tasks = [*keys, "_tile"], shuffle_partitions(left.sparkSession)
-    dealt, copied = (
-        lookup(side, crowded, keys).withColumn("_tile", tile).drop("_tiles").repartition(tasks, *on)
-        for side, tile in ((left, one_tile), (right, every_tile))
-    )
-    return dealt.join(copied, on).drop("_tile")
+    crowded = snapshot(_crowded_keys(left, right, keys, tile_pairs))
+    if not crowded.count:
+        return left.join(right, list(keys))
+
+    on, tiles = [*keys, "_tile"], F.coalesce("_tiles", F.lit(1))
+
+    def tiled(side: DataFrame, is_dealt: Column) -> DataFrame:
+        one_tile = F.array(F.pmod(F.xxhash64(*side.columns), tiles))
+        tile = F.explode(F.when(is_dealt, one_tile).otherwise(F.sequence(F.lit(0), tiles - 1)))
+        placed = lookup(side, crowded.rows, keys).select(*side.columns, tile.alias("_tile"))
+        return spread(placed, *on)
+
+    deal_left = F.col("_left_is_larger")
+    return tiled(left, deal_left).join(tiled(right, ~deal_left), on).drop("_tile")

@@ -1,217 +1,86 @@
-"""Learn from the words in names and definitions: types, departments, glossary terms and topics."""
+"""Learn type flags, type labels and departments from the words in names and definitions."""
 
-from math import isqrt, log
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlore.functions import rules
-from fieldlore.functions.text import normalize_key, or_empty, or_null, words
-from fieldlore.operators import lookups as lists
+from fieldlore.functions.text import or_empty, or_null, words
 from fieldlore.operators.classifier import held_out_predictions
-from fieldlore.operators.frames import count_by, fill_blanks, most_frequent, union_all
+from fieldlore.operators.frames import count_by, fill_blanks, spread
 from fieldlore.operators.joins import lookup
-from fieldlore.operators.master import master_scope
-from fieldlore.scratch import materialize, snapshot
-from fieldlore.session import shuffle_partitions
-
-# The size of the topic model: it holds a weight for each of these words in each topic.
-MAX_TOPIC_WORDS = 20_000
-MAX_TOPICS = 40
-# A word that the definitions of more terms share says nothing about any of them.
-MAX_TERMS_PER_WORD = 3
-
-
-def _tagged(tag: str, tokens: Column) -> Column:
-    return F.transform(tokens, lambda token: F.concat(F.lit(f"{tag}:"), token))
-
+from fieldlore.scratch import materialize
 
-def _spread(master: DataFrame, *columns: str) -> DataFrame:
-    """The given columns, spread over all tasks because splitting text into words is slow."""
-    return master.select("columnid", *columns).repartition(shuffle_partitions(master.sparkSession), "columnid")
+EXAMPLE = ("id", "group", "label")
 
 
-def _field_tokens(master: DataFrame, *categories: str) -> DataFrame:
-    """Each field's words, its whole names, and their last words, which often give the kind away."""
-    parts = [_tagged("text", words("field_definition"))]
-    for name in ("field_name", "api_key"):
-        whole = F.array(F.array_join(words(name), " "))
-        parts += [_tagged("word", words(name)), _tagged("name", whole), _tagged(name, F.slice(words(name), -1, 1))]
-    parts += [_tagged(name, F.array(or_empty(name))) for name in categories]
-    fields = _spread(master, "field_name", "api_key", "field_definition", *categories)
-    return fields.select(F.expr("columnid AS id"), F.explode(F.array_distinct(F.concat(*parts))).alias("token"))
+def _tagged(tag: str, texts: Column) -> Column:
+    """An array of texts as token numbers, which differ from those under any other ``tag``."""
+    return F.transform(texts, lambda text: F.xxhash64(F.lit(tag), text))
 
 
-def _field_examples(master: DataFrame, label: Column) -> DataFrame:
-    return master.select(F.expr("columnid AS id"), or_empty("datasetid").alias("group"), label.alias("label"))
+def _predict_for_fields(master: DataFrame, label: Column, *categories: str) -> DataFrame:
+    """Learn from each field's words, its whole names, and their last words, which tell the most."""
+    names = ("field_name", "api_key")
+    fields = master.select(
+        F.expr("columnid AS id"),
+        or_empty("datasetid").alias("group"),
+        label.alias("label"),
+        "field_definition",
+        *names,
+        *categories,
+    )
+    split = spread(fields, "id").withColumns(
+        {name: words(name) for name in (*names, "field_definition")}
+    )
+    kinds = {
+        "text": F.col("field_definition"),
+        "word": F.concat(*names),
+        "name": F.array(*[F.array_join(name, " ") for name in names]),
+        **{name: F.slice(name, -1, 1) for name in names},
+        **{name: F.array(or_empty(name)) for name in categories},
+    }
+    tokens = F.array_distinct(F.concat(*[_tagged(*kind) for kind in kinds.items()]))
+    return held_out_predictions(
+        fields.select(*EXAMPLE), split.select(*EXAMPLE, F.explode(tokens).alias("token"))
+    )
 
 
 def predict_type_flags(master: DataFrame) -> DataFrame:
     """``held_out_predictions`` of whether each field is a category or a unique identifier."""
     flag = F.col("field_type_flag")
-    examples = _field_examples(master, F.when(flag.isin(*rules.TYPE_FLAGS), flag))
-    return held_out_predictions(examples, _field_tokens(master, "field_type"))
+    return _predict_for_fields(master, F.when(flag.isin(*rules.TYPE_FLAGS), flag), "field_type")
 
 
 def predict_field_types(master: DataFrame, field_types: DataFrame) -> DataFrame:
     """``held_out_predictions`` of each field's type label from its names and definition."""
-    typed = lookup(master, field_types.selectExpr("field_type", "field_type AS listed_type"), "field_type")
-    return held_out_predictions(_field_examples(typed, F.col("listed_type")), _field_tokens(master))
+    listed = field_types.withColumn("listed_type", F.col("field_type"))
+    return _predict_for_fields(lookup(master, listed, "field_type"), F.col("listed_type"))
 
 
-def _dataset_departments(master: DataFrame) -> DataFrame:
-    """Each dataset's most frequent ``department``, or null."""
-    rows = master.where(rules.names_a_dataset()).select("datasetid", or_null("department").alias("department"))
-    return rows.select("datasetid").distinct().join(most_frequent(rows, ["datasetid"], "department"), "datasetid", "left")
+def dataset_departments(master: DataFrame) -> DataFrame:
+    """Each dataset's most frequent ``department``, or null; ties go to the smallest."""
+    rows = fill_blanks(master.where(rules.names_a_dataset()), "datasetid", "department")
+    best_first = F.expr("struct(department = '', -votes, department)")
+    votes = count_by(rows, rows.columns, "votes").groupBy("datasetid")
+    return votes.agg(or_null(F.min_by("department", best_first)).alias("department"))
 
 
-def _dataset_words(master: DataFrame) -> DataFrame:
+def dataset_words(master: DataFrame) -> DataFrame:
     """The distinct words of each dataset, by the ``source`` column in which they occur."""
-    sources = ("dataset_name", "field_name", "field_definition")
-    texts = _spread(master.where(rules.names_a_dataset()), "datasetid", *sources).select(
-        "datasetid", F.posexplode(F.array(*sources)).alias("source", "text")
+    sources = F.array("dataset_name", "field_name", "field_definition")
+    texts = master.where(rules.names_a_dataset()).select(
+        "datasetid", F.posexplode(sources).alias("source", "text")
     )
-    return texts.select("datasetid", "source", F.explode(words("text")).alias("word")).distinct()
+    distinct = texts.where("text != ''").distinct()
+    return distinct.select("datasetid", "source", F.explode(words("text")).alias("word")).distinct()
 
 
 def predict_departments(master: DataFrame) -> DataFrame:
-    """``held_out_predictions`` of each dataset's department from its name, fields and definitions."""
-    examples = _dataset_departments(master).selectExpr("datasetid AS id", "datasetid AS group", "department AS label")
-    tokens = _dataset_words(master).selectExpr("datasetid AS id", "concat(source, ':', word) AS token")
-    return held_out_predictions(examples, tokens)
-
-
-def _channel_words(df: DataFrame, keys: list[str], name: str, text: str) -> DataFrame:
-    """The distinct words of a name (``channel`` 0) and of a text (``channel`` 1)."""
-    texts = df.select(*keys, F.posexplode(F.array(name, text)).alias("channel", "text"))
-    return texts.select(*keys, "channel", F.explode(F.array_distinct(words("text"))).alias("word"))
-
-
-def _term_words(lookups: DataFrame) -> DataFrame:
-    """``term``, ``phrase``, ``channel``, ``word`` and ``stress`` for all that describes a term.
-
-    Names are compared with the term and each spelling. Definitions are compared with the term's
-    definition, in which the term's own words are stressed.
-    """
-    terms = lists.term_definitions(lookups).where("term != ''")
-    spellings = lists.term_spellings(lookups, terms).selectExpr("term", "field_name AS phrase")
-    phrases = union_all([spellings, terms.selectExpr("term", "term AS phrase")]).distinct()
-    names = phrases.select("*", F.explode(F.array_distinct(words("phrase"))).alias("word"))
-    described = _channel_words(terms, ["term"], "term", "term_definition")
-    shared = count_by(described.where("channel = 1"), ["word"], "terms")
-    texts = (
-        lookup(described, shared, "word")
-        .where(f"channel = 0 OR terms <= {MAX_TERMS_PER_WORD}")
-        .groupBy("term", "word")
-        .agg(F.expr("max(if(channel = 0, 4, 1)) AS stress"))
-    )
-    return union_all(
-        [names.selectExpr("*", "0 AS channel", "1 AS stress"), texts.selectExpr("*", "1 AS channel", "term AS phrase")]
-    )
-
-
-def glossary_matches(master: DataFrame, lookups: DataFrame, min_score: float = 0.6) -> DataFrame:
-    """The likeliest term for each public field whose name is no glossary spelling in any case.
-
-    ``name_similarity`` and ``definition_similarity`` are cosines over words weighted by rarity.
-    ``score`` is their mean. A field without a definition is judged by its name, with a discount.
-    """
-    public = master_scope(master, "public").withColumn("name", normalize_key("field_name"))
-    unlisted = lookup(public, lists.global_names(lookups), "name", "left_anti")
-    fields = snapshot(_spread(unlisted, "datasetid", "field_name", "field_definition"))
-    used = _channel_words(fields.rows, ["columnid"], "field_name", "field_definition")
-    uses = materialize(count_by(used, ["channel", "word"], "uses"))
-    rarity = f"ln(1 + {fields.count} / (coalesce(uses, 0) + 1))"
-
-    def weighted(rows: DataFrame, stress: str = "1") -> DataFrame:
-        return lookup(rows, uses, ["channel", "word"]).withColumn("weight", F.expr(f"{stress} * {rarity}"))
-
-    def lengths(rows: DataFrame, keys: list[str]) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.expr("sqrt(sum(weight * weight)) AS length"))
-
-    profile, field = ["term", "phrase", "channel"], ["columnid", "channel"]
-    terms, vectors = weighted(materialize(_term_words(lookups)), "stress"), weighted(used)
-    units = lookup(terms, lengths(terms, profile), profile).selectExpr(*profile, "word", "weight / length AS unit")
-    products = (
-        lookup(vectors, units, ["channel", "word"], "inner")
-        .groupBy("columnid", *profile)
-        .agg(F.expr("sum(weight * unit) AS product"))
-    )
-    similarities = (
-        lookup(products, lengths(vectors, field), field)
-        .groupBy("columnid", "term")
-        .agg(
-            F.expr("bround(max(if(channel = 0, product / length, 0)), 6) AS name_similarity"),
-            F.expr("bround(max(if(channel = 1, product / length, 0)), 6) AS definition_similarity"),
-        )
-    )
-    score = "if(field_definition = '', 0.85 * name_similarity, (name_similarity + definition_similarity) / 2)"
-    return (
-        similarities.join(fields.rows, "columnid")
-        .withColumn("score", F.expr(score))
-        .where(F.col("score") >= min_score)
-        .groupBy("columnid", "datasetid", "field_name")
-        .agg(F.expr("max_by(struct(term, score, name_similarity, definition_similarity), struct(score, term)) AS best"))
-        .select("columnid", "datasetid", "field_name", "best.*")
-    )
-
-
-def _topic_assignments(uses: DataFrame, datasets: int, topics: int) -> DataFrame | None:
-    """``datasetid``, ``topic_id`` and ``topic_label``, or None if the words tell nothing apart."""
-    telling = count_by(uses, ["word"], "datasets").where(F.col("datasets").between(2, max(10, datasets // 8)))
-    vocabulary = telling.orderBy(F.desc("datasets"), "word").take(MAX_TOPIC_WORDS)
-    if len(vocabulary) < 2:
-        return None
-    known = [row.word for row in vocabulary]
-    # Only words of the vocabulary are gathered, which bounds each dataset's list.
-    bags = (
-        lookup(uses, telling.orderBy(F.desc("datasets"), "word").limit(MAX_TOPIC_WORDS), "word", "left_semi")
-        .groupBy("datasetid")
-        .agg(F.expr("flatten(collect_list(array_repeat(word, int(sources)))) AS words"))
-    )
-    counted = CountVectorizerModel.from_vocabulary(known, "words", "counts").transform(bags)
-    rarity = [log(1 + datasets / row.datasets) for row in vocabulary]
-    scaled = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features").transform(counted)
-    vectors = materialize(scaled.select("datasetid", "features").sortWithinPartitions("datasetid"))
-
-    model = KMeans(k=topics, distanceMeasure="cosine", predictionCol="topic_id", maxIter=12, seed=1).fit(vectors)
-    labels = [
-        ", ".join(known[n] for n in (-centre).argsort(kind="stable")[:5] if centre[n] > 0)
-        for centre in model.clusterCenters()
-    ]
-    return model.transform(vectors).select("datasetid", "topic_id", F.get(F.lit(labels), "topic_id").alias("topic_label"))
-
-
-def dataset_topics(master: DataFrame, topics: int | None = None) -> DataFrame:
-    """Each dataset's subject area, with its department and how much of it is undocumented.
-
-    Datasets are clustered by the cosine of their rarity-weighted words, and a topic is labelled
-    with its five strongest words. A dataset that has only commonplace words gets topic -1.
-    """
-    sizes = snapshot(
-        master.where(rules.names_a_dataset())
-        .groupBy("datasetid")
-        .agg(
-            F.expr("max(dataset_name) AS dataset_name"),
-            F.expr("count(1) AS field_count"),
-            F.count_if(~rules.is_documented()).alias("undocumented_fields"),
+    """``held_out_predictions`` of each dataset's department from its name and its fields' text."""
+    examples = materialize(
+        dataset_departments(master).selectExpr(
+            "datasetid AS id", "datasetid AS group", "department AS label"
         )
-        .join(_dataset_departments(master), "datasetid")
-    )
-    long_words = _dataset_words(master).where("length(word) > 2")
-    uses = materialize(count_by(long_words, ["datasetid", "word"], "sources"))
-    assigned = _topic_assignments(uses, sizes.count, topics or min(MAX_TOPICS, max(2, isqrt(sizes.count))))
-    if assigned is None:
-        assigned = sizes.rows.selectExpr("datasetid", "-1 AS topic_id", "'' AS topic_label")
-    return fill_blanks(
-        sizes.rows.join(assigned, "datasetid", "left").na.fill(-1, ["topic_id"]),
-        "datasetid",
-        "dataset_name",
-        "department",
-        "topic_id",
-        "topic_label",
-        "field_count",
-        "undocumented_fields",
     )
+    tokens = dataset_words(master).selectExpr("datasetid AS id", "xxhash64(source, word) AS token")
+    return held_out_predictions(examples, lookup(tokens, examples, "id", "inner"))

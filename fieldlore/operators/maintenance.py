@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from fieldlore.functions import rules
 from fieldlore.functions.documents import parse_object, string_at
-from fieldlore.functions.text import is_filled, last_filled, or_empty, or_null
-from fieldlore.operators.frames import distinct_keys, filter_values
+from fieldlore.functions.text import is_filled, or_empty, or_null
+from fieldlore.operators.frames import distinct_keys, filter_values, union_all
 from fieldlore.operators.joins import lookup
 
 
@@ -70,46 +70,33 @@ def restore_documented(master: DataFrame) -> DataFrame:
 
 
 def portal_descriptions(fields: DataFrame) -> DataFrame:
-    """Every field on the portal with its last description, which is null if it never had one."""
+    """The last description that is not blank, as ``field_definition``, of each field with one."""
     return (
-        fields.where("columnid IS NOT NULL")
+        fields.where(F.isnotnull("columnid") & is_filled("field_description"))
         .groupBy("columnid")
-        .agg(last_filled("field_description", "row_no").alias("field_definition"))
+        .agg(F.max_by("field_description", "row_no").alias("field_definition"))
     )
 
 
-def portal_patch(master: DataFrame, fields: DataFrame, at: datetime) -> DataFrame:
-    """One patch that copies portal descriptions and marks fields that left the portal.
+def _open_to_portal(master: DataFrame) -> DataFrame:
+    """The keys of the fields that the portal may change: all but those with a curated text."""
+    valid = master.where(rules.is_valid())
+    return filter_values(valid, "status", rules.CURATED, negate=True).select("columnid")
 
-    Fields with a curated definition get neither. One join serves both kinds of change.
-    """
-    eligible = filter_values(master.where(rules.is_valid()), "status", rules.CURATED, negate=True)
-    portal = portal_descriptions(fields).withColumn("on_portal", F.lit(True))
-    described, vanished = F.isnotnull("field_definition"), F.isnull("on_portal")
-    entered = F.struct(
-        "field_definition",
-        *rules.stamp_status(rules.ENTERED_ON_PORTAL, at),
-        F.lit(True).alias("field_documented"),
-    )
-    return (
-        eligible.select("columnid")
-        .join(portal, "columnid", "left")
-        .where(described | vanished)
-        .select(
-            "columnid",
-            F.when(described, entered).alias("entered"),
-            F.when(vanished, True).alias("privateordeleted"),
-        )
-        .select("columnid", "entered.*", "privateordeleted")
+
+def portal_definition_patch(master: DataFrame, fields: DataFrame, at: datetime) -> DataFrame:
+    """A patch that takes over the descriptions entered on the portal."""
+    described = _open_to_portal(master).join(portal_descriptions(fields), "columnid")
+    return described.select(
+        "*", *rules.stamp_status(rules.ENTERED_ON_PORTAL, at), F.expr("true AS field_documented")
     )
 
 
-def portal_definition_patch(master: DataFrame, fields: DataFrame, at: datetime) -> DataFrame:
-    """The part of ``portal_patch`` that copies descriptions."""
-    patch = portal_patch(master, fields, at)
-    return patch.where("field_definition IS NOT NULL").drop("privateordeleted")
+def tombstone_patch(master: DataFrame, fields: DataFrame) -> DataFrame:
+    """A patch that marks the fields that left the portal as private or deleted."""
+    return stale_fields(_open_to_portal(master), fields).withColumn("privateordeleted", F.lit(True))
 
 
-def tombstone_patch(master: DataFrame, fields: DataFrame, at: datetime) -> DataFrame:
-    """The part of ``portal_patch`` that marks fields as private or deleted."""
-    return portal_patch(master, fields, at).where("privateordeleted").select("columnid", "privateordeleted")
+def portal_patch(master: DataFrame, fields: DataFrame, at: datetime) -> DataFrame:
+    """Both of the portal's patches as one; no field is in both."""
+    return union_all([portal_definition_patch(master, fields, at), tombstone_patch(master, fields)])

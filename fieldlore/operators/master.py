@@ -120,7 +120,7 @@ def with_owners(rows: DataFrame, owners: DataFrame) -> DataFrame:
 
 
 def fields_without_ids(fields: DataFrame) -> DataFrame:
-    """The field rows that cannot enter the master because their own or their dataset's id is blank."""
+    """The field rows that cannot enter the master: their own or their dataset's id is blank."""
     return fields.where(~(is_filled("columnid") & is_filled("systemid")))
 
 
@@ -130,7 +130,9 @@ def master_base(fields: DataFrame, owners: DataFrame) -> DataFrame:
         is_filled("columnid") & is_filled("systemid")
     )
     loads = rename(usable.select("columnid", "row_no", *FIELD_COLUMNS), FIELD_COLUMNS)
-    return with_owners(collapse_patches(sparsify(loads), "columnid", "row_no").drop("row_no"), owners)
+    return with_owners(
+        collapse_patches(sparsify(loads), "columnid", "row_no").drop("row_no"), owners
+    )
 
 
 def resolve_department(master: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -143,7 +145,7 @@ def resolve_department(master: DataFrame, lookups: DataFrame) -> DataFrame:
 
 
 def tag_global_fields(master: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Mark fields whose exact name has a glossary term, and give them the term and its definition."""
+    """Give the fields whose exact name has a glossary term that term and its definition."""
     definitions = lists.term_definitions(lookups)
     termed = lookup(master, lists.term_spellings(lookups, definitions), "field_name")
     tags = {
@@ -193,7 +195,9 @@ def master_patch(built: DataFrame) -> DataFrame:
     of a field that is not global.
     """
     glossary_text = F.expr("if(global_field, global_field_definition, '')")
-    return sparsify(built.drop("field_definition")).withColumn("global_field_definition", glossary_text)
+    return sparsify(built.drop("field_definition")).withColumn(
+        "global_field_definition", glossary_text
+    )
 
 
 def changed_cells(master: DataFrame, patch: DataFrame) -> DataFrame:
@@ -207,7 +211,9 @@ def changed_cells(master: DataFrame, patch: DataFrame) -> DataFrame:
     return (
         master.alias("stored")
         .join(patch.alias("patch"), "columnid")
-        .selectExpr("columnid", f"stack({len(names)}, {cells}) AS (column_name, old_value, new_value)")
+        .selectExpr(
+            "columnid", f"stack({len(names)}, {cells}) AS (column_name, old_value, new_value)"
+        )
         .where("old_value != new_value")
         .selectExpr(
             "*",

@@ -39,7 +39,9 @@ def json_leaves(documents: DataFrame, key: str, column: str) -> DataFrame:
     nodes = documents.where(parse_object(text).isNotNull()).select(
         F.col(key).alias("id"),
         F.lit(column).alias("path"),
-        F.regexp_replace(F.regexp_replace(text, r"\A\s+", ""), _JSON_STRING, f'"{_MARK}$1"').alias("value"),
+        F.regexp_replace(
+            F.regexp_replace(text, r"\A\s+", ""), _JSON_STRING, f'"{_MARK}$1"'
+        ).alias("value"),
     )
     value, found = F.col("value"), []
     is_object, is_list = value.startswith("{"), value.startswith("[")
@@ -54,7 +56,9 @@ def json_leaves(documents: DataFrame, key: str, column: str) -> DataFrame:
     return union_all(found).select(
         F.col("id").alias(key),
         F.col("path").alias("attribute_path"),
-        F.when(value.startswith(_MARK), F.substr(value, F.lit(2))).when(~is_list, value).alias("attribute_value"),
+        F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
+        .when(~is_list, value)
+        .alias("attribute_value"),
         F.when(is_list, F.json_array_length(value)).alias("element_count"),
     )
 

@@ -63,7 +63,9 @@ def upsert(
         raise ValueError(f"the patch sets columns that the table lacks: {unknown}")
 
     cells = patch.selectExpr(quoted(key), f"struct({', '.join(map(quoted, given))}) AS _patch")
-    joined = target.selectExpr("*", "true AS _stored").join(cells, key, "full" if insert else "left")
+    joined = target.selectExpr("*", "true AS _stored").join(
+        cells, key, "full" if insert else "left"
+    )
     time_texts = [
         name for name in given if (given[name], stored[name]) == (StringType(), TimestampType())
     ]
@@ -86,6 +88,14 @@ def delete_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table.join(keys, keys.columns, "left_anti").selectExpr(*map(quoted, table.columns))
 
 
+def differing_rows(old: DataFrame, new: DataFrame, key: str, gone: str) -> DataFrame:
+    """The rows of ``new`` that ``old`` lacks or holds otherwise, and the rows that are ``gone``."""
+    row = F.struct(*map(quoted, new.columns))
+    both = old.select(key, row.alias("was")).join(new.select(key, row.alias("now")), key, "full")
+    changed = both.where("NOT was <=> now").withColumn("row", F.coalesce("now", "was"))
+    return changed.select("row.*", F.isnull("now").alias(gone))
+
+
 def keyless_patches(queue: DataFrame) -> DataFrame:
     """The queued patches that name no field and so cannot be applied."""
     return queue.where(~is_filled("columnid"))

@@ -23,7 +23,9 @@ def key_profile(keys: Mapping[str, DataFrame]) -> DataFrame:
         for name, df in keys.items()
     )
     names = rows.sparkSession.range(1).select(F.explode(F.lit(list(keys))).alias("input_name"))
-    counted = union_all([count_by(rows, ["input_name", "key"], "n"), names.selectExpr("*", "'' AS key", "0L AS n")])
+    counted = union_all(
+        [count_by(rows, ["input_name", "key"], "n"), names.selectExpr("*", "'' AS key", "0L AS n")]
+    )
     return counted.groupBy("input_name").agg(
         F.expr("sum(n) AS row_count"),
         F.expr("sum(if(key = '', n, 0)) AS blank_key_rows"),
@@ -35,30 +37,43 @@ def key_profile(keys: Mapping[str, DataFrame]) -> DataFrame:
 
 def integrity_problems(master: DataFrame, field_types: DataFrame) -> DataFrame:
     """One row per field and rule of the dictionary that it breaks."""
-    rows = lookup(fill_blanks(master), field_types.withColumn("known_type", F.lit(True)), "field_type")
+    rows = lookup(
+        fill_blanks(master), field_types.withColumn("known_type", F.lit(True)), "field_type"
+    )
     problems = {
         "bad_id": F.col("columnid") != column_id("datasetid", "api_key"),
-        "missing_flag": F.expr("do_not_process IS NULL OR global_field IS NULL OR privateordeleted IS NULL"),
+        "missing_flag": F.expr(
+            "do_not_process IS NULL OR global_field IS NULL OR privateordeleted IS NULL"
+        ),
         "unknown_status": ~rules.has_status(rules.KNOWN_STATUSES),
         "unknown_type": F.isnull("known_type"),
-        "complete_without_definition": (F.col("status") == rules.COMPLETE) & (F.col("field_definition") == ""),
+        "complete_without_definition": (F.col("status") == rules.COMPLETE)
+        & (F.col("field_definition") == ""),
         "wrong_documented_flag": rules.is_set("field_documented") != rules.is_documented(),
         "attachment_without_url": F.expr("data_dictionary_attached AND attachment_url = ''"),
     }
     found = F.explode(F.array(*[F.when(broken, name) for name, broken in problems.items()]))
-    return rows.select("columnid", found.alias("problem"), "data_steward").where("problem IS NOT NULL")
+    return rows.select("columnid", found.alias("problem"), "data_steward").where(
+        "problem IS NOT NULL"
+    )
 
 
-def inventory_gaps(catalog: DataFrame, assets: DataFrame, register: DataFrame, master: DataFrame) -> DataFrame:
+def inventory_gaps(
+    catalog: DataFrame, assets: DataFrame, register: DataFrame, master: DataFrame
+) -> DataFrame:
     """The dataset ids that some of the four sources know and others do not."""
-    originals = filter_values(assets, "asset_type", rules.DATASET_ASSET_TYPES).where("derived_view = 'false'")
+    originals = filter_values(assets, "asset_type", rules.DATASET_ASSET_TYPES).where(
+        "derived_view = 'false'"
+    )
     sources = {
         "in_catalog": filter_views(latest_hits(catalog, "view_type", "flags")).select("view_id"),
         "in_assets": originals.select("u_id"),
         "in_register": register.select("dataset_id"),
         "in_master": master.select("datasetid"),
     }
-    mentions = union_all(ids.toDF("datasetid").withColumn("source", F.lit(name)) for name, ids in sources.items())
+    mentions = union_all(
+        ids.toDF("datasetid").withColumn("source", F.lit(name)) for name, ids in sources.items()
+    )
     return (
         mentions.where(rules.names_a_dataset())
         .groupBy("datasetid")
@@ -75,11 +90,19 @@ def unmapped_departments(built: DataFrame, lookups: DataFrame) -> DataFrame:
     spellings = (
         built.where("department = '' AND department_from_catalog != ''")
         .groupBy(F.expr("department_from_catalog AS spelling"))
-        .agg(F.expr("count(DISTINCT datasetid) AS dataset_count"), F.expr("count(1) AS field_count"))
+        .agg(
+            F.expr("count(DISTINCT datasetid) AS dataset_count"), F.expr("count(1) AS field_count")
+        )
+    )
+    entries = lists.entries(lookups, "department_lookup").withColumn(
+        "lookup_key", normalize_key("lookup_key")
+    )
+    fixes = lists.last_entries(
+        entries.where("lookup_key != '' AND lookup_value != ''"), "key", "suggested_department"
+    )
+    return fill_blanks(
+        lookup(spellings.withColumn("key", normalize_key("spelling")), fixes, "key").drop("key")
     )
-    entries = lists.entries(lookups, "department_lookup").withColumn("lookup_key", normalize_key("lookup_key"))
-    fixes = lists.last_entries(entries.where("lookup_key != '' AND lookup_value != ''"), "key", "suggested_department")
-    return fill_blanks(lookup(spellings.withColumn("key", normalize_key("spelling")), fixes, "key").drop("key"))
 
 
 def documentation_coverage(master: DataFrame) -> DataFrame:
@@ -92,12 +115,18 @@ def documentation_coverage(master: DataFrame) -> DataFrame:
     # Counting per dataset first means that the rollup triples datasets and not fields.
     datasets = (
         master_scope(master, "public")
-        .withColumns({"department": first_filled("department", "department_from_catalog"), "means": first_means})
+        .withColumns(
+            {
+                "department": first_filled("department", "department_from_catalog"),
+                "means": first_means,
+            }
+        )
         .groupBy("department", "data_steward", "datasetid")
         .agg(*[F.expr(f"count_if(means = {n}) AS {name}") for n, name in enumerate(means)])
     )
+    grain = "CASE grouping_id() WHEN 0 THEN 'steward' WHEN 1 THEN 'department' ELSE 'all' END"
     totals = datasets.rollup("department", "data_steward").agg(
-        F.expr("CASE grouping_id() WHEN 0 THEN 'steward' WHEN 1 THEN 'department' ELSE 'all' END AS grain"),
+        F.expr(f"{grain} AS grain"),
         F.expr("count(DISTINCT datasetid) AS dataset_count"),
         F.expr(f"sum({' + '.join(means)}) AS field_count"),
         *[F.expr(f"sum({name}) AS {name}") for name in means],
@@ -119,12 +148,17 @@ def top_undocumented(master: DataFrame, places: int = 10) -> DataFrame:
     Spark applies the limit on the row number in every task before the shuffle, so a department
     with very many datasets is not sorted in one task.
     """
-    worst_first = Window.partitionBy("department").orderBy(F.desc("undocumented_fields"), "datasetid")
+    worst_first = Window.partitionBy("department").orderBy(
+        F.desc("undocumented_fields"), "datasetid"
+    )
     return (
         public_dictionary(flag_documented(master))
         .where(rules.names_a_dataset())
         .groupBy("department", "datasetid")
-        .agg(F.expr("count(1) AS field_count"), F.expr("count_if(NOT field_documented) AS undocumented_fields"))
+        .agg(
+            F.expr("count(1) AS field_count"),
+            F.expr("count_if(NOT field_documented) AS undocumented_fields"),
+        )
         .where("undocumented_fields > 0")
         .withColumn("place", F.row_number().over(worst_first))
         .where(F.col("place") <= places)
@@ -149,7 +183,9 @@ def department_profile(master: DataFrame) -> DataFrame:
         F.expr("hll_sketch_estimate(hll_sketch_agg(name, 14)) AS name_count"),
         F.expr("percentile_approx(length, array(0.5, 0.95), 1000) AS lengths"),
     )
-    return sketched.selectExpr(*sketched.columns[:-1], "lengths[0] AS median_length", "lengths[1] AS p95_length")
+    return sketched.selectExpr(
+        *sketched.columns[:-1], "lengths[0] AS median_length", "lengths[1] AS p95_length"
+    )
 
 
 def frequent_definitions(master: DataFrame, one_in: int = 1_000) -> DataFrame:
@@ -170,10 +206,14 @@ def frequent_definitions(master: DataFrame, one_in: int = 1_000) -> DataFrame:
         .agg(F.expr("count(1) AS estimated_fields"))
     )
     total = counts.selectExpr("sum(estimated_fields)").scalar()
-    return counts.where(F.isnotnull("definition_text") & (F.col("estimated_fields") * one_in >= total))
+    return counts.where(
+        F.isnotnull("definition_text") & (F.col("estimated_fields") * one_in >= total)
+    )
 
 
-def definition_conflicts(master: DataFrame, portal: DataFrame, attached: DataFrame, submitted: DataFrame) -> DataFrame:
+def definition_conflicts(
+    master: DataFrame, portal: DataFrame, attached: DataFrame, submitted: DataFrame
+) -> DataFrame:
     """The fields whose sources disagree on the definition by more than case and spacing.
 
     ``portal`` and ``attached`` have one ``field_definition`` per field; ``submitted`` holds the
@@ -184,14 +224,22 @@ def definition_conflicts(master: DataFrame, portal: DataFrame, attached: DataFra
         .groupBy("columnid")
         .agg(F.expr(f"max_by(field_definition, {ROW_ORDER}) AS field_definition"))
     )
-    sources = {"portal_definition": portal, "attachment_definition": attached, "submitted_definition": latest}
+    sources = {
+        "portal_definition": portal,
+        "attachment_definition": attached,
+        "submitted_definition": latest,
+    }
     offers = union_all(
         df.where("field_definition != ''").selectExpr("columnid", f"field_definition AS {name}")
         for name, df in sources.items()
     )
     variants = F.array_remove(F.array_distinct(F.array(*map(normalize_prose, sources))), "")
     return (
-        fill_blanks(offers.where("columnid IS NOT NULL").groupBy("columnid").agg(*[F.max(name).alias(name) for name in sources]))
+        fill_blanks(
+            offers.where("columnid IS NOT NULL")
+            .groupBy("columnid")
+            .agg(*[F.max(name).alias(name) for name in sources])
+        )
         .withColumn("variant_count", F.size(variants))
         .where("variant_count > 1")
         .join(master, "columnid", "left_semi")

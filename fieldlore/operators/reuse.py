@@ -34,7 +34,11 @@ def suggest_definitions(master: DataFrame) -> DataFrame:
     donors = (
         master_scope(master, "public")
         .withColumn("name", name)
-        .where(rules.has_status(rules.CURATED) & (strip("field_definition") != "") & (F.col("name") != ""))
+        .where(
+            rules.has_status(rules.CURATED)
+            & (strip("field_definition") != "")
+            & (F.col("name") != "")
+        )
     )
     ballots = materialize(count_by(donors, [*own, "field_definition"], "own_votes"))
     tallies = ballots.groupBy(*kind, "field_definition").agg(F.expr("sum(own_votes) AS all_votes"))
@@ -69,7 +73,9 @@ def suggest_definitions(master: DataFrame) -> DataFrame:
 
 def renamed_fields(master: DataFrame, fields: DataFrame) -> DataFrame:
     """Pair each defined stale field with the one new field of its dataset that has its name."""
-    keyed = fields.where(is_filled("columnid")).selectExpr("columnid", "row_no", "systemid AS datasetid", "field_name")
+    keyed = fields.where(is_filled("columnid")).selectExpr(
+        "columnid", "row_no", "systemid AS datasetid", "field_name"
+    )
     new = last_per_key(keyed, ["columnid"], "row_no").join(master, "columnid", "left_anti")
 
     def unambiguous(rows: DataFrame, *columns: str) -> DataFrame:
@@ -77,13 +83,20 @@ def renamed_fields(master: DataFrame, fields: DataFrame) -> DataFrame:
             rows.withColumn("name", normalize_key("field_name"))
             .where("datasetid != '' AND name != ''")
             .groupBy("datasetid", "name")
-            .agg(F.expr("count(1) AS fields"), *[F.expr(f"max({name}) AS {name}") for name in columns])
+            .agg(
+                F.expr("count(1) AS fields"),
+                *[F.expr(f"max({name}) AS {name}") for name in columns],
+            )
             .where("fields = 1")
             .drop("fields")
         )
 
     kept = ("field_definition", "field_alias", "status")
-    before = unambiguous(stale_fields(master, fields).withColumnRenamed("columnid", "old_columnid"), "old_columnid", *kept)
+    before = unambiguous(
+        stale_fields(master, fields).withColumnRenamed("columnid", "old_columnid"),
+        "old_columnid",
+        *kept,
+    )
     after = unambiguous(new.withColumnRenamed("columnid", "new_columnid"), "new_columnid")
     pairs = before.where("field_definition != ''").join(after, ["datasetid", "name"])
     return fill_blanks(pairs, "old_columnid", "new_columnid", "datasetid", *kept)
@@ -91,7 +104,9 @@ def renamed_fields(master: DataFrame, fields: DataFrame) -> DataFrame:
 
 def _schemas(master: DataFrame) -> DataFrame:
     """Each dataset (``item``) with each of its distinct normalised field names (``token``)."""
-    names = master.where(rules.names_a_dataset()).select(F.expr("datasetid AS item"), normalize_key("field_name").alias("token"))
+    names = master.where(rules.names_a_dataset()).select(
+        F.expr("datasetid AS item"), normalize_key("field_name").alias("token")
+    )
     return names.where("token != ''").distinct()
 
 
@@ -107,7 +122,9 @@ def dataset_families(master: DataFrame, inventory: DataFrame) -> DataFrame:
     The members of one schema or entry are linked to its smallest dataset only, not to each other.
     """
     datasets = master.where(rules.names_a_dataset()).select("datasetid").distinct()
-    entered = inventory.where(is_filled("inventory_id")).selectExpr("inventory_id", "dataset_id AS datasetid")
+    entered = inventory.where(is_filled("inventory_id")).selectExpr(
+        "inventory_id", "dataset_id AS datasetid"
+    )
     listed = lookup(entered, datasets, "datasetid", "left_semi")
     smallest = listed.groupBy("inventory_id").agg(F.expr("min(datasetid) AS twin"))
     edges = [
@@ -116,14 +133,18 @@ def dataset_families(master: DataFrame, inventory: DataFrame) -> DataFrame:
     ]
     families = connected_components(union_all(edges)).withColumnRenamed("node", "datasetid")
     return datasets.join(families, "datasetid", "left").selectExpr(
-        "datasetid", "coalesce(component, datasetid) AS family_id", "coalesce(size, 1) AS family_size"
+        "datasetid",
+        "coalesce(component, datasetid) AS family_id",
+        "coalesce(size, 1) AS family_size",
     )
 
 
 def view_lineage(assets: DataFrame) -> DataFrame:
     """The asset on which each derived view finally rests, and the nearest steward on the way."""
     nodes = assets.select(
-        F.expr("u_id AS node"), or_null("parent_uid").alias("parent"), or_null("data_steward_email").alias("value")
+        F.expr("u_id AS node"),
+        or_null("parent_uid").alias("parent"),
+        or_null("data_steward_email").alias("value"),
     )
     return follow_parents(nodes.distinct()).select(
         F.expr("node AS u_id"),

@@ -38,7 +38,9 @@ def _sum_before(amount: ColumnOrName, keys: Sequence[str]) -> Column:
 def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Add each row's ``place`` in its group by ``order``, from 1, and the ``group_size``."""
     rows = sorted_blocks(df, [*keys, *order])
-    blocks = rows.groupBy(*keys, BLOCK).agg(F.count("*").alias("_rows"), F.min(SLOT).alias("_first"))
+    blocks = rows.groupBy(*keys, BLOCK).agg(
+        F.count("*").alias("_rows"), F.min(SLOT).alias("_first")
+    )
     shifts = blocks.select(
         *keys,
         BLOCK,
@@ -49,11 +51,10 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName
     return placed.select(*df.columns, (F.col(SLOT) + F.col("_shift")).alias("place"), "group_size")
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Each group's median of the non-null ``value``: the mean of its one or two middle rows."""
-    ranked = rank_within(df.select(*keys, value).where(F.col(value).isNotNull()), keys, [value])
-    middle = ranked.where((2 * F.col("place") - F.col("group_size")).between(0, 2))
-    return middle.groupBy(*keys).agg(F.avg(value).alias(name))
+def ranked_median(value: str) -> Column:
+    """Aggregate over groups that were ranked by ``value``: the mean of their middle rows."""
+    in_the_middle = (2 * F.col("place") - F.col("group_size")).between(0, 2)
+    return F.avg(F.when(in_the_middle, F.col(value)))
 
 
 def runs(df: DataFrame, key: str, order: str, value: str) -> DataFrame:

@@ -21,7 +21,8 @@ SMALL_SET = 64
 _DELETIONS = """
     flatten(transform(sequence(1, n + 1), i ->
         transform(sequence(i + 1, greatest(n + 1, i + 1)), j ->
-            xxhash64(concat(substr(name, 1, i - 1), substr(name, i + 1, j - i - 1), substr(name, j + 1))))))
+            xxhash64(concat(
+                substr(name, 1, i - 1), substr(name, i + 1, j - i - 1), substr(name, j + 1))))))
 """
 # Two edits leave one third of a name intact, moved by at most two places.
 _THIRDS = """
@@ -49,9 +50,16 @@ def within_two_edits(left: DataFrame, right: DataFrame, few_names: int = FEW_NAM
         sized = lookup(names, sizes, "group", "inner").withColumn("n", F.length("name"))
         return sized.selectExpr("group", f"name AS {alias}", f"explode({signatures}) AS signature")
 
-    candidates = signed(left, "left_name", 2).join(signed(right, "right_name", 0), ["group", "signature"])
+    candidates = signed(left, "left_name", 2).join(
+        signed(right, "right_name", 0), ["group", "signature"]
+    )
     distance = F.levenshtein("left_name", "right_name", 2)
-    return candidates.drop("signature").withColumn("distance", distance).where("distance >= 0").distinct()
+    return (
+        candidates.drop("signature")
+        .withColumn("distance", distance)
+        .where("distance >= 0")
+        .distinct()
+    )
 
 
 def equal_sets(members: DataFrame, min_size: int = 1) -> DataFrame:
@@ -79,10 +87,14 @@ def _prefix_signatures(members: DataFrame, threshold: Fraction) -> DataFrame:
     """
     counted = lookup(members, count_by(members, ["token"], "uses"), "token")
     ranked = rank_within(counted, ["item"], ["uses", "token"]).where("uses > 1")
-    tokens = ranked.selectExpr("item", "group_size AS size", "group_size - place AS after", "xxhash64(token) AS code")
+    tokens = ranked.selectExpr(
+        "item", "group_size AS size", "group_size - place AS after", "xxhash64(token) AS code"
+    )
     top, bottom = threshold.as_integer_ratio()
 
-    singles = tokens.where(f"size * {bottom} > {SMALL_SET * top} AND (after + 1) * {bottom} >= size * {top}")
+    singles = tokens.where(
+        f"size * {bottom} > {SMALL_SET * top} AND (after + 1) * {bottom} >= size * {top}"
+    )
     early = tokens.where(f"size <= {SMALL_SET} AND (after + 2) * {bottom} >= size * {top}")
     pairs = (
         early.groupBy("item", "size")
@@ -94,7 +106,9 @@ def _prefix_signatures(members: DataFrame, threshold: Fraction) -> DataFrame:
     return union_all(
         [
             singles.selectExpr("code AS signature", "item", "size", "after + 1 AS most"),
-            pairs.selectExpr("xxhash64(one.code, two.code) AS signature", "item", "size", "two.after + 2 AS most"),
+            pairs.selectExpr(
+                "xxhash64(one.code, two.code) AS signature", "item", "size", "two.after + 2 AS most"
+            ),
         ]
     )
 
@@ -107,7 +121,9 @@ def _similar_distinct_sets(members: DataFrame, threshold: Fraction) -> DataFrame
         return f"{overlap} * {top + bottom} >= ({sizes}) * {top}"
 
     signatures = materialize(_prefix_signatures(members, threshold))
-    smaller = signatures.where(enough("most", "2 * size")).toDF("signature", "a", "size_a", "most_a")
+    smaller = signatures.where(enough("most", "2 * size")).toDF(
+        "signature", "a", "size_a", "most_a"
+    )
     larger = signatures.toDF("signature", "b", "size_b", "most_b")
     candidates = materialize(
         tiled_join(larger, smaller, ["signature"])
@@ -135,12 +151,18 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     members = materialize(members.select("item", "token"))
     items = materialize(equal_sets(members, min_size))
     distinct = items.where("item = twin")
-    near = _similar_distinct_sets(lookup(members, distinct.select("item"), "item", "left_semi"), threshold)
-    same = items.where("item != twin").selectExpr("twin AS a", "twin AS b", "size AS shared", "size AS either")
+    near = _similar_distinct_sets(
+        lookup(members, distinct.select("item"), "item", "left_semi"), threshold
+    )
+    same = items.where("item != twin").selectExpr(
+        "twin AS a", "twin AS b", "size AS shared", "size AS either"
+    )
 
     pairs = materialize(union_all([near, same.distinct()]))
     for side in "ab":
-        pairs = tiled_join(items.selectExpr(f"twin AS {side}", f"item AS item_{side}"), pairs, [side])
+        pairs = tiled_join(
+            items.selectExpr(f"twin AS {side}", f"item AS item_{side}"), pairs, [side]
+        )
     return pairs.where("a != b OR item_a < item_b").selectExpr(
         "least(item_a, item_b) AS item_a",
         "greatest(item_a, item_b) AS item_b",

@@ -7,7 +7,7 @@ from fieldlore.functions import rules
 from fieldlore.functions.documents import elements, members, parse_object, string_at
 from fieldlore.functions.portal import upload_url
 from fieldlore.functions.times import parse_time, utc_minute
-from fieldlore.operators.frames import populated_count
+from fieldlore.operators.frames import populated_count, union_all
 from fieldlore.operators.joins import lookup
 
 # The cells in which a steward answers.
@@ -17,6 +17,7 @@ NEW_FIELD_CELLS = ("columnid", "dataset_name", "field_name", "field_type", "fiel
 ROW_KEY = ("file_id", "sheet_no", "sheet_row")
 # The order in which rows for one field take effect.
 ROW_ORDER = "struct(submitted_at, file_id, sheet_no, sheet_row)"
+ROUTES = ("accepted", "untouched", "unmatched", "incomplete", "blocked", "no_time", "outdated")
 
 
 def malformed_responses(responses: DataFrame) -> DataFrame:
@@ -37,7 +38,9 @@ def explode_submission_files(responses: DataFrame, form_host: str) -> DataFrame:
         {
             "file_no": F.col("place") + 1,
             "file_id": string_at("file", "$.id"),
-            "file_name": F.concat(string_at("file", "$.id"), F.lit("_"), string_at("file", "$.filename")),
+            "file_name": F.concat(
+                string_at("file", "$.id"), F.lit("_"), string_at("file", "$.filename")
+            ),
         }
     )
     return (
@@ -55,7 +58,9 @@ def submission_files(responses: DataFrame, form_host: str) -> DataFrame:
 
 def flag_downloaded(files: DataFrame, downloads: DataFrame) -> DataFrame:
     """The listed files, telling whether each one's bytes arrived."""
-    arrived = downloads.where("file_bytes IS NOT NULL").selectExpr("download_url", "true AS arrived")
+    arrived = downloads.where("file_bytes IS NOT NULL").selectExpr(
+        "download_url", "true AS arrived"
+    )
     return lookup(files, arrived, "download_url").selectExpr(
         "response_id",
         "question_id",
@@ -75,7 +80,9 @@ def distinct_uploads(files: DataFrame) -> DataFrame:
 def submitted_rows(sheet_rows: DataFrame, uploads: DataFrame) -> DataFrame:
     """Workbook rows under their upload's ``file_id`` and ``submitted_at``."""
     cells = [name for name in sheet_rows.columns if name not in ("download_url", *ROW_KEY)]
-    return lookup(sheet_rows, uploads, "download_url", "inner").select(*ROW_KEY, "submitted_at", *cells)
+    return lookup(sheet_rows, uploads, "download_url", "inner").select(
+        *ROW_KEY, "submitted_at", *cells
+    )
 
 
 def answer_counts(responses: DataFrame) -> DataFrame:
@@ -84,8 +91,12 @@ def answer_counts(responses: DataFrame) -> DataFrame:
     counted = responses.withColumn("answers", answers).select(
         "response_id",
         parse_time("submitted_at").alias("submitted_at"),
-        F.size(F.filter("answers", lambda answer: ~F.is_variant_null(answer))).alias("answer_count"),
-        F.size(F.filter("answers", lambda answer: elements(answer).isNotNull())).alias("list_answer_count"),
+        F.size(
+            F.filter("answers", lambda answer: ~F.is_variant_null(answer))
+        ).alias("answer_count"),
+        F.size(
+            F.filter("answers", lambda answer: elements(answer).isNotNull())
+        ).alias("list_answer_count"),
     )
     seen = counted.groupBy(*counted.columns).agg(F.expr("count(1) AS times_seen"))
     return seen.select("response_id", "times_seen", *counted.columns[1:])
@@ -114,6 +125,29 @@ def route_submissions(rows: DataFrame, master: DataFrame) -> DataFrame:
     return lookup(rows, editable, "columnid").select(*rows.columns, route.alias("route"))
 
 
+def upload_receipts(
+    uploads: DataFrame, routed: DataFrame, accepted: DataFrame, rejects: DataFrame
+) -> DataFrame:
+    """Per upload: how many sheets were read and skipped, and how many rows took each route.
+
+    ``accepted`` and ``rejects`` list the usable sheets, and the unusable files and sheets.
+    """
+    sheets = union_all(
+        [
+            accepted.selectExpr("download_url", "'read' AS event"),
+            rejects.selectExpr("download_url", "if(sheet_no IS NULL, NULL, 'skipped') AS event"),
+        ]
+    )
+    sheet_counts = sheets.groupBy("download_url").agg(
+        *[F.expr(f"count_if(event = '{name}') AS sheets_{name}") for name in ("read", "skipped")]
+    )
+    row_counts = routed.groupBy("file_id").agg(
+        *[F.expr(f"count_if(route = '{route}') AS {route}_rows") for route in ROUTES]
+    )
+    counted = uploads.join(sheet_counts, "download_url", "left").join(row_counts, "file_id", "left")
+    return counted.drop("download_url").na.fill(0)
+
+
 def unmatched_rows(routed: DataFrame) -> DataFrame:
     """The complete rows that name no editable field, for a person to look at."""
     return routed.where("route = 'unmatched'").drop("route")
@@ -131,7 +165,9 @@ def accepted_edits(routed: DataFrame) -> DataFrame:
         f"if({name} IS NULL, NULL, struct({ROW_ORDER} AS place, {name} AS text)) AS {name}"
         for name in ANSWER_CELLS
     ]
-    return merge_edits(routed.where("route = 'accepted'").selectExpr("columnid", *cells, "submitted_at"))
+    return merge_edits(
+        routed.where("route = 'accepted'").selectExpr("columnid", *cells, "submitted_at")
+    )
 
 
 def submission_patch(edits: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Batch jobs and reports.
 
 Each is a function of ``(spark, input_dir, settings)`` that returns a DataFrame. A job has done
-all its writes when it returns, and what it returns is read from them. A report writes nothing.
+all its writes when it returns. A report writes nothing to the output folder.
 
 A module ``x_sql`` states the results of module ``x`` a second time, in DuckDB SQL, for the tests.
 """

@@ -1,38 +1,61 @@
 """Jobs and reports on the dictionaries that publishers attach to their datasets."""
 
-from functools import partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlore.functions.portal import has_extension
 from fieldlore.operators import attachments
 from fieldlore.operators.frames import distinct_keys, fill_blanks
 from fieldlore.operators.lookups import global_names
 from fieldlore.plans.workspace import Job, Workspace
 from fieldlore.schemas import ATTACHMENTS, MASTER
-from fieldlore.scratch import materialize
+from fieldlore.scratch import Snapshot, materialize, snapshot
 from fieldlore.settings import DEFAULTS, Settings
 from fieldlore.sources.sheets import read_template_sheet
-from fieldlore.functions.portal import has_extension
 
 
 class AttachedDictionaries:
     """The master's attached dictionaries, each workbook among them fetched and unpacked once."""
 
     def __init__(self, tables: Workspace):
-        self.master = tables[MASTER]
+        self.tables, self.master = tables, tables[MASTER]
         worklist = materialize(attachments.attachment_worklist(self.master))
-        workbooks = worklist.where(has_extension("attachment_url", "xlsx"))
-        self.parsed = read_template_sheet(tables.downloads(workbooks, "attachment_url"))
+        wanted = worklist.where(has_extension("attachment_url", "xlsx"))
+        self.parsed = read_template_sheet(tables.downloads(wanted, "attachment_url"))
         self.classified = attachments.classify_attachments(worklist, self.parsed.accepted)
+        self.workbooks = attachments.usable_workbooks(self.classified)
+
+    @cached_property
+    def entries(self) -> DataFrame:
+        """The sheet rows of each dataset."""
+        return attachments.dataset_entries(self.workbooks, self.parsed.rows)
+
+    @cached_property
+    def _glossary(self) -> DataFrame:
+        return global_names(self.tables["lookup_lists"])
+
+    def match_report(self) -> DataFrame:
+        """How well each workbook matches its dataset."""
+        return attachments.match_report(self.master, self.workbooks, self.entries, self._glossary)
 
-    @property
-    def sides(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The master, the classified attachments and the sheet rows, as the operators take them."""
-        return self.master, self.classified, self.parsed.rows
+    def only_in_master(self) -> DataFrame:
+        """The fields that a workbook omits or leaves undefined."""
+        return attachments.only_in_master(self.master, self.workbooks, self.entries, self._glossary)
 
+    def only_in_attachment(self) -> DataFrame:
+        """The sheet rows that name no field."""
+        return attachments.only_in_attachment(self.master, self.entries, self._glossary)
 
-def read_dictionary_sheets(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    def of_kind(self, kind: str) -> DataFrame:
+        """The attachments of one ``file_kind``."""
+        return self.classified.where(F.col("file_kind") == kind).drop("file_kind")
+
+
+def read_dictionary_sheets(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The entries of all downloaded workbooks that follow the template; others are quarantined."""
     with Job("read_dictionary_sheets", spark, input_dir, settings) as job:
         parsed = read_template_sheet(job["downloaded_files"])
@@ -40,65 +63,95 @@ def read_dictionary_sheets(spark: SparkSession, input_dir: str, settings: Settin
         return parsed.rows
 
 
-def classify_attachments(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def classify_attachments(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The attached dictionaries, sorted into usable workbooks, PDFs and others for manual work."""
     return AttachedDictionaries(Workspace(spark, input_dir, settings)).classified
 
 
-def attachment_match_report(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def attachment_match_report(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """For each usable workbook, how many of its entries and of its dataset's fields match."""
-    tables = Workspace(spark, input_dir, settings)
-    return attachments.match_report(*AttachedDictionaries(tables).sides, global_names(tables["lookup_lists"]))
+    return AttachedDictionaries(Workspace(spark, input_dir, settings)).match_report()
 
 
-def fields_only_in_master(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def fields_only_in_master(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The fields that their dataset's workbook omits or leaves undefined."""
-    tables = Workspace(spark, input_dir, settings)
-    return attachments.only_in_master(*AttachedDictionaries(tables).sides, global_names(tables["lookup_lists"]))
+    return AttachedDictionaries(Workspace(spark, input_dir, settings)).only_in_master()
 
 
-def fields_only_in_attachment(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def fields_only_in_attachment(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The workbook entries that name no field of their dataset."""
-    tables = Workspace(spark, input_dir, settings)
-    return attachments.only_in_attachment(*AttachedDictionaries(tables).sides, global_names(tables["lookup_lists"]))
+    return AttachedDictionaries(Workspace(spark, input_dir, settings)).only_in_attachment()
 
 
-def attachment_near_matches(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def attachment_near_matches(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Workbook entries that would define a field but for one or two mistyped characters."""
-    return attachments.near_matches(*AttachedDictionaries(Workspace(spark, input_dir, settings)).sides)
+    found = AttachedDictionaries(Workspace(spark, input_dir, settings))
+    return attachments.near_matches(found.master, found.entries)
+
 
+def overlooked_dictionaries(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Attached workbooks that define fields of their dataset but that the master does not use.
 
-def reconcile_attachments(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    Dictionaries are recognised by their file name, and only one per dataset is read. This report
+    opens all other workbooks, to find those that were misnamed, passed over or added lately.
+    """
+    tables = Workspace(spark, input_dir, settings)
+    worklist = attachments.attachment_worklist(tables[MASTER])
+    unused = materialize(attachments.unused_workbooks(tables[ATTACHMENTS], worklist))
+    parsed = read_template_sheet(tables.downloads(unused, "attachment_url"))
+    entries = attachments.dataset_entries(unused, parsed.rows)
+    return attachments.definable_fields(tables[MASTER], entries).select(
+        *attachments.ATTACHMENT, "named_as_dictionary", "matched_fields", "undefined_fields"
+    )
+
+
+def reconcile_attachments(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Merge the definitions of attached workbooks into the master, and report what did not match.
 
-    The reports are written first, so the master changes only in a run that succeeds.
+    A field that a workbook defines becomes ``Complete``, unless it already was. The patch and the
+    reports are exported as CSV first, so the master changes only in a run that succeeds.
     """
     with Job("reconcile_attachments", spark, input_dir, settings) as job:
-        found, glossary = AttachedDictionaries(job), global_names(job["lookup_lists"])
-
-        def report(name: str, compare, *more) -> None:
-            job.save_csv(name, compare(*found.sides, *more))
-
-        def listing(kind: str) -> None:
-            job.save_csv(f"{kind}_attachments", found.classified.where(F.col("file_kind") == kind).drop("file_kind"))
-
-        def exported_patch() -> tuple[DataFrame, int]:
-            patch = materialize(attachments.match_attachment_fields(*found.sides, settings.run_time))
-            return patch, job.save_csv("attachment_patch", patch).written_count
+        found = AttachedDictionaries(job)
+        matches = attachments.match_attachment_fields(
+            found.master, found.entries, settings.run_time
+        )
 
-        (patch, patch_rows), *_ = job.together(
-            exported_patch,
-            partial(report, "attachment_match_report", attachments.match_report, glossary),
-            partial(report, "fields_only_in_master", attachments.only_in_master, glossary),
-            partial(report, "fields_only_in_attachment", attachments.only_in_attachment, glossary),
-            partial(listing, "pdf"),
-            partial(listing, "other"),
+        def export_patch() -> Snapshot:
+            patch = snapshot(matches)
+            job.save_csv("attachment_patch", patch.rows)
+            return patch
+
+        patch, *_ = job.together(
+            export_patch,
+            lambda: job.save_csv("attachment_match_report", found.match_report()),
+            lambda: job.save_csv("fields_only_in_master", found.only_in_master()),
+            lambda: job.save_csv("fields_only_in_attachment", found.only_in_attachment()),
+            lambda: job.save_csv("pdf_attachments", found.of_kind("pdf")),
+            lambda: job.save_csv("other_attachments", found.of_kind("other")),
             lambda: job.save("rejected_dictionaries", found.parsed.rejects),
         )
-        return fill_blanks(job.patch_master(patch, patch_rows), *patch.columns, "field_documented")
+        stored = job.patch_master(patch.rows, source_count=patch.count)
+        return fill_blanks(stored, *matches.columns, "field_documented")
 
 
-def download_attachments(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def download_attachments(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Land every attached file, and list what arrived with its size and checksum.
 
     The files are landed as rows of one table keyed by URL: millions of small files would swamp
@@ -114,4 +167,6 @@ def download_attachments(spark: SparkSession, input_dir: str, settings: Settings
             "bigint(length(content)) AS byte_count",
             "sha2(content, 256) AS content_sha256",
         )
-        return job.save("attachment_downloads", urls.join(digests, "attachment_url", "left").na.fill(False))
+        return job.save(
+            "attachment_downloads", urls.join(digests, "attachment_url", "left").na.fill(False)
+        )

@@ -13,16 +13,22 @@ def audit_loads(spark: SparkSession, input_dir: str, settings: Settings = DEFAUL
         return job.save("load_audit", audit.load_audit(job["load_log"]))
 
 
-def job_status_report(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Put a status message for each run into an outbox, and export the judged loads to go with it."""
+def job_status_report(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Put a status message for each run into an outbox, and export the judged loads as CSV."""
     with Job("job_status_report", spark, input_dir, settings) as job:
         messages, _ = job.together(
             lambda: job.save("status_outbox", audit.job_summary(job["load_log"], settings.host)),
-            lambda: job.save_csv("judged_loads", audit.judged_loads(job["load_log"]), ascii_only=True),
+            lambda: job.save_csv(
+                "judged_loads", audit.judged_loads(job["load_log"]), ascii_only=True
+            ),
         )
         return messages
 
 
-def load_failure_streaks(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def load_failure_streaks(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The tables whose loads failed twice or more in a row, and when they recovered."""
     return audit.failure_streaks(Workspace(spark, input_dir, settings)["load_log"])

@@ -5,7 +5,7 @@ SUBMITTED = "('Submitted by Steward', 'Submitted by Coordinator')"
 CURATED = "('Complete', 'Submitted by Steward', 'Submitted by Coordinator')"
 DONE = """('Complete', 'Do Not Process', 'Entered on Portal',
            'Submitted by Steward', 'Submitted by Coordinator')"""
-DOCUMENTED = """coalesce(global_field OR data_dictionary_attached OR field_definition <> '', false)"""
+DOCUMENTED = "coalesce(global_field OR data_dictionary_attached OR field_definition <> '', false)"
 
 MASTER_TEXTS = """
     datasetid dataset_name inventoryid field_name portal_field_type field_type api_key
@@ -13,6 +13,9 @@ MASTER_TEXTS = """
     department_from_inventory department_from_catalog department data_coordinator
     attachment_url open_data_portal_url field_type_flag status nbeid
 """.split()
+MASTER_FLAGS = """
+    global_field field_documented do_not_process privateordeleted data_dictionary_attached
+""".split()
 
 
 def blanked(*names: str) -> str:
@@ -22,7 +25,8 @@ def blanked(*names: str) -> str:
 
 def compared(text: str) -> str:
     """A text in lower case and without outer ASCII white space."""
-    return f"lower(trim(coalesce({text}, ''), ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)))"
+    white_space = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+    return f"lower(trim(coalesce({text}, ''), {white_space}))"
 
 
 def last_text(text: str, order: str) -> str:
@@ -43,9 +47,11 @@ def json_string(document: str, path: str) -> str:
 def time_text(text: str) -> str:
     """A text as a time, if it has one of the two accepted forms."""
     return rf"""timezone('UTC', CASE
-        WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{{1,6}})?Z?')
+        WHEN regexp_full_match({text},
+            '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{{1,6}})?Z?')
             THEN try_cast(rtrim({text}, 'Z') AS TIMESTAMP)
-        WHEN regexp_full_match({text}, '\d\d/\d\d/\d{{4}}') THEN try_strptime({text}, '%m/%d/%Y') END)"""
+        WHEN regexp_full_match({text}, '\d\d/\d\d/\d{{4}}')
+            THEN try_strptime({text}, '%m/%d/%Y') END)"""
 
 
 def listed(name: str) -> str:

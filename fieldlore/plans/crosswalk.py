@@ -29,7 +29,8 @@ def crosswalk_definitions(
     A second export counts, per feature class, the entries that found no field in the master.
     """
     with Job("crosswalk_definitions", spark, input_dir, settings) as job:
-        sides = _entries_and_fields(job, Agency(department, class_prefix))
+        entries, fields = _entries_and_fields(job, Agency(department, class_prefix))
+        sides = job.together(lambda: materialize(entries), lambda: materialize(fields))
 
         def exported_rows() -> DataFrame:
             rows = materialize(crosswalk.crosswalk_to_master(*sides))
@@ -37,7 +38,8 @@ def crosswalk_definitions(
             return rows
 
         rows, _ = job.together(
-            exported_rows, lambda: job.save_csv("agency_unmatched_counts", crosswalk.unmatched_entries(*sides))
+            exported_rows,
+            lambda: job.save_csv("agency_unmatched_counts", crosswalk.unmatched_entries(*sides)),
         )
         return rows
 
@@ -52,4 +54,6 @@ def crosswalk_coverage(
 ) -> DataFrame:
     """The agency's fields with and without definitions, per feature class and overall."""
     tables = Workspace(spark, input_dir, settings)
-    return crosswalk.crosswalk_coverage(*_entries_and_fields(tables, Agency(department, class_prefix)))
+    return crosswalk.crosswalk_coverage(
+        *_entries_and_fields(tables, Agency(department, class_prefix))
+    )

@@ -1,4 +1,4 @@
-"""Jobs that exchange tables with other systems: file exports, CSV loads, feeds and remote tables."""
+"""Jobs that exchange tables with other systems as CSV and JSON files."""
 
 from collections.abc import Mapping
 from functools import partial
@@ -9,15 +9,13 @@ from pyspark.sql import functions as F
 from fieldlore.functions.text import is_filled
 from fieldlore.functions.times import format_day
 from fieldlore.operators.audit import load_outcome
-from fieldlore.operators.frames import fill_blanks, populated_count, sparsify, union_all
-from fieldlore.operators.patches import collapse_patches, keyless_patches, upsert
+from fieldlore.operators.frames import fill_blanks, populated_count, sparsify
+from fieldlore.operators.patches import collapse_patches, upsert
 from fieldlore.plans.workspace import Job
 from fieldlore.schemas import INPUT_SCHEMAS, MASTER, PATCH_CELLS
 from fieldlore.scratch import snapshot
 from fieldlore.settings import DEFAULTS, Settings
-from fieldlore.sources.files import measured, read_csv, read_json
-from fieldlore.sources.remote_tables import write_batched
-from fieldlore.sources.transport import TableService
+from fieldlore.sources.files import read_csv, read_json
 
 PATCH_ENVELOPE = "updt_fields"
 MANIFEST = "target STRING, file STRING, row_key STRING"
@@ -25,7 +23,9 @@ MANIFEST = "target STRING, file STRING, row_key STRING"
 MAX_MANIFEST_LINES = 10_000
 
 
-def export_definitions_csv(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def export_definitions_csv(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Export all definitions as ASCII-only CSV, and return the rows as the files hold them."""
     with Job("export_definitions_csv", spark, input_dir, settings) as job:
         rows = job[MASTER].select(
@@ -41,41 +41,59 @@ def export_definitions_csv(spark: SparkSession, input_dir: str, settings: Settin
         return fill_blanks(read_csv(spark, job.store.path(export), rows.schema))
 
 
-def export_patches_json(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def export_patches_json(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Export the queued patches without their blank cells, and return them as the files hold them.
 
     Such an export can add and change values but never clear one.
     """
     with Job("export_patches_json", spark, input_dir, settings) as job:
         queue = job["master_patches"].select("patch_no", "columnid", *PATCH_CELLS)
-        export = job.save_json("queued_patches", sparsify(queue.distinct(), ("", " ")), envelope=PATCH_ENVELOPE)
+        export = job.save_json(
+            "queued_patches", sparsify(queue.distinct(), ("", " ")), envelope=PATCH_ENVELOPE
+        )
         exported = read_json(spark, job.store.path(export), queue.schema, PATCH_ENVELOPE)
         return exported.withColumn("cell_count", populated_count(PATCH_CELLS))
 
 
+def _read_manifest(
+    spark: SparkSession, path: str, schemas: Mapping[str, str]
+) -> dict[str, list[Row]]:
+    """The manifest's lines by target. It is checked as a whole before anything is loaded."""
+    lines = read_csv(spark, path, MANIFEST, skip_leading_space=True).take(MAX_MANIFEST_LINES + 1)
+    if not 0 < len(lines) <= MAX_MANIFEST_LINES:
+        raise ValueError(f"a manifest must have 1 to {MAX_MANIFEST_LINES} lines")
+    by_target: dict[str, list[Row]] = {}
+    for line in lines:
+        if line.target not in schemas:
+            raise ValueError(f"no schema is declared for the target {line.target}")
+        by_target.setdefault(line.target, []).append(line)
+    return by_target
+
+
+def _upsert_records(job: Job, target: str, records: DataFrame, key: str) -> None:
+    # One task reads a whole file, so this puts repeated keys in the order of their lines.
+    line = F.struct(F.col("_metadata.file_path"), F.monotonically_increasing_id())
+    has_key = is_filled(F.col(key).cast("string"))
+    read = snapshot(fill_blanks(records.withColumn("_line", line)), keyed=F.count_if(has_key))
+    patch = collapse_patches(read.rows.where(has_key), key, "_line").drop("_line")
+    exists = job.is_stored(target) or target in INPUT_SCHEMAS
+    merged = upsert(job[target], patch, key) if exists else patch
+    counts = {"source_count": read.count, "written_count": read.metrics["keyed"]}
+    job.together(
+        lambda: job.save(target, merged, row_key=key, **counts),
+        lambda: job.save(f"{target}_keyless_records", read.rows.where(~has_key).drop("_line")),
+    )
+
+
 def _load_files(job: Job, lines: list[Row], schema: str) -> None:
     for target, file, key in lines:
         records = read_csv(job.spark, file, schema)
-        if not key:
-            job.store.replace(target, fill_blanks(records))
-            continue
-        # One task reads a whole file, so this puts repeated keys in the order of their lines.
-        line = F.struct(F.col("_metadata.file_path"), F.monotonically_increasing_id())
-        read = snapshot(fill_blanks(records.withColumn("_line", line)), keyed=F.count_if(is_filled(F.col(key).cast("string"))))
-        keyed = is_filled(F.col(key).cast("string"))
-        patch = collapse_patches(read.rows.where(keyed), key, "_line").drop("_line")
-        exists = job.is_stored(target) or target in INPUT_SCHEMAS
-        job.together(
-            partial(job.store.replace, f"{target}_keyless_records", read.rows.where(~keyed).drop("_line")),
-            partial(
-                job.store.replace,
-                target,
-                upsert(job[target], patch, key) if exists else patch,
-                row_key=key,
-                source_count=read.count,
-                written_count=read.metrics["keyed"],
-            ),
-        )
+        if key:
+            _upsert_records(job, target, records, key)
+        else:
+            job.save(target, fill_blanks(records))
 
 
 def load_manifest(
@@ -94,18 +112,13 @@ def load_manifest(
     at the same time, and the files of one target in the manifest's order.
     """
     with Job("load_manifest", spark, input_dir, settings) as job:
-        lines = read_csv(spark, manifest, MANIFEST, skip_leading_space=True).take(MAX_MANIFEST_LINES + 1)
-        if not 0 < len(lines) <= MAX_MANIFEST_LINES:
-            raise ValueError(f"a manifest must have 1 to {MAX_MANIFEST_LINES} lines")
-        before = {line.target: job.store.version(line.target) for line in lines}
-        job.together(
-            *[
-                partial(_load_files, job, [line for line in lines if line.target == target], schemas[target])
-                for target in before
-            ]
+        lines = _read_manifest(spark, manifest, schemas)
+        first_versions = {target: job.store.version(target) + 1 for target in lines}
+        job.together(*[partial(_load_files, job, lines[name], schemas[name]) for name in lines])
+        first = min(job.store.load(*written).load_no for written in first_versions.items())
+        loads = job.store.load_log().where(
+            (F.col("load_no") >= first) & F.col("target_id").isin(*lines)
         )
-        first = min(job.store.load(target, version + 1).load_no for target, version in before.items())
-        loads = job.store.load_log().where((F.col("load_no") >= first) & F.col("target_id").isin(*before))
         return loads.select(
             "target_name",
             F.expr("if(row_key = '', 'replace', 'upsert') AS load_mode"),
@@ -114,42 +127,3 @@ def load_manifest(
             "stored_count",
             load_outcome().alias("outcome"),
         )
-
-
-def post_patches(
-    spark: SparkSession,
-    input_dir: str,
-    settings: Settings = DEFAULTS,
-    *,
-    service: TableService,
-    batch_size: int = 1_000,
-    pause_seconds: float = 0.25,
-) -> DataFrame:
-    """Send the queued patches to a remote master, and total the service's answers per sender."""
-    with Job("post_patches", spark, input_dir, settings) as job:
-        queue = snapshot(job["master_patches"].drop("sent_at").distinct())
-        receipts = write_batched(
-            queue.rows.where(is_filled("columnid")),
-            service,
-            key="columnid",
-            order="patch_no",
-            cells=PATCH_CELLS,
-            label="job_name",
-            batch_size=batch_size,
-            pause_seconds=pause_seconds,
-            connections=settings.connections,
-        )
-        with job.store.new_version("remote_master") as load:
-            accepted = F.expr("coalesce(sum(created_count + updated_count), 0)")
-            counts = measured(receipts, lambda out: out.write.json(job.store.path(load)), accepted=accepted)
-            load.row_key, load.source_count, load.written_count = "columnid", queue.count, counts["accepted"]
-        rejected = keyless_patches(queue.rows).selectExpr("job_name", "1L AS rejected_count")
-        return (
-            union_all([receipts, rejected])
-            .na.fill(0)
-            .groupBy("job_name")
-            .agg(
-                F.expr("sum(sent_count + rejected_count) AS source_count"),
-                *[F.sum(name).alias(name) for name in ("created_count", "updated_count", "rejected_count")],
-            )
-        )

@@ -1,11 +1,14 @@
 """The results of the exports in ``plans.exchange`` in DuckDB SQL."""
 
+_ASCII_COLUMN = "regexp_replace(coalesce({0}, ''), '[^[:ascii:]]', '', 'g') AS {0}"
 _EXPORTED = ("columnid", "datasetid", "dataset_name", "field_name", "field_definition", "status")
-_TEXT_CELLS = ("field_definition", "field_alias", "field_type_flag", "status", "date_last_changed", "nbeid")
+_TEXT_CELLS = (
+    "field_definition", "field_alias", "field_type_flag", "status", "date_last_changed", "nbeid"
+)
 _CELLS = (*_TEXT_CELLS, "field_documented", "privateordeleted")
 
 ASCII_DEFINITIONS = f"""
-SELECT {", ".join(f"regexp_replace(coalesce({n}, ''), '[^[:ascii:]]', '', 'g') AS {n}" for n in _EXPORTED)},
+SELECT {", ".join(map(_ASCII_COLUMN.format, _EXPORTED))},
        coalesce(strftime(timezone('UTC', date_last_changed), '%m/%d/%Y'), '') AS date_last_changed
 FROM master_dictionary
 """

@@ -1,7 +1,5 @@
 """Jobs that turn the portal's catalog into the field and attachment tables."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,29 +9,39 @@ from fieldlore.operators.metadata import metadata_attributes
 from fieldlore.operators.patches import CHANGE, CREATED
 from fieldlore.plans.workspace import Job, Workspace
 from fieldlore.schemas import ATTACHMENTS, FIELDS
-from fieldlore.scratch import snapshot
+from fieldlore.scratch import materialize, snapshot
 from fieldlore.settings import DEFAULTS, Settings
 
 
-@dataclass(frozen=True)
-class _Harvest:
-    fields: DataFrame
-    documents: DataFrame
+def _view_details(tables: Workspace, requests: DataFrame) -> DataFrame:
+    return harvest.view_details(tables.documents("views", requests))
+
 
+def _harvest(tables: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The fields of the latest scan, and the view documents that were read for them.
 
-def _harvest(tables: Workspace) -> _Harvest:
-    views = harvest.latest_views(tables["catalog_views"])
-    layers = tables.documents("views", harvest.child_requests(views))
-    found = harvest.combine_fields(
-        harvest.tabular_fields(views), harvest.expand_geo_columns(views, harvest.view_details(layers))
+    The scan is reduced once and each document is parsed once. To need only one wave of requests,
+    it asks for the maps' layers and for every published dataset without tabular fields together.
+    """
+    views = materialize(harvest.latest_views(tables["catalog_views"]))
+    tabular = harvest.filter_views(views, ["tabular"])
+    published = harvest.published_datasets(tables["asset_inventory"])
+    unlisted = harvest.missing_datasets(published, harvest.views_with_fields(tabular))
+    requests = union_all([harvest.child_requests(views), harvest.backfill_requests(unlisted)])
+    details = materialize(_view_details(tables, requests))
+
+    maps = harvest.layered_views(views, details)
+    missing = harvest.missing_datasets(unlisted, harvest.views_with_fields(maps))
+    fields = harvest.combine_fields(
+        harvest.explode_columns(union_all([tabular, maps])),
+        harvest.backfill_fields(missing, details),
     )
-    missing = harvest.missing_datasets(harvest.published_datasets(tables["asset_inventory"]), found)
-    others = tables.documents("views", harvest.backfill_requests(missing))
-    added = harvest.backfill_fields(missing, harvest.view_details(others))
-    return _Harvest(harvest.combine_fields(found, added), union_all([layers, others]))
+    return fields, details
 
 
-def harvest_catalog(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def harvest_catalog(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Replace the field and attachment tables from the latest scan, and return the field table.
 
     Fields come from tabular views, from the first layer of map views and, for published datasets
@@ -41,16 +49,19 @@ def harvest_catalog(spark: SparkSession, input_dir: str, settings: Settings = DE
     nothing, since it would make every field look deleted.
     """
     with Job("harvest_catalog", spark, input_dir, settings) as job:
-        found = _harvest(job)
-        fields = job.save(FIELDS, found.fields, allow_empty=False)
+        fields, details = _harvest(job)
+        stored = job.save(FIELDS, fields, allow_empty=False)
+        attachments = harvest.explode_attachments(job["catalog_views"], settings.host)
         job.together(
-            lambda: job.save(ATTACHMENTS, harvest.explode_attachments(job["catalog_views"], settings.host)),
-            lambda: job.save("malformed_documents", harvest.malformed_documents(found.documents).distinct()),
+            lambda: job.save(ATTACHMENTS, attachments),
+            lambda: job.save("malformed_documents", harvest.malformed_documents(details)),
         )
-        return fields.drop("row_no")
+        return stored.drop("row_no")
 
 
-def harvest_tabular_fields(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def harvest_tabular_fields(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """One row per column of each tabular dataset, also exported as a JSON snapshot."""
     with Job("harvest_tabular_fields", spark, input_dir, settings) as job:
         fields = harvest.tabular_fields(harvest.latest_views(job["catalog_views"])).drop("row_no")
@@ -58,44 +69,61 @@ def harvest_tabular_fields(spark: SparkSession, input_dir: str, settings: Settin
         return fields
 
 
-def harvest_geo_fields(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def harvest_geo_fields(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """One row per column of each map's first layer; maps without a usable layer are listed."""
     with Job("harvest_geo_fields", spark, input_dir, settings) as job:
-        views = harvest.latest_views(job["catalog_views"])
-        layers = job.documents("views", harvest.child_requests(views))
-        job.save("maps_without_columns", harvest.geo_views_without_columns(views, layers))
-        return harvest.expand_geo_columns(views, harvest.view_details(layers)).drop("row_no")
+        views = harvest.latest_views(job["catalog_views"], with_columns=False)
+        maps = materialize(harvest.filter_views(views, ["geo"]))
+        layers = materialize(_view_details(job, harvest.child_requests(maps)))
+        job.save("maps_without_columns", harvest.geo_views_without_columns(maps, layers))
+        return harvest.expand_geo_columns(maps, layers).drop("row_no")
 
 
-def missing_datasets(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def missing_datasets(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The published datasets that the field table lacks."""
     tables = Workspace(spark, input_dir, settings)
-    return harvest.missing_datasets(harvest.published_datasets(tables["asset_inventory"]), tables[FIELDS])
+    return harvest.missing_datasets(
+        harvest.published_datasets(tables["asset_inventory"]), tables[FIELDS]
+    )
 
 
-def backfill_missing_datasets(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def backfill_missing_datasets(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Add the fields of the ``missing_datasets`` to the field table, and return the added rows."""
     with Job("backfill_missing_datasets", spark, input_dir, settings) as job:
-        fields, missing = job[FIELDS], missing_datasets(spark, input_dir, settings)
-        documents = job.documents("views", harvest.backfill_requests(missing))
-        added = snapshot(harvest.backfill_fields(missing, harvest.view_details(documents)).drop("row_no"))
+        fields, missing = job[FIELDS], materialize(missing_datasets(spark, input_dir, settings))
+        details = _view_details(job, harvest.backfill_requests(missing))
+        added = snapshot(harvest.backfill_fields(missing, details).drop("row_no"))
         last_row = fields.selectExpr("coalesce(max(row_no), 0)").scalar()
         appended = added.rows.withColumns(
             {"row_no": last_row + 1 + F.monotonically_increasing_id(), CHANGE: F.lit(CREATED)}
         )
-        job.save(FIELDS, union_all([fields, appended]), row_key="columnid", source_count=added.count)
+        job.save(
+            FIELDS, union_all([fields, appended]), row_key="columnid", source_count=added.count
+        )
         return added.rows
 
 
-def harvest_attachments(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def harvest_attachments(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Replace the table of files attached to catalog views, and export it as CSV."""
     with Job("harvest_attachments", spark, input_dir, settings) as job:
-        stored = job.save(ATTACHMENTS, harvest.explode_attachments(job["catalog_views"], settings.host))
+        stored = job.save(
+            ATTACHMENTS, harvest.explode_attachments(job["catalog_views"], settings.host)
+        )
         job.save_csv("attachment_list", stored)
         return stored
 
 
-def flatten_catalog_metadata(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def flatten_catalog_metadata(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every attribute of each view's free-form metadata, under its dotted path."""
     return metadata_attributes(Workspace(spark, input_dir, settings)["catalog_views"])
 
@@ -103,4 +131,5 @@ def flatten_catalog_metadata(spark: SparkSession, input_dir: str, settings: Sett
 def schema_drift(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The fields that were added, removed or changed on the portal since the last harvest."""
     tables = Workspace(spark, input_dir, settings)
-    return harvest.field_drift(tables[FIELDS], _harvest(tables).fields)
+    fresh, _ = _harvest(tables)
+    return harvest.field_drift(tables[FIELDS], fresh)

@@ -21,7 +21,8 @@ def _fields(source: str) -> str:
                 WHEN render = 'checkbox' THEN 'boolean'
                 WHEN render IN ('document', 'photo') THEN 'blob'
                 WHEN render = 'location' THEN 'geometry: point'
-                WHEN render IN ('point', 'line', 'polygon', 'multipoint', 'multiline', 'multipolygon')
+                WHEN render IN ('point', 'line', 'polygon', 'multipoint', 'multiline',
+                    'multipolygon')
                     THEN 'geometry: ' || render
                 ELSE '' END AS field_render_type,
            {blanked("field_description")}, api AS field_api_name, row_no
@@ -50,15 +51,19 @@ _LATEST_VIEWS = f"""
     QUALIFY hit_no = max(hit_no) OVER (PARTITION BY view_id)"""
 
 _TABULAR = _fields("""
-        SELECT view_id AS systemid, view_type AS data_type, view_name AS title, childview, department,
-               created_at AS t1, rows_updated_at AS t2, view_last_modified AS t3, index_updated_at AS t4,
-               c.id, c.display_name AS field_name, c.api_name AS api, c.data_type_name AS field_type,
+        SELECT view_id AS systemid, view_type AS data_type, view_name AS title, childview,
+               department,
+               created_at AS t1, rows_updated_at AS t2, view_last_modified AS t3,
+               index_updated_at AS t4,
+               c.id, c.display_name AS field_name, c.api_name AS api,
+               c.data_type_name AS field_type,
                c.render_type_name AS render, c.description AS field_description, row_no
         FROM (SELECT *, unnest(view_columns) AS c, generate_subscripts(view_columns, 1) AS row_no
               FROM latest_views WHERE view_type = 'tabular' AND flags IS NOT NULL)""")
 
 _GEO = _fields("""
-        SELECT view_id AS systemid, view_type AS data_type, childview, department, document_columns.*
+        SELECT view_id AS systemid, view_type AS data_type, childview, department,
+               document_columns.*
         FROM latest_views JOIN document_columns ON requested_id = childview
         WHERE view_type = 'geo' AND flags IS NOT NULL""")
 
@@ -89,7 +94,9 @@ harvested AS (FROM searched UNION ALL {_backfill("searched")})
 HARVESTED_FIELDS = f"WITH {HARVEST_STEPS} SELECT * EXCLUDE (row_no) FROM harvested"
 TABULAR_FIELDS = f"WITH {HARVEST_STEPS} SELECT * EXCLUDE (row_no) FROM tabular"
 GEO_FIELDS = f"WITH {HARVEST_STEPS} SELECT * EXCLUDE (row_no) FROM geo"
-BACKFILLED_FIELDS = f"WITH {HARVEST_STEPS} SELECT * EXCLUDE (row_no) FROM ({_backfill('asset_fields')})"
+BACKFILLED_FIELDS = f"""
+WITH {HARVEST_STEPS} SELECT * EXCLUDE (row_no) FROM ({_backfill("asset_fields")})
+"""
 
 MISSING_DATASETS = f"""
 SELECT DISTINCT u_id AS systemid, coalesce(asset_name, '') AS dataset_name,
@@ -109,7 +116,8 @@ SELECT view_id AS dataset_id, place::INT AS attachment_no,
               '?download=true&filename=', a.display_name) AS attachment_url,
        coalesce(view_name, '') AS dataset_name,
        'https://data.example.org/d/' || view_id AS dataset_url,
-       contains(translate(attachment_name, 'DATIC', 'datic'), 'datadict') AS data_dictionary_attached
+       contains(translate(attachment_name, 'DATIC', 'datic'),
+           'datadict') AS data_dictionary_attached
 FROM (SELECT view_id, view_name, unnest(metadata.attachments) AS a,
              generate_subscripts(metadata.attachments, 1) AS place
       FROM ({_LATEST_VIEWS}))
@@ -132,7 +140,8 @@ SELECT columnid, coalesce(n.systemid, o.systemid) AS systemid,
        o.field_type AS old_type, n.field_type AS new_type,
        coalesce(o.field_description <> n.field_description, false) AS description_changed
 FROM o FULL JOIN n USING (columnid)
-WHERE change_kind <> 'changed' OR old_name <> new_name OR old_type <> new_type OR description_changed
+WHERE change_kind <> 'changed' OR old_name <> new_name OR old_type <> new_type
+    OR description_changed
 """
 
 METADATA_ATTRIBUTES = f"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldlore.operators import learning
+from fieldlore.operators import learning, meaning, topics
 from fieldlore.operators.classifier import accuracy
 from fieldlore.operators.lookups import listed_keys
 from fieldlore.plans.workspace import Job, Workspace
@@ -16,36 +16,50 @@ def _save_with_accuracy(job: Job, subject: str, predictions: DataFrame) -> DataF
     return stored
 
 
-def predict_type_flag(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def predict_type_flag(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Predict whether each field is a category or unique, and report the held-out accuracy."""
     with Job("predict_type_flag", spark, input_dir, settings) as job:
         stored = _save_with_accuracy(job, "type_flag", learning.predict_type_flags(job[MASTER]))
         return stored.toDF("columnid", "known_flag", "predicted_flag", "confidence")
 
 
-def predict_field_type(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def predict_field_type(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Predict each field's type label from its text alone, and report the held-out accuracy."""
     with Job("predict_field_type", spark, input_dir, settings) as job:
         field_types = listed_keys(job["lookup_lists"], "field_types", "field_type")
-        stored = _save_with_accuracy(job, "field_type", learning.predict_field_types(job[MASTER], field_types))
+        stored = _save_with_accuracy(
+            job, "field_type", learning.predict_field_types(job[MASTER], field_types)
+        )
         return stored.toDF("columnid", "known_type", "predicted_type", "confidence")
 
 
-def predict_department(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def predict_department(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Predict each dataset's department from its text alone, and report the held-out accuracy."""
     with Job("predict_department", spark, input_dir, settings) as job:
         stored = _save_with_accuracy(job, "department", learning.predict_departments(job[MASTER]))
         return stored.toDF("datasetid", "known_department", "predicted_department", "confidence")
 
 
-def match_glossary_by_meaning(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def match_glossary_by_meaning(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, *, min_score: float = 0.6
+) -> DataFrame:
     """Glossary terms for fields that mean the same as a term but have none of its spellings."""
     tables = Workspace(spark, input_dir, settings)
-    return learning.glossary_matches(tables[MASTER], tables["lookup_lists"])
+    return meaning.glossary_matches(tables[MASTER], tables["lookup_lists"], min_score)
 
 
 def dataset_topics(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, *, topics: int | None = None
+    spark: SparkSession,
+    input_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    topic_count: int | None = None,
 ) -> DataFrame:
     """Each dataset's subject area, for planning documentation drives across departments."""
-    return learning.dataset_topics(Workspace(spark, input_dir, settings)[MASTER], topics)
+    return topics.dataset_topics(Workspace(spark, input_dir, settings)[MASTER], topic_count)

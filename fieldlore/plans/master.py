@@ -13,23 +13,29 @@ from fieldlore.settings import DEFAULTS, Settings
 from fieldlore.sources.store import EmptyTableError
 
 REBUILD_INPUTS = (FIELDS, "asset_inventory", "dataset_inventory", "lookup_lists", "catalog_views")
-# The tables that are keyed by field, under the names that reports use. The master comes last:
-# while it still holds a stale key, a restarted purge finds that key again.
-KEYED_TABLES = {"public": PUBLIC, "profiles": PROFILES, "master": MASTER}
+# The tables that are keyed by field, under the names that reports use.
+KEYED_TABLES = {"master": MASTER, "public": PUBLIC, "profiles": PROFILES}
 
 
 def _owners(tables: Workspace) -> DataFrame:
     return master.dataset_owners(
-        tables["asset_inventory"], tables["dataset_inventory"], tables[ATTACHMENTS], tables["lookup_lists"]
+        tables["asset_inventory"],
+        tables["dataset_inventory"],
+        tables[ATTACHMENTS],
+        tables["lookup_lists"],
     )
 
 
 def rebuild(tables: Workspace) -> DataFrame:
     """The dictionary as built from the current field table, inventories and lists."""
-    return master.build_master(tables[FIELDS], _owners(tables), tables["lookup_lists"], tables.settings.host)
+    return master.build_master(
+        tables[FIELDS], _owners(tables), tables["lookup_lists"], tables.settings.host
+    )
 
 
-def dataset_ownership(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def dataset_ownership(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Steward, inventory entry, coordinator and attached dictionary of every harvested dataset."""
     tables = Workspace(spark, input_dir, settings)
     datasets = tables[FIELDS].where(is_filled("systemid")).selectExpr("systemid AS datasetid")
@@ -43,19 +49,15 @@ def build_master(spark: SparkSession, input_dir: str, settings: Settings = DEFAU
     input is reported.
     """
     with Job("build_master", spark, input_dir, settings) as job:
+        inputs = {name: job[name] for name in REBUILD_INPUTS}
         built, *_ = job.together(
             lambda: rebuild(job),
-            lambda: job.save("input_row_counts", row_counts({name: job[name] for name in REBUILD_INPUTS})),
+            lambda: job.save("input_row_counts", row_counts(inputs)),
             lambda: job.save("fields_without_ids", master.fields_without_ids(job[FIELDS])),
         )
         return built
 
 
-def rebuild_patch(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The sparse rows that ``update_master`` merges, for sending to a master kept elsewhere."""
-    return master.master_patch(rebuild(Workspace(spark, input_dir, settings)))
-
-
 def update_master(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge a rebuild into the stored master, adding new fields and keeping curated text."""
     with Job("update_master", spark, input_dir, settings) as job:
@@ -64,16 +66,18 @@ def update_master(spark: SparkSession, input_dir: str, settings: Settings = DEFA
         return fill_blanks(stored)
 
 
-def master_change_preview(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Cell by cell, what ``update_master`` would change in existing fields."""
-    tables = Workspace(spark, input_dir, settings)
-    return master.changed_cells(tables[MASTER], master.master_patch(rebuild(tables)))
+def _retire_stale_fields(job: Job) -> DataFrame:
+    """List the stale keys and delete them from the tables beside the master; return the keys.
 
-
-def _record_stale_keys(job: Job) -> DataFrame:
+    The master goes last: while it still holds a stale key, a restarted job finds that key again.
+    """
     if job[FIELDS].isEmpty():
         raise EmptyTableError("the field table is empty, so every field would be deleted")
-    return job.save("deleted_fields", maintenance.stale_fields(job[MASTER], job[FIELDS]).select("columnid"))
+    stale = maintenance.stale_fields(job[MASTER], job[FIELDS])
+    keys = job.save("deleted_fields", stale.select("columnid"))
+    for table in filter(job.is_stored, (PUBLIC, PROFILES)):
+        job.save(table, delete_keys(job[table], keys), row_key="columnid")
+    return keys
 
 
 def _migrations(job: Job) -> DataFrame:
@@ -82,53 +86,66 @@ def _migrations(job: Job) -> DataFrame:
     return requests.join(answers, "requested_id", "left").na.fill(False)
 
 
-def fetch_migration_records(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def fetch_migration_records(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Store each dataset's migration document, and return its backend id or why there is none."""
     with Job("fetch_migration_records", spark, input_dir, settings) as job:
         return maintenance.migration_outcomes(job.save("migration_documents", _migrations(job)))
 
 
-def maintain_master(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def maintain_master(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Delete vanished fields, then resolve backend ids and restore documented flags of the rest.
 
     The fields also leave the public dictionary and the field profiles, where those are stored.
     """
     with Job("maintain_master", spark, input_dir, settings) as job:
-        stale = _record_stale_keys(job)
-        for table in filter(job.is_stored, (PUBLIC, PROFILES)):
-            job.save(table, delete_keys(job[table], stale), row_key="columnid")
+        survivors = delete_keys(job[MASTER], _retire_stale_fields(job))
         migrations = maintenance.migration_outcomes(_migrations(job))
-        resolved = maintenance.resolve_backend_ids(delete_keys(job[MASTER], stale), job[FIELDS], migrations)
+        resolved = maintenance.resolve_backend_ids(survivors, job[FIELDS], migrations)
         stored = job.save(MASTER, maintenance.restore_documented(resolved), row_key="columnid")
         return fill_blanks(stored, "columnid", "datasetid", "nbeid", "field_documented")
 
 
-def purge_stale_fields(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def purge_stale_fields(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Delete vanished fields from all ``KEYED_TABLES`` that exist, and count what each lost."""
     with Job("purge_stale_fields", spark, input_dir, settings) as job:
-        stale, counts = _record_stale_keys(job), []
-        wanted = job.store.load("deleted_fields").stored_count
-        for name, table in KEYED_TABLES.items():
-            if table == MASTER or job.is_stored(table):
-                before = job[table].count()
-                purged = job.save(table, delete_keys(job[table], stale), row_key="columnid")
-                counts.append(row_counts({name: purged}).withColumn("before", F.lit(before)))
-        return union_all(counts).selectExpr(
+        tables = {
+            name: table
+            for name, table in KEYED_TABLES.items()
+            if table == MASTER or job.is_stored(table)
+        }
+        sizes = {name: job[table].count() for name, table in tables.items()}
+        job.save(MASTER, delete_keys(job[MASTER], _retire_stale_fields(job)), row_key="columnid")
+        remaining = union_all(
+            row_counts({name: job[table]}).withColumn("size_before", F.lit(sizes[name]))
+            for name, table in tables.items()
+        )
+        stale_count = job.store.load("deleted_fields").stored_count
+        return remaining.select(
             "table_name",
-            f"{wanted}L AS rows_to_delete",
-            "before - row_count AS deleted_rows",
-            "row_count AS remaining_rows",
+            F.lit(stale_count).cast("long").alias("rows_to_delete"),
+            F.expr("size_before - row_count AS deleted_rows"),
+            F.expr("row_count AS remaining_rows"),
         )
 
 
-def sync_portal_definitions(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def sync_portal_definitions(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Copy portal descriptions into the master, and mark the fields that left the portal."""
     with Job("sync_portal_definitions", spark, input_dir, settings) as job:
         patch = maintenance.portal_patch(job[MASTER], job[FIELDS], settings.run_time)
         return fill_blanks(job.patch_master_through_json("portal_patch", patch), *patch.columns)
 
 
-def publish_dictionary(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def publish_dictionary(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Recompute the master's documented flags, then replace and return the public dictionary."""
     with Job("publish_dictionary", spark, input_dir, settings) as job:
         flagged = job.save(MASTER, master.flag_documented(job[MASTER]), row_key="columnid")

@@ -4,6 +4,7 @@ from fieldlore.plans.common_sql import (
     CURATED,
     DOCUMENTED,
     FILLED_MASTER,
+    MASTER_FLAGS,
     MASTER_TEXTS,
     RUN_TIME,
     blanked,
@@ -23,7 +24,8 @@ WITH stewards AS (
            {last_text("department_or_division", "i.row_no")} AS department_from_inventory,
            {last_text("v", "(i.row_no, c.row_no)")} AS data_coordinator
     FROM dataset_inventory i
-    LEFT JOIN {listed("coordinators")} c ON k = coalesce(department_or_division, '') AND is_primary = 'Yes'
+    LEFT JOIN {listed("coordinators")} c ON k = coalesce(department_or_division, '')
+        AND is_primary = 'Yes'
     GROUP BY 1
 ), dictionaries AS (
     SELECT dataset_id AS datasetid, arg_max(attachment_url, attachment_no) AS attachment_url
@@ -42,7 +44,9 @@ LEFT JOIN dictionaries USING (datasetid)
 
 
 def _loaded(**columns: str) -> str:
-    return ", ".join(f"coalesce({last_text(f'f.{old}', 'row_no')}, '') AS {new}" for new, old in columns.items())
+    return ", ".join(
+        f"coalesce({last_text(f'f.{old}', 'row_no')}, '') AS {new}" for new, old in columns.items()
+    )
 
 
 BUILT_MASTER = f"""
@@ -52,10 +56,12 @@ WITH fields AS (
            {_loaded(portal_field_type="field_type", field_type="field_render_type")},
            {_loaded(api_key="field_api_name", field_definition="field_description")},
            {_loaded(department_from_catalog="department")},
-           arg_max(createdat, row_no) AS created_date, arg_max(rowsupdatedat, row_no) AS last_updt_dt_data
+           arg_max(createdat, row_no) AS created_date,
+           arg_max(rowsupdatedat, row_no) AS last_updt_dt_data
     FROM asset_fields f WHERE data_type IN ('tabular', 'geo') AND columnid <> '' AND systemid <> ''
     GROUP BY columnid
-), terms AS (SELECT k AS term, arg_max(v, row_no) AS meaning FROM {listed("global_field_defs")} GROUP BY k),
+), terms AS (SELECT k AS term, arg_max(v, row_no) AS meaning
+FROM {listed("global_field_defs")} GROUP BY k),
 spellings AS (
     SELECT k AS field_name, arg_max(v, row_no) AS term FROM {listed("global_fields")}
     WHERE v IN (SELECT term FROM terms) GROUP BY k
@@ -69,7 +75,8 @@ spellings AS (
     LEFT JOIN spellings USING (field_name) LEFT JOIN terms USING (term)
 )
 SELECT columnid, datasetid, dataset_name, inventoryid, field_name, portal_field_type, field_type,
-       api_key, field_definition, coalesce(term, '') AS field_alias, term IS NOT NULL AS global_field,
+       api_key, field_definition, coalesce(term, '') AS field_alias,
+       term IS NOT NULL AS global_field,
        coalesce(meaning, '') AS global_field_definition,
        term IS NOT NULL OR field_definition <> '' AS field_documented,
        term IS NOT NULL OR data_dictionary_attached
@@ -77,16 +84,20 @@ SELECT columnid, datasetid, dataset_name, inventoryid, field_name, portal_field_
            OR department IN (SELECT k FROM {listed("excluded_departments")} WHERE k <> '')
            AS do_not_process,
        false AS privateordeleted, data_steward, data_steward_name, department_from_inventory,
-       department_from_catalog, department, data_coordinator, attachment_url, data_dictionary_attached,
+       department_from_catalog, department, data_coordinator, attachment_url,
+       data_dictionary_attached,
        'http://data.example.org/resource/' || datasetid AS open_data_portal_url,
        created_date, last_updt_dt_data
 FROM joined
 """
 
 _NEVER_REBUILT = ("field_definition", "field_type_flag", "status", "nbeid")
-_REBUILT_TEXTS = [name for name in MASTER_TEXTS if name not in (*_NEVER_REBUILT, "global_field_definition")]
-_FLAGS = ("global_field", "field_documented", "do_not_process", "privateordeleted", "data_dictionary_attached")
-_REBUILT = (*_REBUILT_TEXTS, "global_field_definition", *_FLAGS, "created_date", "last_updt_dt_data")
+_REBUILT_TEXTS = [
+    name for name in MASTER_TEXTS if name not in (*_NEVER_REBUILT, "global_field_definition")
+]
+_REBUILT = (
+    *_REBUILT_TEXTS, "global_field_definition", *MASTER_FLAGS, "created_date", "last_updt_dt_data"
+)
 
 REBUILD_PATCH = f"""
 SELECT * EXCLUDE (field_definition) REPLACE (
@@ -102,23 +113,6 @@ SELECT * REPLACE ({blanked(*MASTER_TEXTS)}) FROM (
     FROM master_dictionary m FULL JOIN ({REBUILD_PATCH}) p USING (columnid))
 """
 
-
-def _cells(table: str, value: str) -> str:
-    texts = ", ".join(f"coalesce({name}::VARCHAR, '') AS {name}" for name in (*MASTER_TEXTS, *_FLAGS))
-    return f"""(
-        UNPIVOT (SELECT columnid, {texts} FROM {table}) ON COLUMNS(* EXCLUDE (columnid))
-        INTO NAME column_name VALUE {value})"""
-
-
-CHANGED_CELLS = f"""
-SELECT columnid, column_name, old_value, new_value,
-       CASE WHEN old_value = '' THEN 'filled' WHEN new_value = '' THEN 'cleared'
-            ELSE 'replaced' END AS change_kind
-FROM {_cells("master_dictionary", "old_value")}
-JOIN {_cells(f"({UPDATED_MASTER})", "new_value")} USING (columnid, column_name)
-WHERE old_value <> new_value
-"""
-
 MIGRATION_OUTCOMES = f"""
 WITH answers AS (
     SELECT requested_id, {json_object("body")} AS doc FROM api_documents
@@ -127,7 +121,8 @@ WITH answers AS (
 )
 SELECT datasetid,
        CASE WHEN requested_id IS NULL THEN 'failed' WHEN doc IS NULL THEN 'malformed'
-            WHEN {json_string("doc", "$.nbeId")} <> '' THEN 'migrated' ELSE 'not_migrated' END AS outcome,
+            WHEN {json_string("doc", "$.nbeId")} <> '' THEN 'migrated'
+                ELSE 'not_migrated' END AS outcome,
        coalesce({json_string("doc", "$.nbeId")}, '') AS nbeid
 FROM (SELECT DISTINCT datasetid FROM master_dictionary WHERE datasetid <> '')
 LEFT JOIN answers ON requested_id = datasetid
@@ -135,7 +130,8 @@ LEFT JOIN answers ON requested_id = datasetid
 
 MAINTAINED_MASTER = f"""
 WITH children AS (
-    SELECT systemid AS datasetid, {last_text("childview", "row_no")} AS child FROM asset_fields GROUP BY 1
+    SELECT systemid AS datasetid, {last_text("childview", "row_no")} AS child
+    FROM asset_fields GROUP BY 1
 )
 SELECT columnid, datasetid,
        if(datasetid = '', m.nbeid, coalesce(child, nullif(moved.nbeid, ''), datasetid)) AS nbeid,
@@ -166,7 +162,8 @@ PUBLIC_DICTIONARY = f"""
 SELECT columnid, datasetid, inventoryid, open_data_portal_url,
        if(department = '', department_from_catalog, department) AS department,
        dataset_name, field_name, field_alias, field_type, api_key,
-       if(global_field_definition = '', field_definition, global_field_definition) AS field_definition,
+       if(global_field_definition = '', field_definition,
+           global_field_definition) AS field_definition,
        field_type_flag, data_dictionary_attached, {DOCUMENTED} AS field_documented, attachment_url
 FROM ({FILLED_MASTER}) WHERE NOT privateordeleted
 """

@@ -7,11 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldlore.operators.frames import fill_blanks
 from fieldlore.plans.attachments import reconcile_attachments
 from fieldlore.plans.harvest import harvest_catalog
-from fieldlore.plans.master import maintain_master, publish_dictionary, sync_portal_definitions, update_master
+from fieldlore.plans.master import (
+    maintain_master,
+    publish_dictionary,
+    sync_portal_definitions,
+    update_master,
+)
 from fieldlore.plans.submissions import ingest_submissions
 from fieldlore.plans.workspace import Job
 from fieldlore.schemas import MASTER
-from fieldlore.scratch import scratch_path
+from fieldlore.scratch import scratch_path, scratch_scope
 from fieldlore.settings import DEFAULTS, Settings
 from fieldlore.sources.folders import Folder
 
@@ -28,19 +33,23 @@ NIGHTLY_JOBS = (
 )
 
 
-def nightly_refresh(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def nightly_refresh(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Run all nightly jobs, each on the tables that the one before stored; return the master.
 
     The run stops at the first job that fails. Calling it again with the same output folder and
-    run time skips the jobs that finished. A job that stopped after storing the master simply runs
-    again, since repeating any of them changes nothing.
+    run time skips the jobs that finished, and within the failed job the writes that finished. So
+    wherever the stop fell, each write of the run happens once and has one load record.
     """
-    settings = replace(settings, output_dir=settings.output_dir or scratch_path(spark))
-    finished = Folder(spark, f"{settings.output_dir}/finished_jobs/{settings.run_id}")
+    output_dir = settings.output_dir or scratch_path(spark)
+    settings = replace(settings, output_dir=output_dir, resumable=True)
+    finished = Folder(spark, f"{output_dir}/finished_jobs/{settings.run_id}")
     for job in NIGHTLY_JOBS:
         marker = f"{job.__name__}.json"
         if not finished.exists(marker):
-            job(spark, input_dir, settings)
+            with scratch_scope(spark):
+                job(spark, input_dir, settings)
             finished.create_json(marker, {"run_id": settings.run_id, "job_name": job.__name__})
     with Job("nightly_refresh", spark, input_dir, settings) as run:
         run.report_status()

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlore.functions.text import is_filled
 from fieldlore.operators import history
 from fieldlore.operators.frames import fill_blanks
-from fieldlore.operators.patches import collapse_queue, keyless_patches
+from fieldlore.operators.patches import collapse_queue, keyless_patches, upsert
 from fieldlore.plans.workspace import Job, Workspace
 from fieldlore.schemas import MASTER, PATCH_CELLS
 from fieldlore.settings import DEFAULTS, Settings
@@ -18,21 +19,31 @@ def apply_patches(spark: SparkSession, input_dir: str, settings: Settings = DEFA
     field was ``inserted``.
     """
     with Job("apply_patches", spark, input_dir, settings) as job:
-        queue, known = job["master_patches"], job[MASTER].selectExpr("columnid", "true AS known")
-        stored, _ = job.together(
-            lambda: job.patch_master(collapse_queue(queue).drop("patch_no"), insert=True),
+        queue, master = job["master_patches"], job[MASTER]
+        patch = collapse_queue(queue).drop("patch_no")
+        offered, keyed = queue.agg(F.count("*"), F.count_if(is_filled("columnid"))).first()
+        counts = {"source_count": offered, "written_count": keyed}
+        unknown = patch.select("columnid").join(master, "columnid", "left_anti")
+        stored, inserted, _ = job.together(
+            lambda: job.save(MASTER, upsert(master, patch), row_key="columnid", **counts),
+            lambda: job.save("inserted_fields", unknown),
             lambda: job.save("keyless_patches", keyless_patches(queue).distinct()),
         )
-        marked = stored.join(known, "columnid", "left").withColumn("inserted", F.isnull("known"))
-        return fill_blanks(marked, "columnid", *PATCH_CELLS, "inserted")
+        marked = stored.join(inserted.withColumn("inserted", F.lit(True)), "columnid", "left")
+        cells = fill_blanks(marked, "columnid", *PATCH_CELLS, "inserted")
+        return cells.na.fill({"inserted": False})
 
 
-def field_status_history(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def field_status_history(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The statuses that each field passed through, with the time at which each began and ended."""
     return history.status_history(Workspace(spark, input_dir, settings)["master_patches"])
 
 
-def review_turnaround(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def review_turnaround(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How long each department's fields wait between a review request and the answer."""
     tables = Workspace(spark, input_dir, settings)
     return history.review_turnaround(tables["master_patches"], tables[MASTER])

@@ -23,8 +23,10 @@ TABLE_KEYS = {
 KEYED_LISTS = ("department_lookup", "coordinators", "global_fields", "global_field_defs")
 
 
-def validate_inputs(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count the rows, blank keys and repeated keys of the rebuild's inputs, and store the counts."""
+def validate_inputs(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store the numbers of rows, blank keys and repeated keys of the rebuild's inputs."""
     with Job("validate_inputs", spark, input_dir, settings) as job:
         keys = {table: job[table].select(key) for table, key in TABLE_KEYS.items()}
         lookups = job["lookup_lists"]
@@ -32,7 +34,9 @@ def validate_inputs(spark: SparkSession, input_dir: str, settings: Settings = DE
         return job.save("input_validation", quality.key_profile(keys))
 
 
-def master_integrity_check(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def master_integrity_check(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The master rows whose id, flags, status or type contradict the dictionary's own rules."""
     tables = Workspace(spark, input_dir, settings)
     field_types = listed_keys(tables["lookup_lists"], "field_types", "field_type")
@@ -43,17 +47,24 @@ def inventory_gaps(spark: SparkSession, input_dir: str, settings: Settings = DEF
     """The dataset ids on which catalog, asset list, register and master disagree."""
     tables = Workspace(spark, input_dir, settings)
     return quality.inventory_gaps(
-        tables["catalog_views"], tables["asset_inventory"], tables["dataset_inventory"], tables[MASTER]
+        tables["catalog_views"],
+        tables["asset_inventory"],
+        tables["dataset_inventory"],
+        tables[MASTER],
     )
 
 
-def unmapped_departments(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The catalog's department spellings that leave fields without a department, with a likely fix."""
+def unmapped_departments(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The catalog's spellings that leave fields without a department, with a likely fix."""
     tables = Workspace(spark, input_dir, settings)
     return quality.unmapped_departments(rebuild(tables), tables["lookup_lists"])
 
 
-def documentation_coverage(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def documentation_coverage(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How much of the public dictionary is documented, per steward, per department and overall."""
     return quality.documentation_coverage(Workspace(spark, input_dir, settings)[MASTER])
 
@@ -65,21 +76,28 @@ def top_undocumented_datasets(
     return quality.top_undocumented(Workspace(spark, input_dir, settings)[MASTER], places)
 
 
-def approx_dictionary_profile(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def approx_dictionary_profile(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Estimated numbers of datasets and field names, and definition lengths, per department."""
     return quality.department_profile(Workspace(spark, input_dir, settings)[MASTER])
 
 
-def frequent_definitions(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def frequent_definitions(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The fillers and boilerplate texts that make many fields count as documented."""
     return quality.frequent_definitions(Workspace(spark, input_dir, settings)[MASTER])
 
 
-def definition_conflicts(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def definition_conflicts(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The fields that the portal, an attached workbook and a steward define differently."""
     tables = Workspace(spark, input_dir, settings)
-    attached, submitted = side_by_side(
-        spark, lambda: attachment_definitions(*AttachedDictionaries(tables).sides), lambda: Uploads(tables).rows
+    entries, submitted = side_by_side(
+        spark, lambda: AttachedDictionaries(tables).entries, lambda: Uploads(tables).rows
     )
+    attached = attachment_definitions(tables[MASTER], entries)
     portal = maintenance.portal_descriptions(tables[FIELDS])
     return quality.definition_conflicts(tables[MASTER], portal, attached, submitted)

@@ -14,40 +14,54 @@ def glossary_usage(spark: SparkSession, input_dir: str, settings: Settings = DEF
     return glossary.glossary_usage(tables[MASTER], tables["lookup_lists"])
 
 
-def glossary_candidates(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def glossary_candidates(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The widely shared field names that the glossary does not cover yet."""
     tables = Workspace(spark, input_dir, settings)
     return glossary.glossary_candidates(tables[MASTER], tables["lookup_lists"])
 
 
-def field_synonym_groups(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def field_synonym_groups(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The groups of field names that stewards' aliases and the glossary connect."""
     tables = Workspace(spark, input_dir, settings)
     return glossary.synonym_groups(tables[MASTER], tables["lookup_lists"])
 
 
-def suggest_definitions(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def suggest_definitions(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """A definition for each undefined open field, by the vote of like fields in other datasets."""
     return reuse.suggest_definitions(Workspace(spark, input_dir, settings)[MASTER])
 
 
-def rescue_renamed_fields(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def rescue_renamed_fields(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The successors of defined fields that are about to be deleted only for a new API name."""
     tables = Workspace(spark, input_dir, settings)
     return reuse.renamed_fields(tables[MASTER], tables[FIELDS])
 
 
-def derived_view_lineage(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def derived_view_lineage(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The asset behind every derived view, and the nearest steward on the way to it."""
     return reuse.view_lineage(Workspace(spark, input_dir, settings)["asset_inventory"])
 
 
-def dataset_families(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def dataset_families(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The groups of datasets that can share one dictionary."""
     tables = Workspace(spark, input_dir, settings)
     return reuse.dataset_families(tables[MASTER], tables["dataset_inventory"])
 
 
-def similar_schemas(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """All pairs of datasets that share four fifths of their field names, such as yearly editions."""
+def similar_schemas(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """All pairs of datasets that share four fifths of their field names, like yearly editions."""
     return reuse.similar_schemas(Workspace(spark, input_dir, settings)[MASTER])

@@ -11,7 +11,8 @@ spellings AS (
     WHERE k <> '' AND v IN (FROM terms) GROUP BY k
 ), public AS (FROM ({FILLED_MASTER}) WHERE NOT privateordeleted),
 misses AS (
-    SELECT term, count(DISTINCT columnid) AS n FROM public JOIN spellings ON {_NAME} = {compared("k")}
+    SELECT term, count(DISTINCT columnid) AS n
+    FROM public JOIN spellings ON {_NAME} = {compared("k")}
     WHERE field_name NOT IN (SELECT k FROM spellings) GROUP BY term
 )
 SELECT term, count(columnid) AS field_count, count(DISTINCT datasetid) AS dataset_count,
@@ -27,7 +28,8 @@ WITH named AS (
 ), fields AS (
     SELECT *, count(*) OVER (PARTITION BY name, field_type) AS alike FROM named
     WHERE name <> ''
-      AND name NOT IN (SELECT unnest([{compared("k")}, {compared("v")}]) FROM {listed("global_fields")})
+      AND name NOT IN (SELECT unnest([{compared("k")}, {compared("v")}])
+          FROM {listed("global_fields")})
 )
 SELECT name AS field_name, count(*) AS field_count, count(DISTINCT datasetid) AS dataset_count,
        count(DISTINCT nullif(department, '')) AS department_count,
@@ -67,19 +69,22 @@ _SCHEMAS = f"""
     FROM master_dictionary WHERE datasetid NOT IN ('', '#N/A') GROUP BY 1"""
 
 _FAMILY_LINKS = """
-    SELECT x.datasetid, y.datasetid FROM schemas x JOIN schemas y USING (names) WHERE len(names) >= 5
+    SELECT x.datasetid, y.datasetid
+    FROM schemas x JOIN schemas y USING (names) WHERE len(names) >= 5
     UNION SELECT datasetid, datasetid FROM schemas
     UNION SELECT x.dataset_id, y.dataset_id FROM entered x JOIN entered y USING (inventory_id)"""
 
 DATASET_FAMILIES = f"""
 WITH RECURSIVE schemas AS ({_SCHEMAS}),
-entered AS (FROM dataset_inventory SEMI JOIN schemas ON dataset_id = datasetid WHERE inventory_id <> ''),
+entered AS (FROM dataset_inventory SEMI JOIN schemas ON dataset_id = datasetid
+    WHERE inventory_id <> ''),
 {_closure(f"FROM ({_FAMILY_LINKS})")}
 SELECT node AS datasetid, smallest AS family_id, members AS family_size FROM components
 """
 
 SIMILAR_SCHEMAS = f"""
-WITH members AS (SELECT datasetid, len(names) AS n, unnest(names) AS name FROM ({_SCHEMAS}) WHERE n >= 5)
+WITH members AS (SELECT datasetid, len(names) AS n, unnest(names) AS name
+    FROM ({_SCHEMAS}) WHERE n >= 5)
 SELECT a.datasetid AS dataset_a, b.datasetid AS dataset_b, count(*) AS shared_names,
        count(*) / (a.n + b.n - count(*)) AS name_overlap
 FROM members a JOIN members b ON a.name = b.name AND a.datasetid < b.datasetid
@@ -118,7 +123,8 @@ WHERE datasetid <> '' AND name <> '' AND field_definition <> ''
 
 VIEW_LINEAGE = """
 WITH RECURSIVE assets AS (
-    SELECT DISTINCT u_id, nullif(parent_uid, '') AS parent, nullif(data_steward_email, '') AS steward
+    SELECT DISTINCT u_id, nullif(parent_uid, '') AS parent,
+           nullif(data_steward_email, '') AS steward
     FROM asset_inventory
 ), walk(origin, reached, steward, path) AS (
     SELECT u_id, u_id, steward, [u_id] FROM assets WHERE parent IS NOT NULL
@@ -126,7 +132,8 @@ WITH RECURSIVE assets AS (
     SELECT origin, parent, coalesce(walk.steward, assets.steward), list_append(path, parent)
     FROM walk JOIN assets ON u_id = reached WHERE NOT list_contains(path, parent)
 ), ends AS (
-    SELECT origin, reached, len(path) - 1 AS hops, coalesce(walk.steward, assets.steward) AS steward,
+    SELECT origin, reached, len(path) - 1 AS hops,
+           coalesce(walk.steward, assets.steward) AS steward,
            if(u_id IS NULL, 'dangling', 'rooted') AS outcome
     FROM walk LEFT JOIN assets ON u_id = reached WHERE parent IS NULL
 )

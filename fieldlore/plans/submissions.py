@@ -17,13 +17,15 @@ class Uploads:
     def __init__(self, tables: Workspace, responses: DataFrame | None = None):
         responses = tables["form_responses"] if responses is None else responses
         self.files = submissions.submission_files(responses, tables.settings.form_host)
-        uploads = submissions.distinct_uploads(self.files)
-        self.downloads = tables.downloads(uploads, "download_url")
+        self.distinct = submissions.distinct_uploads(self.files)
+        self.downloads = tables.downloads(self.distinct, "download_url")
         self.parsed = read_workbook_sheets(self.downloads)
-        self.rows = submissions.submitted_rows(self.parsed.rows, uploads)
+        self.rows = submissions.submitted_rows(self.parsed.rows, self.distinct)
 
 
-def list_submission_files(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def list_submission_files(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every uploaded file and whether it was downloaded; malformed responses are set aside."""
     with Job("list_submission_files", spark, input_dir, settings) as job:
         job.save("malformed_responses", submissions.malformed_responses(job["form_responses"]))
@@ -31,7 +33,9 @@ def list_submission_files(spark: SparkSession, input_dir: str, settings: Setting
         return submissions.flag_downloaded(files, job.downloads(files, "download_url"))
 
 
-def read_steward_workbooks(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def read_steward_workbooks(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The rows of all dataset sheets; unreadable files and skipped sheets are quarantined."""
     with Job("read_steward_workbooks", spark, input_dir, settings) as job:
         uploads = Uploads(job)
@@ -39,22 +43,46 @@ def read_steward_workbooks(spark: SparkSession, input_dir: str, settings: Settin
         return uploads.rows
 
 
-def route_submissions(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def route_submissions(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """For every uploaded row, whether it may change the master, and if not, why."""
     tables = Workspace(spark, input_dir, settings)
     routed = submissions.route_submissions(Uploads(tables).rows, tables[MASTER])
     return routed.select(*submissions.ROW_KEY, "columnid", "submitted_at", "route")
 
 
-def validate_submitted_values(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def upload_receipts(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """For every uploaded file, what became of its sheets and rows, to tell the steward who sent it.
+
+    A file that is absent or unreadable has no sheets read.
+    """
+    tables = Workspace(spark, input_dir, settings)
+    uploads = Uploads(tables)
+    routed, parsed = submissions.route_submissions(uploads.rows, tables[MASTER]), uploads.parsed
+    return submissions.upload_receipts(uploads.distinct, routed, parsed.accepted, parsed.rejects)
+
+
+def validate_submitted_values(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The uploaded rows that break a drop-down rule, or whose field id is missing or repeated."""
     tables = Workspace(spark, input_dir, settings)
     field_types = listed_keys(tables["lookup_lists"], "field_types", "field_type")
     return submissions.value_problems(Uploads(tables).rows, field_types)
 
 
-def ingest_submissions(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Merge stewards' accepted edits into the master; rows for unknown fields go to a rejects table."""
+def ingest_submissions(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Merge the edits in stewards' workbooks into the master, where its statuses allow them.
+
+    Each cell takes the last answer given for it, and an empty cell never clears a value. Rows for
+    unknown fields and unreadable files go to tables of their own. Without an accepted row, the
+    master is not written.
+    """
     with Job("ingest_submissions", spark, input_dir, settings) as job:
         uploads = Uploads(job)
         routed = submissions.route_submissions(uploads.rows, job[MASTER])
@@ -63,6 +91,8 @@ def ingest_submissions(spark: SparkSession, input_dir: str, settings: Settings =
             lambda: job.patch_master_through_json("submission_patch", patch),
             lambda: job.save("unmatched_submissions", submissions.unmatched_rows(routed)),
             lambda: job.save("rejected_uploads", uploads.parsed.rejects),
-            lambda: job.save_json("uploaded_files", submissions.flag_downloaded(uploads.files, uploads.downloads)),
+            lambda: job.save_json(
+                "uploaded_files", submissions.flag_downloaded(uploads.files, uploads.downloads)
+            ),
         )
         return fill_blanks(stored, *patch.columns)

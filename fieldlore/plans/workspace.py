@@ -32,8 +32,9 @@ class Workspace:
     @cached_property
     def store(self) -> TableStore:
         """The output folder."""
-        root = self.settings.output_dir or scratch_path(self.spark)
-        return TableStore(self.spark, root, self.name, self.settings.run_id)
+        root, run_id = self.settings.output_dir or scratch_path(self.spark), self.settings.run_id
+        write_id = f"{run_id}/{self.name}" if self.settings.resumable else None
+        return TableStore(self.spark, root, self.name, run_id, write_id)
 
     def is_stored(self, table: str) -> bool:
         """Whether the output folder has the table."""
@@ -48,17 +49,21 @@ class Workspace:
         return read_table(self.spark, self.input_dir, table)
 
     def documents(self, endpoint: str, requests: DataFrame) -> DataFrame:
-        """``requested_id`` and ``body`` of the portal's answers, at least to ``requests``."""
+        """``requested_id`` and ``body`` of the portal's answer, for each requested id with one."""
         options = self.settings
         if options.transport is None:
-            return recorded_documents(self["api_documents"], endpoint)
-        return fetch_json_by_key(requests, options.host, endpoint, options.transport, options.connections)
+            return recorded_documents(self["api_documents"], endpoint, requests)
+        return fetch_json_by_key(
+            requests, options.host, endpoint, options.transport, options.connections
+        )
 
     def downloads(self, wanted: DataFrame, url_column: str) -> DataFrame:
-        """``download_url`` and ``file_bytes`` of the wanted files; missing ones may be left out."""
+        """``download_url`` and ``file_bytes`` of the wanted files; absent ones may be left out."""
         options = self.settings
         if options.transport is not None:
-            return fetch_files(wanted, url_column, options.transport, options.connections).drop("error")
+            return fetch_files(
+                wanted, url_column, options.transport, options.connections
+            ).drop("error")
         urls = wanted.select(F.col(url_column).alias("download_url")).distinct()
         return self["downloaded_files"].join(urls, "download_url", "left_semi").drop("fetched_at")
 
@@ -73,7 +78,9 @@ class Job(Workspace):
         self.notices = Folder(self.spark, f"{self.store.root}/failure_notices")
         return self
 
-    def __exit__(self, kind: type | None, error: BaseException | None, trace: TracebackType | None) -> None:
+    def __exit__(
+        self, kind: type | None, error: BaseException | None, trace: TracebackType | None
+    ) -> None:
         if not isinstance(error, Exception):
             return
         run_id = self.settings.run_id
@@ -104,7 +111,9 @@ class Job(Workspace):
         """Replace a JSON export."""
         return self.store.export(name, df, write_json, **options)
 
-    def patch_master(self, patch: DataFrame, source_count: int | None = None, insert: bool = False) -> DataFrame:
+    def patch_master(
+        self, patch: DataFrame, source_count: int | None = None, insert: bool = False
+    ) -> DataFrame:
         """Merge a patch with one row per field into the master, and return the stored master."""
         merged = upsert(self[MASTER], patch, insert=insert, tell_change=True)
         return self.save(MASTER, merged, row_key="columnid", source_count=source_count)

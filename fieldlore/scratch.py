@@ -5,11 +5,13 @@ That cuts its lineage, survives the loss of any executor and gives the optimizer
 """
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,17 +20,23 @@ from pyspark.sql import functions as F
 from fieldlore.sources.folders import Folder
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch folders", default=None)
+_choosing_root = threading.Lock()
+
+
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    """A folder for sessions on one machine, which goes away when this process ends."""
+    return tempfile.TemporaryDirectory(prefix="fieldlore-", ignore_cleanup_errors=True)
 
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return root
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fieldlore-"))
-    return context.getCheckpointDir()
+    with _choosing_root:
+        return _local_root().name
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -64,14 +72,21 @@ class Snapshot:
     metrics: dict[str, Any]
 
 
+def measured(
+    df: DataFrame, write: Callable[[DataFrame], None], **metrics: Column
+) -> dict[str, Any]:
+    """Run ``write`` on ``df``; return its number of ``rows`` and the given aggregates over them."""
+    seen = Observation()
+    named = [metric.alias(name) for name, metric in metrics.items()]
+    write(df.observe(seen, F.expr("count(1) AS rows"), *named))
+    return seen.get
+
+
 def snapshot(df: DataFrame, **metrics: Column) -> Snapshot:
     """Write ``df`` to scratch and measure it in the same pass."""
-    spark, seen = df.sparkSession, Observation()
-    path = scratch_path(spark)
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    df.observe(seen, F.expr("count(1) AS _count"), *named).write.parquet(path)
-    measured = seen.get
-    return Snapshot(spark.read.schema(df.schema).parquet(path), measured.pop("_count"), measured)
+    path = scratch_path(df.sparkSession)
+    found = measured(df, lambda out: out.write.parquet(path), **metrics)
+    return Snapshot(df.sparkSession.read.schema(df.schema).parquet(path), found.pop("rows"), found)
 
 
 def materialize(df: DataFrame) -> DataFrame:

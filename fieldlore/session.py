@@ -15,6 +15,8 @@ RECOMMENDED_CONF = {
     # Splitting a hot join partition is worth an extra shuffle after the join.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A nightly run compiles far more than the default 100 classes, many of them repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the time to declare a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -29,11 +31,7 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions.
-
-    Passing it to ``repartition`` stops adaptive execution from merging partitions that are small
-    in bytes but heavy in work.
-    """
+    """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

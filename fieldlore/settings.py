@@ -16,11 +16,14 @@ class Settings:
         host: Host name of the data portal, used in dataset and attachment URLs.
         form_host: Host name of the service through which stewards upload workbooks.
         run_time: The logical time of the run. Jobs never stamp the wall clock on a field, so a
-            repeated run gives the same rows. A time without a zone is taken as UTC.
+            repeated run gives the same rows. A time without a zone is taken as UTC. The default
+            is a fixed day for trials; a scheduled run passes its own, as the command line does.
         transport: How to request documents and files from the live services. Without one, jobs
             use the answers recorded in ``api_documents`` and ``downloaded_files``.
         connections: The most tasks that may talk to a service at once; by default, one per
             shuffle partition.
+        resumable: Whether a job that is started again with the same output folder and run time
+            skips the writes that it had finished.
     """
 
     output_dir: str | None = None
@@ -29,6 +32,7 @@ class Settings:
     run_time: datetime = datetime(2025, 3, 1, tzinfo=UTC)
     transport: Transport | None = None
     connections: int | None = None
+    resumable: bool = False
 
     def __post_init__(self) -> None:
         zoned = self.run_time if self.run_time.tzinfo else self.run_time.replace(tzinfo=UTC)

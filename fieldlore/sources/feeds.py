@@ -6,7 +6,6 @@ completely or not at all: a short scan would look like deleted datasets to the j
 
 import json
 from collections.abc import Iterator
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,6 @@ from pyspark.sql.types import StructType
 from fieldlore.operators.harvest import PORTAL_COLUMNS
 from fieldlore.schemas import INPUT_SCHEMAS
 from fieldlore.scratch import snapshot
-from fieldlore.session import shuffle_partitions
 from fieldlore.sources.folders import Folder
 from fieldlore.sources.tasks import Record, map_records, put_file, ship_with_tasks
 from fieldlore.sources.transport import Transport
@@ -29,7 +27,8 @@ CATALOG_PAGE = f"""
         columns: {PORTAL_COLUMNS},
         metadata: STRUCT<
             custom_fields: STRING,
-            attachments: ARRAY<STRUCT<assetId: STRING, blobId: STRING, filename: STRING, name: STRING>>>
+            attachments: ARRAY<STRUCT<
+                assetId: STRING, blobId: STRING, filename: STRING, name: STRING>>>
     >>>,
     error STRING, unreadable STRING
 """
@@ -57,42 +56,47 @@ def land_pages(pages: DataFrame, folder: str) -> int:
     return map_records(pages.select("page_no", "body"), land, "page_no BIGINT").count()
 
 
-def _request_pages(spark: SparkSession, url: str, transport: Transport, numbers: range) -> DataFrame:
-    """``page_no`` and ``body`` of the given pages; the services count their own pages from 1."""
+def _download(
+    spark: SparkSession, url: str, folder: str, transport: Transport, tasks: int, items: Column
+) -> int:
+    """Land pages until one is empty or unreadable, and return how many ``items`` they hold.
+
+    A feed does not tell its length, so pages are requested in waves of doubling size.
+    """
 
     def fetch(pages: Iterator[Record]) -> Iterator[Record]:
         for page in pages:
-            yield {"page_no": page["id"], "body": transport(url.format(page=page["id"] + 1)).decode()}
-
-    tasks = max(1, min(len(numbers), shuffle_partitions(spark)))
-    pages = spark.range(numbers.start, numbers.stop, 1, tasks)
-    return map_records(pages, fetch, "page_no BIGINT, body STRING", 4)
+            # The services count their own pages from 1.
+            body = transport(url.format(page=page["id"] + 1))
+            yield {"page_no": page["id"], "body": body.decode()}
 
+    start, stop, total = 0, tasks, 0
+    while True:
+        numbers = spark.range(start, stop, 1, tasks)
+        pages = map_records(numbers, fetch, "page_no BIGINT, body STRING", batch_rows=4)
+        sized = pages.withColumn("items", F.zeroifnull(items))
+        wave = snapshot(sized, items=F.sum("items"), fewest=F.min("items"))
+        land_pages(wave.rows, folder)
+        start, stop, total = stop, 2 * stop, total + wave.metrics["items"]
+        if not wave.metrics["fewest"]:
+            return total
 
-def download_catalog(spark: SparkSession, url: str, folder: str, transport: Transport) -> None:
-    """Land the catalog's feed from ``url``, in which ``{page}`` stands for the page number.
 
-    The feed does not tell its length, so pages are requested in waves of doubling size until one
-    has no results.
-    """
-    wave = range(shuffle_partitions(spark))
-    while True:
-        bodies = _request_pages(spark, url, transport, wave)
-        fetched = snapshot(
-            bodies.withColumn("ends", _ends_catalog(_catalog_page())), ended=F.bool_or("ends")
-        )
-        land_pages(fetched.rows, folder)
-        if fetched.metrics["ended"]:
-            return
-        wave = range(wave.stop, 2 * wave.stop)
+def download_catalog(
+    spark: SparkSession, url: str, folder: str, transport: Transport, connections: int
+) -> int:
+    """Land the catalog's feed from ``url``, in which ``{page}`` stands for the page number."""
+    hits = F.array_size(_catalog_page().results)
+    return _download(spark, url, folder, transport, connections, hits)
 
 
 def download_submissions(
-    spark: SparkSession, url: str, folder: str, transport: Transport, total: int, page_size: int = 100
-) -> None:
-    """Land the ``total`` responses of the form from ``url``, as in ``download_catalog``."""
-    land_pages(_request_pages(spark, url, transport, range(ceil(total / page_size))), folder)
+    spark: SparkSession, url: str, folder: str, transport: Transport, connections: int
+) -> int:
+    """Land the form's responses and their total, as in ``download_catalog``."""
+    total = _download(spark, url, folder, transport, connections, F.json_array_length("body"))
     land_total(total, folder)
+    return total
 
 
 def land_total(total: int, folder: str) -> None:
@@ -132,7 +136,9 @@ def scan_catalog(spark: SparkSession, folder: str) -> DataFrame:
     pages = parsed.rows.where((number < end) & page.isNotNull())
     (readable,) = pages.agg(F.count_distinct(number)).first()
     if readable < end:
-        raise IncompleteFeedError(f"{end - readable} of {end} pages in {folder} are missing or unreadable")
+        raise IncompleteFeedError(
+            f"{end - readable} of {end} pages in {folder} are missing or unreadable"
+        )
 
     view = StructType(list(StructType.fromDDL(INPUT_SCHEMAS["catalog_views"]))[1:])
     hits = pages.select(number, F.posexplode("page.results.view").alias("place", "view"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlore.functions.portal import document_url
-from fieldlore.operators.frames import distinct_keys, last_per_key
+from fieldlore.operators.frames import distinct_keys
 from fieldlore.scratch import materialize
 from fieldlore.session import shuffle_partitions
 from fieldlore.sources.tasks import Record, map_records
@@ -37,22 +37,30 @@ def fetch_files(
 
     tasks = connections or shuffle_partitions(df.sparkSession)
     urls = distinct_keys(df, url_column).repartition(tasks, url_column)
-    return materialize(map_records(urls, fetch, "download_url STRING, file_bytes BINARY, error STRING", 8))
+    return materialize(
+        map_records(urls, fetch, "download_url STRING, file_bytes BINARY, error STRING", 8)
+    )
 
 
 def fetch_json_by_key(
-    requests: DataFrame, host: str, endpoint: str, transport: Transport, connections: int | None = None
+    requests: DataFrame,
+    host: str,
+    endpoint: str,
+    transport: Transport,
+    connections: int | None = None,
 ) -> DataFrame:
     """``requested_id`` and ``body`` for each distinct id to which the portal gave an answer."""
     asked = distinct_keys(requests, "requested_id").withColumn(
         "download_url", document_url(host, F.lit(endpoint), "requested_id")
     )
     answers = fetch_files(asked, "download_url", transport, connections).where("error IS NULL")
-    return asked.join(answers, "download_url").selectExpr("requested_id", "string(file_bytes) AS body")
+    return asked.join(answers, "download_url").selectExpr(
+        "requested_id", "string(file_bytes) AS body"
+    )
 
 
-def recorded_documents(api_documents: DataFrame, endpoint: str) -> DataFrame:
-    """``requested_id`` and ``body`` of each id's last good answer; later errors do not hide it."""
+def recorded_documents(api_documents: DataFrame, endpoint: str, requests: DataFrame) -> DataFrame:
+    """The same from recorded attempts: each id's last good answer, whatever errors followed."""
     good = api_documents.where((F.col("endpoint") == endpoint) & (F.col("http_status") == 200))
-    answers = last_per_key(good.select("requested_id", "fetch_no", "body"), ["requested_id"], "fetch_no")
-    return answers.drop("fetch_no")
+    answers = good.groupBy("requested_id").agg(F.max_by("body", "fetch_no").alias("body"))
+    return answers.join(distinct_keys(requests, "requested_id"), "requested_id")

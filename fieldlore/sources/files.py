@@ -4,17 +4,17 @@ Writers need a path that does not exist yet, and return the number of records th
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from math import ceil
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from fieldlore.functions import quoted
 from fieldlore.functions.text import strip_non_ascii
 from fieldlore.operators.frames import empty_table, project
+from fieldlore.scratch import measured
 from fieldlore.sources.folders import Folder
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -22,25 +22,20 @@ SPARSE_JSON = _EXACT_TIMES | {"ignoreNullFields": "true"}
 _CSV = {"header": True, "escape": '"', "timeZone": "UTC"}
 
 
-def measured(df: DataFrame, write: Callable[[DataFrame], None], **metrics: Column) -> dict[str, Any]:
-    """Run ``write`` on ``df``; return its number of ``rows`` and the given aggregates over them."""
-    seen = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    write(df.observe(seen, F.expr("count(1) AS rows"), *named))
-    return seen.get
-
-
 def write_csv(
     df: DataFrame, path: str, columns: Sequence[str] | None = None, ascii_only: bool = False
 ) -> int:
-    """Write UTF-8 CSV with a header. Padding is kept; null and ``''`` both become an empty value."""
+    """Write UTF-8 CSV with a header. Null and ``''`` both become an empty value.
+
+    Every value is quoted, so that other readers also keep padding and lone carriage returns.
+    """
     rows = project(df, columns)
     if ascii_only:
         texts = [name for name, kind in rows.dtypes if kind == "string"]
         rows = rows.withColumns({name: strip_non_ascii(quoted(name)) for name in texts})
     untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    options = _CSV | _EXACT_TIMES | untrimmed | {"quoteAll": len(rows.columns) == 1}
-    return measured(rows, lambda out: out.write.options(**options).csv(path, emptyValue=""))["rows"]
+    options = _CSV | _EXACT_TIMES | untrimmed | {"quoteAll": True, "emptyValue": ""}
+    return measured(rows, lambda out: out.write.options(**options).csv(path))["rows"]
 
 
 def read_csv(

@@ -1,8 +1,9 @@
 """Read a remote table page by page and send it patches in batches, from many tasks at once."""
 
 import time
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import batched, groupby
+from itertools import batched, groupby, zip_longest
 from math import ceil
 from operator import itemgetter
 from typing import Any
@@ -11,14 +12,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from fieldlore.functions import quoted
 from fieldlore.operators.frames import conform, union_all
 from fieldlore.operators.joins import lookup
 from fieldlore.scratch import materialize, snapshot
 from fieldlore.session import shuffle_partitions
 from fieldlore.sources.files import SPARSE_JSON
-from fieldlore.sources.tasks import Record, map_records
+from fieldlore.sources.tasks import Record, map_records, ship_with_tasks
 from fieldlore.sources.transport import TableService
 
+RECEIPT = "sent_count BIGINT, created_count BIGINT, updated_count BIGINT"
+
 
 def scan_paged_table(
     spark: SparkSession,
@@ -45,7 +49,8 @@ def scan_paged_table(
 
     page_count = ceil(total / page_size)
     tasks = max(1, min(page_count, connections or shuffle_partitions(spark)))
-    bodies = map_records(spark.range(0, page_count, 1, tasks), fetch, "page_no BIGINT, body STRING", 8)
+    numbers = spark.range(0, page_count, 1, tasks)
+    bodies = map_records(numbers, fetch, "page_no BIGINT, body STRING", batch_rows=8)
     strict = {"mode": "FAILFAST", "timeZone": "UTC"}
     pages = bodies.select("page_no", F.from_json("body", ArrayType(row), strict).alias("rows"))
     expected = F.least(F.lit(page_size), total - F.col("page_no") * page_size)
@@ -56,14 +61,16 @@ def scan_paged_table(
     return materialize(conform(rows, StructType(list(row)).add("page_no", "long")))
 
 
-def _waves(rows: DataFrame, key: str, order: str, cells: Sequence[str], hot_rows: int) -> list[DataFrame]:
+def _waves(
+    rows: DataFrame, key: str, order: str, cells: Sequence[str], hot_rows: int
+) -> list[DataFrame]:
     """Split the rows into sets that are sent one after another; equal ``lane`` means same task.
 
     All patches of an ordinary key share a lane. A key with over ``hot_rows`` patches would keep
     one task busy for long, so its first patch goes ahead, then from all tasks the patches whose
     every cell a later one overwrites, and last, in order, the few that decide its final cells.
     """
-    sets_cell = [F.max(F.when(F.isnotnull(cell), F.col(order))) for cell in cells]
+    sets_cell = [F.max(F.when(F.isnotnull(quoted(cell)), F.col(order))) for cell in cells]
     totals = rows.groupBy(key).agg(
         F.count("*").alias("_rows"),
         F.min(order).alias("_first"),
@@ -82,6 +89,18 @@ def _waves(rows: DataFrame, key: str, order: str, cells: Sequence[str], hot_rows
     ]
 
 
+def _receipts(labels: list[str], created: int, updated: int) -> Iterator[Record]:
+    """The service's counts for one batch, shared out over the labels of its rows."""
+    fates = Counter(zip_longest(labels, ["created"] * created + ["updated"] * updated))
+    for label, sent in Counter(labels).items():
+        yield {
+            "label": label,
+            "sent_count": sent,
+            "created_count": fates[label, "created"],
+            "updated_count": fates[label, "updated"],
+        }
+
+
 def write_batched(
     patches: DataFrame,
     service: TableService,
@@ -90,39 +109,48 @@ def write_batched(
     order: str,
     cells: Sequence[str],
     label: str,
+    sparse: bool = True,
     batch_size: int = 1_000,
     pause_seconds: float = 0.25,
     connections: int | None = None,
+    hot_rows: int = 10_000,
 ) -> DataFrame:
-    """Send sparse patches in JSON batches so that each key's take effect by ``order``.
+    """Send patches in throttled JSON batches; those of one key take effect by ``order``.
 
-    Every task sends its keys' first patches, then their second ones and so on, pausing between
-    batches. A repeated task sends the same batches in the same order, which leaves the same
-    cells; turn speculative execution off, since it would run both attempts at once.
+    Null cells are left out, so that they keep their remote values, unless ``sparse`` is off.
 
-    Returns one receipt per batch: ``sent_count``, the service's ``created_count`` and
-    ``updated_count``, and the string column ``label``, which is never mixed within a batch.
+    Returns receipts: the string column ``label``, ``sent_count``, and the service's
+    ``created_count`` and ``updated_count``. The service counts per batch, and only a key's first
+    patch can create it. So each task sends its first patches label by label, then all others.
+
+    A repeated task sends the same batches in the same order, which leaves the same cells. Turn
+    speculative execution off, since it would run both attempts at once.
     """
 
     def send(records: Iterator[Record]) -> Iterator[Record]:
         rested_at = 0.0
-        for (_, name), alike in groupby(records, itemgetter("turn", label)):
-            for batch in batched((record["json"] for record in alike), batch_size):
+        for _, alike in groupby(records, itemgetter("lot")):
+            for batch in batched(alike, batch_size):
                 time.sleep(max(0.0, rested_at - time.monotonic()))
-                created, updated = service.upsert(f"[{','.join(batch)}]")
+                counts = service.upsert(f"[{','.join(record['json'] for record in batch)}]")
                 rested_at = time.monotonic() + pause_seconds
-                yield {label: name, "sent_count": len(batch), "created_count": created, "updated_count": updated}
+                yield from _receipts([record[label] for record in batch], *counts)
 
     tasks = connections or shuffle_partitions(patches.sparkSession)
-    receipt = f"{label} STRING, sent_count BIGINT, created_count BIGINT, updated_count BIGINT"
-    record = F.to_json(F.struct(key, *cells), SPARSE_JSON).alias("json")
+    options = SPARSE_JSON | {"ignoreNullFields": str(sparse).lower()}
+    record = F.to_json(F.struct(key, *map(quoted, cells)), options).alias("json")
+    opens_lane = F.row_number().over(Window.partitionBy("lane").orderBy(order)) == 1
     receipts = []
-    for wave in _waves(patches, key, order, cells, batch_size):
+    for wave in _waves(patches, key, order, cells, hot_rows):
         queued = (
             wave.select("lane", key, order, label, record)
             .repartition(tasks, "lane")
-            .withColumn("turn", F.row_number().over(Window.partitionBy("lane").orderBy(order)))
-            .sortWithinPartitions("turn", label, key, order)
+            .withColumn("lot", F.when(opens_lane, F.col(label)))
+            .sortWithinPartitions(F.asc_nulls_last("lot"), key, order)
+            .select("lot", label, "json")
         )
-        receipts.append(materialize(map_records(queued.select("turn", label, "json"), send, receipt)))
-    return union_all(receipts)
+        receipts.append(materialize(map_records(queued, send, f"label STRING, {RECEIPT}")))
+    return union_all(receipts).withColumnRenamed("label", label)
+
+
+ship_with_tasks(__name__)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlore.functions.portal import has_extension
-from fieldlore.operators.frames import fill_blanks
+from fieldlore.operators.frames import fill_blanks, spread
 from fieldlore.schemas import SHEET_HEADERS, SUMMARY_SHEET
 from fieldlore.scratch import materialize
 from fieldlore.sources.workbooks import header_place, read_sheets, sheet_rows
@@ -36,7 +36,7 @@ class ParsedWorkbooks:
 
 
 def _as_files(downloads: DataFrame) -> DataFrame:
-    return downloads.selectExpr("download_url AS file", "file_bytes AS content")
+    return spread(downloads.selectExpr("download_url AS file", "file_bytes AS content"), "file")
 
 
 def _parsed(chunks: DataFrame, headers: dict[str, list[str]]) -> ParsedWorkbooks:
@@ -62,7 +62,9 @@ def read_template_sheet(downloads: DataFrame) -> ParsedWorkbooks:
     for (header,) in TEMPLATE_HEADERS.values():
         problem = problem.when(header_place(header).isNull(), f"no header {header}")
     parsed = _parsed(chunks.withColumn("error", F.coalesce("error", problem)), TEMPLATE_HEADERS)
-    return ParsedWorkbooks(fill_blanks(parsed.rows.drop("sheet_no")), parsed.accepted, parsed.rejects)
+    return ParsedWorkbooks(
+        fill_blanks(parsed.rows.drop("sheet_no")), parsed.accepted, parsed.rejects
+    )
 
 
 def read_workbook_sheets(downloads: DataFrame) -> ParsedWorkbooks:

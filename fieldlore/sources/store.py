@@ -20,9 +20,9 @@ from pyspark.sql.types import StructType
 from fieldlore.functions import quoted
 from fieldlore.operators.frames import union_all
 from fieldlore.operators.joins import lookup
-from fieldlore.operators.patches import CHANGE
+from fieldlore.operators.patches import CHANGE, union_patches
 from fieldlore.schemas import INPUT_SCHEMAS
-from fieldlore.sources.files import measured
+from fieldlore.scratch import measured
 from fieldlore.sources.folders import Folder
 
 # A row given to ``merge`` with this column true only removes the rows of its key.
@@ -54,15 +54,26 @@ class Load:
     folder: str = ""
     earlier_folders: list[str] = field(default_factory=list)
     schema: dict | None = None
-    batch: str | None = None
+    write_id: str | None = None
 
 
 class TableStore:
-    """The tables below one folder, as written by one run of one job."""
+    """The tables below one folder, as written by one run of one job.
 
-    def __init__(self, spark: SparkSession, root: str, job_name: str = "", run_id: int = 0):
+    A write may carry a ``write_id``, its own or the store's. It is skipped if the table's newest
+    write has the same id, so a restarted job or a replayed batch does not write twice.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        job_name: str = "",
+        run_id: int = 0,
+        write_id: str | None = None,
+    ):
         self.spark, self.root = spark, str(root).rstrip("/")
-        self.job_name, self.run_id = job_name, run_id
+        self.job_name, self.run_id, self.write_id = job_name, run_id, write_id
         self._records = Folder(spark, f"{self.root}/load_records")
 
     def version(self, table: str) -> int:
@@ -88,26 +99,26 @@ class TableStore:
     def read(self, table: str, load: Load | None = None) -> DataFrame:
         """A Parquet table as of its newest write, or of the given one."""
         load = load or self.load(table)
-        folders = [*load.earlier_folders, load.folder]
-        return self._overlay(folders, StructType.fromJson(load.schema), load.row_key.split(","))
-
-    def _overlay(self, folders: list[str], schema: StructType, keys: list[str]) -> DataFrame:
-        base = self.spark.read.schema(schema).parquet(f"{self.root}/{folders[0]}")
-        if len(folders) == 1:
+        whole, *merged = [f"{self.root}/{name}" for name in (*load.earlier_folders, load.folder)]
+        base = self.spark.read.schema(StructType.fromJson(load.schema)).parquet(whole)
+        if not merged:
             return base
-        flagged = StructType(list(schema)).add(DELETED, "boolean")
-        changes = union_all(
-            self.spark.read.schema(flagged).parquet(f"{self.root}/{folder}").withColumn("_age", F.lit(age))
-            for age, folder in enumerate(reversed(folders[1:]))
+        reader = self.spark.read.schema(StructType.fromJson(load.schema).add(DELETED, "boolean"))
+        return _replace_keys(
+            base, [reader.parquet(path) for path in merged], load.row_key.split(",")
         )
-        return _replace_keys(base, changes, keys, layered=len(folders) > 2)
+
+    def _already_written(self, table: str, write_id: str | None) -> Load | None:
+        last = self.load(table) if write_id and self.version(table) else None
+        return last if last and last.write_id == write_id else None
 
     @contextmanager
-    def new_version(self, table: str) -> Iterator[Load]:
+    def new_version(self, table: str, write_id: str | None = None) -> Iterator[Load]:
         """Give the block a fresh folder to fill, and publish it if the block succeeds."""
         version = self.version(table) + 1
         folder = f"{table}/{version:06d}-{uuid.uuid4().hex[:8]}"
         load = Load(self.job_name, self.run_id, table, table, version=version, folder=folder)
+        load.write_id = write_id or self.write_id
         yield load
         if load.source_count is None:
             load.source_count = load.written_count
@@ -123,63 +134,64 @@ class TableStore:
         row_key: str = "",
         source_count: int | None = None,
         written_count: int | None = None,
-        batch: str | None = None,
+        write_id: str | None = None,
     ) -> Load:
         """Replace a Parquet table by ``df``.
 
         Counts that are not given are taken during the write. If ``df`` comes from
         ``upsert(..., tell_change=True)``, only the created and updated rows count as written.
         """
-        rows = df.drop(CHANGE)
+        if done := self._already_written(table, write_id or self.write_id):
+            return done
         written = F.count(CHANGE if CHANGE in df.columns else "*")
-        with self.new_version(table) as load:
+        with self.new_version(table, write_id) as load:
             path = self.path(load)
             counts = measured(df, lambda out: out.drop(CHANGE).write.parquet(path), written=written)
             if not counts["rows"] and not allow_empty:
                 raise EmptyTableError(f"refusing to replace {table} by an empty table")
-            load.schema, load.row_key, load.batch = rows.schema.jsonValue(), row_key, batch
+            load.schema, load.row_key = df.drop(CHANGE).schema.jsonValue(), row_key
             load.source_count, load.stored_count = source_count, counts["rows"]
             load.written_count = counts["written"] if written_count is None else written_count
         return load
 
-    def merge(self, table: str, rows: DataFrame, keys: Sequence[str], batch: str) -> Load:
+    def merge(self, table: str, rows: DataFrame, keys: Sequence[str], write_id: str) -> Load:
         """Let ``rows`` take the place of all stored rows with the same keys.
 
-        Only ``rows`` are written, so a stream's cost follows its batches and not the table. A
-        ``batch`` that the table's newest write already holds is skipped.
+        Only ``rows`` are written, so what a stream writes follows its batches and not the table.
         """
         last = self.load(table) if self.version(table) else None
-        if last and last.batch == batch:
+        if last and last.write_id == write_id:
             return last
         row_key = ",".join(keys)
         flagged = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
         if last is None:
             kept = flagged.where(~F.col(DELETED)).drop(DELETED)
-            return self.replace(table, kept, row_key=row_key, batch=batch)
+            return self.replace(table, kept, row_key=row_key, write_id=write_id)
         merges = len(last.earlier_folders)
         if merges >= MAX_MERGES or (merges and last.row_key != row_key):
-            whole = _replace_keys(self.read(table), flagged, list(keys), layered=False)
-            return self.replace(table, whole, row_key=row_key, batch=batch)
-        with self.new_version(table) as load:
+            whole = _replace_keys(self.read(table, last), [flagged], keys)
+            return self.replace(table, whole, row_key=row_key, write_id=write_id)
+        with self.new_version(table, write_id) as load:
             path = self.path(load)
             load.written_count = measured(flagged, lambda out: out.write.parquet(path))["rows"]
-            load.schema, load.row_key, load.batch = last.schema, row_key, batch
+            load.schema, load.row_key = last.schema, row_key
             load.earlier_folders = [*last.earlier_folders, last.folder]
         return load
 
     def export(self, name: str, df: DataFrame, write: Callable[..., int], **options) -> Load:
         """Replace a set of files, such as a CSV report, with ``write(df, path, **options)``."""
+        if done := self._already_written(name, self.write_id):
+            return done
         with self.new_version(name) as load:
             load.written_count = load.stored_count = write(df, self.path(load), **options)
         return load
 
 
-def _replace_keys(base: DataFrame, changes: DataFrame, keys: list[str], layered: bool) -> DataFrame:
-    """``base`` with the changed keys' rows swapped; of layered changes, the youngest count."""
-    if layered:
-        touched = changes.groupBy(*keys).agg(F.min("_age").alias("_age"))
-        changes = lookup(changes, touched, [*keys, "_age"], "left_semi")
-    else:
-        touched = changes.select(*keys).distinct()
+def _replace_keys(base: DataFrame, merges: list[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """``base`` in which each key has the rows of the last of ``merges`` that mentions it."""
+    changes = union_patches(*merges, order="_merge_no")
+    touched = changes.groupBy(*keys).agg(F.max("_merge_no").alias("_merge_no"))
+    if len(merges) > 1:
+        changes = lookup(changes, touched, [*keys, "_merge_no"], "left_semi")
     rows = union_all([lookup(base, touched, keys, "left_anti"), changes.where(~F.col(DELETED))])
     return rows.selectExpr(*map(quoted, base.columns))

@@ -11,6 +11,8 @@ from fieldlore.schemas import INPUT_SCHEMAS
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table, as it is."""
+    if name not in INPUT_SCHEMAS:
+        raise FileNotFoundError(f"{name} is not an input table; run the job that stores it first")
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
@@ -35,6 +37,8 @@ def load_tables(
 ) -> dict[str, DataFrame]:
     """Several input tables, each cut to its columns, renamed, and with null strings as ``''``."""
     return {
-        name: rename(fill_blanks(project(read_table(spark, folder, name), spec.columns)), spec.renames)
+        name: rename(
+            fill_blanks(project(read_table(spark, folder, name), spec.columns)), spec.renames
+        )
         for name, spec in specs.items()
     }

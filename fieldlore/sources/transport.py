@@ -12,6 +12,9 @@ from urllib.parse import quote, urlencode, urlsplit
 
 from fieldlore.sources.tasks import ship_with_tasks
 
+# A row that is posted with this cell true is deleted from the remote table.
+DELETE_CELL = ":deleted"
+
 
 class Transport(Protocol):
     """One request: the answer to a GET, or to a POST of a JSON ``body``. A failure raises."""
@@ -23,21 +26,24 @@ class Transport(Protocol):
 class HttpTransport:
     """HTTP with redirects, and retries at doubling intervals for faults that may pass.
 
-    ``headers``, such as credentials, are sent to the requested address only, never to the target
-    of a redirect.
+    ``headers`` maps a host name to the headers, such as credentials, that it is sent. Addresses
+    come from the data, so no other host gets them, nor plain HTTP, nor the target of a redirect.
     """
 
-    headers: Mapping[str, str] = field(default_factory=dict, repr=False)
+    headers: Mapping[str, Mapping[str, str]] = field(default_factory=dict, repr=False)
     timeout_seconds: float = 60
     attempts: int = 5
     first_wait_seconds: float = 1
 
     def __call__(self, url: str, body: bytes | None = None) -> bytes:
-        if urlsplit(url).scheme not in ("http", "https"):
+        address = urlsplit(url)
+        if address.scheme not in ("http", "https"):
             raise ValueError(f"not an HTTP address: {url}")
         asked = request.Request(quote(url, safe="%/:=&?+$,;@"), body)
         sent = {"Content-Type": "application/json"} if body is not None else {}
-        for name, value in (sent | dict(self.headers)).items():
+        if address.scheme == "https":
+            sent |= self.headers.get(address.hostname, {})
+        for name, value in sent.items():
             asked.add_unredirected_header(name, value)
         for attempt in range(self.attempts - 1):
             try:
@@ -65,7 +71,7 @@ class TableService(Protocol):
         """A slice of the matching rows as a JSON list of objects."""
 
     def upsert(self, batch: str) -> tuple[int, int]:
-        """Apply a JSON list of sparse rows in order; return how many were created and updated."""
+        """Apply a JSON list of rows in order; return how many created a key and changed one."""
 
 
 @dataclass(frozen=True)
@@ -91,9 +97,10 @@ class HttpTableService:
         return self._ask(where, select=",".join(columns), order=order, limit=limit, offset=offset)
 
     def upsert(self, batch: str) -> tuple[int, int]:
-        """Post a JSON list of sparse rows; return how many were created and updated."""
+        """Post a JSON list of rows; return how many created a key and changed or deleted one."""
         receipt = json.loads(self.transport(self.url, batch.encode()))
-        return int(receipt["Rows Created"]), int(receipt["Rows Updated"])
+        changed = int(receipt["Rows Updated"]) + int(receipt.get("Rows Deleted", 0))
+        return int(receipt["Rows Created"]), changed
 
 
 ship_with_tasks(__name__)

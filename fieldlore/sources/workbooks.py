@@ -9,7 +9,7 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldlore.session import shuffle_partitions
+from fieldlore.operators.frames import spread
 from fieldlore.sources.tasks import Record, get_file, map_records, put_file, ship_with_tasks
 from fieldlore.sources.xlsx import pack, unpack
 
@@ -35,6 +35,9 @@ def read_sheets(
     sheet ``only``, gives one row with an ``error`` instead of failing the job.
     """
 
+    def wanted(sheet_name: str) -> bool:
+        return sheet_name != skip and only in (None, sheet_name)
+
     def chunks(records: Iterator[Record]) -> Iterator[Record]:
         for record in records:
             file = {"file": record["file"], "chunk_no": 0}
@@ -42,7 +45,7 @@ def read_sheets(
                 yield file | {"error": "no content"}
                 continue
             try:
-                sheets = unpack(record["content"], lambda name: name != skip and only in (None, name))
+                sheets = unpack(record["content"], wanted)
             except MemoryError:
                 raise
             except Exception as error:
@@ -57,9 +60,7 @@ def read_sheets(
                 for chunk_no, chunk in enumerate(list(batched(below, CHUNK_ROWS)) or [()]):
                     yield sheet | {"chunk_no": chunk_no, "rows": list(chunk)}
 
-    # Unpacking costs far more than moving the bytes, so it is spread over all tasks.
-    spread = files.select("file", "content").repartition(shuffle_partitions(files.sparkSession), "file")
-    return map_records(spread, chunks, SHEET_CHUNKS)
+    return map_records(files.select("file", "content"), chunks, SHEET_CHUNKS)
 
 
 def header_place(*spellings: str) -> Column:
@@ -141,11 +142,8 @@ def write_workbooks(rows: DataFrame, folder: str, layout: WorkbookLayout) -> Dat
             put_file(folder, path, layout.pack(summary, sheets))
             yield {"owner": owner, "path": path, "sheets": list(sheets)}
 
-    grouped = (
-        rows.select("owner", "path", "sheet", "cells")
-        .repartition(shuffle_partitions(rows.sparkSession), "path")
-        .sortWithinPartitions("path", "sheet", "cells")
-    )
+    by_file = spread(rows.select("owner", "path", "sheet", "cells"), "path")
+    grouped = by_file.sortWithinPartitions("path", "sheet", "cells")
     return map_records(grouped, write, "owner STRING, path STRING, sheets ARRAY<STRING>")
 
 
@@ -156,8 +154,7 @@ def open_files(paths: DataFrame, folder: str) -> DataFrame:
         for record in records:
             yield {"file": record["path"], "content": get_file(folder, record["path"])}
 
-    spread = paths.select("path").repartition(shuffle_partitions(paths.sparkSession), "path")
-    return map_records(spread, read, "file STRING, content BINARY")
+    return map_records(spread(paths.select("path"), "path"), read, "file STRING, content BINARY")
 
 
 ship_with_tasks(__name__)

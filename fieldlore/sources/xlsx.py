@@ -32,12 +32,18 @@ _NEEDS_ESCAPE = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9a-fA-F]{4}
 
 def _text(item: ElementTree.Element, ns: str) -> str:
     """A plain or rich string, without its phonetic hints."""
-    pieces = (part if part.tag == ns + "t" else part.find(ns + "t") for part in item if part.tag != ns + "rPh")
+    pieces = (
+        part if part.tag == ns + "t" else part.find(ns + "t")
+        for part in item
+        if part.tag != ns + "rPh"
+    )
     text = "".join(piece.text or "" for piece in pieces if piece is not None)
     return _ESCAPED.sub(lambda found: chr(int(found[1], 16)), text) if "_x" in text else text
 
 
-def _items(book: zipfile.ZipFile, part: str, name: str) -> Iterator[tuple[ElementTree.Element, str]]:
+def _items(
+    book: zipfile.ZipFile, part: str, name: str
+) -> Iterator[tuple[ElementTree.Element, str]]:
     """Stream the elements of one name out of a part, each with its namespace prefix."""
     with book.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
@@ -96,7 +102,9 @@ def _sheet_xml(rows: Sequence[Sequence[str | int | None]], choices: Mapping[str,
 
     data = "".join(
         f'<row r="{number}">'
-        + "".join(cell(f"{chr(65 + i)}{number}", v) for i, v in enumerate(row) if v not in (None, ""))
+        + "".join(
+            cell(f"{chr(65 + i)}{number}", v) for i, v in enumerate(row) if v not in (None, "")
+        )
         + "</row>"
         for number, row in enumerate(rows, 1)
     )
@@ -128,7 +136,8 @@ def pack(sheets: Sequence[tuple[str, Sequence[Sequence], Mapping[str, str]]]) ->
     targets = [f"worksheets/sheet{n}.xml" for n in range(1, len(sheets) + 1)]
     kinds = {"workbook.xml": "sheet.main"} | dict.fromkeys(targets, "worksheet")
     declared = "".join(
-        f'<Override PartName="/xl/{part}" ContentType="{_MEDIA}officedocument.spreadsheetml.{kind}+xml"/>'
+        f'<Override PartName="/xl/{part}"'
+        f' ContentType="{_MEDIA}officedocument.spreadsheetml.{kind}+xml"/>'
         for part, kind in kinds.items()
     )
     listed = "".join(
@@ -139,7 +148,8 @@ def pack(sheets: Sequence[tuple[str, Sequence[Sequence], Mapping[str, str]]]) ->
         "[Content_Types].xml": f'<Types xmlns="{_PACKAGE}/content-types"><Default Extension="rels"'
         f' ContentType="{_MEDIA}package.relationships+xml"/>{declared}</Types>',
         "_rels/.rels": _links_xml("officeDocument", ["xl/workbook.xml"]),
-        "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{listed}</sheets></workbook>',
+        "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">'
+        f"<sheets>{listed}</sheets></workbook>",
         "xl/_rels/workbook.xml.rels": _links_xml("worksheet", targets),
     }
     for target, (_, rows, choices) in zip(targets, sheets, strict=True):

@@ -1,8 +1,8 @@
 """Structured Streaming forms of the jobs, which keep stored tables current as rows arrive.
 
-Each function takes streaming DataFrames (see ``sources.tables.read_arrivals``) and a ``Job``. It
-works off everything that has arrived, batch by batch, and returns the stored result. Called again
-with the same output folder, it goes on where it stopped, also after a failure.
+The entry points are in ``jobs``. Each works off everything that has arrived, batch by batch, and
+returns the stored result. Called again with the same output folder, it goes on where it stopped,
+also after a failure.
 
 There are no watermarks, because no row may be dropped for being late. Every merge is by key and
 by the rows' own order columns, so repeats, arrival order and batch borders do not matter.

@@ -33,11 +33,14 @@ def harvest_hits(job: Job, hits: DataFrame) -> DataFrame:
         seen = stored_so_far(job, _NEWEST_HITS, views.selectExpr("view_id", "hit_no AS seen_no"))
         # An equal hit passes, so that a replayed batch finishes whichever table it had not reached.
         fresh = views.join(seen, "view_id", "left").where("seen_no IS NULL OR hit_no >= seen_no")
-        emptied = fresh.where("seen_no IS NOT NULL").selectExpr("view_id AS systemid", f"true AS {DELETED}")
+        emptied = fresh.where("seen_no IS NOT NULL").selectExpr(
+            "view_id AS systemid", f"true AS {DELETED}"
+        )
         changes = union_all([_fields(fresh).selectExpr("*", f"false AS {DELETED}"), emptied])
+        newest = fresh.selectExpr("view_id", "hit_no AS seen_no")
         job.together(
             lambda: job.store.merge(LIVE_FIELDS, changes, ["systemid"], batch_id),
-            lambda: job.store.merge(_NEWEST_HITS, fresh.selectExpr("view_id", "hit_no AS seen_no"), ["view_id"], batch_id),
+            lambda: job.store.merge(_NEWEST_HITS, newest, ["view_id"], batch_id),
         )
 
     catch_up(job, LIVE_FIELDS, hits, merge)

@@ -28,7 +28,9 @@ def apply_patch_stream(job: Job, patches: DataFrame) -> DataFrame:
     def merge(changed: DataFrame, batch_id: str) -> None:
         job.together(
             lambda: merge_into_master(job, changed.drop("last_patch_no"), batch_id),
-            lambda: job.store.merge(_LAST_PATCHES, changed.drop(*PATCH_CELLS), ["columnid"], batch_id),
+            lambda: job.store.merge(
+                _LAST_PATCHES, changed.drop(*PATCH_CELLS), ["columnid"], batch_id
+            ),
         )
 
     def quarantine(batch: DataFrame, batch_id: str) -> None:
@@ -38,7 +40,9 @@ def apply_patch_stream(job: Job, patches: DataFrame) -> DataFrame:
         lambda: catch_up(job, "patched_cells", cells, merge, "update"),
         lambda: catch_up(job, KEYLESS, keyless_patches(patches), quarantine),
     )
-    patched = job[MASTER].join(stored_so_far(job, _LAST_PATCHES, cells.drop(*PATCH_CELLS)), "columnid")
+    patched = job[MASTER].join(
+        stored_so_far(job, _LAST_PATCHES, cells.drop(*PATCH_CELLS)), "columnid"
+    )
     return fill_blanks(patched, "columnid", *PATCH_CELLS, "last_patch_no")
 
 
@@ -56,8 +60,13 @@ def track_steward_progress(job: Job, patches: DataFrame) -> DataFrame:
     """
     if not job.is_stored(STEWARD_COUNTS):
         assigned = master_scope(job[MASTER], "assignable")
-        states = job.save(_FIELD_STATES, assigned.select("columnid", "data_steward", rules.is_done().alias("done")))
-        amounts = states.selectExpr("data_steward", "int(done) AS done_fields", "int(NOT done) AS open_fields")
+        states = job.save(
+            _FIELD_STATES,
+            assigned.select("columnid", "data_steward", rules.is_done().alias("done")),
+        )
+        amounts = states.selectExpr(
+            "data_steward", "int(done) AS done_fields", "int(NOT done) AS open_fields"
+        )
         job.save(STEWARD_COUNTS, _total(amounts))
 
     def merge(changed: DataFrame, batch_id: str) -> None:
@@ -67,11 +76,12 @@ def track_steward_progress(job: Job, patches: DataFrame) -> DataFrame:
             .where("done != done_now")
             .selectExpr("columnid", "data_steward", "done_now AS done")
         )
-        moves = flipped.selectExpr("data_steward", "if(done, 1L, -1L) AS done_fields", "if(done, -1L, 1L) AS open_fields")
+        moves = flipped.selectExpr(
+            "data_steward", "if(done, 1L, -1L) AS done_fields", "if(done, -1L, 1L) AS open_fields"
+        )
         # The counts go first: until the states are merged, a replay finds the same flipped fields,
         # and the store skips counts that already hold this batch.
-        if job.store.load(STEWARD_COUNTS).batch != batch_id:
-            job.store.replace(STEWARD_COUNTS, _total(union_all([job[STEWARD_COUNTS], moves])), batch=batch_id)
+        job.save(STEWARD_COUNTS, _total(union_all([job[STEWARD_COUNTS], moves])), write_id=batch_id)
         job.store.merge(_FIELD_STATES, flipped, ["columnid"], batch_id)
 
     statuses = (

@@ -37,7 +37,11 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
 
 
 def catch_up(
-    job: Job, name: str, stream: DataFrame, handle: Callable[[DataFrame, str], None], mode: str = "append"
+    job: Job,
+    name: str,
+    stream: DataFrame,
+    handle: Callable[[DataFrame, str], None],
+    mode: str = "append",
 ) -> None:
     """Give each waiting batch to ``handle``, with an id that stays the same if it is replayed.
 
@@ -71,11 +75,11 @@ def stored_so_far(job: Job, table: str, like: DataFrame) -> DataFrame:
     return job[table] if job.is_stored(table) else empty_table(job.spark, like.schema)
 
 
-def merge_into_master(job: Job, patch: DataFrame, batch: str) -> None:
+def merge_into_master(job: Job, patch: DataFrame, batch_id: str) -> None:
     """Apply one batch's patch to the stored master, writing only the rows that it touches."""
     if job.is_stored(MASTER):
         touched = job[MASTER].join(patch, "columnid", "left_semi")
-        job.store.merge(MASTER, upsert(touched, patch), ["columnid"], batch)
+        job.store.merge(MASTER, upsert(touched, patch), ["columnid"], batch_id)
     else:
         whole = upsert(job[MASTER], patch, tell_change=True)
-        job.store.replace(MASTER, whole, row_key="columnid", batch=batch)
+        job.store.replace(MASTER, whole, row_key="columnid", write_id=batch_id)

@@ -1,15 +1,15 @@
-"""Take in stewards' uploads as the form responses arrive, and watch that their files are fetched."""
+"""Take in stewards' uploads as they arrive, and watch that their files are fetched."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldlore.functions import rules
 from fieldlore.operators import submissions
 from fieldlore.operators.frames import fill_blanks, union_all
 from fieldlore.plans.submissions import Uploads
 from fieldlore.plans.workspace import Job
-from fieldlore.functions import rules
 from fieldlore.schemas import MASTER
 from fieldlore.scratch import materialize
 from fieldlore.streaming.runner import catch_up, merge_into_master, stored_so_far
@@ -26,7 +26,9 @@ def ingest_response_stream(job: Job, responses: DataFrame) -> DataFrame:
     edits are kept with their order, so a late older upload fills only cells that are still empty.
     """
     if not job.is_stored(_BASELINE):
-        guards = ("columnid", "datasetid", "do_not_process", "global_field", "status", "date_last_changed")
+        guards = (
+            "columnid", "datasetid", "do_not_process", "global_field", "status", "date_last_changed"
+        )
         job.save(_BASELINE, job[MASTER].where(rules.is_editable()).select(*guards))
     baseline = job[_BASELINE]
 
@@ -49,8 +51,12 @@ def ingest_response_stream(job: Job, responses: DataFrame) -> DataFrame:
         unmatched = submissions.unmatched_rows(routed).drop("submitted_at")
         job.together(
             merge_edits,
-            lambda: job.store.merge("unmatched_upload_rows", unmatched, submissions.ROW_KEY, batch_id),
-            lambda: job.store.merge("rejected_uploads", uploads.parsed.rejects, ["download_url"], batch_id),
+            lambda: job.store.merge(
+                "unmatched_upload_rows", unmatched, submissions.ROW_KEY, batch_id
+            ),
+            lambda: job.store.merge(
+                "rejected_uploads", uploads.parsed.rejects, ["download_url"], batch_id
+            ),
         )
 
     catch_up(job, _EDITS, responses, merge)
@@ -75,7 +81,10 @@ def watch_downloads(
     """
     host, keys = job.settings.form_host, ["response_id", "file_id"]
     uploads = submissions.explode_submission_files(responses, host).select(
-        *keys, "received_at", "download_url", F.pmod(F.hash("response_id"), F.lit(salts)).alias("salt")
+        *keys,
+        "received_at",
+        "download_url",
+        F.pmod(F.hash("response_id"), F.lit(salts)).alias("salt"),
     )
     attempts = downloads.where(F.col("download_url").startswith(f"https://{host}/")).selectExpr(
         "download_url",
@@ -88,13 +97,20 @@ def watch_downloads(
     in_time = delay.between(-early // microsecond, deadline // microsecond)
     columns = (*keys, "received_at", "fetched_at", "outcome")
     events = union_all(
-        [uploads.join(attempts, ["download_url", "salt"]).where(in_time), uploads.withColumn("outcome", F.lit("overdue"))]
+        [
+            uploads.join(attempts, ["download_url", "salt"]).where(in_time),
+            uploads.withColumn("outcome", F.lit("overdue")),
+        ]
     ).select(*columns)
 
     def merge(batch: DataFrame, batch_id: str) -> None:
         # A repeated response meets its download again in the same batch, and a time beats null.
-        best = batch.groupBy(*keys).agg(F.expr("max(struct(fetched_at, outcome, received_at)) AS best"))
-        job.store.merge(UPLOAD_OUTCOMES, best.select(*keys, "best.*").select(*columns), keys, batch_id)
+        best = batch.groupBy(*keys).agg(
+            F.expr("max(struct(fetched_at, outcome, received_at)) AS best")
+        )
+        job.store.merge(
+            UPLOAD_OUTCOMES, best.select(*keys, "best.*").select(*columns), keys, batch_id
+        )
 
     catch_up(job, UPLOAD_OUTCOMES, events, merge)
     return stored_so_far(job, UPLOAD_OUTCOMES, events)
