@@ -37,7 +37,7 @@ def migration_outcomes(answers: DataFrame) -> DataFrame:
 
 
 def resolve_backend_ids(master: DataFrame, fields: DataFrame, migrations: DataFrame) -> DataFrame:
-    """Set ``nbeid``: the dataset's child view, else its migrated id, else its own id."""
+    """A patch for each outdated ``nbeid``: the dataset's child view, migrated id or own id."""
     children = (
         fields.where(is_filled("childview") & is_filled("systemid"))
         .groupBy(F.expr("systemid AS datasetid"))
@@ -46,11 +46,11 @@ def resolve_backend_ids(master: DataFrame, fields: DataFrame, migrations: DataFr
     known = children.join(migrations, "datasetid", "full").select(
         "datasetid", F.coalesce("childview", or_null("nbeid")).alias("_backend_id")
     )
-    resolved = F.when(is_filled("datasetid"), F.coalesce("_backend_id", "datasetid"))
     return (
-        lookup(master, known, "datasetid")
-        .withColumn("nbeid", resolved.otherwise(F.col("nbeid")))
-        .drop("_backend_id")
+        lookup(master.where(is_filled("datasetid")), known, "datasetid")
+        .withColumn("_backend_id", F.coalesce("_backend_id", "datasetid"))
+        .where("NOT nbeid <=> _backend_id")
+        .selectExpr("columnid", "_backend_id AS nbeid")
     )
 
 

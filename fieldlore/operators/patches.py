@@ -14,11 +14,14 @@ from fieldlore.functions import quoted
 from fieldlore.functions.text import is_filled
 from fieldlore.functions.times import parse_time
 from fieldlore.operators.frames import union_all
+from fieldlore.operators.joins import lookup
 from fieldlore.schemas import PATCH_CELLS
 
 # The column in which ``upsert`` tells, on request, what happened to each row.
 CHANGE = "_change"
 CREATED, UPDATED = "created", "updated"
+# Among whole changed rows, the column that marks those that only remove their key.
+DELETED = "_deleted"
 
 
 def union_patches(*patches: DataFrame, order: str = "patch_no") -> DataFrame:
@@ -88,6 +91,23 @@ def delete_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table.join(keys, keys.columns, "left_anti").selectExpr(*map(quoted, table.columns))
 
 
+def apply_changes(table: DataFrame, batches: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The table after several batches of changes, which all have the same columns.
+
+    Batches with the column ``DELETED`` hold whole rows: each key gets the rows of the last batch
+    that mentions it. Others are sparse patches with one row per key.
+    """
+    changes = union_patches(*batches, order="_batch")
+    if DELETED not in changes.columns:
+        (key,) = keys
+        return upsert(table, collapse_patches(changes, key, "_batch").drop("_batch"), key)
+    touched = changes.groupBy(*keys).agg(F.max("_batch").alias("_batch"))
+    if len(batches) > 1:
+        changes = lookup(changes, touched, [*keys, "_batch"], "left_semi")
+    rows = union_all([lookup(table, touched, keys, "left_anti"), changes.where(~F.col(DELETED))])
+    return rows.selectExpr(*map(quoted, table.columns))
+
+
 def differing_rows(old: DataFrame, new: DataFrame, key: str, gone: str) -> DataFrame:
     """The rows of ``new`` that ``old`` lacks or holds otherwise, and the rows that are ``gone``."""
     row = F.struct(*map(quoted, new.columns))

@@ -1,7 +1,7 @@
 """Order-dependent work on groups of any size.
 
 A window puts a whole group into one task. Here the rows are instead sorted across the cluster
-into evenly sized *blocks*. Each block is handled on its own, and a group that spans several is
+and cut into small *blocks*. Each block is handled on its own, and a group that spans several is
 stitched together from one summary row per block.
 """
 
@@ -15,6 +15,8 @@ from fieldlore.operators.joins import lookup
 from fieldlore.scratch import materialize
 
 BLOCK, SLOT = "_block", "_slot"
+# A power of two, so that no block spans two tasks' row numbers.
+BLOCK_ROWS = 8_192
 
 
 def sorted_blocks(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -24,9 +26,8 @@ def sorted_blocks(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     same blocks.
     """
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(
-        ordered.withColumns({BLOCK: F.spark_partition_id(), SLOT: F.monotonically_increasing_id()})
-    )
+    numbered = materialize(ordered.withColumn(SLOT, F.monotonically_increasing_id()))
+    return numbered.withColumn(BLOCK, F.expr(f"{SLOT} div {BLOCK_ROWS}"))
 
 
 def _sum_before(amount: ColumnOrName, keys: Sequence[str]) -> Column:

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from fieldlore.functions.text import is_filled
 from fieldlore.operators import maintenance, master
 from fieldlore.operators.frames import fill_blanks, row_counts, union_all
-from fieldlore.operators.patches import delete_keys
+from fieldlore.operators.patches import delete_keys, upsert
 from fieldlore.plans.workspace import Job, Workspace
 from fieldlore.schemas import ATTACHMENTS, FIELDS, MASTER, PROFILES, PUBLIC
+from fieldlore.scratch import materialize
 from fieldlore.settings import DEFAULTS, Settings
 from fieldlore.sources.store import EmptyTableError
 
@@ -102,10 +103,11 @@ def maintain_master(
     The fields also leave the public dictionary and the field profiles, where those are stored.
     """
     with Job("maintain_master", spark, input_dir, settings) as job:
-        survivors = delete_keys(job[MASTER], _retire_stale_fields(job))
         migrations = maintenance.migration_outcomes(_migrations(job))
-        resolved = maintenance.resolve_backend_ids(survivors, job[FIELDS], migrations)
-        stored = job.save(MASTER, maintenance.restore_documented(resolved), row_key="columnid")
+        moved = maintenance.resolve_backend_ids(job[MASTER], job[FIELDS], migrations)
+        stale, patch = job.together(lambda: _retire_stale_fields(job), lambda: materialize(moved))
+        survivors = upsert(delete_keys(job.master(), stale), patch, insert=False)
+        stored = job.save_master(maintenance.restore_documented(survivors))
         return fill_blanks(stored, "columnid", "datasetid", "nbeid", "field_documented")
 
 
@@ -120,7 +122,7 @@ def purge_stale_fields(
             if table == MASTER or job.is_stored(table)
         }
         sizes = {name: job[table].count() for name, table in tables.items()}
-        job.save(MASTER, delete_keys(job[MASTER], _retire_stale_fields(job)), row_key="columnid")
+        job.save_master(delete_keys(job.master(), _retire_stale_fields(job)))
         remaining = union_all(
             row_counts({name: job[table]}).withColumn("size_before", F.lit(sizes[name]))
             for name, table in tables.items()
@@ -148,5 +150,5 @@ def publish_dictionary(
 ) -> DataFrame:
     """Recompute the master's documented flags, then replace and return the public dictionary."""
     with Job("publish_dictionary", spark, input_dir, settings) as job:
-        flagged = job.save(MASTER, master.flag_documented(job[MASTER]), row_key="columnid")
+        flagged = job.save_master(master.flag_documented(job.master()))
         return job.save(PUBLIC, master.public_dictionary(flagged), allow_empty=False)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fieldlore.functions.text import is_filled
 from fieldlore.operators import history
 from fieldlore.operators.frames import fill_blanks
-from fieldlore.operators.patches import collapse_queue, keyless_patches, upsert
+from fieldlore.operators.patches import collapse_queue, keyless_patches
 from fieldlore.plans.workspace import Job, Workspace
 from fieldlore.schemas import MASTER, PATCH_CELLS
 from fieldlore.settings import DEFAULTS, Settings
@@ -25,7 +25,7 @@ def apply_patches(spark: SparkSession, input_dir: str, settings: Settings = DEFA
         counts = {"source_count": offered, "written_count": keyed}
         unknown = patch.select("columnid").join(master, "columnid", "left_anti")
         stored, inserted, _ = job.together(
-            lambda: job.save(MASTER, upsert(master, patch), row_key="columnid", **counts),
+            lambda: job.patch_master(patch, insert=True, **counts),
             lambda: job.save("inserted_fields", unknown),
             lambda: job.save("keyless_patches", keyless_patches(queue).distinct()),
         )

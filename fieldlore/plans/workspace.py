@@ -111,12 +111,19 @@ class Job(Workspace):
         """Replace a JSON export."""
         return self.store.export(name, df, write_json, **options)
 
-    def patch_master(
-        self, patch: DataFrame, source_count: int | None = None, insert: bool = False
-    ) -> DataFrame:
+    def master(self) -> DataFrame:
+        """The master, partitioned as it will be stored. Spark skips that if it is stored so."""
+        buckets = self.settings.buckets
+        return self[MASTER].repartition(buckets, "columnid") if buckets else self[MASTER]
+
+    def save_master(self, rows: DataFrame, **counts: int | None) -> DataFrame:
+        """Replace the master by rows that were derived from ``master()``; return it as stored."""
+        return self.save(MASTER, rows, row_key="columnid", buckets=self.settings.buckets, **counts)
+
+    def patch_master(self, patch: DataFrame, insert: bool = False, **counts: int) -> DataFrame:
         """Merge a patch with one row per field into the master, and return the stored master."""
-        merged = upsert(self[MASTER], patch, insert=insert, tell_change=True)
-        return self.save(MASTER, merged, row_key="columnid", source_count=source_count)
+        merged = upsert(self.master(), patch, insert=insert, tell_change=True)
+        return self.save_master(merged, **counts)
 
     def patch_master_through_json(self, name: str, patch: DataFrame) -> DataFrame:
         """Export a patch as sparse JSON and merge exactly what was exported, if anything."""
@@ -124,7 +131,7 @@ class Job(Workspace):
         if not export.written_count:
             return self[MASTER]
         exported = read_json(self.spark, self.store.path(export), patch.schema)
-        return self.patch_master(exported, export.written_count)
+        return self.patch_master(exported, source_count=export.written_count)
 
     def report_status(self) -> Load:
         """Write a status message for each job of this run, with a line for each of its loads."""

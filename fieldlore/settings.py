@@ -22,6 +22,8 @@ class Settings:
             use the answers recorded in ``api_documents`` and ``downloaded_files``.
         connections: The most tasks that may talk to a service at once; by default, one per
             shuffle partition.
+        buckets: Store the master in so many buckets by field id. Merging a patch then shuffles
+            the patch and not the master. Choose no fewer than the session's shuffle partitions.
         resumable: Whether a job that is started again with the same output folder and run time
             skips the writes that it had finished.
     """
@@ -32,6 +34,7 @@ class Settings:
     run_time: datetime = datetime(2025, 3, 1, tzinfo=UTC)
     transport: Transport | None = None
     connections: int | None = None
+    buckets: int | None = None
     resumable: bool = False
 
     def __post_init__(self) -> None:

@@ -4,6 +4,9 @@ Plain Parquet has no transactions, so no write touches existing files. It goes t
 ``<table>/<version>-<token>`` and takes effect when its load record appears as
 ``load_records/<table>/<version>.json``. Readers follow the newest record. So they never see half
 a write, and every finished write has exactly one record. Each table has one writer at a time.
+
+A stream cannot afford to rewrite a large table for every batch. It writes only the batch's
+changes, and readers join them to the last whole version.
 """
 
 import time
@@ -12,23 +15,20 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fieldlore.functions import quoted
-from fieldlore.operators.frames import union_all
-from fieldlore.operators.joins import lookup
-from fieldlore.operators.patches import CHANGE, union_patches
+from fieldlore.operators.patches import CHANGE, DELETED, apply_changes
 from fieldlore.schemas import INPUT_SCHEMAS
 from fieldlore.scratch import measured
+from fieldlore.sources.buckets import read_parquet, write_parquet
 from fieldlore.sources.folders import Folder
 
-# A row given to ``merge`` with this column true only removes the rows of its key.
-DELETED = "_deleted"
-# After so many merges the table is written whole again, which keeps reading it cheap.
-MAX_MERGES = 16
+# After so many sets of changes the table is written whole again, which keeps reading it cheap.
+CHANGES_PER_REWRITE = 16
 
 
 class EmptyTableError(ValueError):
@@ -37,7 +37,7 @@ class EmptyTableError(ValueError):
 
 @dataclass
 class Load:
-    """The record of one write. Its first ten fields are those of the ``load_log`` table."""
+    """The record of one write: the columns of the ``load_log`` table, then how to read it."""
 
     job_name: str
     run_id: int
@@ -51,10 +51,13 @@ class Load:
     finished_at: str | None = None
 
     version: int = 1
+    write_id: str | None = None
     folder: str = ""
-    earlier_folders: list[str] = field(default_factory=list)
     schema: dict | None = None
-    write_id: str | None = None
+    buckets: int | None = None
+    # Only if the folder holds changes: their columns, and the folders that they build on.
+    change_schema: str | None = None
+    earlier_folders: list[str] = field(default_factory=list)
 
 
 class TableStore:
@@ -99,14 +102,13 @@ class TableStore:
     def read(self, table: str, load: Load | None = None) -> DataFrame:
         """A Parquet table as of its newest write, or of the given one."""
         load = load or self.load(table)
-        whole, *merged = [f"{self.root}/{name}" for name in (*load.earlier_folders, load.folder)]
-        base = self.spark.read.schema(StructType.fromJson(load.schema)).parquet(whole)
-        if not merged:
-            return base
-        reader = self.spark.read.schema(StructType.fromJson(load.schema).add(DELETED, "boolean"))
-        return _replace_keys(
-            base, [reader.parquet(path) for path in merged], load.row_key.split(",")
-        )
+        if load.schema is None:
+            raise ValueError(f"{table} is an export, whose files are in {self.path(load)}")
+        whole, *later = [f"{self.root}/{name}" for name in (*load.earlier_folders, load.folder)]
+        schema = StructType.fromJson(load.schema)
+        rows = read_parquet(self.spark, whole, schema, load.row_key, load.buckets)
+        changes = [self.spark.read.schema(load.change_schema).parquet(path) for path in later]
+        return apply_changes(rows, changes, load.row_key.split(",")) if changes else rows
 
     def _already_written(self, table: str, write_id: str | None) -> Load | None:
         last = self.load(table) if write_id and self.version(table) else None
@@ -132,24 +134,28 @@ class TableStore:
         *,
         allow_empty: bool = True,
         row_key: str = "",
+        buckets: int | None = None,
         source_count: int | None = None,
         written_count: int | None = None,
         write_id: str | None = None,
     ) -> Load:
-        """Replace a Parquet table by ``df``.
+        """Replace a Parquet table by ``df``, in so many ``buckets`` by ``row_key`` if given.
 
         Counts that are not given are taken during the write. If ``df`` comes from
         ``upsert(..., tell_change=True)``, only the created and updated rows count as written.
         """
         if done := self._already_written(table, write_id or self.write_id):
             return done
-        written = F.count(CHANGE if CHANGE in df.columns else "*")
         with self.new_version(table, write_id) as load:
-            path = self.path(load)
-            counts = measured(df, lambda out: out.drop(CHANGE).write.parquet(path), written=written)
+            counts = measured(
+                df,
+                lambda out: write_parquet(out.drop(CHANGE), self.path(load), row_key, buckets),
+                written=F.count(CHANGE if CHANGE in df.columns else "*"),
+            )
             if not counts["rows"] and not allow_empty:
                 raise EmptyTableError(f"refusing to replace {table} by an empty table")
-            load.schema, load.row_key = df.drop(CHANGE).schema.jsonValue(), row_key
+            load.schema = df.drop(CHANGE).schema.toNullable().jsonValue()
+            load.row_key, load.buckets = row_key, buckets
             load.source_count, load.stored_count = source_count, counts["rows"]
             load.written_count = counts["written"] if written_count is None else written_count
         return load
@@ -157,41 +163,42 @@ class TableStore:
     def merge(self, table: str, rows: DataFrame, keys: Sequence[str], write_id: str) -> Load:
         """Let ``rows`` take the place of all stored rows with the same keys.
 
-        Only ``rows`` are written, so what a stream writes follows its batches and not the table.
+        A row with ``DELETED`` true only removes its key. The table is created if need be.
         """
-        last = self.load(table) if self.version(table) else None
-        if last and last.write_id == write_id:
-            return last
-        row_key = ",".join(keys)
         flagged = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
-        if last is None:
-            kept = flagged.where(~F.col(DELETED)).drop(DELETED)
-            return self.replace(table, kept, row_key=row_key, write_id=write_id)
-        merges = len(last.earlier_folders)
-        if merges >= MAX_MERGES or (merges and last.row_key != row_key):
-            whole = _replace_keys(self.read(table, last), [flagged], keys)
-            return self.replace(table, whole, row_key=row_key, write_id=write_id)
+        if self.version(table):
+            return self._add_changes(table, flagged, keys, write_id)
+        kept = flagged.where(~F.col(DELETED)).drop(DELETED)
+        return self.replace(table, kept, row_key=",".join(keys), write_id=write_id)
+
+    def patch(self, table: str, patch: DataFrame, key: str, write_id: str) -> Load:
+        """Upsert a sparse patch with one row per key into a stored table."""
+        return self._add_changes(table, patch, [key], write_id)
+
+    def _add_changes(
+        self, table: str, changes: DataFrame, keys: Sequence[str], write_id: str
+    ) -> Load:
+        last, row_key = self.load(table), ",".join(keys)
+        if last.write_id == write_id:
+            return last
+        schema, pending = changes.schema.toNullable().toDDL(), len(last.earlier_folders)
+        buckets = last.buckets if last.row_key == row_key else None
+        fits = not pending or (last.row_key, last.change_schema) == (row_key, schema)
+        if pending >= CHANGES_PER_REWRITE or not fits:
+            whole = apply_changes(self.read(table, last), [changes], keys)
+            placed = whole.repartition(buckets, *keys) if buckets else whole
+            return self.replace(table, placed, row_key=row_key, buckets=buckets, write_id=write_id)
         with self.new_version(table, write_id) as load:
             path = self.path(load)
-            load.written_count = measured(flagged, lambda out: out.write.parquet(path))["rows"]
-            load.schema, load.row_key = last.schema, row_key
-            load.earlier_folders = [*last.earlier_folders, last.folder]
+            load.written_count = measured(changes, lambda out: out.write.parquet(path))["rows"]
+            load.schema, load.row_key, load.buckets = last.schema, row_key, buckets
+            load.change_schema, load.earlier_folders = schema, [*last.earlier_folders, last.folder]
         return load
 
-    def export(self, name: str, df: DataFrame, write: Callable[..., int], **options) -> Load:
+    def export(self, name: str, df: DataFrame, write: Callable[..., int], **options: Any) -> Load:
         """Replace a set of files, such as a CSV report, with ``write(df, path, **options)``."""
         if done := self._already_written(name, self.write_id):
             return done
         with self.new_version(name) as load:
             load.written_count = load.stored_count = write(df, self.path(load), **options)
         return load
-
-
-def _replace_keys(base: DataFrame, merges: list[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """``base`` in which each key has the rows of the last of ``merges`` that mentions it."""
-    changes = union_patches(*merges, order="_merge_no")
-    touched = changes.groupBy(*keys).agg(F.max("_merge_no").alias("_merge_no"))
-    if len(merges) > 1:
-        changes = lookup(changes, touched, [*keys, "_merge_no"], "left_semi")
-    rows = union_all([lookup(base, touched, keys, "left_anti"), changes.where(~F.col(DELETED))])
-    return rows.selectExpr(*map(quoted, base.columns))

@@ -9,7 +9,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from xml.etree import ElementTree
+from xml.etree.ElementTree import Element, iterparse
 from xml.sax.saxutils import escape, quoteattr
 
 from fieldlore.sources.tasks import ship_with_tasks
@@ -30,39 +30,40 @@ _ESCAPED = re.compile(r"_x((?![dD][89a-fA-F])[0-9a-fA-F]{4})_")
 _NEEDS_ESCAPE = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9a-fA-F]{4})")
 
 
-def _text(item: ElementTree.Element, ns: str) -> str:
+def _text(item: Element, ns: str) -> str:
     """A plain or rich string, without its phonetic hints."""
-    pieces = (
-        part if part.tag == ns + "t" else part.find(ns + "t")
-        for part in item
-        if part.tag != ns + "rPh"
-    )
-    text = "".join(piece.text or "" for piece in pieces if piece is not None)
+    text = item.findtext(ns + "t", "")
+    for run in item.findall(ns + "r"):
+        text += run.findtext(ns + "t", "")
     return _ESCAPED.sub(lambda found: chr(int(found[1], 16)), text) if "_x" in text else text
 
 
-def _items(
-    book: zipfile.ZipFile, part: str, name: str
-) -> Iterator[tuple[ElementTree.Element, str]]:
+def _items(book: zipfile.ZipFile, part: str, name: str) -> Iterator[tuple[Element, str]]:
     """Stream the elements of one name out of a part, each with its namespace prefix."""
+    ending = "}" + name
     with book.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.rpartition("}")[2] == name:
+        for _, element in iterparse(stream):
+            if element.tag.endswith(ending):
                 yield element, element.tag.removesuffix(name)
                 element.clear()
 
 
+def _column_number(letters: str) -> int:
+    number = 0
+    for letter in letters:
+        number = 26 * number + ord(letter) - ord("A") + 1
+    return number
+
+
 def _rows(book: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[tuple[int, Cells]]:
     number = 0
     for row, ns in _items(book, part, "row"):
         number, column, found = int(row.get("r", number + 1)), 0, {}
         for cell in row.findall(ns + "c"):
-            letters = cell.get("r", "").rstrip("0123456789")
-            column = sum((ord(c) - 64) * 26**i for i, c in enumerate(letters[::-1])) or column + 1
-            inline, value = cell.find(ns + "is"), cell.findtext(ns + "v")
-            if inline is not None:
-                value = _text(inline, ns)
-            elif value and cell.get("t") == "s":
+            column = _column_number(cell.get("r", "").rstrip("0123456789")) or column + 1
+            inline = cell.find(ns + "is")
+            value = cell.findtext(ns + "v") if inline is None else _text(inline, ns)
+            if value and cell.get("t") == "s":
                 value = shared[int(value)]
             if value:
                 found[column] = value

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 
 from fieldlore.operators import harvest
 from fieldlore.operators.frames import union_all
+from fieldlore.operators.patches import DELETED
 from fieldlore.plans.workspace import Job
-from fieldlore.sources.store import DELETED
 from fieldlore.streaming.runner import catch_up, stored_so_far
 
 LIVE_FIELDS = "live_tabular_fields"
-_NEWEST_HITS = "newest_catalog_hits"
 
 
 def _fields(views: DataFrame) -> DataFrame:
@@ -26,22 +25,17 @@ def _fields(views: DataFrame) -> DataFrame:
 
 
 def harvest_hits(job: Job, hits: DataFrame) -> DataFrame:
-    """Let each newer hit replace all fields of its view; a late older hit changes nothing."""
-
-    def merge(batch: DataFrame, batch_id: str) -> None:
-        views = harvest.latest_views(batch)
-        seen = stored_so_far(job, _NEWEST_HITS, views.selectExpr("view_id", "hit_no AS seen_no"))
-        # An equal hit passes, so that a replayed batch finishes whichever table it had not reached.
-        fresh = views.join(seen, "view_id", "left").where("seen_no IS NULL OR hit_no >= seen_no")
-        emptied = fresh.where("seen_no IS NOT NULL").selectExpr(
-            "view_id AS systemid", f"true AS {DELETED}"
-        )
-        changes = union_all([_fields(fresh).selectExpr("*", f"false AS {DELETED}"), emptied])
-        newest = fresh.selectExpr("view_id", "hit_no AS seen_no")
-        job.together(
-            lambda: job.store.merge(LIVE_FIELDS, changes, ["systemid"], batch_id),
-            lambda: job.store.merge(_NEWEST_HITS, newest, ["view_id"], batch_id),
-        )
-
-    catch_up(job, LIVE_FIELDS, hits, merge)
-    return stored_so_far(job, LIVE_FIELDS, _fields(harvest.latest_views(hits)))
+    """Let each newer hit replace all fields of its view.
+
+    Spark's state holds each view's newest hit, so a late older one only confirms the same fields.
+    """
+    newest = harvest.latest_views(hits)
+
+    def merge(views: DataFrame, batch_id: str) -> None:
+        # Every view is also listed as deleted, which removes those that have no fields left.
+        emptied = views.selectExpr("view_id AS systemid", f"true AS {DELETED}")
+        changes = union_all([_fields(views).selectExpr("*", f"false AS {DELETED}"), emptied])
+        job.store.merge(LIVE_FIELDS, changes, ["systemid"], batch_id)
+
+    catch_up(job, LIVE_FIELDS, newest, merge, "update")
+    return stored_so_far(job, LIVE_FIELDS, _fields(newest))

@@ -9,6 +9,7 @@ from fieldlore.operators.master import master_scope
 from fieldlore.operators.patches import collapse_queue, keyless_patches
 from fieldlore.plans.workspace import Job
 from fieldlore.schemas import MASTER, PATCH_CELLS
+from fieldlore.scratch import materialize
 from fieldlore.streaming.runner import catch_up, merge_into_master, stored_so_far
 
 KEYLESS = "keyless_patches"
@@ -70,7 +71,7 @@ def track_steward_progress(job: Job, patches: DataFrame) -> DataFrame:
         job.save(STEWARD_COUNTS, _total(amounts))
 
     def merge(changed: DataFrame, batch_id: str) -> None:
-        flipped = (
+        flipped = materialize(
             job[_FIELD_STATES]
             .join(changed, "columnid")
             .where("done != done_now")

@@ -7,7 +7,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldlore.operators.frames import empty_table
-from fieldlore.operators.patches import upsert
 from fieldlore.plans.workspace import Job
 from fieldlore.schemas import MASTER
 from fieldlore.scratch import scratch_path, scratch_scope
@@ -76,10 +75,7 @@ def stored_so_far(job: Job, table: str, like: DataFrame) -> DataFrame:
 
 
 def merge_into_master(job: Job, patch: DataFrame, batch_id: str) -> None:
-    """Apply one batch's patch to the stored master, writing only the rows that it touches."""
-    if job.is_stored(MASTER):
-        touched = job[MASTER].join(patch, "columnid", "left_semi")
-        job.store.merge(MASTER, upsert(touched, patch), ["columnid"], batch_id)
-    else:
-        whole = upsert(job[MASTER], patch, tell_change=True)
-        job.store.replace(MASTER, whole, row_key="columnid", write_id=batch_id)
+    """Apply one batch's patch to the stored master, at a cost that follows the patch alone."""
+    if not job.is_stored(MASTER):
+        job.save_master(job.master())
+    job.store.patch(MASTER, patch, "columnid", batch_id)
