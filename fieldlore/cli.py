@@ -89,7 +89,7 @@ def _shared_options() -> argparse.ArgumentParser:
     add("--live", action="store_true", help="request documents and files from the services")
     add("--headers", type=Path, help="JSON file that maps each host name to its request headers")
     add("--connections", type=int, help="the most tasks that talk to a service at once")
-    add("--buckets", type=int, help="store the master in so many buckets, to save shuffling it")
+    add("--buckets", type=int, help="store the master in so many buckets; 0 for none")
     add("--result", metavar="FOLDER", help="write the returned rows to this new Parquet folder")
     add("--show", type=int, default=20, metavar="ROWS", help="print so many of the returned rows")
     return parser

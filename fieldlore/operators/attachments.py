@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fieldlore.functions import rules
 from fieldlore.functions.portal import attachment_file_name, has_extension
 from fieldlore.functions.text import normalize_key
-from fieldlore.operators.frames import count_by, fill_blanks, repeat_rows
+from fieldlore.operators.frames import count_by, distinct_keys, fill_blanks, repeat_rows
 from fieldlore.operators.joins import lookup, tiled_join
 from fieldlore.operators.master import master_scope
 from fieldlore.operators.similarity import within_two_edits
@@ -62,6 +62,12 @@ def dataset_entries(workbooks: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     return tiled_join(workbooks, rows, ["attachment_url"])
 
 
+def compared_fields(master: DataFrame, attachments: DataFrame) -> DataFrame:
+    """All that the comparisons need of the master: a few columns of the attachments' datasets."""
+    fields = fill_blanks(master, "datasetid", "dataset_name", "columnid", "field_name", "status")
+    return lookup(fields, distinct_keys(attachments, "datasetid"), "datasetid", "left_semi")
+
+
 def _named_fields(master: DataFrame, *columns: str) -> DataFrame:
     name = normalize_key("field_name").alias("name")
     return fill_blanks(master.select("datasetid", name, *columns))
@@ -93,23 +99,39 @@ def _entry_counts(entries: DataFrame) -> DataFrame:
     )
 
 
-def only_in_master(
+def definition_gaps(
     master: DataFrame, workbooks: DataFrame, entries: DataFrame, global_names: DataFrame
 ) -> DataFrame:
-    """The non-global fields that a workbook omits or, once per such row, leaves undefined."""
-    titled = master.withColumnRenamed("dataset_name", "title")
-    fields = tiled_join(workbooks, _named_fields(titled, "columnid", "title"), ["datasetid"])
+    """The non-global fields that some workbook of their dataset omits or leaves undefined.
+
+    ``omitted_by`` counts the workbooks without the field, and ``undefined_rows`` the sheet rows
+    that name it without a definition. Both follow from counts per name, so a dataset with many
+    workbooks never has its fields paired with each of them.
+    """
+    books = count_by(workbooks, ["datasetid"], "workbooks")
+    listed = (
+        _entry_counts(entries.where("name != ''"))
+        .groupBy(*FIELD)
+        .agg(F.expr("count(1) AS listed_by"), F.expr("sum(undefined_rows) AS undefined_rows"))
+    )
+    fields = lookup(_named_fields(master, "columnid", "dataset_name"), books, "datasetid", "inner")
     local = lookup(fields, global_names, "name", "left_anti")
-    listed = _entry_counts(entries.where("name != ''"))
-    gaps = lookup(local, listed, [*ATTACHMENT, "name"]).selectExpr(
+    counted = lookup(local, listed, FIELD).selectExpr(
         "columnid",
         "datasetid",
-        "title AS dataset_name",
+        "dataset_name",
         "name AS field_name",
-        "undefined_rows IS NOT NULL AS in_sheet",
-        "coalesce(undefined_rows, 1) AS times",
+        "workbooks - coalesce(listed_by, 0) AS omitted_by",
+        "coalesce(undefined_rows, 0) AS undefined_rows",
     )
-    return repeat_rows(gaps, "times")
+    return counted.where("omitted_by > 0 OR undefined_rows > 0")
+
+
+def only_in_master(gaps: DataFrame) -> DataFrame:
+    """The ``definition_gaps`` with a row for each omission and for each undefined sheet row."""
+    fields = gaps.drop("omitted_by", "undefined_rows").columns
+    kinds = "stack(2, false, omitted_by, true, undefined_rows) AS (in_sheet, times)"
+    return repeat_rows(gaps.selectExpr(*fields, kinds), "times")
 
 
 def only_in_attachment(master: DataFrame, entries: DataFrame, global_names: DataFrame) -> DataFrame:
@@ -160,9 +182,7 @@ def near_matches(master: DataFrame, entries: DataFrame) -> DataFrame:
     listed = entries.groupBy(*FIELD).agg(
         F.expr(f"min({entry}) AS entry"), F.expr("true AS in_sheet")
     )
-    datasets = entries.select("datasetid").distinct()
-    fields = lookup(_named_fields(master, "columnid"), datasets, "datasetid", "left_semi")
-    named = fields.select(*FIELD).distinct().withColumn("in_master", F.lit(True))
+    named = _named_fields(master).distinct().withColumn("in_master", F.lit(True))
     unmatched = materialize(
         named.join(listed, FIELD, "full")
         .where("name != '' AND (in_sheet IS NULL OR (in_master IS NULL AND entry IS NOT NULL))")

@@ -15,6 +15,8 @@ from fieldlore.operators.joins import lookup, tiled_join
 
 # The destination of a field that the agency keeps off the portal.
 UNPUBLISHED = "Do Not Publish"
+# The cells of a submission that are taken from the master.
+FIELD_CELLS = ("columnid", "dataset_name", "open_data_portal_url", "field_name", "field_type")
 COVERAGE_COUNTS = {
     "field_count": "entries",
     "with_definition": "if(defined, entries, 0)",
@@ -80,10 +82,8 @@ def crosswalk_sources(agency_fields: DataFrame, layers: DataFrame) -> DataFrame:
 
 def layer_fields(master: DataFrame, layers: DataFrame, agency: Agency) -> DataFrame:
     """The agency's master rows, by ``feature_class`` and normalised ``name``."""
-    columns = (
-        "datasetid", "columnid", "dataset_name", "open_data_portal_url", "field_name", "field_type"
-    )
-    fields = fill_blanks(master.where(F.col("department") == agency.department), *columns)
+    own = master.where(F.col("department") == agency.department)
+    fields = fill_blanks(own, "datasetid", *FIELD_CELLS)
     named = fields.withColumn("name", normalize_key("field_name")).where("name != ''")
     return tiled_join(layers.where("datasetid != ''"), named, ["datasetid"])
 
@@ -91,15 +91,7 @@ def layer_fields(master: DataFrame, layers: DataFrame, agency: Agency) -> DataFr
 def crosswalk_to_master(entries: DataFrame, fields: DataFrame) -> DataFrame:
     """One row in the shape of a steward's sheet per defined entry and field that it names."""
     matched = tiled_join(entries.where("defined"), fields, ["feature_class", "name"]).selectExpr(
-        "columnid",
-        "dataset_name",
-        "open_data_portal_url",
-        "field_name",
-        "field_type",
-        "field_definition",
-        "'' AS field_alias",
-        "'' AS field_type_flag",
-        "entries",
+        *FIELD_CELLS, "field_definition", "'' AS field_alias", "'' AS field_type_flag", "entries"
     )
     return repeat_rows(matched, "entries")
 

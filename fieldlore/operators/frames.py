@@ -34,7 +34,7 @@ def fill_blanks(df: DataFrame, *columns: str) -> DataFrame:
 def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
     """Give ``df`` the columns of ``schema``: absent ones are added, null strings become ``''``."""
     target = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return fill_blanks(df.to(target))
+    return fill_blanks(df.to(target.toNullable()))
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -2,7 +2,10 @@
 
 A field is compared with a term on two *channels*: its name with the term and each of its
 spellings, and its definition with the term's. Each comparison is a cosine over words weighted by
-their rarity, so a field only ever meets the terms with which it shares a word.
+their rarity. The last word of a name, its *head*, tells what kind of thing it is: "ward notes"
+are notes, not a ward. So a name only matches a spelling that has its head.
+
+Fields with the same name and definition are one *text*, which is compared once.
 """
 
 from pyspark.sql import DataFrame
@@ -10,10 +13,11 @@ from pyspark.sql import functions as F
 
 from fieldlore.functions.text import normalize_key, words
 from fieldlore.operators import lookups as lists
-from fieldlore.operators.frames import count_by, spread, union_all
+from fieldlore.operators.frames import count_by, union_all
 from fieldlore.operators.joins import lookup
 from fieldlore.operators.master import master_scope
 from fieldlore.scratch import materialize, snapshot
+from fieldlore.session import side_by_side
 
 NAME, DEFINITION = 0, 1
 # A word in the definitions of so many terms is a stop word: it says nothing about any of them.
@@ -23,28 +27,40 @@ TERM_STRESS = 4
 # A name alone is weaker evidence than a name that a definition confirms.
 NAME_ONLY_DISCOUNT = 0.85
 
+# A remark in brackets or quotes, such as a unit, is not part of what a name means.
+_REMARK = r'\([^()]*\)|"[^"]*"'
+_TEXT = ["field_name", "field_definition"]
+_WORD = ["channel", "word"]
+_PROFILE = ["term", "phrase", "channel"]
+
 
-def _with_channels(df: DataFrame, name: str, definition: str) -> DataFrame:
-    both = [F.array_distinct(words(text)) for text in (name, definition)]
-    return df.withColumn("channels", F.array(*both))
+def _with_words(df: DataFrame, name: str, definition: str) -> DataFrame:
+    """Add the distinct words of both ``channels``, and the name's ``head``."""
+    split = df.withColumn("_name", words(F.regexp_replace(name, _REMARK, " ")))
+    channels = F.array(F.array_distinct("_name"), F.array_distinct(words(definition)))
+    head = F.try_element_at("_name", F.lit(-1))
+    return split.withColumns({"channels": channels, "head": head}).drop("_name")
 
 
-def _channel_words(df: DataFrame, key: str) -> DataFrame:
-    channels = df.select(key, F.posexplode("channels").alias("channel", "words"))
-    return channels.select(key, "channel", F.explode("words").alias("word"))
+def _channel_words(df: DataFrame, *keys: str) -> DataFrame:
+    channels = df.select(*keys, F.posexplode("channels").alias("channel", "words"))
+    return channels.select(*keys, "channel", F.explode("words").alias("word"))
 
 
-def _term_words(lookups: DataFrame) -> DataFrame:
+def _term_words(terms: DataFrame, spellings: DataFrame) -> DataFrame:
     """``term``, ``phrase``, ``channel``, ``word`` and ``stress`` for all that describes a term."""
-    terms = lists.term_definitions(lookups).where("term != ''")
-    spellings = lists.term_spellings(lookups, terms).selectExpr("term", "field_name AS phrase")
+    phrases = union_all(
+        [
+            spellings.selectExpr("term", "field_name AS phrase"),
+            terms.selectExpr("term", "term AS phrase"),
+        ]
+    )
     names = (
-        union_all([spellings, terms.selectExpr("term", "term AS phrase")])
-        .distinct()
+        phrases.distinct()
         .withColumn("word", F.explode(F.array_distinct(words("phrase"))))
         .selectExpr("*", f"{NAME} AS channel", "1 AS stress")
     )
-    described = _channel_words(_with_channels(terms, "term", "term_definition"), "term")
+    described = _channel_words(_with_words(terms, "term", "term_definition"), "term")
     shared = count_by(described.where(f"channel = {DEFINITION}"), ["word"], "terms")
     definitions = (
         lookup(described, shared, "word")
@@ -56,55 +72,62 @@ def _term_words(lookups: DataFrame) -> DataFrame:
     return union_all([names, definitions])
 
 
-def _similarities(used: DataFrame, term_words: DataFrame, field_count: int) -> DataFrame:
-    """The best cosine on each channel, for every field and term that share a word."""
-    word, profile, field = ["channel", "word"], ["term", "phrase", "channel"], [
-        "columnid", "channel"
-    ]
-    uses = materialize(count_by(used, word, "uses"))
-    rarity = F.log(1 + field_count / (F.zeroifnull("uses") + 1))
+def _similarities(texts: DataFrame, term_words: DataFrame, text_count: int) -> DataFrame:
+    """The best cosine on each channel, for every text and each term that has its head."""
+    uses = materialize(count_by(_channel_words(texts), _WORD, "uses"))
+    rarity = F.log(1 + text_count / (F.zeroifnull("uses") + 1))
     length = F.expr("sqrt(sum(weight * weight)) AS length")
 
-    terms = lookup(term_words, uses, word).withColumn("weight", F.col("stress") * rarity)
-    units = lookup(terms, terms.groupBy(*profile).agg(length), profile).selectExpr(
-        *profile, "word", "weight / length AS unit"
+    terms = lookup(term_words, uses, _WORD).withColumn("weight", F.col("stress") * rarity)
+    units = lookup(terms, terms.groupBy(*_PROFILE).agg(length), _PROFILE).selectExpr(
+        *_PROFILE, "word", "weight / length AS unit"
     )
-    vectors = lookup(used, uses, word).withColumn("weight", rarity)
+    heads = term_words.where(f"channel = {NAME}").selectExpr("word AS head")
+    candidates = _channel_words(lookup(texts, heads, "head", "left_semi"), "text_no", "head")
+    vectors = lookup(candidates, uses, _WORD).withColumn("weight", rarity)
     products = (
-        lookup(vectors, materialize(units), word, "inner")
-        .groupBy("columnid", *profile)
-        .agg(F.expr("sum(weight * unit) AS product"))
+        lookup(vectors, units, _WORD, "inner")
+        .groupBy("text_no", *_PROFILE)
+        .agg(F.expr("sum(weight * unit) AS product"), F.expr("bool_or(word = head) AS has_head"))
+        .where(f"has_head OR channel = {DEFINITION}")
     )
     best = [
         F.expr(f"bround(max(if(channel = {channel}, product / length, 0)), 6) AS {name}")
         for channel, name in ((NAME, "name_similarity"), (DEFINITION, "definition_similarity"))
     ]
-    lengths = vectors.groupBy(*field).agg(length)
-    return products.join(lengths, field).groupBy("columnid", "term").agg(*best)
+    lengths = vectors.groupBy("text_no", "channel").agg(length)
+    cosines = products.join(lengths, ["text_no", "channel"]).groupBy("text_no", "term").agg(*best)
+    return cosines.where("name_similarity > 0")
 
 
 def glossary_matches(master: DataFrame, lookups: DataFrame, min_score: float) -> DataFrame:
-    """The likeliest term for each public field whose name is no glossary spelling in any case.
+    """The likeliest term for each public field whose name is no term's spelling in any case.
 
     ``score`` is the mean of ``name_similarity`` and ``definition_similarity``. A field without a
     definition is judged by its name.
     """
-    public = master_scope(master, "public").withColumn("name", normalize_key("field_name"))
-    shown = ("columnid", "datasetid", "field_name")
-    unlisted = lookup(public, lists.global_names(lookups), "name", "left_anti")
-    texts = spread(unlisted.select(*shown, "field_definition"), "columnid")
-    fields = snapshot(_with_channels(texts, "field_name", "field_definition"))
+    terms = lists.term_definitions(lookups).where("term != ''")
+    spellings = lists.term_spellings(lookups, terms)
+    fields, name = master_scope(master, "public"), normalize_key("field_name").alias("name")
+    distinct = fields.select(*_TEXT).distinct().select("*", name)
+    unlisted = lookup(distinct, spellings.select(name), "name", "left_anti")
+    numbered = unlisted.select(*_TEXT, F.monotonically_increasing_id().alias("text_no"))
+    texts, term_words = side_by_side(
+        master.sparkSession,
+        lambda: snapshot(_with_words(numbered, *_TEXT)),
+        lambda: materialize(_term_words(terms, spellings)),
+    )
 
-    used = _channel_words(fields.rows, "columnid")
     score = f"""if(field_definition = '', {NAME_ONLY_DISCOUNT} * name_similarity,
                    (name_similarity + definition_similarity) / 2)"""
     match = F.struct("term", "score", "name_similarity", "definition_similarity")
-    return (
-        _similarities(used, _term_words(lookups), fields.count)
-        .join(fields.rows, "columnid")
+    matches = (
+        _similarities(texts.rows, term_words, texts.count)
+        .join(texts.rows, "text_no")
         .withColumn("score", F.expr(score))
         .where(F.col("score") >= min_score)
-        .groupBy(*shown)
+        .groupBy(*_TEXT)
         .agg(F.max_by(match, F.struct("score", "term")).alias("best"))
-        .select(*shown, "best.*")
     )
+    matched = lookup(fields, matches, _TEXT, "inner")
+    return matched.select("columnid", "datasetid", "field_name", "best.*")

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldlore.functions import quoted
 from fieldlore.functions.documents import parse_object
+from fieldlore.functions.text import strip
 from fieldlore.operators.frames import flatten_structs, union_all
 from fieldlore.operators.harvest import latest_hits
 from fieldlore.scratch import snapshot
@@ -35,13 +37,10 @@ def json_leaves(documents: DataFrame, key: str, column: str) -> DataFrame:
     Lists are leaves and report only their length. Nulls, empty objects and texts that are not
     well-formed objects give no rows.
     """
-    text = F.col(f"`{column}`")
+    text = F.col(quoted(column))
+    marked = F.regexp_replace(strip(text), _JSON_STRING, f'"{_MARK}$1"')
     nodes = documents.where(parse_object(text).isNotNull()).select(
-        F.col(key).alias("id"),
-        F.lit(column).alias("path"),
-        F.regexp_replace(
-            F.regexp_replace(text, r"\A\s+", ""), _JSON_STRING, f'"{_MARK}$1"'
-        ).alias("value"),
+        F.col(key).alias("id"), F.lit(column).alias("path"), marked.alias("value")
     )
     value, found = F.col("value"), []
     is_object, is_list = value.startswith("{"), value.startswith("[")

@@ -88,15 +88,13 @@ def submitted_rows(sheet_rows: DataFrame, uploads: DataFrame) -> DataFrame:
 def answer_counts(responses: DataFrame) -> DataFrame:
     """Per response: how often it occurs, its time, and how many answers and list answers it has."""
     answers = F.coalesce(F.map_values(members(parse_object("responses"))), F.array())
+    given = F.filter("answers", lambda answer: ~F.is_variant_null(answer))
+    lists = F.filter("answers", lambda answer: elements(answer).isNotNull())
     counted = responses.withColumn("answers", answers).select(
         "response_id",
         parse_time("submitted_at").alias("submitted_at"),
-        F.size(
-            F.filter("answers", lambda answer: ~F.is_variant_null(answer))
-        ).alias("answer_count"),
-        F.size(
-            F.filter("answers", lambda answer: elements(answer).isNotNull())
-        ).alias("list_answer_count"),
+        F.size(given).alias("answer_count"),
+        F.size(lists).alias("list_answer_count"),
     )
     seen = counted.groupBy(*counted.columns).agg(F.expr("count(1) AS times_seen"))
     return seen.select("response_id", "times_seen", *counted.columns[1:])

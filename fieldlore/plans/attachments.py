@@ -12,25 +12,34 @@ from fieldlore.operators.lookups import global_names
 from fieldlore.plans.workspace import Job, Workspace
 from fieldlore.schemas import ATTACHMENTS, MASTER
 from fieldlore.scratch import Snapshot, materialize, snapshot
+from fieldlore.session import side_by_side
 from fieldlore.settings import DEFAULTS, Settings
-from fieldlore.sources.sheets import read_template_sheet
+from fieldlore.sources.sheets import ParsedWorkbooks, read_template_sheet
+
+
+def _read_workbooks(tables: Workspace, attached: DataFrame) -> ParsedWorkbooks:
+    """The ``.xlsx`` files among the attachments, each fetched and unpacked once."""
+    wanted = attached.where(has_extension("attachment_url", "xlsx"))
+    return read_template_sheet(tables.downloads(wanted, "attachment_url"))
 
 
 class AttachedDictionaries:
-    """The master's attached dictionaries, each workbook among them fetched and unpacked once."""
+    """The master's attached dictionaries beside the fields of their datasets.
+
+    Few datasets have one, so the master is cut down to their ``fields`` once for all reports.
+    """
 
     def __init__(self, tables: Workspace):
-        self.tables, self.master = tables, tables[MASTER]
-        worklist = materialize(attachments.attachment_worklist(self.master))
-        wanted = worklist.where(has_extension("attachment_url", "xlsx"))
-        self.parsed = read_template_sheet(tables.downloads(wanted, "attachment_url"))
+        self.tables, master = tables, tables[MASTER]
+        worklist = materialize(attachments.attachment_worklist(master))
+        self.parsed, self.fields = side_by_side(
+            tables.spark,
+            lambda: _read_workbooks(tables, worklist),
+            lambda: materialize(attachments.compared_fields(master, worklist)),
+        )
         self.classified = attachments.classify_attachments(worklist, self.parsed.accepted)
         self.workbooks = attachments.usable_workbooks(self.classified)
-
-    @cached_property
-    def entries(self) -> DataFrame:
-        """The sheet rows of each dataset."""
-        return attachments.dataset_entries(self.workbooks, self.parsed.rows)
+        self.entries = attachments.dataset_entries(self.workbooks, self.parsed.rows)
 
     @cached_property
     def _glossary(self) -> DataFrame:
@@ -38,15 +47,16 @@ class AttachedDictionaries:
 
     def match_report(self) -> DataFrame:
         """How well each workbook matches its dataset."""
-        return attachments.match_report(self.master, self.workbooks, self.entries, self._glossary)
+        return attachments.match_report(self.fields, self.workbooks, self.entries, self._glossary)
 
-    def only_in_master(self) -> DataFrame:
-        """The fields that a workbook omits or leaves undefined."""
-        return attachments.only_in_master(self.master, self.workbooks, self.entries, self._glossary)
+    def gaps(self) -> DataFrame:
+        """The fields that a workbook omits or leaves undefined, once each."""
+        sides = (self.fields, self.workbooks, self.entries)
+        return attachments.definition_gaps(*sides, self._glossary)
 
     def only_in_attachment(self) -> DataFrame:
         """The sheet rows that name no field."""
-        return attachments.only_in_attachment(self.master, self.entries, self._glossary)
+        return attachments.only_in_attachment(self.fields, self.entries, self._glossary)
 
     def of_kind(self, kind: str) -> DataFrame:
         """The attachments of one ``file_kind``."""
@@ -67,7 +77,9 @@ def classify_attachments(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The attached dictionaries, sorted into usable workbooks, PDFs and others for manual work."""
-    return AttachedDictionaries(Workspace(spark, input_dir, settings)).classified
+    tables = Workspace(spark, input_dir, settings)
+    worklist = materialize(attachments.attachment_worklist(tables[MASTER]))
+    return attachments.classify_attachments(worklist, _read_workbooks(tables, worklist).accepted)
 
 
 def attachment_match_report(
@@ -81,7 +93,8 @@ def fields_only_in_master(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The fields that their dataset's workbook omits or leaves undefined."""
-    return AttachedDictionaries(Workspace(spark, input_dir, settings)).only_in_master()
+    found = AttachedDictionaries(Workspace(spark, input_dir, settings))
+    return attachments.only_in_master(found.gaps())
 
 
 def fields_only_in_attachment(
@@ -96,7 +109,7 @@ def attachment_near_matches(
 ) -> DataFrame:
     """Workbook entries that would define a field but for one or two mistyped characters."""
     found = AttachedDictionaries(Workspace(spark, input_dir, settings))
-    return attachments.near_matches(found.master, found.entries)
+    return attachments.near_matches(found.fields, found.entries)
 
 
 def overlooked_dictionaries(
@@ -110,8 +123,7 @@ def overlooked_dictionaries(
     tables = Workspace(spark, input_dir, settings)
     worklist = attachments.attachment_worklist(tables[MASTER])
     unused = materialize(attachments.unused_workbooks(tables[ATTACHMENTS], worklist))
-    parsed = read_template_sheet(tables.downloads(unused, "attachment_url"))
-    entries = attachments.dataset_entries(unused, parsed.rows)
+    entries = attachments.dataset_entries(unused, _read_workbooks(tables, unused).rows)
     return attachments.definable_fields(tables[MASTER], entries).select(
         *attachments.ATTACHMENT, "named_as_dictionary", "matched_fields", "undefined_fields"
     )
@@ -128,7 +140,7 @@ def reconcile_attachments(
     with Job("reconcile_attachments", spark, input_dir, settings) as job:
         found = AttachedDictionaries(job)
         matches = attachments.match_attachment_fields(
-            found.master, found.entries, settings.run_time
+            found.fields, found.entries, settings.run_time
         )
 
         def export_patch() -> Snapshot:
@@ -139,7 +151,7 @@ def reconcile_attachments(
         patch, *_ = job.together(
             export_patch,
             lambda: job.save_csv("attachment_match_report", found.match_report()),
-            lambda: job.save_csv("fields_only_in_master", found.only_in_master()),
+            lambda: job.save_csv("fields_only_in_master", found.gaps()),
             lambda: job.save_csv("fields_only_in_attachment", found.only_in_attachment()),
             lambda: job.save_csv("pdf_attachments", found.of_kind("pdf")),
             lambda: job.save_csv("other_attachments", found.of_kind("other")),

@@ -12,8 +12,8 @@ entries AS (
     SELECT l.class, nullif({compared("l.destination_attribute")}, '') AS destination,
            coalesce(l.attribute_definition, '') AS own,
            d.row_no IS NOT NULL OR own <> '' AS has, d.row_no IS NULL OR own = '' AS lacks
-    FROM sheets l LEFT JOIN sheets d ON d.sheet = 'field_defs' AND d.class = l.class
-        AND d.source = l.source
+    FROM sheets l
+    LEFT JOIN sheets d ON d.sheet = 'field_defs' AND d.class = l.class AND d.source = l.source
     WHERE l.sheet = 'field_list' AND l.destination_attribute IS DISTINCT FROM 'Do Not Publish'
 ),
 layers AS (

@@ -21,9 +21,7 @@ def _fields(source: str) -> str:
                 WHEN render = 'checkbox' THEN 'boolean'
                 WHEN render IN ('document', 'photo') THEN 'blob'
                 WHEN render = 'location' THEN 'geometry: point'
-                WHEN render IN ('point', 'line', 'polygon', 'multipoint', 'multiline',
-                    'multipolygon')
-                    THEN 'geometry: ' || render
+                WHEN render SIMILAR TO '(multi)?(point|line|polygon)' THEN 'geometry: ' || render
                 ELSE '' END AS field_render_type,
            {blanked("field_description")}, api AS field_api_name, row_no
     FROM ({source}) WHERE api <> ''"""
@@ -52,12 +50,10 @@ _LATEST_VIEWS = f"""
 
 _TABULAR = _fields("""
         SELECT view_id AS systemid, view_type AS data_type, view_name AS title, childview,
-               department,
-               created_at AS t1, rows_updated_at AS t2, view_last_modified AS t3,
-               index_updated_at AS t4,
-               c.id, c.display_name AS field_name, c.api_name AS api,
-               c.data_type_name AS field_type,
-               c.render_type_name AS render, c.description AS field_description, row_no
+               department, created_at AS t1, rows_updated_at AS t2, view_last_modified AS t3,
+               index_updated_at AS t4, c.id, c.display_name AS field_name, c.api_name AS api,
+               c.data_type_name AS field_type, c.render_type_name AS render,
+               c.description AS field_description, row_no
         FROM (SELECT *, unnest(view_columns) AS c, generate_subscripts(view_columns, 1) AS row_no
               FROM latest_views WHERE view_type = 'tabular' AND flags IS NOT NULL)""")
 
@@ -116,8 +112,8 @@ SELECT view_id AS dataset_id, place::INT AS attachment_no,
               '?download=true&filename=', a.display_name) AS attachment_url,
        coalesce(view_name, '') AS dataset_name,
        'https://data.example.org/d/' || view_id AS dataset_url,
-       contains(translate(attachment_name, 'DATIC', 'datic'),
-           'datadict') AS data_dictionary_attached
+       contains(translate(attachment_name, 'DATIC', 'datic'), 'datadict')
+           AS data_dictionary_attached
 FROM (SELECT view_id, view_name, unnest(metadata.attachments) AS a,
              generate_subscripts(metadata.attachments, 1) AS place
       FROM ({_LATEST_VIEWS}))

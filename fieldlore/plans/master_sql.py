@@ -24,8 +24,8 @@ WITH stewards AS (
            {last_text("department_or_division", "i.row_no")} AS department_from_inventory,
            {last_text("v", "(i.row_no, c.row_no)")} AS data_coordinator
     FROM dataset_inventory i
-    LEFT JOIN {listed("coordinators")} c ON k = coalesce(department_or_division, '')
-        AND is_primary = 'Yes'
+    LEFT JOIN {listed("coordinators")} c
+      ON k = coalesce(department_or_division, '') AND is_primary = 'Yes'
     GROUP BY 1
 ), dictionaries AS (
     SELECT dataset_id AS datasetid, arg_max(attachment_url, attachment_no) AS attachment_url
@@ -60,9 +60,9 @@ WITH fields AS (
            arg_max(rowsupdatedat, row_no) AS last_updt_dt_data
     FROM asset_fields f WHERE data_type IN ('tabular', 'geo') AND columnid <> '' AND systemid <> ''
     GROUP BY columnid
-), terms AS (SELECT k AS term, arg_max(v, row_no) AS meaning
-FROM {listed("global_field_defs")} GROUP BY k),
-spellings AS (
+), terms AS (
+    SELECT k AS term, arg_max(v, row_no) AS meaning FROM {listed("global_field_defs")} GROUP BY k
+), spellings AS (
     SELECT k AS field_name, arg_max(v, row_no) AS term FROM {listed("global_fields")}
     WHERE v IN (SELECT term FROM terms) GROUP BY k
 ), departments AS (
@@ -95,9 +95,8 @@ _NEVER_REBUILT = ("field_definition", "field_type_flag", "status", "nbeid")
 _REBUILT_TEXTS = [
     name for name in MASTER_TEXTS if name not in (*_NEVER_REBUILT, "global_field_definition")
 ]
-_REBUILT = (
-    *_REBUILT_TEXTS, "global_field_definition", *MASTER_FLAGS, "created_date", "last_updt_dt_data"
-)
+_REBUILT_TIMES = ("created_date", "last_updt_dt_data")
+_REBUILT = (*_REBUILT_TEXTS, "global_field_definition", *MASTER_FLAGS, *_REBUILT_TIMES)
 
 REBUILD_PATCH = f"""
 SELECT * EXCLUDE (field_definition) REPLACE (
@@ -122,7 +121,7 @@ WITH answers AS (
 SELECT datasetid,
        CASE WHEN requested_id IS NULL THEN 'failed' WHEN doc IS NULL THEN 'malformed'
             WHEN {json_string("doc", "$.nbeId")} <> '' THEN 'migrated'
-                ELSE 'not_migrated' END AS outcome,
+            ELSE 'not_migrated' END AS outcome,
        coalesce({json_string("doc", "$.nbeId")}, '') AS nbeid
 FROM (SELECT DISTINCT datasetid FROM master_dictionary WHERE datasetid <> '')
 LEFT JOIN answers ON requested_id = datasetid
@@ -162,8 +161,7 @@ PUBLIC_DICTIONARY = f"""
 SELECT columnid, datasetid, inventoryid, open_data_portal_url,
        if(department = '', department_from_catalog, department) AS department,
        dataset_name, field_name, field_alias, field_type, api_key,
-       if(global_field_definition = '', field_definition,
-           global_field_definition) AS field_definition,
+       coalesce(nullif(global_field_definition, ''), field_definition) AS field_definition,
        field_type_flag, data_dictionary_attached, {DOCUMENTED} AS field_documented, attachment_url
 FROM ({FILLED_MASTER}) WHERE NOT privateordeleted
 """

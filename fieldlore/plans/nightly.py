@@ -14,9 +14,10 @@ from fieldlore.plans.master import (
     update_master,
 )
 from fieldlore.plans.submissions import ingest_submissions
-from fieldlore.plans.workspace import Job
+from fieldlore.plans.workspace import Job, Workspace
 from fieldlore.schemas import MASTER
 from fieldlore.scratch import scratch_path, scratch_scope
+from fieldlore.session import shuffle_partitions
 from fieldlore.settings import DEFAULTS, Settings
 from fieldlore.sources.folders import Folder
 
@@ -31,6 +32,16 @@ NIGHTLY_JOBS = (
     ingest_submissions,
     publish_dictionary,
 )
+# With less than this in each, buckets cost more in small files than they save in shuffles.
+MIN_BUCKET_BYTES = 4 << 20
+
+
+def _buckets(tables: Workspace) -> int | None:
+    """The run merges five patches into the master, so a large one is worth bucketing first."""
+    partitions = shuffle_partitions(tables.spark)
+    if tables.settings.buckets is None and tables.size(MASTER) >= partitions * MIN_BUCKET_BYTES:
+        return partitions
+    return tables.settings.buckets
 
 
 def nightly_refresh(
@@ -43,7 +54,8 @@ def nightly_refresh(
     wherever the stop fell, each write of the run happens once and has one load record.
     """
     output_dir = settings.output_dir or scratch_path(spark)
-    settings = replace(settings, output_dir=output_dir, resumable=True)
+    buckets = _buckets(Workspace(spark, input_dir, settings))
+    settings = replace(settings, output_dir=output_dir, buckets=buckets, resumable=True)
     finished = Folder(spark, f"{output_dir}/finished_jobs/{settings.run_id}")
     for job in NIGHTLY_JOBS:
         marker = f"{job.__name__}.json"

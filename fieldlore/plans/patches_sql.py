@@ -9,9 +9,9 @@ PATCHED_MASTER = f"""
 WITH p AS (
     SELECT columnid,
            {", ".join(f"arg_max({name}, patch_no) AS {name}" for name in (*_TEXTS, *_FLAGS))},
-           arg_max(date_last_changed, patch_no)
-               FILTER (date_last_changed = ''
-                   OR {time_text("date_last_changed")} IS NOT NULL) AS changed
+           arg_max(date_last_changed, patch_no) FILTER (
+               date_last_changed = '' OR {time_text("date_last_changed")} IS NOT NULL
+           ) AS changed
     FROM master_patches WHERE columnid <> '' GROUP BY 1
 )
 SELECT columnid, {", ".join(f"coalesce(p.{name}, m.{name}, '') AS {name}" for name in _TEXTS)},

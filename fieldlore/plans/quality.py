@@ -95,9 +95,9 @@ def definition_conflicts(
 ) -> DataFrame:
     """The fields that the portal, an attached workbook and a steward define differently."""
     tables = Workspace(spark, input_dir, settings)
-    entries, submitted = side_by_side(
-        spark, lambda: AttachedDictionaries(tables).entries, lambda: Uploads(tables).rows
+    found, submitted = side_by_side(
+        spark, lambda: AttachedDictionaries(tables), lambda: Uploads(tables).rows
     )
-    attached = attachment_definitions(tables[MASTER], entries)
+    attached = attachment_definitions(found.fields, found.entries)
     portal = maintenance.portal_descriptions(tables[FIELDS])
     return quality.definition_conflicts(tables[MASTER], portal, attached, submitted)

@@ -61,8 +61,8 @@ WHERE datasetid NOT IN ('', '#N/A') AND NOT (in_catalog AND in_assets AND in_reg
 UNMAPPED_DEPARTMENTS = f"""
 SELECT *, coalesce((
     SELECT arg_max(v, row_no) FROM {listed("department_lookup")}
-    WHERE v <> '' AND {compared("k")} = nullif({compared("spelling")}, '')),
-    '') AS suggested_department
+    WHERE v <> '' AND {compared("k")} = nullif({compared("spelling")}, '')
+), '') AS suggested_department
 FROM (SELECT department_from_catalog AS spelling, count(DISTINCT datasetid) AS dataset_count,
              count(*) AS field_count
       FROM ({BUILT_MASTER}) WHERE department = '' AND department_from_catalog <> '' GROUP BY 1)
@@ -77,7 +77,7 @@ WITH public AS (
     FROM ({FILLED_MASTER}) WHERE NOT privateordeleted
 )
 SELECT CASE WHEN unit IS NULL THEN 'all' WHEN person IS NULL THEN 'department'
-       ELSE 'steward' END AS grain,
+            ELSE 'steward' END AS grain,
        coalesce(unit, '') AS department, coalesce(person, '') AS data_steward,
        count(DISTINCT datasetid) AS dataset_count, count(*) AS field_count,
        count(*) FILTER (means = 'global') AS global_fields,
@@ -89,8 +89,8 @@ FROM public GROUP BY ROLLUP (unit, person) HAVING count(*) > 0
 
 MOST_UNDOCUMENTED = f"""
 SELECT department,
-       (row_number() OVER (PARTITION BY department ORDER BY undocumented_fields DESC,
-           datasetid))::INT AS place,
+       (row_number() OVER (PARTITION BY department ORDER BY undocumented_fields DESC, datasetid))
+           ::INT AS place,
        datasetid, field_count, undocumented_fields
 FROM (SELECT department, datasetid, count(*) AS field_count,
              count(*) FILTER (NOT field_documented) AS undocumented_fields

@@ -140,10 +140,11 @@ def mirror_table(
     batch_size: int = 1_000,
     pause_seconds: float = 0.25,
 ) -> DataFrame:
-    """Make a remote table equal to a stored one, by sending only what differs; return receipts.
+    """Make a remote table equal to a stored one, by sending only what differs.
 
     This puts the public dictionary on the portal without ever emptying it. After a failure, run
-    it again: it compares anew and sends the rest.
+    it again: it compares anew and sends the rest. Returns the service's counts for the rows that
+    were sent to ``upsert`` and to ``delete``.
     """
     with Job("mirror_table", spark, input_dir, settings) as job:
         rows, connections = fill_blanks(job[table]), settings.connections
@@ -165,4 +166,5 @@ def mirror_table(
             connections=connections,
         )
         _record_receipts(job, f"remote_{table}", receipts, key, changes.count)
-        return receipts
+        counts = receipts.drop("action").columns
+        return receipts.groupBy("action").agg(*[F.sum(name).alias(name) for name in counts])

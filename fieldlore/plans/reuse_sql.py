@@ -27,9 +27,8 @@ WITH named AS (
     WHERE NOT privateordeleted AND datasetid NOT IN ('', '#N/A')
 ), fields AS (
     SELECT *, count(*) OVER (PARTITION BY name, field_type) AS alike FROM named
-    WHERE name <> ''
-      AND name NOT IN (SELECT unnest([{compared("k")}, {compared("v")}])
-          FROM {listed("global_fields")})
+    WHERE name <> '' AND name NOT IN (
+        SELECT unnest([{compared("k")}, {compared("v")}]) FROM {listed("global_fields")})
 )
 SELECT name AS field_name, count(*) AS field_count, count(DISTINCT datasetid) AS dataset_count,
        count(DISTINCT nullif(department, '')) AS department_count,
@@ -76,15 +75,17 @@ _FAMILY_LINKS = """
 
 DATASET_FAMILIES = f"""
 WITH RECURSIVE schemas AS ({_SCHEMAS}),
-entered AS (FROM dataset_inventory SEMI JOIN schemas ON dataset_id = datasetid
-    WHERE inventory_id <> ''),
+entered AS (
+    FROM dataset_inventory SEMI JOIN schemas ON dataset_id = datasetid WHERE inventory_id <> ''
+),
 {_closure(f"FROM ({_FAMILY_LINKS})")}
 SELECT node AS datasetid, smallest AS family_id, members AS family_size FROM components
 """
 
 SIMILAR_SCHEMAS = f"""
-WITH members AS (SELECT datasetid, len(names) AS n, unnest(names) AS name
-    FROM ({_SCHEMAS}) WHERE n >= 5)
+WITH members AS (
+    SELECT datasetid, len(names) AS n, unnest(names) AS name FROM ({_SCHEMAS}) WHERE n >= 5
+)
 SELECT a.datasetid AS dataset_a, b.datasetid AS dataset_b, count(*) AS shared_names,
        count(*) / (a.n + b.n - count(*)) AS name_overlap
 FROM members a JOIN members b ON a.name = b.name AND a.datasetid < b.datasetid

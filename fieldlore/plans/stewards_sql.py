@@ -54,18 +54,18 @@ PACKETS = f"""
 WITH contacts AS (
     SELECT *, string_split(data_steward_name, ' ') AS names,
            [upper(p[1]) || lower(p[2:])
-               FOR p IN string_split(split_part(data_steward, '@', 1), '.')] AS box
+            FOR p IN string_split(split_part(data_steward, '@', 1), '.')] AS box
     FROM ({ROSTER}) WHERE is_contact
 )
 SELECT data_steward, data_steward_name, department,
-       coalesce(if(data_steward_name = '', box[1], array_to_string(names[:-2], '_')),
-           '') AS first_name,
+       coalesce(if(data_steward_name = '', box[1], array_to_string(names[:-2], '_')), '')
+           AS first_name,
        coalesce(if(data_steward_name = '', box[2], names[-1]), '') AS last_name,
        'data_dictionary_' || first_name || '_' || last_name || '_2025_03_01_.xlsx' AS file_name,
        dataset_count, fields_to_do_cnt, percent_done
 FROM ({PROGRESS}) JOIN contacts USING (data_steward)
 JOIN (SELECT data_steward, count(DISTINCT datasetid) AS dataset_count
-    FROM ({OPEN_DATASETS}) GROUP BY 1)
+      FROM ({OPEN_DATASETS}) GROUP BY 1)
 USING (data_steward)
 """
 
@@ -91,8 +91,7 @@ SELECT data_steward AS recipient, split_part(data_steward_name, ' ', 1) AS greet
                  concat('Thank you: ', submitted_fields_cnt, ' of your ', total_fields, ' fields (',
                         printf('%.2f', percent_done), '%) are done. ',
                         fields_to_do_cnt, ' are still open.'),
-                 concat(fields_to_do_cnt,
-                     ' fields of your datasets are waiting for a definition.')),
+                 fields_to_do_cnt || ' fields of your datasets are waiting for a definition.'),
               '</p><table><tr><th>Dataset id</th><th>Dataset</th><th>Open fields</th></tr>',
               dataset_rows, '</table><p>Please fill in the workbook ', {_html("file_name")},
               ' and send it back through the upload form.</p>') AS body

@@ -20,26 +20,25 @@ from fieldlore.sources.fetch import fetch_files, fetch_json_by_key, recorded_doc
 from fieldlore.sources.files import read_json, write_csv, write_json
 from fieldlore.sources.folders import Folder
 from fieldlore.sources.store import Load, TableStore
-from fieldlore.sources.tables import read_table
+from fieldlore.sources.tables import read_table, table_path
 
 
 class Workspace:
     """The current tables: what earlier jobs stored in the output folder, else the input."""
 
-    def __init__(self, spark: SparkSession, input_dir: str, settings: Settings, name: str = ""):
-        self.spark, self.input_dir, self.settings, self.name = spark, input_dir, settings, name
-
-    @cached_property
-    def store(self) -> TableStore:
-        """The output folder."""
-        root, run_id = self.settings.output_dir or scratch_path(self.spark), self.settings.run_id
-        write_id = f"{run_id}/{self.name}" if self.settings.resumable else None
-        return TableStore(self.spark, root, self.name, run_id, write_id)
+    def __init__(self, spark: SparkSession, input_dir: str, settings: Settings):
+        self.spark, self.input_dir, self.settings = spark, input_dir, settings
+        self.store = TableStore(spark, settings.output_dir) if settings.output_dir else None
 
     def is_stored(self, table: str) -> bool:
         """Whether the output folder has the table."""
-        has_folder = self.settings.output_dir or "store" in vars(self)
-        return bool(has_folder and self.store.version(table))
+        return self.store is not None and self.store.version(table) > 0
+
+    def size(self, table: str) -> int:
+        """The bytes that a table's files take up."""
+        if self.is_stored(table):
+            return self.store.size(table)
+        return Folder(self.spark, table_path(self.input_dir, table)).size()
 
     def __getitem__(self, table: str) -> DataFrame:
         if self.is_stored(table):
@@ -61,9 +60,8 @@ class Workspace:
         """``download_url`` and ``file_bytes`` of the wanted files; absent ones may be left out."""
         options = self.settings
         if options.transport is not None:
-            return fetch_files(
-                wanted, url_column, options.transport, options.connections
-            ).drop("error")
+            fetched = fetch_files(wanted, url_column, options.transport, options.connections)
+            return fetched.drop("error")
         urls = wanted.select(F.col(url_column).alias("download_url")).distinct()
         return self["downloaded_files"].join(urls, "download_url", "left_semi").drop("fetched_at")
 
@@ -72,10 +70,12 @@ class Job(Workspace):
     """A workspace for a job that writes. If its block fails, a failure notice is left behind."""
 
     def __init__(self, name: str, spark: SparkSession, input_dir: str, settings: Settings):
-        super().__init__(spark, input_dir, settings, name)
+        super().__init__(spark, input_dir, settings)
+        root = settings.output_dir or scratch_path(spark)
+        write_id = f"{settings.run_id}/{name}" if settings.resumable else None
+        self.name, self.store = name, TableStore(spark, root, name, settings.run_id, write_id)
 
     def __enter__(self) -> Self:
-        self.notices = Folder(self.spark, f"{self.store.root}/failure_notices")
         return self
 
     def __exit__(
@@ -91,7 +91,8 @@ class Job(Workspace):
             "message": f"{kind.__name__}: {error}",
         }
         try:
-            self.notices.create_json(f"{run_id}-{self.name}-{uuid.uuid4().hex[:8]}.json", notice)
+            notices = Folder(self.spark, f"{self.store.root}/failure_notices")
+            notices.create_json(f"{run_id}-{self.name}-{uuid.uuid4().hex[:8]}.json", notice)
         except Exception as second:
             error.add_note(f"the failure notice could not be written: {second}")
 
@@ -111,14 +112,20 @@ class Job(Workspace):
         """Replace a JSON export."""
         return self.store.export(name, df, write_json, **options)
 
+    @cached_property
+    def buckets(self) -> int | None:
+        """The master's number of buckets: the one that was asked for, else the one it has."""
+        if self.settings.buckets is None and self.is_stored(MASTER):
+            return self.store.load(MASTER).buckets
+        return self.settings.buckets or None
+
     def master(self) -> DataFrame:
         """The master, partitioned as it will be stored. Spark skips that if it is stored so."""
-        buckets = self.settings.buckets
-        return self[MASTER].repartition(buckets, "columnid") if buckets else self[MASTER]
+        return self[MASTER].repartition(self.buckets, "columnid") if self.buckets else self[MASTER]
 
     def save_master(self, rows: DataFrame, **counts: int | None) -> DataFrame:
         """Replace the master by rows that were derived from ``master()``; return it as stored."""
-        return self.save(MASTER, rows, row_key="columnid", buckets=self.settings.buckets, **counts)
+        return self.save(MASTER, rows, row_key="columnid", buckets=self.buckets, **counts)
 
     def patch_master(self, patch: DataFrame, insert: bool = False, **counts: int) -> DataFrame:
         """Merge a patch with one row per field into the master, and return the stored master."""

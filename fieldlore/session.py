@@ -14,6 +14,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot join partition is worth an extra shuffle after the join.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where every partition of a patch proves small, hash it instead of sorting the wide master.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A nightly run compiles far more than the default 100 classes, many of them repeatedly.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -23,7 +23,9 @@ class Settings:
         connections: The most tasks that may talk to a service at once; by default, one per
             shuffle partition.
         buckets: Store the master in so many buckets by field id. Merging a patch then shuffles
-            the patch and not the master. Choose no fewer than the session's shuffle partitions.
+            the patch and not the master. Choose no fewer than the session's shuffle partitions,
+            or 0 for none. By default a job keeps the buckets that the master has, and the
+            nightly run gives a large master one per shuffle partition.
         resumable: Whether a job that is started again with the same output folder and run time
             skips the writes that it had finished.
     """

@@ -26,6 +26,10 @@ class Folder:
         """The number of entries that match a glob pattern."""
         return len(self._files.globStatus(self._at(pattern)) or ())
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._at("")).getLength()
+
     def read_json(self, name: str) -> Any:
         """The content of a JSON file."""
         stream = self._files.open(self._at(name))

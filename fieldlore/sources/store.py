@@ -94,6 +94,12 @@ class TableStore:
         """Where the files of a write are."""
         return f"{self.root}/{load.folder}"
 
+    def size(self, table: str) -> int:
+        """The bytes of a table's last whole version."""
+        load = self.load(table)
+        whole, *_ = (*load.earlier_folders, load.folder)
+        return Folder(self.spark, f"{self.root}/{whole}").size()
+
     def load_log(self) -> DataFrame:
         """The records of all finished writes, in the shape of the ``load_log`` table."""
         reader = self.spark.read.schema(INPUT_SCHEMAS["load_log"])

@@ -9,11 +9,16 @@ from fieldlore.operators.frames import fill_blanks, project, rename
 from fieldlore.schemas import INPUT_SCHEMAS
 
 
+def table_path(folder: str, name: str) -> str:
+    """The file, or folder of files, that holds an input table."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table, as it is."""
     if name not in INPUT_SCHEMAS:
         raise FileNotFoundError(f"{name} is not an input table; run the job that stores it first")
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def read_arrivals(

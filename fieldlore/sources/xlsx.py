@@ -9,7 +9,8 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from xml.etree.ElementTree import Element, iterparse
+from string import ascii_uppercase
+from xml.etree.ElementTree import Element, fromstring, iterparse
 from xml.sax.saxutils import escape, quoteattr
 
 from fieldlore.sources.tasks import ship_with_tasks
@@ -19,6 +20,8 @@ Cells = list[str | None]
 # A file that unpacks to more than this is treated as a zip bomb.
 MAX_UNPACKED_BYTES = 2 << 30
 MAX_COLUMNS = 16_384
+# Parsing a part whole is much faster than streaming it, but takes many times its size in memory.
+_SMALL_PART_BYTES = 4 << 20
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -27,7 +30,7 @@ _MEDIA = "application/vnd.openxmlformats-"
 
 # The format writes characters that XML cannot hold as _xHHHH_.
 _ESCAPED = re.compile(r"_x((?![dD][89a-fA-F])[0-9a-fA-F]{4})_")
-_NEEDS_ESCAPE = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9a-fA-F]{4})")
+_NEED_ESCAPE = (re.compile("_(?=x[0-9a-fA-F]{4})"), re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]"))
 
 
 def _text(item: Element, ns: str) -> str:
@@ -39,11 +42,15 @@ def _text(item: Element, ns: str) -> str:
 
 
 def _items(book: zipfile.ZipFile, part: str, name: str) -> Iterator[tuple[Element, str]]:
-    """Stream the elements of one name out of a part, each with its namespace prefix."""
-    ending = "}" + name
+    """The elements of one name in a part, each with its namespace prefix."""
+    if book.getinfo(part).file_size <= _SMALL_PART_BYTES:
+        root = fromstring(book.read(part))
+        ns = root.tag[: root.tag.find("}") + 1]
+        yield from ((element, ns) for element in root.iter(ns + name))
+        return
     with book.open(part) as stream:
         for _, element in iterparse(stream):
-            if element.tag.endswith(ending):
+            if element.tag.endswith("}" + name):
                 yield element, element.tag.removesuffix(name)
                 element.clear()
 
@@ -94,21 +101,22 @@ def unpack(
         return sheets
 
 
+def _row_xml(number: int, values: Sequence[str | int | None]) -> str:
+    cells = [
+        f'<c r="{column}{number}"><v>{value}</v></c>'
+        if isinstance(value, int)
+        else f'<c r="{column}{number}" t="inlineStr">'
+        f'<is><t xml:space="preserve">{escape(value)}</t></is></c>'
+        for column, value in zip(ascii_uppercase, values)
+        if value not in (None, "")
+    ]
+    return f'<row r="{number}">{"".join(cells)}</row>'
+
+
 def _sheet_xml(rows: Sequence[Sequence[str | int | None]], choices: Mapping[str, str]) -> str:
-    def cell(at: str, value: str | int) -> str:
-        if isinstance(value, int):
-            return f'<c r="{at}"><v>{value}</v></c>'
-        text = _NEEDS_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", escape(value))
-        return f'<c r="{at}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
-
-    data = "".join(
-        f'<row r="{number}">'
-        + "".join(
-            cell(f"{chr(65 + i)}{number}", v) for i, v in enumerate(row) if v not in (None, "")
-        )
-        + "</row>"
-        for number, row in enumerate(rows, 1)
-    )
+    data = "".join(_row_xml(number, row) for number, row in enumerate(rows, 1))
+    for pattern in _NEED_ESCAPE:
+        data = pattern.sub(lambda found: f"_x{ord(found[0]):04X}_", data)
     rules = "".join(
         f'<dataValidation type="list" allowBlank="1" showErrorMessage="1"'
         f' sqref="{column}2:{column}{max(len(rows), 2)}">'

@@ -17,6 +17,8 @@ from fieldlore.streaming.runner import catch_up, merge_into_master, stored_so_fa
 UPLOAD_OUTCOMES = "upload_outcomes"
 _BASELINE = "submission_baseline"
 _EDITS = "accepted_edits"
+# The master's columns that decide whether an uploaded row is accepted.
+_GUARDS = ("datasetid", "do_not_process", "global_field", "status", "date_last_changed")
 
 
 def ingest_response_stream(job: Job, responses: DataFrame) -> DataFrame:
@@ -26,10 +28,7 @@ def ingest_response_stream(job: Job, responses: DataFrame) -> DataFrame:
     edits are kept with their order, so a late older upload fills only cells that are still empty.
     """
     if not job.is_stored(_BASELINE):
-        guards = (
-            "columnid", "datasetid", "do_not_process", "global_field", "status", "date_last_changed"
-        )
-        job.save(_BASELINE, job[MASTER].where(rules.is_editable()).select(*guards))
+        job.save(_BASELINE, job[MASTER].where(rules.is_editable()).select("columnid", *_GUARDS))
     baseline = job[_BASELINE]
 
     def merge(batch: DataFrame, batch_id: str) -> None:
