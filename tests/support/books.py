@@ -26,7 +26,8 @@ def make_book(sheets):
     shared = []
 
     def text(value):
-        return f'<t xml:space="preserve">{escape(value, {"\r": "&#13;"})}</t>'
+        escaped = escape(value.replace("_x", "_x005F_x"), {"\r": "&#13;"})
+        return f'<t xml:space="preserve">{escaped}</t>'
 
     def cell(column, row, value):
         place = f'r="{chr(ord("A") + column)}{row}"'

@@ -28,6 +28,7 @@ def view(view_id, *api_names, files=None, custom_fields=DEPARTMENT, **cells):
     """A hit of a tabular view, still without its ``hit_no``."""
     columns = [
         {"id": n, "api_name": name, "display_name": name, "render_type_name": "text"}
+        | {"description": f"Column {n}" if name in ("height", "depth", "sent") else None}
         for n, name in enumerate(api_names)
     ]
     attachments = files and [
@@ -121,6 +122,7 @@ _SHUFFLED_UPLOAD = make_book(
         ],
     }
 )
+_NESTED_METADATA = ' {"a": {"b": {"c": {"d": [1]}}, "e": 1.5}, "f": {}, "g": "{}", "h": null}'
 _NEW_FIELD = {"dataset_name": "Ponds", "field_name": "New", "field_type": "text"}
 
 _PATCHES = numbered(
@@ -164,7 +166,7 @@ TABLES = {
             view("trees", "gone"),
             view("trees", "zip", "height", "height", "", None, "done", files=["DataDict.XLSX"]),
             view("ponds", "depth", "sent", "blocked", files=["columns.xlsx", None, "a\\b.pdf"]),
-            view("paths", "name", custom_fields='{"a": {"b": {"c": {"d": [1]}}, "e": 1.5}, "f": {}}'),
+            view("paths", "name", custom_fields=_NESTED_METADATA),
             view("twice", "a", files=["datadict.pdf", "datadict.docx"], custom_fields='{"cut": '),
             view("chart", "a", flags=None, created_at=10**15),
             view("map", view_type="geo", child_views=["layer", "other"]),

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from functools import cached_property
+from operator import itemgetter
 
 from fieldlore.plans import harvest_sql, submissions_sql
 from tests.support.books import UPLOAD_HEADER, read_book
@@ -49,7 +50,7 @@ def _leftmost(header, *spellings):
 
 
 def _in_effect_order(rows):
-    return sorted(rows, key=lambda r: (r["submitted_at"], r["file_id"], r["sheet_no"], r["sheet_row"]))
+    return sorted(rows, key=itemgetter("submitted_at", "file_id", "sheet_no", "sheet_row"))
 
 
 class PlainJobs:
@@ -113,8 +114,8 @@ class PlainJobs:
         ]
 
     def _entries(self, dataset):
-        found = [e for book, _, entries in self._usable if book["datasetid"] == dataset for e in entries]
-        return sorted(found, key=lambda entry: (entry["download_url"], entry["sheet_row"]))
+        sheets = [entries for book, _, entries in self._usable if book["datasetid"] == dataset]
+        return sorted(sum(sheets, []), key=itemgetter("download_url", "sheet_row"))
 
     def _attached_definition(self, field):
         matches = self._matches(field, self._entries(field["datasetid"]))

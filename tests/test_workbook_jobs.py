@@ -1,5 +1,7 @@
 """The jobs that read workbooks give the same rows as their row-by-row versions."""
 
+from collections import Counter
+
 import pytest
 
 from fieldlore.cli import JOBS
@@ -44,8 +46,13 @@ def test_reconciling_writes_its_reports_and_a_second_run_changes_nothing(
 ):
     plain = PlainJobs(odd_dir)
     reconcile_attachments(spark, odd_dir, settings)
-    for name in ("fields_only_in_master", "fields_only_in_attachment", "attachment_match_report"):
+    for name in ("fields_only_in_attachment", "attachment_match_report"):
         assert len(exported_csv(store, name)) == len(list(getattr(plain, name)()))
+    gaps = {
+        row["columnid"]: int(row["omitted_by"]) + int(row["undefined_rows"])
+        for row in exported_csv(store, "fields_only_in_master")
+    }
+    assert gaps == Counter(row["columnid"] for row in plain.fields_only_in_master())
     patched = {row["columnid"] for row in exported_csv(store, "attachment_patch")}
     assert patched == {"trees_zip", "trees_height", "trees_height2", "trees_girth"}
     assert [row["datasetid"] for row in exported_csv(store, "pdf_attachments")] == ["pdf"]
@@ -68,7 +75,7 @@ def test_ingesting_sets_aside_what_it_cannot_use(spark, odd_dir, settings, store
     ]
     assert len(exported_json(store, "uploaded_files")) == 8
     patch = {row["columnid"]: row for row in exported_json(store, "submission_patch")}
-    assert set(patch["ponds_sent"]) == {"columnid", "field_type_flag", "status", "date_last_changed"}
+    assert list(patch["ponds_sent"])[1:] == ["field_type_flag", "status", "date_last_changed"]
 
     again = ingest_submissions(spark, odd_dir, settings)
     assert_same_rows(again, PlainJobs(odd_dir).ingest_submissions())
