@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
@@ -34,6 +35,8 @@ from fieldlore.sources.tables import read_arrivals
 from fieldlore.sources.transport import HttpTableService, HttpTransport, TableService
 from fieldlore.streaming import jobs as streams
 
+log = logging.getLogger(__name__)
+
 _MODULES = (
     nightly,
     harvest,
@@ -134,7 +137,7 @@ def run(spark: SparkSession, asked: argparse.Namespace) -> DataFrame:
         return HttpTableService(given, transport) if option.annotation is TableService else given
 
     job = JOBS[asked.job]
-    print(f"{asked.job}: run time {settings.run_time.isoformat()}")
+    log.info("%s starts with the run time %s", asked.job, settings.run_time.isoformat())
     options = {option.name: value_of(option) for option in _own_options(job)}
     return job(spark, asked.input, settings, **options)
 
@@ -142,6 +145,8 @@ def run(spark: SparkSession, asked: argparse.Namespace) -> DataFrame:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, show or write its result, and remove the scratch tables that it made."""
     asked = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("fieldlore").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     with scratch_scope(spark):
         rows = run(spark, asked)

@@ -8,10 +8,12 @@ a fold's own counts from the totals, and neither labels nor vocabulary need to f
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldlore.operators.frames import union_all
 from fieldlore.operators.joins import lookup
 from fieldlore.scratch import materialize, snapshot
-from fieldlore.session import side_by_side
 
+# The token that every example has exactly once. Its counts are those of the labels overall.
+ANY = 0
 FOLDS = 5
 # A token speaks for a label only if it goes with it in at least this share of its uses; rarer
 # pairings are noise.
@@ -22,47 +24,51 @@ SMOOTHING = 2
 PRIOR_WEIGHT = 0.1
 
 
-def _training_counts(labelled: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, the rows ``n`` outside each ``fold``; the extra fold ``FOLDS`` sees all rows."""
+def _training_counts(labelled: DataFrame) -> DataFrame:
+    """Per token and label, its uses ``n`` outside each ``fold``; the fold ``FOLDS`` sees all."""
     outside = ", ".join(f"count_if(fold != {fold})" for fold in range(FOLDS + 1))
-    counted = labelled.groupBy(*keys).agg(F.expr(f"array({outside}) AS counts"))
-    return counted.selectExpr(*keys, "posexplode(counts) AS (fold, n)").where("n > 0")
+    counted = labelled.groupBy("token", "label").agg(F.expr(f"array({outside}) AS counts"))
+    return counted.selectExpr("token", "label", "posexplode(counts) AS (fold, n)").where("n > 0")
 
 
-def _priors(labelled: DataFrame) -> DataFrame:
-    counts = _training_counts(labelled, ["label"])
-    totals = counts.groupBy("fold").agg(F.expr("sum(n) AS total"))
-    return lookup(counts, totals, "fold").selectExpr("fold", "label", "n / total AS prior")
+def _model(uses: DataFrame) -> DataFrame:
+    """Each fold's ``weight`` per token and label, and the label's ``base`` score without evidence.
 
-
-def _evidence(uses: DataFrame, priors: DataFrame) -> DataFrame:
-    """Each fold's weights, as whole millionths so that their sums do not depend on row order."""
+    Weights are whole millionths, so that their sums do not depend on row order. The token ``ANY``
+    stands for the commonest label, and carries the ``mass`` of all labels' base scores.
+    """
     totals = uses.groupBy("token", "fold").agg(F.expr("sum(n) AS total"))
+    shares = lookup(uses, totals, ["token", "fold"])
+    priors = shares.where(f"token = {ANY}").selectExpr(
+        "fold", "label", "n / total AS prior", f"pow(n / total, {PRIOR_WEIGHT}) AS base"
+    )
     against = f"(total - n + {SMOOTHING} * (1 - prior)) / (total + {SMOOTHING}) / (1 - prior)"
-    return (
-        lookup(lookup(uses, totals, ["token", "fold"]), priors, ["fold", "label"])
-        .where(f"n >= total * {MIN_LABEL_SHARE} AND n > total * prior")
-        .selectExpr("fold", "token", "label", "prior", f"bigint(-1e6 * ln({against})) AS weight")
+    evidence = (
+        lookup(shares, priors, ["fold", "label"])
+        .where(f"token != {ANY} AND n >= total * {MIN_LABEL_SHARE} AND n > total * prior")
+        .selectExpr("fold", "token", "label", "base", f"bigint(-1e6 * ln({against})) AS weight")
     )
+    defaults = (
+        priors.groupBy("fold")
+        .agg(F.expr("max(struct(base, label)) AS usual"), F.expr("sum(base) AS mass"))
+        .selectExpr("fold", f"{ANY}L AS token", "usual.*", "0L AS weight", "mass")
+    )
+    return union_all([evidence, defaults])
 
 
-def held_out_predictions(examples: DataFrame, tokens: DataFrame) -> DataFrame:
+def held_out_predictions(examples: DataFrame) -> DataFrame:
     """Predict a label for every example, never from a model that saw a label of its group.
 
     Args:
-        examples: One row per ``id``, with its ``group`` and its ``label`` or null.
-        tokens: The same three columns once for each distinct ``token`` of the example.
+        examples: Each ``id`` with its ``group``, its ``label`` or null, and an array of distinct
+            ``tokens`` that includes ``ANY``. The tokens of one id may be spread over several rows.
 
     Returns:
         ``id``, ``label``, ``predicted`` and a ``confidence`` from 0 to 1. The last two are null
         only if no other group has a label to learn from.
     """
     labelled_group = F.expr("if(label IS NULL, NULL, group)")
-    listed, seen = side_by_side(
-        examples.sparkSession,
-        lambda: snapshot(examples, first=F.min(labelled_group), last=F.max(labelled_group)),
-        lambda: materialize(tokens),
-    )
+    listed = snapshot(examples, first=F.min(labelled_group), last=F.max(labelled_group))
     # Two groups are pinned to different folds, so that even a few never all share one.
     fold = (
         F.when(F.isnull("label"), FOLDS)
@@ -70,31 +76,26 @@ def held_out_predictions(examples: DataFrame, tokens: DataFrame) -> DataFrame:
         .when(F.col("group") == listed.metrics["last"], 1)
         .otherwise(F.pmod(F.hash("group"), F.lit(FOLDS)))
     )
-    folded, seen = listed.rows.withColumn("fold", fold), seen.withColumn("fold", fold)
-    priors = materialize(_priors(folded.where("label IS NOT NULL")))
-    uses = _training_counts(seen.where("label IS NOT NULL"), ["token", "label"])
-    evidence = materialize(_evidence(uses, priors))
+    seen = listed.rows.withColumn("fold", fold).withColumn("token", F.explode("tokens"))
+    uses = materialize(_training_counts(seen.where("label IS NOT NULL")))
+    model = materialize(_model(uses))
 
-    base = f"pow(prior, {PRIOR_WEIGHT})"
     verdicts = (
-        lookup(seen.drop("label"), evidence, ["fold", "token"], "inner")
-        .groupBy("id", "label", "prior")
-        .agg(F.expr(f"sum(weight) / 1e6 + ln({base}) AS score"))
-        .groupBy("id")
+        lookup(seen.withColumnRenamed("label", "known"), model, ["fold", "token"])
+        .where(f"label IS NOT NULL OR token = {ANY}")
+        .groupBy("id", "known", "label", "base")
+        .agg(F.expr("sum(weight) / 1e6 + ln(base) AS score"), F.expr("max(mass) AS mass"))
+        .groupBy("id", "known")
         .agg(
             F.expr("max(struct(score, label)) AS best"),
-            F.expr(f"sum(exp(least(score, 600)) - {base}) AS raised"),
+            F.expr("max(mass) + sum(exp(least(score, 600)) - base) AS mass"),
         )
     )
-    defaults = priors.groupBy("fold").agg(
-        F.expr(f"max(struct(ln({base}) AS score, label)) AS usual"), F.expr(f"sum({base}) AS mass")
-    )
-    judged = lookup(folded.join(verdicts, "id", "left"), defaults, "fold")
-    return judged.withColumn("best", F.greatest("best", "usual")).selectExpr(
+    return verdicts.selectExpr(
         "id",
-        "label",
+        "known AS label",
         "best.label AS predicted",
-        "bround(exp(least(best.score, 600)) / (mass + coalesce(raised, 0)), 6) AS confidence",
+        "bround(exp(least(best.score, 600)) / mass, 6) AS confidence",
     )
 
 

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from fieldlore.functions import rules
 from fieldlore.functions.text import or_empty, or_null, words
-from fieldlore.operators.classifier import held_out_predictions
-from fieldlore.operators.frames import count_by, fill_blanks, spread
+from fieldlore.operators.classifier import ANY, held_out_predictions
+from fieldlore.operators.frames import count_by, fill_blanks, spread, union_all
 from fieldlore.operators.joins import lookup
-from fieldlore.scratch import materialize
 
 EXAMPLE = ("id", "group", "label")
 
@@ -39,10 +38,8 @@ def _predict_for_fields(master: DataFrame, label: Column, *categories: str) -> D
         **{name: F.slice(name, -1, 1) for name in names},
         **{name: F.array(or_empty(name)) for name in categories},
     }
-    tokens = F.array_distinct(F.concat(*[_tagged(*kind) for kind in kinds.items()]))
-    return held_out_predictions(
-        fields.select(*EXAMPLE), split.select(*EXAMPLE, F.explode(tokens).alias("token"))
-    )
+    tokens = F.concat(F.array(F.lit(ANY)), *[_tagged(*kind) for kind in kinds.items()])
+    return held_out_predictions(split.select(*EXAMPLE, F.array_distinct(tokens).alias("tokens")))
 
 
 def predict_type_flags(master: DataFrame) -> DataFrame:
@@ -77,10 +74,14 @@ def dataset_words(master: DataFrame) -> DataFrame:
 
 def predict_departments(master: DataFrame) -> DataFrame:
     """``held_out_predictions`` of each dataset's department from its name and its fields' text."""
-    examples = materialize(
-        dataset_departments(master).selectExpr(
-            "datasetid AS id", "datasetid AS group", "department AS label"
-        )
+    examples = dataset_departments(master).selectExpr(
+        "datasetid AS id", "datasetid AS group", "department AS label"
+    )
+    # One dataset may have very many words, so each gets a row of its own.
+    tokens = dataset_words(master).selectExpr(
+        "datasetid AS id", "array(xxhash64(source, word)) AS tokens"
+    )
+    described = lookup(tokens, examples, "id", "inner")
+    return held_out_predictions(
+        union_all([described, examples.withColumn("tokens", F.array(F.lit(ANY)))])
     )
-    tokens = dataset_words(master).selectExpr("datasetid AS id", "xxhash64(source, word) AS token")
-    return held_out_predictions(examples, lookup(tokens, examples, "id", "inner"))

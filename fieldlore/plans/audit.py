@@ -1,4 +1,4 @@
-"""Jobs and reports on the log of table loads."""
+"""Jobs and reports on table loads: those in the input's log, and those into the output folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,10 +7,15 @@ from fieldlore.plans.workspace import Job, Workspace
 from fieldlore.settings import DEFAULTS, Settings
 
 
+def _loads(tables: Workspace) -> DataFrame:
+    earlier = tables["load_log"]
+    return earlier.unionByName(tables.store.load_log()) if tables.settings.output_dir else earlier
+
+
 def audit_loads(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Judge every load by its row counts, and store the verdicts."""
     with Job("audit_loads", spark, input_dir, settings) as job:
-        return job.save("load_audit", audit.load_audit(job["load_log"]))
+        return job.save("load_audit", audit.load_audit(_loads(job)))
 
 
 def job_status_report(
@@ -18,11 +23,10 @@ def job_status_report(
 ) -> DataFrame:
     """Put a status message for each run into an outbox, and export the judged loads as CSV."""
     with Job("job_status_report", spark, input_dir, settings) as job:
+        loads = _loads(job)
         messages, _ = job.together(
-            lambda: job.save("status_outbox", audit.job_summary(job["load_log"], settings.host)),
-            lambda: job.save_csv(
-                "judged_loads", audit.judged_loads(job["load_log"]), ascii_only=True
-            ),
+            lambda: job.save("status_outbox", audit.job_summary(loads, settings.host)),
+            lambda: job.save_csv("judged_loads", audit.judged_loads(loads), ascii_only=True),
         )
         return messages
 
@@ -31,4 +35,4 @@ def load_failure_streaks(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The tables whose loads failed twice or more in a row, and when they recovered."""
-    return audit.failure_streaks(Workspace(spark, input_dir, settings)["load_log"])
+    return audit.failure_streaks(_loads(Workspace(spark, input_dir, settings)))

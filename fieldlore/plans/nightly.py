@@ -1,5 +1,6 @@
 """The nightly run: from the latest scan of the catalog to a new public dictionary."""
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from fieldlore.session import shuffle_partitions
 from fieldlore.settings import DEFAULTS, Settings
 from fieldlore.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 # The order decides whose definition wins: an attached workbook overrides a portal description,
 # and a field that it completes takes no submission.
 NIGHTLY_JOBS = (
@@ -59,10 +62,12 @@ def nightly_refresh(
     finished = Folder(spark, f"{output_dir}/finished_jobs/{settings.run_id}")
     for job in NIGHTLY_JOBS:
         marker = f"{job.__name__}.json"
-        if not finished.exists(marker):
-            with scratch_scope(spark):
-                job(spark, input_dir, settings)
-            finished.create_json(marker, {"run_id": settings.run_id, "job_name": job.__name__})
+        if finished.exists(marker):
+            log.info("%s had finished in an earlier attempt", job.__name__)
+            continue
+        with scratch_scope(spark):
+            job(spark, input_dir, settings)
+        finished.create_json(marker, {"run_id": settings.run_id, "job_name": job.__name__})
     with Job("nightly_refresh", spark, input_dir, settings) as run:
         run.report_status()
         return fill_blanks(run[MASTER])

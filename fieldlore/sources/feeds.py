@@ -4,7 +4,6 @@ A feed is first landed as ``page-<number>.json`` files, numbered from 0, and the
 completely or not at all: a short scan would look like deleted datasets to the jobs that follow.
 """
 
-import json
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,10 +46,11 @@ def page_file(page_no: int) -> str:
 
 def land_pages(pages: DataFrame, folder: str) -> int:
     """Write each ``body`` to the file of its ``page_no``, and return the number of pages."""
+    target = Folder(pages.sparkSession, folder).uri
 
     def land(records: Iterator[Record]) -> Iterator[Record]:
         for page in records:
-            put_file(folder, page_file(page["page_no"]), page["body"].encode())
+            put_file(target, page_file(page["page_no"]), page["body"].encode())
             yield {"page_no": page["page_no"]}
 
     return map_records(pages.select("page_no", "body"), land, "page_no BIGINT").count()
@@ -95,13 +95,13 @@ def download_submissions(
 ) -> int:
     """Land the form's responses and their total, as in ``download_catalog``."""
     total = _download(spark, url, folder, transport, connections, F.json_array_length("body"))
-    land_total(total, folder)
+    land_total(spark, total, folder)
     return total
 
 
-def land_total(total: int, folder: str) -> None:
+def land_total(spark: SparkSession, total: int, folder: str) -> None:
     """Record beside the pages how many responses the form service has."""
-    put_file(folder, TOTAL_FILE, json.dumps({"total": total}).encode())
+    Folder(spark, folder).create_json(TOTAL_FILE, {"total": total})
 
 
 def _read_pages(spark: SparkSession, folder: str) -> DataFrame:

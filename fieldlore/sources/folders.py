@@ -18,6 +18,11 @@ class Folder:
     def _at(self, name: str) -> Any:
         return self._new_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, for code in tasks that lacks the session's defaults."""
+        return self._files.makeQualified(self._at("")).toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or the named entry below it, exists."""
         return self._files.exists(self._at(name))

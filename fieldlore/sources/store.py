@@ -9,6 +9,7 @@ A stream cannot afford to rewrite a large table for every batch. It writes only
 changes, and readers join them to the last whole version.
 """
 
+import logging
 import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -21,12 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fieldlore.operators.frames import empty_table
 from fieldlore.operators.patches import CHANGE, DELETED, apply_changes
 from fieldlore.schemas import INPUT_SCHEMAS
 from fieldlore.scratch import measured
 from fieldlore.sources.buckets import read_parquet, write_parquet
 from fieldlore.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 # After so many sets of changes the table is written whole again, which keeps reading it cheap.
 CHANGES_PER_REWRITE = 16
 
@@ -102,8 +106,10 @@ class TableStore:
 
     def load_log(self) -> DataFrame:
         """The records of all finished writes, in the shape of the ``load_log`` table."""
-        reader = self.spark.read.schema(INPUT_SCHEMAS["load_log"])
-        return reader.json(self._records.path, recursiveFileLookup=True)
+        schema = StructType.fromDDL(INPUT_SCHEMAS["load_log"])
+        if not self._records.exists():
+            return empty_table(self.spark, schema)
+        return self.spark.read.json(self._records.path, schema, recursiveFileLookup=True)
 
     def read(self, table: str, load: Load | None = None) -> DataFrame:
         """A Parquet table as of its newest write, or of the given one."""
@@ -132,6 +138,7 @@ class TableStore:
             load.source_count = load.written_count
         load.load_no, load.finished_at = time.time_ns(), datetime.now(UTC).isoformat()
         self._records.create_json(f"{table}/{version:06d}.json", asdict(load))
+        log.info("%s wrote %s rows to %s", self.job_name, load.written_count, folder)
 
     def replace(
         self,

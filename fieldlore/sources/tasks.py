@@ -51,7 +51,7 @@ def map_records(
 
 
 def locate(folder: str, name: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path of a file below a folder that is named as Spark names it."""
+    """The Arrow file system and path of a file below a folder, given by its ``Folder.uri``."""
     if folder.startswith("file:") or ":/" not in folder:
         return fs.LocalFileSystem(), os.path.abspath(f"{folder.removeprefix('file:')}/{name}")
     files, root = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))

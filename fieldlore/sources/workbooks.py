@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlore.operators.frames import spread
+from fieldlore.sources.folders import Folder
 from fieldlore.sources.tasks import Record, get_file, map_records, put_file, ship_with_tasks
 from fieldlore.sources.xlsx import pack, unpack
 
@@ -131,6 +132,7 @@ def write_workbooks(rows: DataFrame, folder: str, layout: WorkbookLayout) -> Dat
     order. Returns ``owner``, ``path`` and ``sheets``, the data sheets' keys in order. The files
     are written when that result is computed, so store it once.
     """
+    target = Folder(rows.sparkSession, folder).uri
 
     def write(records: Iterator[Record]) -> Iterator[Record]:
         for (path, owner), in_file in groupby(records, itemgetter("path", "owner")):
@@ -139,7 +141,7 @@ def write_workbooks(rows: DataFrame, folder: str, layout: WorkbookLayout) -> Dat
                 for sheet, in_sheet in groupby(in_file, itemgetter("sheet"))
             }
             summary = sheets.pop(None, [])
-            put_file(folder, path, layout.pack(summary, sheets))
+            put_file(target, path, layout.pack(summary, sheets))
             yield {"owner": owner, "path": path, "sheets": list(sheets)}
 
     by_file = spread(rows.select("owner", "path", "sheet", "cells"), "path")
@@ -149,10 +151,11 @@ def write_workbooks(rows: DataFrame, folder: str, layout: WorkbookLayout) -> Dat
 
 def open_files(paths: DataFrame, folder: str) -> DataFrame:
     """``file`` and ``content`` for each ``path`` below ``folder``, without listing the folder."""
+    source = Folder(paths.sparkSession, folder).uri
 
     def read(records: Iterator[Record]) -> Iterator[Record]:
         for record in records:
-            yield {"file": record["path"], "content": get_file(folder, record["path"])}
+            yield {"file": record["path"], "content": get_file(source, record["path"])}
 
     return map_records(spread(paths.select("path"), "path"), read, "file STRING, content BINARY")
 

@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the input folders that they share."""
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from hypothesis import HealthCheck
 from hypothesis import settings as hypothesis_settings
 
 from fieldlore import Settings, build_session
+from fieldlore.session import side_by_side
 from fieldlore.sources.store import TableStore
 from tests.support import odd_portal, tables
 
@@ -32,7 +34,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("OFF")
@@ -69,6 +71,24 @@ def empty_dir(spark, tmp_path_factory):
     return tables.write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def on_inputs(spark, request):
+    """Call a check with each of the named input folders, all at the same time to save time."""
+
+    def run(check, names=("sample", "dirty", "odd", "empty")):
+        def check_one(name, folder):
+            try:
+                check(folder)
+            except Exception as error:
+                error.add_note(f"on the {name} tables")
+                raise
+
+        folders = {name: request.getfixturevalue(f"{name}_dir") for name in names}
+        side_by_side(spark, *[partial(check_one, *named) for named in folders.items()])
+
+    return run
+
+
 @pytest.fixture
 def input_dir(request):
     """The input folder that an indirect parameter names, such as ``sample``."""

@@ -73,6 +73,7 @@ def test_words_ignore_the_naming_style(check):
 
 
 def test_only_one_whole_json_object_is_well_formed(check):
+    # The malformed texts are made up.
     broken = ['{"a": 1} x', '{"a": 1}, {}', '{"a": ', "[{}]", '"{}"', "null", "", None]
     cases = {' {"a": [1]}\n': True, "{}": True} | dict.fromkeys(broken, False)
     check(documents.parse_object("value").isNotNull(), cases)

@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state gives that result, on clean, damaged and odd tables."""
+"""Every job whose result SQL can state gives that result, on usual, odd and empty tables."""
 
 import pytest
 
@@ -79,12 +79,9 @@ SQL_OF_JOB = {
 REFUSE_EMPTY_INPUT = ("harvest_catalog", "maintain_master", "publish_dictionary")
 
 
-@pytest.mark.parametrize("input_dir", ["dirty", "odd"], indirect=True)
 @pytest.mark.parametrize("job", SQL_OF_JOB)
-def test_job_gives_the_rows_of_its_sql(spark, input_dir, job):
-    assert_matches_sql(JOBS[job](spark, input_dir), input_dir, SQL_OF_JOB[job])
+def test_job_gives_the_rows_of_its_sql(spark, on_inputs, job):
+    def check(folder):
+        assert_matches_sql(JOBS[job](spark, folder), folder, SQL_OF_JOB[job])
 
-
-@pytest.mark.parametrize("job", [name for name in SQL_OF_JOB if name not in REFUSE_EMPTY_INPUT])
-def test_job_copes_with_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(JOBS[job](spark, empty_dir), empty_dir, SQL_OF_JOB[job])
+    on_inputs(check, ["sample", "dirty", "odd", *([] if job in REFUSE_EMPTY_INPUT else ["empty"])])

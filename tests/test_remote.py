@@ -81,7 +81,7 @@ def test_responses_are_imported_from_all_pages(spark, empty_dir, settings, tmp_p
 
 
 def test_fewer_responses_than_the_total_fail(spark, tmp_path):
-    feeds.land_total(2, str(tmp_path))
+    feeds.land_total(spark, 2, str(tmp_path))
     with pytest.raises(feeds.IncompleteFeedError, match="1 of the 2"):
         feeds.scan_submissions(spark, landed(tmp_path, {0: '[{"id": 1}]'}))
 
@@ -122,6 +122,7 @@ def test_a_table_scan_passes_its_filter_and_returns_each_row_once(spark, service
     assert cells(rows) == [(f"k{n:02}", f"s{n}" if n else "", n // 3) for n in range(7)]
 
 
+# The broken pages are made up.
 @pytest.mark.parametrize("page", ["[]", '[{"columnid": "k03"', "Service unavailable"])
 def test_a_bad_page_fails_the_table_scan(spark, service, page):
     broken = replace(service, broken_pages={3: page})

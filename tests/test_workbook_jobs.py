@@ -21,10 +21,12 @@ WORKBOOK_JOBS = """
 """.split()
 
 
-@pytest.mark.parametrize("input_dir", ["dirty", "odd", "empty"], indirect=True)
 @pytest.mark.parametrize("job", WORKBOOK_JOBS)
-def test_job_gives_the_rows_of_its_plain_version(spark, input_dir, job):
-    assert_same_rows(JOBS[job](spark, input_dir), getattr(PlainJobs(input_dir), job)())
+def test_job_gives_the_rows_of_its_plain_version(spark, on_inputs, job):
+    def check(folder):
+        assert_same_rows(JOBS[job](spark, folder), getattr(PlainJobs(folder), job)())
+
+    on_inputs(check)
 
 
 def test_the_odd_portal_reaches_every_job_and_route(odd_dir):
