@@ -97,8 +97,8 @@ def failure_streaks(loads: DataFrame, min_length: int = 2) -> DataFrame:
 
 
 def daily_health(loads: DataFrame) -> DataFrame:
-    """Loads, failures and rows per job and day. Works on a stream as well."""
-    timed = loads.where("finished_at IS NOT NULL").dropDuplicates(["load_no"])
+    """Loads, failures and rows per job and day, from loads that each occur once."""
+    timed = loads.where("finished_at IS NOT NULL")
     return timed.groupBy("job_name", utc_day("finished_at").alias("load_day")).agg(
         F.expr("count(1) AS load_count"),
         F.count_if(load_outcome() == FAILED).alias("failed_count"),

@@ -10,6 +10,8 @@ from fieldlore.operators.frames import count_by, fill_blanks, spread, union_all
 from fieldlore.operators.joins import lookup
 
 EXAMPLE = ("id", "group", "label")
+# The columns whose words describe a dataset.
+TEXTS = ("dataset_name", "field_name", "field_definition")
 
 
 def _tagged(tag: str, texts: Column) -> Column:
@@ -63,13 +65,17 @@ def dataset_departments(master: DataFrame) -> DataFrame:
 
 
 def dataset_words(master: DataFrame) -> DataFrame:
-    """The distinct words of each dataset, by the ``source`` column in which they occur."""
-    sources = F.array("dataset_name", "field_name", "field_definition")
+    """Each distinct ``word`` of a dataset; ``sources`` has a bit for each of ``TEXTS`` with it."""
     texts = master.where(rules.names_a_dataset()).select(
-        "datasetid", F.posexplode(sources).alias("source", "text")
+        "datasetid", F.posexplode(F.array(*TEXTS)).alias("source", "text")
+    )
+    return (
+        texts.where("text != ''")
+        .distinct()
+        .withColumn("word", F.explode(words("text")))
+        .groupBy("datasetid", "word")
+        .agg(F.expr("bit_or(shiftleft(1, source)) AS sources"))
     )
-    distinct = texts.where("text != ''").distinct()
-    return distinct.select("datasetid", "source", F.explode(words("text")).alias("word")).distinct()
 
 
 def predict_departments(master: DataFrame) -> DataFrame:
@@ -78,8 +84,9 @@ def predict_departments(master: DataFrame) -> DataFrame:
         "datasetid AS id", "datasetid AS group", "department AS label"
     )
     # One dataset may have very many words, so each gets a row of its own.
+    found = [f"if(getbit(sources, {n}) = 1, xxhash64({n}, word), NULL)" for n in range(len(TEXTS))]
     tokens = dataset_words(master).selectExpr(
-        "datasetid AS id", "array(xxhash64(source, word)) AS tokens"
+        "datasetid AS id", f"array_compact(array({', '.join(found)})) AS tokens"
     )
     described = lookup(tokens, examples, "id", "inner")
     return held_out_predictions(

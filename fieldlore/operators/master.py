@@ -124,15 +124,13 @@ def fields_without_ids(fields: DataFrame) -> DataFrame:
     return fields.where(~(is_filled("columnid") & is_filled("systemid")))
 
 
-def master_base(fields: DataFrame, owners: DataFrame) -> DataFrame:
-    """One row per field of a dataset, each cell from the last load that filled it, with owners."""
+def master_base(fields: DataFrame) -> DataFrame:
+    """One row per field of a dataset, each cell from the last load that filled it."""
     usable = filter_values(fields, "data_type", rules.DATASET_VIEW_TYPES).where(
         is_filled("columnid") & is_filled("systemid")
     )
     loads = rename(usable.select("columnid", "row_no", *FIELD_COLUMNS), FIELD_COLUMNS)
-    return with_owners(
-        collapse_patches(sparsify(loads), "columnid", "row_no").drop("row_no"), owners
-    )
+    return fill_blanks(collapse_patches(sparsify(loads), "columnid", "row_no").drop("row_no"))
 
 
 def resolve_department(master: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -179,7 +177,8 @@ def flag_documented(master: DataFrame, count_attachments: bool = True) -> DataFr
 
 def build_master(fields: DataFrame, owners: DataFrame, lookups: DataFrame, host: str) -> DataFrame:
     """The dictionary as the portal and the lists describe it, before any curated text."""
-    master = tag_global_fields(resolve_department(master_base(fields, owners), lookups), lookups)
+    master = with_owners(master_base(fields), owners)
+    master = tag_global_fields(resolve_department(master, lookups), lookups)
     master = flag_do_not_process(flag_documented(master, count_attachments=False), lookups)
     on_portal = {
         "open_data_portal_url": resource_url(host, "datasetid"),

@@ -12,7 +12,14 @@ from fieldlore.operators import lookups as lists
 from fieldlore.operators.frames import count_by, fill_blanks, filter_values, union_all
 from fieldlore.operators.harvest import filter_views, latest_hits
 from fieldlore.operators.joins import lookup
-from fieldlore.operators.master import flag_documented, master_scope, public_dictionary
+from fieldlore.operators.master import (
+    attach_coordinators,
+    flag_documented,
+    master_base,
+    master_scope,
+    public_dictionary,
+    resolve_department,
+)
 from fieldlore.operators.submissions import ROW_ORDER
 
 
@@ -85,14 +92,15 @@ def inventory_gaps(
     )
 
 
-def unmapped_departments(built: DataFrame, lookups: DataFrame) -> DataFrame:
+def unmapped_departments(fields: DataFrame, inventory: DataFrame, lookups: DataFrame) -> DataFrame:
     """The catalog's spellings that map to no department, with the entry they miss only in form."""
+    datasets = count_by(master_base(fields), ["datasetid", "department_from_catalog"], "fields")
+    registered = lookup(datasets, attach_coordinators(inventory, lookups), "datasetid")
     spellings = (
-        built.where("department = '' AND department_from_catalog != ''")
+        resolve_department(registered, lookups)
+        .where("department = '' AND department_from_catalog != ''")
         .groupBy(F.expr("department_from_catalog AS spelling"))
-        .agg(
-            F.expr("count(DISTINCT datasetid) AS dataset_count"), F.expr("count(1) AS field_count")
-        )
+        .agg(F.expr("count(1) AS dataset_count"), F.expr("sum(fields) AS field_count"))
     )
     entries = lists.entries(lookups, "department_lookup").withColumn(
         "lookup_key", normalize_key("lookup_key")

@@ -35,7 +35,7 @@ def _assign_topics(uses: DataFrame, datasets: int, topics: int) -> DataFrame | N
     bags = (
         lookup(uses, commonest, "word", "left_semi")
         .groupBy("datasetid")
-        .agg(F.expr("flatten(collect_list(array_repeat(word, int(sources)))) AS words"))
+        .agg(F.expr("flatten(collect_list(array_repeat(word, bit_count(sources)))) AS words"))
     )
     vocabulary, weights = list(rarity), list(rarity.values())
     weigh = PipelineModel(
@@ -77,7 +77,7 @@ def dataset_topics(master: DataFrame, topics: int | None = None) -> DataFrame:
     datasets, uses = side_by_side(
         master.sparkSession,
         lambda: snapshot(described),
-        lambda: materialize(count_by(long_words, ["datasetid", "word"], "sources")),
+        lambda: materialize(long_words),
     )
     topics = topics or min(MOST_TOPICS, max(2, isqrt(datasets.count)))
     assigned = _assign_topics(uses, datasets.count, topics)

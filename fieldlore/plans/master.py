@@ -1,5 +1,7 @@
 """Jobs that rebuild, maintain and publish the master dictionary."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,8 +78,11 @@ def _retire_stale_fields(job: Job) -> DataFrame:
         raise EmptyTableError("the field table is empty, so every field would be deleted")
     stale = maintenance.stale_fields(job[MASTER], job[FIELDS])
     keys = job.save("deleted_fields", stale.select("columnid"))
-    for table in filter(job.is_stored, (PUBLIC, PROFILES)):
+
+    def purge(table: str) -> None:
         job.save(table, delete_keys(job[table], keys), row_key="columnid")
+
+    job.together(*[partial(purge, table) for table in (PUBLIC, PROFILES) if job.is_stored(table)])
     return keys
 
 
@@ -121,7 +126,7 @@ def purge_stale_fields(
             for name, table in KEYED_TABLES.items()
             if table == MASTER or job.is_stored(table)
         }
-        sizes = {name: job[table].count() for name, table in tables.items()}
+        sizes = dict(zip(tables, job.together(*[job[table].count for table in tables.values()])))
         job.save_master(delete_keys(job.master(), _retire_stale_fields(job)))
         remaining = union_all(
             row_counts({name: job[table]}).withColumn("size_before", F.lit(sizes[name]))

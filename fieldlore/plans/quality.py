@@ -6,7 +6,6 @@ from fieldlore.operators import maintenance, quality
 from fieldlore.operators.attachments import attachment_definitions
 from fieldlore.operators.lookups import entries, listed_keys
 from fieldlore.plans.attachments import AttachedDictionaries
-from fieldlore.plans.master import rebuild
 from fieldlore.plans.submissions import Uploads
 from fieldlore.plans.workspace import Job, Workspace
 from fieldlore.schemas import FIELDS, MASTER
@@ -59,7 +58,9 @@ def unmapped_departments(
 ) -> DataFrame:
     """The catalog's spellings that leave fields without a department, with a likely fix."""
     tables = Workspace(spark, input_dir, settings)
-    return quality.unmapped_departments(rebuild(tables), tables["lookup_lists"])
+    return quality.unmapped_departments(
+        tables[FIELDS], tables["dataset_inventory"], tables["lookup_lists"]
+    )
 
 
 def documentation_coverage(

@@ -1,20 +1,33 @@
 """Keep daily load statistics current while load records arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fieldlore.operators.audit import daily_health
 from fieldlore.plans.workspace import Job
-from fieldlore.streaming.runner import catch_up, stored_so_far
+from fieldlore.streaming.runner import add_to_totals, catch_up, stored_so_far
 
 DAILY_HEALTH = "daily_load_health"
+_COUNTED = ("job_name", "finished_at", "source_count", "written_count", "stored_count")
+
+
+def _first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first arrives.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregate combines them
+    before the shuffle, and the batches' times tell whether an earlier one had the row.
+    """
+    stamped = rows.withColumn("batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*rows.columns).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+    return seen.where("is_new").drop("is_new")
 
 
 def track_load_health(job: Job, loads: DataFrame) -> DataFrame:
     """Loads, failures and rows per job and UTC day; a record counts once however often it comes."""
-    days = daily_health(loads)
+    new_loads = _first_arrivals(loads.select("load_no", *_COUNTED))
 
-    def merge(changed: DataFrame, batch_id: str) -> None:
-        job.store.merge(DAILY_HEALTH, changed, ["job_name", "load_day"], batch_id)
+    def merge(batch: DataFrame, batch_id: str) -> None:
+        add_to_totals(job, DAILY_HEALTH, daily_health(batch), ["job_name", "load_day"], batch_id)
 
-    catch_up(job, DAILY_HEALTH, days, merge, "update")
-    return stored_so_far(job, DAILY_HEALTH, days)
+    catch_up(job, DAILY_HEALTH, new_loads, merge, "update")
+    return stored_so_far(job, DAILY_HEALTH, daily_health(new_loads))

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlore.functions import rules
-from fieldlore.operators.frames import fill_blanks, union_all
+from fieldlore.operators.frames import fill_blanks
 from fieldlore.operators.master import master_scope
 from fieldlore.operators.patches import collapse_queue, keyless_patches
 from fieldlore.plans.workspace import Job
 from fieldlore.schemas import MASTER, PATCH_CELLS
 from fieldlore.scratch import materialize
-from fieldlore.streaming.runner import catch_up, merge_into_master, stored_so_far
+from fieldlore.streaming.runner import add_to_totals, catch_up, merge_into_master, stored_so_far
 
 KEYLESS = "keyless_patches"
 STEWARD_COUNTS = "steward_counts"
@@ -47,12 +47,6 @@ def apply_patch_stream(job: Job, patches: DataFrame) -> DataFrame:
     return fill_blanks(patched, "columnid", *PATCH_CELLS, "last_patch_no")
 
 
-def _total(amounts: DataFrame) -> DataFrame:
-    return amounts.groupBy("data_steward").agg(
-        F.expr("sum(done_fields) AS done_fields"), F.expr("sum(open_fields) AS open_fields")
-    )
-
-
 def track_steward_progress(job: Job, patches: DataFrame) -> DataFrame:
     """Keep each steward's ``done_fields`` and ``open_fields`` current as statuses change.
 
@@ -68,7 +62,7 @@ def track_steward_progress(job: Job, patches: DataFrame) -> DataFrame:
         amounts = states.selectExpr(
             "data_steward", "int(done) AS done_fields", "int(NOT done) AS open_fields"
         )
-        job.save(STEWARD_COUNTS, _total(amounts))
+        add_to_totals(job, STEWARD_COUNTS, amounts, ["data_steward"], "start")
 
     def merge(changed: DataFrame, batch_id: str) -> None:
         flipped = materialize(
@@ -82,7 +76,7 @@ def track_steward_progress(job: Job, patches: DataFrame) -> DataFrame:
         )
         # The counts go first: until the states are merged, a replay finds the same flipped fields,
         # and the store skips counts that already hold this batch.
-        job.save(STEWARD_COUNTS, _total(union_all([job[STEWARD_COUNTS], moves])), write_id=batch_id)
+        add_to_totals(job, STEWARD_COUNTS, moves, ["data_steward"], batch_id)
         job.store.merge(_FIELD_STATES, flipped, ["columnid"], batch_id)
 
     statuses = (

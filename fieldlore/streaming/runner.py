@@ -1,12 +1,13 @@
 """Run a stream until it has caught up, merging each batch into stored tables."""
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fieldlore.operators.frames import empty_table
+from fieldlore.operators.frames import empty_table, union_all
 from fieldlore.plans.workspace import Job
 from fieldlore.schemas import MASTER
 from fieldlore.scratch import scratch_path, scratch_scope
@@ -74,6 +75,15 @@ def stored_so_far(job: Job, table: str, like: DataFrame) -> DataFrame:
     return job[table] if job.is_stored(table) else empty_table(job.spark, like.schema)
 
 
+def add_to_totals(
+    job: Job, table: str, amounts: DataFrame, keys: Sequence[str], batch_id: str
+) -> None:
+    """Add one batch's amounts to a stored table of sums per key; a replayed batch adds nothing."""
+    sums = [F.sum(name).alias(name) for name in amounts.drop(*keys).columns]
+    both = union_all([stored_so_far(job, table, amounts), amounts])
+    job.save(table, both.groupBy(*keys).agg(*sums), write_id=batch_id)
+
+
 def merge_into_master(job: Job, patch: DataFrame, batch_id: str) -> None:
     """Apply one batch's patch to the stored master, at a cost that follows the patch alone."""
     if not job.is_stored(MASTER):

@@ -76,14 +76,15 @@ def watch_downloads(
 
     An outer join of two streams needs watermarks, which would drop late rows. So every upload is
     stored as overdue when it arrives, and an inner join corrects that whenever its download comes.
-    The responses that list one file are spread over ``salts`` partitions of the join's state.
+    The responses that list one file, and the copies of one response, are spread over ``salts``
+    partitions of the join's state.
     """
     host, keys = job.settings.form_host, ["response_id", "file_id"]
     uploads = submissions.explode_submission_files(responses, host).select(
         *keys,
         "received_at",
         "download_url",
-        F.pmod(F.hash("response_id"), F.lit(salts)).alias("salt"),
+        F.pmod(F.hash("response_id", F.spark_partition_id()), F.lit(salts)).alias("salt"),
     )
     attempts = downloads.where(F.col("download_url").startswith(f"https://{host}/")).selectExpr(
         "download_url",
