@@ -86,7 +86,7 @@ def _similarities(texts: DataFrame, term_words: DataFrame, text_count: int) -> D
     candidates = _channel_words(lookup(texts, heads, "head", "left_semi"), "text_no", "head")
     vectors = lookup(candidates, uses, _WORD).withColumn("weight", rarity)
     products = (
-        lookup(vectors, units, _WORD, "inner")
+        lookup(vectors, materialize(units), _WORD, "inner")
         .groupBy("text_no", *_PROFILE)
         .agg(F.expr("sum(weight * unit) AS product"), F.expr("bool_or(word = head) AS has_head"))
         .where(f"has_head OR channel = {DEFINITION}")

@@ -35,8 +35,8 @@ NIGHTLY_JOBS = (
     ingest_submissions,
     publish_dictionary,
 )
-# With less than this in each, buckets cost more in small files than they save in shuffles.
-MIN_BUCKET_BYTES = 4 << 20
+# With less than this per bucket, most patches are small enough to be broadcast anyway.
+MIN_BUCKET_BYTES = 16 << 20
 
 
 def _buckets(tables: Workspace) -> int | None:

@@ -1,4 +1,4 @@
-"""What the nightly jobs would change in the master, without changing anything.
+"""What the jobs would change in the master, without changing anything.
 
 The patches among these reports are sparse rows, in which null means "leave". They can also be
 sent to a master that is kept elsewhere, with ``sources.remote_tables.write_batched``.
@@ -6,7 +6,7 @@ sent to a master that is kept elsewhere, with ``sources.remote_tables.write_batc
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldlore.operators import maintenance, master
+from fieldlore.operators import curation, maintenance, master
 from fieldlore.operators.frames import fill_blanks
 from fieldlore.plans.master import rebuild
 from fieldlore.plans.workspace import Workspace
@@ -45,3 +45,19 @@ def portal_patch(spark: SparkSession, input_dir: str, settings: Settings = DEFAU
     """The patch that ``sync_portal_definitions`` would merge."""
     tables = Workspace(spark, input_dir, settings)
     return maintenance.portal_patch(tables[MASTER], tables[FIELDS], settings.run_time)
+
+
+def outdated_definitions(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The curated definitions that ``update_master`` would keep under a new name or type."""
+    tables = Workspace(spark, input_dir, settings)
+    return curation.outdated_definitions(tables[MASTER], tables[FIELDS])
+
+
+def overwritten_definitions(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The curated definitions that ``apply_patches`` would replace or clear, and who sent that."""
+    tables = Workspace(spark, input_dir, settings)
+    return curation.overwritten_definitions(tables[MASTER], tables["master_patches"])

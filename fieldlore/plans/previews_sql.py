@@ -9,7 +9,7 @@ from fieldlore.plans.common_sql import (
     RUN_TIME,
     last_text,
 )
-from fieldlore.plans.master_sql import UPDATED_MASTER
+from fieldlore.plans.master_sql import BUILT_MASTER, UPDATED_MASTER
 
 
 def _cells(table: str, value: str) -> str:
@@ -52,3 +52,24 @@ FROM ({FILLED_MASTER}) m LEFT JOIN portal USING (columnid)
 WHERE datasetid <> '#N/A' AND m.status NOT IN {CURATED}
   AND (present IS NULL OR description IS NOT NULL)
 """
+
+_CURATED_FIELDS = f"FROM ({FILLED_MASTER}) WHERE status IN {CURATED} AND field_definition <> ''"
+
+OUTDATED_DEFINITIONS = rf"""
+SELECT columnid, m.data_steward, m.field_definition, m.field_name AS old_name,
+       b.field_name AS new_name, m.field_type AS old_type, b.field_type AS new_type
+FROM ({_CURATED_FIELDS}) m JOIN ({BUILT_MASTER}) b USING (columnid)
+WHERE nullif(regexp_replace(lower(old_name), '[^\pL\pN]', '', 'g'), '')
+      <> nullif(regexp_replace(lower(new_name), '[^\pL\pN]', '', 'g'), '')
+   OR nullif(old_type, '') <> nullif(new_type, '')
+"""
+
+OVERWRITTEN_DEFINITIONS = f"""
+WITH deciding AS (
+    SELECT DISTINCT columnid, field_definition AS new_definition, patch_no, job_name
+    FROM master_patches WHERE columnid <> '' AND field_definition IS NOT NULL
+    QUALIFY patch_no = max(patch_no) OVER (PARTITION BY columnid)
+)
+SELECT deciding.*, data_steward, status, field_definition AS old_definition
+FROM ({_CURATED_FIELDS}) JOIN deciding USING (columnid) WHERE new_definition <> field_definition
+"""

@@ -17,6 +17,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlore.session import is_local
 from fieldlore.sources.folders import Folder
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch folders", default=None)
@@ -30,10 +31,10 @@ def _local_root() -> tempfile.TemporaryDirectory:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if root := named or spark.sparkContext.getCheckpointDir():
         return root
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     with _choosing_root:
         return _local_root().name

@@ -11,6 +11,7 @@ from fieldlore.operators.frames import empty_table, union_all
 from fieldlore.plans.workspace import Job
 from fieldlore.schemas import MASTER
 from fieldlore.scratch import scratch_path, scratch_scope
+from fieldlore.session import SHUFFLE_PARTITIONS, shuffle_partitions
 
 # State grows with the number of keys, so it is kept on disk and checkpointed as changes only.
 STATE_CONF = {
@@ -24,11 +25,15 @@ _starting = threading.Lock()
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply ``STATE_CONF`` while a stream starts, where the session has no choice of its own."""
+    """Apply ``STATE_CONF`` while a stream starts, where the session has no choice of its own.
+
+    Every batch commits every partition of the state, so a local session gets one per core.
+    """
     with _starting:
-        unset = [key for key in STATE_CONF if spark.conf.get(key, None) is None]
+        defaults = STATE_CONF | {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.set(key, STATE_CONF[key])
+            spark.conf.set(key, defaults[key])
         try:
             yield
         finally:

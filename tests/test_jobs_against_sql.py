@@ -40,6 +40,8 @@ SQL_OF_JOB = {
     "stale_fields": previews_sql.STALE_FIELDS,
     "newly_documented": previews_sql.UNFLAGGED_FIELDS,
     "portal_patch": previews_sql.PORTAL_PATCH,
+    "outdated_definitions": previews_sql.OUTDATED_DEFINITIONS,
+    "overwritten_definitions": previews_sql.OVERWRITTEN_DEFINITIONS,
     "download_attachments": attachments_sql.DOWNLOAD_OUTCOMES,
     "list_submission_files": submissions_sql.UPLOADED_FILES,
     "crosswalk_definitions": crosswalk_sql.AGENCY_SUBMISSION,

@@ -2,7 +2,7 @@
 
 import pytest
 
-from fieldlore.plans import harvest, master
+from fieldlore.plans import harvest, master, previews
 from fieldlore.plans.attachments import reconcile_attachments
 from fieldlore.plans.submissions import ingest_submissions
 from fieldlore.schemas import ATTACHMENTS, FIELDS, MASTER, PROFILES, PUBLIC
@@ -92,6 +92,34 @@ def test_a_rebuild_keeps_curated_text_and_a_second_one_changes_nothing(
     assert by_key(master.update_master(spark, tables, settings)) == rows
 
 
+def test_curated_definitions_at_risk_are_reported(spark, make_input):
+    changes = {
+        "d_renamed": {"field_name": "Other"},
+        "d_recased": {"field_name": " Re-Cased"},
+        "d_retyped": {"field_render_type": "numeric"},
+        "d_unknown": {"field_name": "", "field_render_type": ""},
+    }
+    curated = [field(key, status="Complete", field_definition="Kept") for key in changes]
+    queue = [
+        ("d_renamed", "Wrong"),
+        ("d_renamed", "Kept"),
+        ("d_recased", ""),
+        ("d_recased", None),
+        ("d_open", "New"),
+    ]
+    patches = [{"columnid": key, "field_definition": text, "job_name": "j"} for key, text in queue]
+    loads = [harvested(key, **changed) for key, changed in changes.items()]
+    tables = make_input(
+        master_dictionary=[*curated, field("d_open", field_definition="Draft", field_name="Old")],
+        asset_fields=numbered([*loads, harvested("d_open")]),
+        master_patches=numbered(patches, "patch_no"),
+    )
+    outdated = previews.outdated_definitions(spark, tables)
+    assert cells(outdated, "columnid") == [("d_renamed",), ("d_retyped",)]
+    overwritten = previews.overwritten_definitions(spark, tables)
+    assert cells(overwritten, "columnid", "new_definition", "patch_no") == [("d_recased", "", 3)]
+
+
 def test_building_reports_its_inputs_and_leaves_the_master(spark, odd_dir, settings, store):
     master.build_master(spark, odd_dir, settings)
     assert dict(cells(store.read("input_row_counts")))[FIELDS] == len(odd_portal.TABLES[FIELDS])

@@ -12,7 +12,7 @@ REPORTS = """
     portal_patch missing_datasets steward_todo steward_progress steward_roster steward_handovers
     master_integrity_check inventory_gaps unmapped_departments documentation_coverage
     top_undocumented_datasets approx_dictionary_profile glossary_usage glossary_candidates
-    rescue_renamed_fields
+    rescue_renamed_fields outdated_definitions overwritten_definitions
 """.split()
 
 

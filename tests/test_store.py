@@ -1,6 +1,7 @@
 """Stored tables change as a whole or not at all, and scratch tables go where the cluster says."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -83,13 +84,8 @@ def test_a_scope_removes_only_its_own_scratch_tables(spark, table):
     assert set(root.iterdir()) == before and cells(kept) == [("a", "kept")]
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    class Cluster:
-        conf, master = {}, "yarn"
-        sparkContext = property(lambda self: self)
-
-        def getCheckpointDir(self):
-            return None
-
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.scratch_path(Cluster())
+        scratch.scratch_path(SimpleNamespace(conf={}, sparkContext=context))
