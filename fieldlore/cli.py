@@ -93,6 +93,12 @@ def _shared_options() -> argparse.ArgumentParser:
     add("--headers", type=Path, help="JSON file that maps each host name to its request headers")
     add("--connections", type=int, help="the most tasks that talk to a service at once")
     add("--buckets", type=int, help="store the master in so many buckets; 0 for none")
+    add(
+        "--max-deleted-share",
+        type=float,
+        default=DEFAULTS.max_deleted_share,
+        help="fail rather than delete a larger share of the master's fields",
+    )
     add("--result", metavar="FOLDER", help="write the returned rows to this new Parquet folder")
     add("--show", type=int, default=20, metavar="ROWS", help="print so many of the returned rows")
     return parser
@@ -128,6 +134,7 @@ def run(spark: SparkSession, asked: argparse.Namespace) -> DataFrame:
         transport=transport if asked.live else None,
         connections=asked.connections,
         buckets=asked.buckets,
+        max_deleted_share=asked.max_deleted_share,
     )
 
     def value_of(option: inspect.Parameter) -> Any:

@@ -45,13 +45,9 @@ def tracked_layers(inventory: DataFrame, agency: Agency) -> DataFrame:
     )
 
 
-def crosswalk_sources(agency_fields: DataFrame, layers: DataFrame) -> DataFrame:
-    """The entries of tracked layers.
-
-    An entry is ``defined`` if either sheet has a definition for it and ``lacking`` if either has
-    none, so it can be both.
-    """
-    keyed = agency_fields.select(
+def _in_compared_form(agency_fields: DataFrame) -> DataFrame:
+    return agency_fields.select(
+        "row_no",
         "sheet",
         "destination_attribute",
         normalize_key("feature_class").alias("feature_class"),
@@ -59,13 +55,24 @@ def crosswalk_sources(agency_fields: DataFrame, layers: DataFrame) -> DataFrame:
         normalize_key("destination_attribute").alias("name"),
         or_empty("attribute_definition").alias("field_definition"),
     )
+
+
+def _published(sheets: DataFrame) -> DataFrame:
+    listed = sheets.where("sheet = 'field_list'")
+    return listed.where(~F.col("destination_attribute").eqNullSafe(UNPUBLISHED))
+
+
+def crosswalk_sources(agency_fields: DataFrame, layers: DataFrame) -> DataFrame:
+    """The entries of tracked layers.
+
+    An entry is ``defined`` if either sheet has a definition for it and ``lacking`` if either has
+    none, so it can be both.
+    """
+    keyed = _in_compared_form(agency_fields)
     keys = ["feature_class", "attribute"]
     partners = count_by(keyed.where("sheet = 'field_defs' AND attribute != ''"), keys, "partners")
-    published = keyed.where("sheet = 'field_list'").where(
-        ~F.col("destination_attribute").eqNullSafe(UNPUBLISHED)
-    )
     tracked = lookup(
-        published, layers.select("feature_class").distinct(), "feature_class", "left_semi"
+        _published(keyed), layers.select("feature_class").distinct(), "feature_class", "left_semi"
     )
     return (
         lookup(tracked, partners, keys)
@@ -124,3 +131,33 @@ def crosswalk_coverage(entries: DataFrame, fields: DataFrame) -> DataFrame:
     return union_all(
         [classes, classes.selectExpr("true AS is_total", "'' AS feature_class", *sums)]
     )
+
+
+def crosswalk_gaps(agency_fields: DataFrame, layers: DataFrame, fields: DataFrame) -> DataFrame:
+    """The published rows of the field list that reach no master field, with the ``reason``.
+
+    The reason is the first link that is missing, which tells where to mend it:
+
+    * ``untracked_layer``: the register does not know the layer;
+    * ``layer_without_dataset``: it does, but without a dataset id;
+    * ``dataset_without_fields``: the master has no named field of the agency in those datasets;
+    * ``unknown_field``: none of those fields has the row's name.
+    """
+    tracked = layers.groupBy("feature_class").agg(F.expr("bool_or(datasetid != '') AS has_dataset"))
+    names = fields.select("feature_class", "name").distinct()
+    filled = count_by(names, ["feature_class"], "names")
+    published = _published(_in_compared_form(agency_fields))
+    missed = lookup(published, names, ["feature_class", "name"], "left_anti")
+    reason = (
+        F.when(F.isnull("has_dataset"), "untracked_layer")
+        .when(~F.col("has_dataset"), "layer_without_dataset")
+        .when(F.isnull("names"), "dataset_without_fields")
+        .otherwise("unknown_field")
+    )
+    return lookup(missed, tracked.join(filled, "feature_class", "left"), "feature_class").select(
+        "row_no",
+        "feature_class",
+        F.expr("name AS field_name"),
+        "field_definition",
+        reason.alias("reason"),
+    )

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from fieldlore.functions import rules
 from fieldlore.functions.documents import parse_object, string_at
-from fieldlore.functions.text import is_filled, or_empty, or_null
-from fieldlore.operators.frames import distinct_keys, filter_values, union_all
+from fieldlore.functions.text import is_filled, last_filled, or_empty, or_null
+from fieldlore.operators.frames import distinct_keys, filter_values
 from fieldlore.operators.joins import lookup
 
 
@@ -70,33 +70,30 @@ def restore_documented(master: DataFrame) -> DataFrame:
 
 
 def portal_descriptions(fields: DataFrame) -> DataFrame:
-    """The last description that is not blank, as ``field_definition``, of each field with one."""
+    """Each field's last description that is not blank, as ``field_definition``, or null."""
     return (
-        fields.where(F.isnotnull("columnid") & is_filled("field_description"))
+        fields.where(F.isnotnull("columnid"))
         .groupBy("columnid")
-        .agg(F.max_by("field_description", "row_no").alias("field_definition"))
+        .agg(last_filled("field_description", "row_no").alias("field_definition"))
     )
 
 
-def _open_to_portal(master: DataFrame) -> DataFrame:
-    """The keys of the fields that the portal may change: all but those with a curated text."""
-    valid = master.where(rules.is_valid())
-    return filter_values(valid, "status", rules.CURATED, negate=True).select("columnid")
-
+def portal_patch(master: DataFrame, fields: DataFrame, at: datetime) -> DataFrame:
+    """A patch that takes over the portal's descriptions and marks the fields that left it.
 
-def portal_definition_patch(master: DataFrame, fields: DataFrame, at: datetime) -> DataFrame:
-    """A patch that takes over the descriptions entered on the portal."""
-    described = _open_to_portal(master).join(portal_descriptions(fields), "columnid")
-    return described.select(
-        "*", *rules.stamp_status(rules.ENTERED_ON_PORTAL, at), F.expr("true AS field_documented")
+    Fields with a curated text are left alone. One outer join finds both kinds of change, so each
+    table is read and shuffled once.
+    """
+    uncurated = filter_values(master.where(rules.is_valid()), "status", rules.CURATED, negate=True)
+    on_portal = portal_descriptions(fields).withColumn("listed", F.lit(True))
+    described, gone = F.isnotnull("field_definition"), F.isnull("listed")
+    entered = F.struct(
+        *rules.stamp_status(rules.ENTERED_ON_PORTAL, at), F.lit(True).alias("field_documented")
+    )
+    return (
+        uncurated.select("columnid")
+        .join(on_portal, "columnid", "left")
+        .where(described | gone)
+        .withColumns({"stamp": F.when(described, entered), "privateordeleted": F.when(gone, True)})
+        .select("columnid", "field_definition", "stamp.*", "privateordeleted")
     )
-
-
-def tombstone_patch(master: DataFrame, fields: DataFrame) -> DataFrame:
-    """A patch that marks the fields that left the portal as private or deleted."""
-    return stale_fields(_open_to_portal(master), fields).withColumn("privateordeleted", F.lit(True))
-
-
-def portal_patch(master: DataFrame, fields: DataFrame, at: datetime) -> DataFrame:
-    """Both of the portal's patches as one; no field is in both."""
-    return union_all([portal_definition_patch(master, fields, at), tombstone_patch(master, fields)])

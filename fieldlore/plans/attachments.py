@@ -20,7 +20,7 @@ from fieldlore.sources.sheets import ParsedWorkbooks, read_template_sheet
 def _read_workbooks(tables: Workspace, attached: DataFrame) -> ParsedWorkbooks:
     """The ``.xlsx`` files among the attachments, each fetched and unpacked once."""
     wanted = attached.where(has_extension("attachment_url", "xlsx"))
-    return read_template_sheet(tables.downloads(wanted, "attachment_url"))
+    return read_template_sheet(tables.for_unpacking(tables.downloads(wanted, "attachment_url")))
 
 
 class AttachedDictionaries:
@@ -45,6 +45,11 @@ class AttachedDictionaries:
     def _glossary(self) -> DataFrame:
         return global_names(self.tables["lookup_lists"])
 
+    def patch(self) -> DataFrame:
+        """The master patch that completes the fields that a workbook defines."""
+        at = self.tables.settings.run_time
+        return attachments.match_attachment_fields(self.fields, self.entries, at)
+
     def match_report(self) -> DataFrame:
         """How well each workbook matches its dataset."""
         return attachments.match_report(self.fields, self.workbooks, self.entries, self._glossary)
@@ -68,7 +73,7 @@ def read_dictionary_sheets(
 ) -> DataFrame:
     """The entries of all downloaded workbooks that follow the template; others are quarantined."""
     with Job("read_dictionary_sheets", spark, input_dir, settings) as job:
-        parsed = read_template_sheet(job["downloaded_files"])
+        parsed = read_template_sheet(job.for_unpacking(job["downloaded_files"]))
         job.save("rejected_dictionaries", parsed.rejects)
         return parsed.rows
 
@@ -139,12 +144,9 @@ def reconcile_attachments(
     """
     with Job("reconcile_attachments", spark, input_dir, settings) as job:
         found = AttachedDictionaries(job)
-        matches = attachments.match_attachment_fields(
-            found.fields, found.entries, settings.run_time
-        )
 
         def export_patch() -> Snapshot:
-            patch = snapshot(matches)
+            patch = snapshot(found.patch())
             job.save_csv("attachment_patch", patch.rows)
             return patch
 
@@ -158,7 +160,7 @@ def reconcile_attachments(
             lambda: job.save("rejected_dictionaries", found.parsed.rejects),
         )
         stored = job.patch_master(patch.rows, source_count=patch.count)
-        return fill_blanks(stored, *matches.columns, "field_documented")
+        return fill_blanks(stored, *patch.rows.columns, "field_documented")
 
 
 def download_attachments(
@@ -171,8 +173,8 @@ def download_attachments(
     """
     with Job("download_attachments", spark, input_dir, settings) as job:
         urls = distinct_keys(job[ATTACHMENTS], "attachment_url")
-        answers = job.downloads(urls, "attachment_url").toDF("attachment_url", "content")
-        landed = job.save("landed_attachments", answers.where("content IS NOT NULL"))
+        arrived = job.downloads(urls, "attachment_url", settings.host).dropna(subset="file_bytes")
+        landed = job.save("landed_attachments", arrived.toDF("attachment_url", "content"))
         digests = landed.selectExpr(
             "attachment_url",
             "true AS downloaded",

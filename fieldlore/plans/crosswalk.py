@@ -57,3 +57,18 @@ def crosswalk_coverage(
     return crosswalk.crosswalk_coverage(
         *_entries_and_fields(tables, Agency(department, class_prefix))
     )
+
+
+def crosswalk_gaps(
+    spark: SparkSession,
+    input_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    department: str = Agency.department,
+    class_prefix: str = Agency.class_prefix,
+) -> DataFrame:
+    """The agency's published fields that reach no field of the master, and which link is broken."""
+    tables, agency = Workspace(spark, input_dir, settings), Agency(department, class_prefix)
+    layers = crosswalk.tracked_layers(tables["dataset_inventory"], agency)
+    fields = crosswalk.layer_fields(tables[MASTER], layers, agency)
+    return crosswalk.crosswalk_gaps(tables["agency_fields"], layers, fields)

@@ -46,3 +46,27 @@ FROM (SELECT class, has, lacks, false AS paired FROM entries SEMI JOIN layers US
       UNION ALL SELECT class, has, lacks, true FROM pairs)
 GROUP BY ROLLUP (class)
 """
+
+AGENCY_GAPS = f"""
+WITH {_STEPS},
+reached AS (
+    SELECT class, {compared("field_name")} AS name
+    FROM layers JOIN master_dictionary USING (datasetid) WHERE department = 'Transit Authority'
+),
+published AS (
+    SELECT row_no, coalesce(class, '') AS feature_class,
+           {compared("destination_attribute")} AS field_name,
+           coalesce(attribute_definition, '') AS field_definition
+    FROM sheets
+    WHERE sheet = 'field_list' AND destination_attribute IS DISTINCT FROM 'Do Not Publish'
+)
+SELECT *, CASE
+    WHEN NOT EXISTS (FROM layers WHERE class = feature_class) THEN 'untracked_layer'
+    WHEN NOT EXISTS (FROM layers WHERE class = feature_class AND datasetid IS NOT NULL)
+        THEN 'layer_without_dataset'
+    WHEN NOT EXISTS (FROM reached WHERE class = feature_class AND name <> '')
+        THEN 'dataset_without_fields'
+    ELSE 'unknown_field' END AS reason
+FROM published
+WHERE NOT EXISTS (FROM reached WHERE class = feature_class AND name = field_name AND name <> '')
+"""

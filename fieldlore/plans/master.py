@@ -20,6 +20,10 @@ REBUILD_INPUTS = (FIELDS, "asset_inventory", "dataset_inventory", "lookup_lists"
 KEYED_TABLES = {"master": MASTER, "public": PUBLIC, "profiles": PROFILES}
 
 
+class MassDeletionError(ValueError):
+    """More fields have vanished than one run may delete; nothing was changed."""
+
+
 def _owners(tables: Workspace) -> DataFrame:
     return master.dataset_owners(
         tables["asset_inventory"],
@@ -69,14 +73,24 @@ def update_master(spark: SparkSession, input_dir: str, settings: Settings = DEFA
         return fill_blanks(stored)
 
 
+def _refuse_mass_deletion(job: Job, stale: DataFrame) -> None:
+    if job[FIELDS].isEmpty():
+        raise EmptyTableError("the field table is empty, so every field would be deleted")
+    if (allowed := job.settings.max_deleted_share) < 1:
+        vanished, total = job.together(stale.count, job[MASTER].count)
+        if vanished and vanished / total > allowed:
+            raise MassDeletionError(
+                f"{vanished} of {total} fields would be deleted, over the allowed share {allowed}"
+            )
+
+
 def _retire_stale_fields(job: Job) -> DataFrame:
     """List the stale keys and delete them from the tables beside the master; return the keys.
 
     The master goes last: while it still holds a stale key, a restarted job finds that key again.
     """
-    if job[FIELDS].isEmpty():
-        raise EmptyTableError("the field table is empty, so every field would be deleted")
     stale = maintenance.stale_fields(job[MASTER], job[FIELDS])
+    _refuse_mass_deletion(job, stale)
     keys = job.save("deleted_fields", stale.select("columnid"))
 
     def purge(table: str) -> None:
@@ -86,12 +100,18 @@ def _retire_stale_fields(job: Job) -> DataFrame:
     return keys
 
 
-def _migrations(job: Job) -> DataFrame:
-    requests = maintenance.migration_requests(job[MASTER])
-    answers = job.documents("migrations", requests).withColumn("answered", F.lit(True))
+def _migrations(tables: Workspace) -> DataFrame:
+    requests = maintenance.migration_requests(tables[MASTER])
+    answers = tables.documents("migrations", requests).withColumn("answered", F.lit(True))
     return requests.join(answers, "requested_id", "left").na.fill(False)
 
 
+def changed_backend_ids(tables: Workspace) -> DataFrame:
+    """A patch for the fields whose stored backend id is not the one that the portal reports."""
+    migrations = maintenance.migration_outcomes(_migrations(tables))
+    return maintenance.resolve_backend_ids(tables[MASTER], tables[FIELDS], migrations)
+
+
 def fetch_migration_records(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -108,8 +128,7 @@ def maintain_master(
     The fields also leave the public dictionary and the field profiles, where those are stored.
     """
     with Job("maintain_master", spark, input_dir, settings) as job:
-        migrations = maintenance.migration_outcomes(_migrations(job))
-        moved = maintenance.resolve_backend_ids(job[MASTER], job[FIELDS], migrations)
+        moved = changed_backend_ids(job)
         stale, patch = job.together(lambda: _retire_stale_fields(job), lambda: materialize(moved))
         survivors = upsert(delete_keys(job.master(), stale), patch, insert=False)
         stored = job.save_master(maintenance.restore_documented(survivors))

@@ -6,9 +6,11 @@ sent to a master that is kept elsewhere, with ``sources.remote_tables.write_batc
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldlore.operators import curation, maintenance, master
+from fieldlore.operators import curation, maintenance, master, submissions
 from fieldlore.operators.frames import fill_blanks
-from fieldlore.plans.master import rebuild
+from fieldlore.plans.attachments import AttachedDictionaries
+from fieldlore.plans.master import changed_backend_ids, rebuild
+from fieldlore.plans.submissions import Uploads
 from fieldlore.plans.workspace import Workspace
 from fieldlore.schemas import FIELDS, MASTER
 from fieldlore.settings import DEFAULTS, Settings
@@ -34,6 +36,13 @@ def stale_fields(spark: SparkSession, input_dir: str, settings: Settings = DEFAU
     return fill_blanks(maintenance.stale_fields(tables[MASTER], tables[FIELDS]), *shown)
 
 
+def backend_id_patch(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The patch that corrects outdated backend ids, those of vanished fields included."""
+    return changed_backend_ids(Workspace(spark, input_dir, settings))
+
+
 def newly_documented(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -47,6 +56,22 @@ def portal_patch(spark: SparkSession, input_dir: str, settings: Settings = DEFAU
     return maintenance.portal_patch(tables[MASTER], tables[FIELDS], settings.run_time)
 
 
+def attachment_patch(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The patch that ``reconcile_attachments`` would merge."""
+    return AttachedDictionaries(Workspace(spark, input_dir, settings)).patch()
+
+
+def submission_patch(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The patch that ``ingest_submissions`` would merge."""
+    tables = Workspace(spark, input_dir, settings)
+    routed = submissions.route_submissions(Uploads(tables).rows, tables[MASTER])
+    return submissions.submission_patch(submissions.accepted_edits(routed))
+
+
 def outdated_definitions(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from fieldlore.plans.common_sql import (
     RUN_TIME,
     last_text,
 )
-from fieldlore.plans.master_sql import BUILT_MASTER, UPDATED_MASTER
+from fieldlore.plans.master_sql import BUILT_MASTER, MIGRATION_OUTCOMES, UPDATED_MASTER
 
 
 def _cells(table: str, value: str) -> str:
@@ -34,6 +34,19 @@ SELECT columnid, datasetid, field_name, data_steward, status, field_definition
 FROM ({FILLED_MASTER}) ANTI JOIN asset_fields USING (columnid)
 """
 
+CHANGED_BACKEND_IDS = f"""
+WITH children AS (
+    SELECT systemid AS datasetid, {last_text("childview", "row_no")} AS child
+    FROM asset_fields GROUP BY 1
+),
+resolved AS (
+    SELECT columnid, m.nbeid AS stored, coalesce(child, nullif(moved.nbeid, ''), datasetid) AS nbeid
+    FROM master_dictionary m JOIN ({MIGRATION_OUTCOMES}) moved USING (datasetid)
+    LEFT JOIN children USING (datasetid)
+)
+SELECT columnid, nbeid FROM resolved WHERE nbeid IS DISTINCT FROM stored
+"""
+
 UNFLAGGED_FIELDS = f"""
 SELECT columnid, true AS field_documented FROM master_dictionary m
 WHERE {DOCUMENTED} AND m.field_documented IS NOT TRUE

@@ -7,6 +7,7 @@ from fieldlore.operators.frames import fill_blanks
 from fieldlore.operators.lookups import listed_keys
 from fieldlore.plans.workspace import Job, Workspace
 from fieldlore.schemas import MASTER
+from fieldlore.scratch import materialize
 from fieldlore.settings import DEFAULTS, Settings
 from fieldlore.sources.sheets import read_workbook_sheets
 
@@ -16,12 +17,19 @@ class Uploads:
 
     def __init__(self, tables: Workspace, responses: DataFrame | None = None):
         responses = tables["form_responses"] if responses is None else responses
-        self.files = submissions.submission_files(responses, tables.settings.form_host)
-        self.distinct = submissions.distinct_uploads(self.files)
-        self.downloads = tables.downloads(self.distinct, "download_url")
-        self.parsed = read_workbook_sheets(self.downloads)
+        host = tables.settings.form_host
+        self.files = submissions.submission_files(responses, host)
+        self.distinct = materialize(submissions.distinct_uploads(self.files))
+        self.downloads = tables.downloads(self.distinct, "download_url", host)
+        self.parsed = read_workbook_sheets(tables.for_unpacking(self.downloads))
         self.rows = submissions.submitted_rows(self.parsed.rows, self.distinct)
 
+    def edits_and_rejects(self, master: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The accepted edits per field and the unmatched rows, from one join with the master."""
+        routed = submissions.route_submissions(self.rows, master)
+        kept = materialize(routed.where("route IN ('accepted', 'unmatched')"))
+        return submissions.accepted_edits(kept), submissions.unmatched_rows(kept)
+
 
 def list_submission_files(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
@@ -30,7 +38,8 @@ def list_submission_files(
     with Job("list_submission_files", spark, input_dir, settings) as job:
         job.save("malformed_responses", submissions.malformed_responses(job["form_responses"]))
         files = submissions.submission_files(job["form_responses"], settings.form_host)
-        return submissions.flag_downloaded(files, job.downloads(files, "download_url"))
+        downloads = job.downloads(files, "download_url", settings.form_host)
+        return submissions.flag_downloaded(files, downloads)
 
 
 def read_steward_workbooks(
@@ -85,11 +94,11 @@ def ingest_submissions(
     """
     with Job("ingest_submissions", spark, input_dir, settings) as job:
         uploads = Uploads(job)
-        routed = submissions.route_submissions(uploads.rows, job[MASTER])
-        patch = submissions.submission_patch(submissions.accepted_edits(routed))
+        edits, unmatched = uploads.edits_and_rejects(job[MASTER])
+        patch = submissions.submission_patch(edits)
         stored, *_ = job.together(
             lambda: job.patch_master_through_json("submission_patch", patch),
-            lambda: job.save("unmatched_submissions", submissions.unmatched_rows(routed)),
+            lambda: job.save("unmatched_submissions", unmatched),
             lambda: job.save("rejected_uploads", uploads.parsed.rejects),
             lambda: job.save_json(
                 "uploaded_files", submissions.flag_downloaded(uploads.files, uploads.downloads)

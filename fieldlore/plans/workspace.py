@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlore.operators.audit import job_summary
+from fieldlore.operators.frames import spread
 from fieldlore.operators.harvest import explode_attachments
 from fieldlore.operators.patches import upsert
 from fieldlore.schemas import ATTACHMENTS, MASTER
 from fieldlore.scratch import scratch_path
-from fieldlore.session import side_by_side
+from fieldlore.session import shuffle_partitions, side_by_side
 from fieldlore.settings import Settings
 from fieldlore.sources.fetch import fetch_files, fetch_json_by_key, recorded_documents
 from fieldlore.sources.files import read_json, write_csv, write_json
@@ -22,6 +23,9 @@ from fieldlore.sources.folders import Folder
 from fieldlore.sources.store import Load, TableStore
 from fieldlore.sources.tables import read_table, table_path
 
+# What Spark gives one task of a large scan, by default.
+SPLIT_BYTES = 128 << 20
+
 
 class Workspace:
     """The current tables: what earlier jobs stored in the output folder, else the input."""
@@ -56,14 +60,31 @@ class Workspace:
             requests, options.host, endpoint, options.transport, options.connections
         )
 
-    def downloads(self, wanted: DataFrame, url_column: str) -> DataFrame:
-        """``download_url`` and ``file_bytes`` of the wanted files; absent ones may be left out."""
+    def downloads(self, wanted: DataFrame, url_column: str, host: str | None = None) -> DataFrame:
+        """``download_url`` and ``file_bytes`` of the wanted files; absent ones may be left out.
+
+        Name the ``host`` if all URLs have the same: other hosts' recorded files are then dropped
+        at the scan, and their bytes never enter the join.
+        """
         options = self.settings
         if options.transport is not None:
             fetched = fetch_files(wanted, url_column, options.transport, options.connections)
             return fetched.drop("error")
         urls = wanted.select(F.col(url_column).alias("download_url")).distinct()
-        return self["downloaded_files"].join(urls, "download_url", "left_semi").drop("fetched_at")
+        recorded = self["downloaded_files"].drop("fetched_at")
+        if host:
+            recorded = recorded.where(F.col("download_url").startswith(f"https://{host}/"))
+        return recorded.join(urls, "download_url", "left_semi")
+
+    def for_unpacking(self, downloads: DataFrame) -> DataFrame:
+        """The files, placed so that every task has some to unpack.
+
+        A large table already has a split for each task, so its bytes are not shuffled for this.
+        """
+        enough = shuffle_partitions(self.spark) * SPLIT_BYTES
+        if self.settings.transport is None and self.size("downloaded_files") >= enough:
+            return downloads
+        return spread(downloads, "download_url")
 
 
 class Job(Workspace):

@@ -26,6 +26,9 @@ class Settings:
             the patch and not the master. Choose no fewer than the session's shuffle partitions,
             or 0 for none. By default a job keeps the buckets that the master has, and the
             nightly run gives a large master one per shuffle partition.
+        max_deleted_share: The largest share of the master's fields, from 0 to 1, that one run may
+            delete. A catalog scan that was cut short looks as if its missing fields had vanished,
+            and their definitions would go with them; above this share the job fails instead.
         resumable: Whether a job that is started again with the same output folder and run time
             skips the writes that it had finished.
     """
@@ -37,9 +40,12 @@ class Settings:
     transport: Transport | None = None
     connections: int | None = None
     buckets: int | None = None
+    max_deleted_share: float = 1.0
     resumable: bool = False
 
     def __post_init__(self) -> None:
+        if not 0 <= self.max_deleted_share <= 1:
+            raise ValueError("max_deleted_share must lie between 0 and 1")
         zoned = self.run_time if self.run_time.tzinfo else self.run_time.replace(tzinfo=UTC)
         object.__setattr__(self, "run_time", zoned.astimezone(UTC))
 

@@ -33,10 +33,10 @@ def ingest_response_stream(job: Job, responses: DataFrame) -> DataFrame:
 
     def merge(batch: DataFrame, batch_id: str) -> None:
         uploads = Uploads(job, batch)
-        routed = submissions.route_submissions(uploads.rows, baseline)
+        accepted, rejects = uploads.edits_and_rejects(baseline)
 
         def merge_edits() -> None:
-            edits = submissions.accepted_edits(routed)
+            edits = accepted
             if job.is_stored(_EDITS):
                 earlier = job[_EDITS].join(edits, "columnid", "left_semi")
                 edits = submissions.merge_edits(union_all([edits, earlier]))
@@ -47,7 +47,7 @@ def ingest_response_stream(job: Job, responses: DataFrame) -> DataFrame:
             )
 
         # A file may be listed again with another time, so rejects are kept without one.
-        unmatched = submissions.unmatched_rows(routed).drop("submitted_at")
+        unmatched = rejects.drop("submitted_at")
         job.together(
             merge_edits,
             lambda: job.store.merge(

@@ -208,6 +208,9 @@ class PlainJobs:
                     ),
                 }
 
+    def attachment_patch(self):
+        return [new for old, new in zip(self.master, self.reconcile_attachments()) if new != old]
+
     def reconcile_attachments(self):
         for field in self.master:
             text = self._attached_definition(field)
@@ -310,6 +313,16 @@ class PlainJobs:
                 field["field_documented"] = True
         return edited
 
+    def submission_patch(self):
+        patches, unset = {}, dict.fromkeys((*ANSWERS, "field_documented"))
+        accepted = [row for row in self.route_submissions() if row["route"] == "accepted"]
+        for row in _in_effect_order(accepted):
+            patch = patches.setdefault(row["columnid"], unset | {"columnid": row["columnid"]})
+            patch |= {name: row[name] for name in ANSWERS if row[name]}
+            patch |= {"status": "Submitted by Steward", "date_last_changed": row["submitted_at"]}
+            patch["field_documented"] = True if patch["field_definition"] else None
+        return list(patches.values())
+
     def ingest_submissions(self):
         edited = self.edited_fields()
         return [edited.get(row["columnid"], row) for row in self.master]

@@ -38,6 +38,7 @@ SQL_OF_JOB = {
     "rebuild_patch": master_sql.REBUILD_PATCH,
     "master_change_preview": previews_sql.CHANGED_CELLS,
     "stale_fields": previews_sql.STALE_FIELDS,
+    "backend_id_patch": previews_sql.CHANGED_BACKEND_IDS,
     "newly_documented": previews_sql.UNFLAGGED_FIELDS,
     "portal_patch": previews_sql.PORTAL_PATCH,
     "outdated_definitions": previews_sql.OUTDATED_DEFINITIONS,
@@ -46,6 +47,7 @@ SQL_OF_JOB = {
     "list_submission_files": submissions_sql.UPLOADED_FILES,
     "crosswalk_definitions": crosswalk_sql.AGENCY_SUBMISSION,
     "crosswalk_coverage": crosswalk_sql.AGENCY_COVERAGE,
+    "crosswalk_gaps": crosswalk_sql.AGENCY_GAPS,
     "steward_packets": stewards_sql.PACKETS,
     "write_steward_workbooks": stewards_sql.WORKBOOK_ROWS,
     "steward_notices": stewards_sql.NOTICES,

@@ -1,5 +1,7 @@
 """The rules by which the master is built and changed, on cases worked out by hand."""
 
+import dataclasses
+
 import pytest
 
 from fieldlore.plans import harvest, master, previews
@@ -168,6 +170,26 @@ def test_an_empty_input_never_wipes_a_table(spark, make_input, settings, store,
     assert [notice["job_name"] for notice in failure_notices(store)] == [job.__name__]
 
 
+@pytest.mark.parametrize("job", [master.maintain_master, master.purge_stale_fields])
+def test_a_short_field_table_deletes_no_more_than_allowed(spark, make_input, settings, store, job):
+    tables = make_input(
+        master_dictionary=[field(f"d_{name}") for name in "abcd"],
+        asset_fields=numbered([harvested("d_a"), harvested("d_b")]),
+    )
+    with pytest.raises(master.MassDeletionError, match="2 of 4"):
+        job(spark, tables, dataclasses.replace(settings, max_deleted_share=0.49))
+    assert (store.version(MASTER), store.version("deleted_fields")) == (0, 0)
+    assert [notice["job_name"] for notice in failure_notices(store)] == [job.__name__]
+
+    job(spark, tables, dataclasses.replace(settings, max_deleted_share=0.5))
+    assert cells(store.read(MASTER), "columnid") == [("d_a",), ("d_b",)]
+
+
+def test_the_deleted_share_is_no_percentage(settings):
+    with pytest.raises(ValueError, match="between 0 and 1"):
+        dataclasses.replace(settings, max_deleted_share=20)
+
+
 def test_a_stopped_purge_finishes_the_other_tables(spark, make_input, settings, store, monkeypatch):
     rows = [field("d_kept"), field("d_stale", status="Complete")]
     tables = make_input(master_dictionary=rows, asset_fields=numbered([harvested("d_kept")]))

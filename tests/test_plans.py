@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from fieldlore import Settings
 from fieldlore.cli import JOBS
+from fieldlore.plans import workspace
 
 # Reports that are one lazy plan, so that the plan shows all their work.
 REPORTS = """
@@ -12,7 +14,7 @@ REPORTS = """
     portal_patch missing_datasets steward_todo steward_progress steward_roster steward_handovers
     master_integrity_check inventory_gaps unmapped_departments documentation_coverage
     top_undocumented_datasets approx_dictionary_profile glossary_usage glossary_candidates
-    rescue_renamed_fields outdated_definitions overwritten_definitions
+    rescue_renamed_fields outdated_definitions overwritten_definitions backend_id_patch
 """.split()
 
 
@@ -38,3 +40,22 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir, session_conf):
 def test_a_top_ten_is_cut_before_the_shuffle(spark, sample_dir):
     plan = plan_of(JOBS["top_undocumented_datasets"](spark, sample_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
+def test_the_portal_patch_reads_and_shuffles_each_table_once(spark, sample_dir, session_conf):
+    session_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(JOBS["portal_patch"](spark, sample_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (2, 2)
+
+
+def test_files_of_other_hosts_are_dropped_at_the_scan(spark, sample_dir, session_conf):
+    session_conf({"spark.sql.maxMetadataStringLength": "5000"})
+    plan = plan_of(JOBS["list_submission_files"](spark, sample_dir))
+    assert "StringStartsWith(download_url,https://forms.example.org/)" in plan
+
+
+def test_only_a_small_table_of_files_is_shuffled_for_unpacking(spark, sample_dir, monkeypatch):
+    tables = workspace.Workspace(spark, sample_dir, Settings())
+    assert "Exchange" in plan_of(tables.for_unpacking(tables["downloaded_files"]))
+    monkeypatch.setattr(workspace, "SPLIT_BYTES", 1)
+    assert "Exchange" not in plan_of(tables.for_unpacking(tables["downloaded_files"]))

@@ -18,6 +18,7 @@ WORKBOOK_JOBS = """
     fields_only_in_attachment attachment_near_matches overlooked_dictionaries
     reconcile_attachments read_steward_workbooks route_submissions upload_receipts
     validate_submitted_values ingest_submissions definition_conflicts
+    attachment_patch submission_patch
 """.split()
 
 
