@@ -150,10 +150,8 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
         raise ValueError("the threshold must be above 1/2 and at most 1")
     members = materialize(members.select("item", "token"))
     items = materialize(equal_sets(members, min_size))
-    distinct = items.where("item = twin")
-    near = _similar_distinct_sets(
-        lookup(members, distinct.select("item"), "item", "left_semi"), threshold
-    )
+    distinct = lookup(members, items.where("item = twin").select("item"), "item", "left_semi")
+    near = _similar_distinct_sets(materialize(distinct), threshold)
     same = items.where("item != twin").selectExpr(
         "twin AS a", "twin AS b", "size AS shared", "size AS either"
     )

@@ -100,5 +100,5 @@ def definition_conflicts(
         spark, lambda: AttachedDictionaries(tables), lambda: Uploads(tables).rows
     )
     attached = attachment_definitions(found.fields, found.entries)
-    portal = maintenance.portal_descriptions(tables[FIELDS])
+    portal = maintenance.portal_descriptions(tables[FIELDS].where("field_description != ''"))
     return quality.definition_conflicts(tables[MASTER], portal, attached, submitted)

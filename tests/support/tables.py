@@ -80,6 +80,35 @@ def write_dirty_copy(source, folder):
     return write_tables(folder, **{name: damaged(name) for name in INPUT_SCHEMAS})
 
 
+def write_lopsided_copy(source, folder):
+    """Copy input tables, giving about a third of the rows the same value in each main key."""
+    chance = random.Random(11)
+    copied = {name: read_rows(source, name) for name in INPUT_SCHEMAS}
+    hot = next(row for row in copied["master_dictionary"] if ".xlsx" in str(row["attachment_url"]))
+    hot_values = {
+        "master_dictionary": {
+            "datasetid": hot["datasetid"],
+            "field_name": hot["field_name"],
+            "data_steward": "ana.lee@example.org",
+            "department": "Transit Authority",
+        },
+        "asset_fields": {"systemid": hot["datasetid"], "columnid": hot["columnid"]},
+        "catalog_views": {"view_id": hot["datasetid"]},
+        "asset_inventory": {"parent_uid": hot["datasetid"]},
+        "dataset_inventory": {"dataset_id": hot["datasetid"], "inventory_id": "ALL-1"},
+        "master_patches": {"columnid": hot["columnid"]},
+        "load_log": {"run_id": 1, "target_id": "busy"},
+    }
+    for name, values in hot_values.items():
+        identity = NEVER_NULL[name][0]
+        changes = {
+            row[identity]: {key: value for key, value in values.items() if chance.random() < 1 / 3}
+            for row in copied[name]
+        }
+        copied[name] = [row | changes[row[identity]] for row in copied[name]]
+    return write_tables(folder, **copied)
+
+
 def numbered(rows, column="row_no"):
     """The rows, numbered from 1 in ``column``."""
     return [row | {column: number} for number, row in enumerate(rows, 1)]
