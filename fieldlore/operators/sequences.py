@@ -52,6 +52,18 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName
     return placed.select(*df.columns, (F.col(SLOT) + F.col("_shift")).alias("place"), "group_size")
 
 
+def running_total(df: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Add, as ``name``, the sum of ``amount`` over all rows that come earlier by ``order``."""
+    rows = sorted_blocks(df, order)
+    blocks = rows.groupBy(BLOCK).agg(F.sum(amount).alias("_amount"))
+    shifts = blocks.select(BLOCK, _sum_before("_amount", []).alias("_shift"))
+    earlier = Window.partitionBy(BLOCK).orderBy(SLOT).rowsBetween(Window.unboundedPreceding, -1)
+    summed = rows.withColumn("_in_block", F.coalesce(F.sum(amount).over(earlier), F.lit(0)))
+    return lookup(summed, shifts, BLOCK, "inner").select(
+        *df.columns, (F.col("_shift") + F.col("_in_block")).alias(name)
+    )
+
+
 def ranked_median(value: str) -> Column:
     """Aggregate over groups that were ranked by ``value``: the mean of their middle rows."""
     in_the_middle = (2 * F.col("place") - F.col("group_size")).between(0, 2)

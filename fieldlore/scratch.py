@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from fieldlore.session import is_local
 from fieldlore.sources.folders import Folder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch folders", default=None)
 _choosing_root = threading.Lock()
 
@@ -64,6 +65,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             Folder(spark, path).delete()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, not at some later garbage collection.
+
+    For a series of large steps that each write their result, and so never read a shuffle twice.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before == "false":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """A written intermediate table, with its row count and the aggregates taken while writing."""

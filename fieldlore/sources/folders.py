@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -43,18 +45,24 @@ class Folder:
         finally:
             stream.close()
 
-    def create_json(self, name: str, content: Any) -> None:
-        """Write a new JSON file, which appears whole or not at all. Nothing is overwritten."""
-        target, draft = self._at(name), self._at(f"_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(content).encode() + b"\n")
-        finally:
-            stream.close()
+    @contextmanager
+    def drafting(self, name: str) -> Iterator[str]:
+        """A temporary path that becomes ``name`` if the block succeeds. Nothing is overwritten."""
+        target, draft = self._at(name), f"_draft-{uuid.uuid4().hex}"
+        yield f"{self.path}/{draft}"
         self._files.mkdirs(target.getParent())
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        if self._files.exists(target) or not self._files.rename(self._at(draft), target):
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
 
+    def create_json(self, name: str, content: Any) -> None:
+        """Write a new JSON file, which appears whole or not at all."""
+        with self.drafting(name) as draft:
+            stream = self._files.create(self._new_path(draft), False)
+            try:
+                stream.write(json.dumps(content).encode() + b"\n")
+            finally:
+                stream.close()
+
     def delete(self) -> None:
         """Remove the folder. Only for scratch folders that this process made."""
         self._files.delete(self._at(""), True)

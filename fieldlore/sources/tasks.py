@@ -7,15 +7,19 @@ import os
 import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fieldlore.session import is_local
+from fieldlore.sources.folders import Folder
+
 Record = dict[str, Any]
 
 
@@ -50,29 +54,57 @@ def map_records(
     return df.mapInArrow(run, result)
 
 
+def task_folder(spark: SparkSession, folder: str) -> str:
+    """The address under which tasks reach a folder.
+
+    On a cluster, a path without a scheme that resolves to the machine's own disk is refused unless
+    it lies in the checkpoint folder or the warehouse: each executor would write to a disk of its
+    own. Write ``file:`` before a path that all machines have mounted.
+    """
+    address = Folder(spark, folder).uri
+    if is_local(spark) or not address.startswith("file:") or str(folder).startswith("file:"):
+        return address
+    named = (spark.conf.get(key, None) for key in ("spark.checkpoint.dir", "spark.sql.warehouse.dir"))
+    if any(f"{address}/".startswith(f"{Folder(spark, root).uri}/") for root in named if root):
+        return address
+    raise ValueError(f"{folder} is on this machine's disk; name a folder that executors share")
+
+
 def locate(folder: str, name: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path of a file below a folder, given by its ``Folder.uri``."""
+    """The Arrow file system and path of a file below a folder, given by its ``task_folder``."""
     if folder.startswith("file:") or ":/" not in folder:
         return fs.LocalFileSystem(), os.path.abspath(f"{folder.removeprefix('file:')}/{name}")
     files, root = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
     return files, f"{root}/{name}"
 
 
-def put_file(folder: str, name: str, content: bytes) -> None:
-    """Write a file from a task. It appears whole, so a repeated or lost task does no harm."""
+@contextmanager
+def creating_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """Stream to a file from a task. It appears whole, so a repeated or lost task does no harm."""
     files, path = locate(folder, name)
     parent = path.rpartition("/")[0]
     draft = f"{parent}/_draft-{uuid.uuid4().hex}"
     files.create_dir(parent)
-    with files.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
+    with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+        yield stream
     files.move(draft, path)
 
 
-def get_file(folder: str, name: str) -> bytes:
-    """Read a file from a task."""
+def put_file(folder: str, name: str, content: bytes) -> None:
+    """Write a whole file from a task, as ``creating_file`` does."""
+    with creating_file(folder, name) as stream:
+        stream.write(content)
+
+
+def open_file(folder: str, name: str) -> pa.NativeFile:
+    """Stream from a file in a task."""
     files, path = locate(folder, name)
-    with files.open_input_stream(path, compression=None) as stream:
+    return files.open_input_stream(path, compression=None)
+
+
+def get_file(folder: str, name: str) -> bytes:
+    """Read a whole file from a task."""
+    with open_file(folder, name) as stream:
         return stream.read()
 
 
