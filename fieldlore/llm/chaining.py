@@ -68,7 +68,7 @@ def minimizers(hashes: np.ndarray) -> np.ndarray:
 
 
 def seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes and positions of a text's seeds; text that repeats itself gives no more of them."""
+    """The hashes and positions of a text's seeds; text that repeats itself gives no more."""
     hashes = window_hashes(codes, SEED_WORDS)
     at = minimizers(hashes)
     chosen, stretch = hashes[at], at // SEED_SPACING
@@ -116,8 +116,8 @@ def chains(anchors: list[Anchor]) -> Iterator[list[Anchor]]:
             yield chain[::-1]
 
 
-def _reachable(ours: list[int], theirs: list[int], drop: int) -> Iterator[tuple[float, int, int, int]]:
-    """Align the starts of two lists, one more edit at a time: the score, both lengths, the edits."""
+def _reachable(ours: list[int], theirs: list[int], drop: int) -> Iterator[tuple]:
+    """Align the starts of two lists, edit by edit; yield the score, both lengths and the edits."""
     best, front, edits = 0.0, {0: 0}, 0
     while front:
         following: dict[int, int] = {}
@@ -180,7 +180,9 @@ def _extended(words: list[int], source: list[int], stretch: Stretch) -> Stretch:
     _, back, source_back, edits_before = max(_reachable(*before, DROP_BEYOND))
     _, on, source_on, edits_after = max(_reachable(*after, DROP_BEYOND))
     edits += edits_before + edits_after
-    return Stretch(first - back, end + on, source_first - source_back, source_end + source_on, edits)
+    return Stretch(
+        first - back, end + on, source_first - source_back, source_end + source_on, edits
+    )
 
 
 def align(words: list[int], source: list[int], chain: list[Anchor]) -> Iterator[Stretch]:

@@ -106,7 +106,7 @@ def compile_grammar(transducers: Iterable[Transducer] = TRANSDUCERS) -> Table:
 
 
 def clause_weights(table: Table, words: Iterable[tuple[int, float]]) -> Iterator[float]:
-    """The weight of each clause with a cue, from words as ``(class, strength)`` that end in STOP."""
+    """The weight of each clause with a cue, from ``(class, strength)`` pairs that end in STOP."""
     state, cues = 0, 0.0
     for symbol, strength in words:
         state, output, weight = table[state][symbol]

@@ -31,8 +31,8 @@ def borders_below(value: Column, borders: Sequence[int]) -> Column:
     """How many of the ascending ``borders`` are less than ``value``, by binary search; null: 0."""
     table = long_array(borders)
     steps = [1 << bit for bit in range(len(borders).bit_length(), -1, -1)]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda below, step: below + F.when(F.get(table, below + step - 1) < value, step).otherwise(0),
-    )
+
+    def advance(below: Column, step: Column) -> Column:
+        return below + F.when(F.get(table, below + step - 1) < value, step).otherwise(0)
+
+    return F.aggregate(F.lit(steps), F.lit(0), advance)

@@ -112,7 +112,7 @@ def _benchmark_windows(benchmark: DataFrame) -> DataFrame:
 
 
 def _one_to_one_share(fillings: Column) -> Column:
-    """How far distinct ``(kind, old, new)`` fillings are from pairing values one to one: 1 if so."""
+    """How nearly distinct fillings pair the item's values with the document's one to one."""
     olds, news = (F.size(F.array_distinct(fillings[side])) for side in ("item_words", "words"))
     return F.coalesce(F.try_divide(F.least(olds, news), F.size(fillings)), F.lit(1.0))
 

@@ -33,7 +33,9 @@ def _documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_corpus_table(spark, input_dir, "documents")
 
 
-def token_counts(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_counts(
+    spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Count every document's tokens, and flag those that exceed the context."""
     tokenizer = tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir)
     counts = count_tokens(_documents(spark, input_dir), tokenizer)

@@ -36,6 +36,10 @@ MIN_FILLING_SHARE = 0.01
 CONSTANT_PARAGRAPH_SHARE = 0.8
 CONSTANT_PARAGRAPH_PAGES = 5
 
+_OUTLINE = """
+    host string, story long, layout string,
+    texts array<struct<place: int, is_whole: boolean, text: long>>
+"""
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 
 
@@ -83,8 +87,9 @@ def _content_region(page: Page, blocks: list[Block]) -> Node:
         return region
     region = root
     for node in page.nodes:
-        holds_most = 3 * weights[node] >= 2 * weights[region] and 5 * prose[node] >= 4 * prose[region]
-        if node.parent is region and not node.in_prose and prose[node] and holds_most:
+        has_most_text = 3 * weights[node] >= 2 * weights[region]
+        has_most_prose = 5 * prose[node] >= 4 * prose[region] > 0
+        if node.parent is region and not node.in_prose and has_most_text and has_most_prose:
             region = node
     return region
 
@@ -117,7 +122,7 @@ def _joined(blocks: list[Block]) -> str:
 
 
 def _outline(rows: Iterator[Record]) -> Iterator[Record]:
-    """Each page's layout and the hashes of its texts. Copies of an article share their ``story``."""
+    """Each page's layout and the hashes of its texts. Copies of an article share a ``story``."""
     for row in rows:
         page = parse(row["html"])
         blocks, texts = _outside_furniture(page), set()
@@ -170,11 +175,9 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     Only hashes are shuffled, each distinct layout is aligned once, and counts are combined before
     a shuffle, so no task gathers the pages of a large host.
     """
-    fields = "array<struct<place: int, is_whole: boolean, text: long>>"
     hosted = _with_host(pages).where("host != ''").select("host", "html")
-    outlines = materialize(
-        map_records(hosted, _outline, f"host string, story long, layout string, texts {fields}", 512)
-    ).withColumn("layout_id", F.xxhash64("layout"))
+    outlines = materialize(map_records(hosted, _outline, _OUTLINE, 512))
+    outlines = outlines.withColumn("layout_id", F.xxhash64("layout"))
     references = materialize(most_frequent(outlines, ["host"], "layout").toDF("host", "reference"))
     layouts = lookup(outlines.select("host", "layout_id", "layout").distinct(), references, "host")
     aligned = map_records(layouts, _align, "host string, layout_id long, slots array<long>", 512)

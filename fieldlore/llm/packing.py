@@ -89,10 +89,10 @@ def plan_batches(
 ) -> DataFrame:
     """Place every token of the documents, given by ``doc_id`` and ``n_tokens``, in one batch.
 
-    Returns a row per sequence: ``doc_id``, ``piece``, ``token_start``, ``n_tokens``, its ``bucket``,
-    ``bucket_length`` and ``padding``, and its ``batch_id`` and ``slot``, all counted from 0. A
-    padded batch has at most ``token_budget`` tokens, and only a bucket's last one is not full.
-    ``seed`` shuffles the sequences within each bucket, which also orders equal lengths.
+    Returns a row per sequence: ``doc_id``, ``piece``, ``token_start``, ``n_tokens``, its
+    ``bucket``, ``bucket_length`` and ``padding``, and its ``batch_id`` and ``slot``, all counted
+    from 0. A padded batch has at most ``token_budget`` tokens, and only a bucket's last one is not
+    full. ``seed`` shuffles the sequences within each bucket, which also orders equal lengths.
 
     A document of over ``max_length`` tokens continues in further pieces. One with a null count or
     none gives no sequence. Null ids and repeated rows are packed like any other. Other columns are
@@ -139,11 +139,12 @@ def fill_batches(plan: DataFrame, tokens: DataFrame, pad_id: int) -> DataFrame:
     per_document = plan.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("sequences"))
     own = F.slice("token_ids", F.col("token_start").cast("int") + 1, F.col("n_tokens"))
     padded = F.concat(own, F.array_repeat(F.lit(pad_id), F.col("padding"))).alias("ids")
+    sequence = F.struct("slot", "doc_id", "n_tokens", padded)
     return (
         lookup(per_document, tokens.select("doc_id", "token_ids"), "doc_id")
         .select("token_ids", F.inline("sequences"))
         .groupBy("batch_id", "bucket_length")
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "doc_id", "n_tokens", padded))).alias("s"))
+        .agg(F.sort_array(F.collect_list(sequence)).alias("s"))
         .selectExpr(
             "batch_id",
             "bucket_length",

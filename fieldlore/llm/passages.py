@@ -42,6 +42,7 @@ _CHAINED = f"""{_KEY_FIELDS}, echoes array<int>, chains array<struct<
 _ALIGNED = f"""{_KEY_FIELDS},
     passages array<struct<first_word: int, end_word: int, source_id: long, identity: double>>,
     leftovers array<struct<seed: long, starts: array<int>>>"""
+_KEPT = "struct<gaps: array<struct<first: int, size: int>>, rest: int>"
 
 
 def _with_first(seeds: DataFrame, *carried: str) -> DataFrame:
@@ -83,7 +84,7 @@ def _in_dense_runs(echoes: list[int], length: int) -> set[int]:
 
 
 def _chain(documents: Iterator[Record], min_words: int) -> Iterator[Record]:
-    """Chain each document's anchors. A lone anchor stays only where an exact passage is possible."""
+    """Chain each document's anchors. A lone anchor stays only where an exact passage can be."""
     for document in documents:
         echoes, by_source, found = document["echoes"], defaultdict(list), []
         for at, *source, source_at in zip(*map(document.get, ("echoes", *_SOURCE, "source_at"))):
@@ -196,7 +197,7 @@ def repeated_passages(
 
 def _kept_ranges(passages: Column) -> Column:
     """The ranges of words before and between sorted passages, and the ``rest`` after the last."""
-    nothing = F.expr("struct(cast(array() AS array<struct<first: int, size: int>>) AS gaps, 0 AS rest)")
+    nothing = F.expr("struct(array(), 0)").cast(_KEPT)
 
     def add(so_far: Column, passage: Column) -> Column:
         size = F.greatest(passage.first_word - so_far.rest, F.lit(0))
@@ -207,7 +208,7 @@ def _kept_ranges(passages: Column) -> Column:
 
 
 def _cut(docs: DataFrame, min_words: int, min_identity: float) -> DataFrame:
-    """``keyed`` rows with their ``passages``, the ``remainder`` and ``n_removed_words``, or nulls."""
+    """``keyed`` rows with their ``passages``, ``remainder`` and ``n_removed_words``, or nulls."""
     found = repeated_passages(docs, min_words, min_identity)
     passages = F.sort_array(F.collect_list(F.struct(*found.columns[len(KEY) :])))
     listed = found.groupBy(*KEY).agg(passages.alias("passages"))

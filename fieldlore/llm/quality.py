@@ -130,7 +130,8 @@ def _repeated_words(words: Column) -> Column:
     likely = let(F.sort_array(hashed), lambda all_: repeated(all_, lambda e: F.shiftright(e, 32)))
     texts = F.sort_array(F.transform(likely, spelled))
     starts = let(texts, lambda all_: repeated(all_, lambda entry: entry.text)).at
-    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + 2)))))
+    covered = F.flatten(F.transform(starts, lambda at: F.sequence(at, at + 2)))
+    return F.size(F.array_distinct(covered))
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -166,7 +167,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     )
 
 
-def _vote_chances(documents: Mapping[Pattern, float], truth: int, rules: int) -> list[dict[int, float]]:
+def _vote_chances(
+    documents: Mapping[Pattern, float], truth: int, rules: int
+) -> list[dict[int, float]]:
     """Each rule's distribution of votes on so many documents per pattern, all of one kind."""
     tallies = [{vote: PRIOR_VOTES[vote * truth] for vote in VOTES} for _ in range(rules)]
     for votes, n in documents.items():
@@ -193,8 +196,10 @@ def fit_label_model(patterns: Mapping[Pattern, int], rules: int) -> LabelModel:
     return model
 
 
-def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5) -> DataFrame:
-    """Report every row's ``text_statistics``, ``base_failed``, ``p_good`` and whether it is ``kept``.
+def judge_quality(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5
+) -> DataFrame:
+    """Report every row's ``text_statistics``, ``base_failed``, ``p_good`` and ``kept``.
 
     ``objections`` names the rules that voted bad. A row is kept if it passes ``BASE_FAILURE`` and
     ``p_good`` is at least the threshold. Null, empty and blank texts have no words and fail, and

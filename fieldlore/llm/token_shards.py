@@ -43,7 +43,9 @@ SHARD_TOKENS = 1 << 22
 
 _MAGIC = b"WAVEMAT1"
 _HEADER = "<8s3Q"
-_LISTING = "file string, first_doc_id long, last_doc_id long, n_docs long, n_tokens long, bytes long"
+_LISTING = (
+    "file string, first_doc_id long, last_doc_id long, n_docs long, n_tokens long, bytes long"
+)
 
 
 class Shard(NamedTuple):

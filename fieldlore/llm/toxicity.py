@@ -144,7 +144,8 @@ def _candidates(examples: DataFrame) -> dict[str, tuple[float, float]]:
     share = counted.metrics["bad"] / sum(counted.metrics.values())
     bad, good = F.col("bad"), F.col("good") + 0.25
     ratio = bad / share / (good / (1 - share))
-    surprise = bad * F.ln(bad / (bad + good) / share) + good * F.ln(good / (bad + good) / (1 - share))
+    seen = bad / (bad + good)
+    surprise = bad * F.ln(seen / share) + good * F.ln((1 - seen) / (1 - share))
     favoured = (
         counted.rows.selectExpr(f"explode(array(word, {stems})) AS term", "bad", "good")
         .dropna()
@@ -160,12 +161,13 @@ def _candidates(examples: DataFrame) -> dict[str, tuple[float, float]]:
 def _learn_insults(examples: DataFrame) -> dict[str, float]:
     """The candidates that are among the two best explanations of several toxic examples.
 
-    Copies of one toxic text make all its rare words look guilty. Its real insults explain it better.
+    Copies of one toxic text make all its rare words look guilty. Its real insults explain it
+    better.
     """
     candidates = _candidates(examples)
 
     def best_explanations(text: str) -> list[str]:
-        options = ([term for term in _terms(word) if term in candidates] for word in _vocabulary(text))
+        options = ([*filter(candidates.get, _terms(word))] for word in _vocabulary(text))
         used = {max(terms, key=candidates.get) for terms in options if terms}
         return sorted(used, key=lambda term: (candidates[term], term))[-2:]
 

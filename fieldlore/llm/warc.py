@@ -103,8 +103,8 @@ def write_warc(
     """Write a record for every row of ``page_id``, ``url`` and ``html``, and list the files.
 
     Of pages with the same payload of at least ``min_revisit_bytes``, the one with the largest id
-    is a response and the others revisit it. No file exceeds ``file_bytes``, unless it holds a single
-    larger record; no payload is cut. There is by default one of the ``ranges`` per gigabyte.
+    is a response and the others revisit it. No file exceeds ``file_bytes``, unless it holds a
+    single larger record; no payload is cut. There is by default one of the ``ranges`` per gigabyte.
 
     Null html is an empty payload and a null URL ``about:blank``. A null id sorts first and is left
     out of the header. Every repeated row gets its own record and record id; if rows tie for the
@@ -135,9 +135,8 @@ def write_warc(
         union_all([rows, _revisits(index.rows, min_revisit_bytes)])
         .withColumn("range", borders_below(F.col("page_id"), borders))
         .repartitionById(len(borders) + 1, "range")
-        .withColumns(
-            {"original": F.max("original").over(all_its_rows), "copy": F.row_number().over(same_page)}
-        )
+        .withColumn("original", F.max("original").over(all_its_rows))
+        .withColumn("copy", F.row_number().over(same_page))
         .where("payload IS NOT NULL")
         .sortWithinPartitions("range", "page_id", "content", F.desc("url"))
     )

@@ -7,10 +7,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-WORDS = ["".join(parts) for parts in product("bdfgklmnprst", "aeiou", "lmnrs", ["a", "en", "ö", ""])]
+WORDS = [
+    "".join(parts) for parts in product("bdfgklmnprst", "aeiou", "lmnrs", ["a", "en", "ö", ""])
+]
 # Names that the operators use for their own columns.
-CLASHING = """version row fingerprint group score found words tokens window n_tokens bucket seed at
-    passages remainder host payload range count first size start kept _block _their_doc_id""".split()
+CLASHING = """
+    version row fingerprint group score found words tokens window n_tokens bucket seed at passages
+    remainder host payload range count first size start kept _block _their_doc_id
+""".split()
 
 
 def prose(words, seed):

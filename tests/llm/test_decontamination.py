@@ -35,7 +35,9 @@ def benchmark(spark):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
-def test_templates_and_slots_with_either_join(spark, benchmark, broadcast_bytes, monkeypatch, session_conf):
+def test_templates_and_slots_with_either_join(
+    spark, benchmark, broadcast_bytes, monkeypatch, session_conf
+):
     monkeypatch.setattr(decontamination, "BROADCAST_BYTES", broadcast_bytes)
     session_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows = [(n, f"{prose(20, n)} so {case[0]} and on") for n, case in enumerate(CASES.values())]
@@ -54,7 +56,9 @@ def test_the_job_finds_the_items_in_the_sample_without_python(spark, larger_dir)
     leaks = {n: sorted(k for k, item in items.items() if item in text) for n, text in texts.items()}
     result = jobs.benchmark_leaks(spark, larger_dir)
     assert result.columns == ["doc_id", "contaminated", "item_ids", "coverage", "reparameterised"]
-    assert bag(row[:3] for row in result.collect()) == bag((n, bool(k), k) for n, k in leaks.items())
+    assert bag(row[:3] for row in result.collect()) == bag(
+        (n, bool(k), k) for n, k in leaks.items()
+    )
     assert any(leaks.values()) and not re.search("Python|Arrow|Pandas|Cartesian", plan_of(result))
 
 

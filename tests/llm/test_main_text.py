@@ -28,7 +28,9 @@ def extracted(spark, pages):
 @pytest.mark.parametrize("seed", range(30))
 def test_tree_matching_is_as_large_as_the_recursive_definition(seed):
     draw = random.Random(seed)
-    a, b = ([(-1, ""), *((draw.randrange(n), draw.choice("xy")) for n in range(1, 16))] for _ in "ab")
+    a, b = (
+        [(-1, ""), *((draw.randrange(n), draw.choice("xy")) for n in range(1, 16))] for _ in "ab"
+    )
 
     def children(tree, node):
         return tuple(n for n, (parent, _) in enumerate(tree) if parent == node)
@@ -50,7 +52,10 @@ def test_tree_matching_is_as_large_as_the_recursive_definition(seed):
     ("markup", "text"),
     [
         ("just  text\n", "just text"),
-        ("<p>a&amp;lt;b &#233;&nbsp;&euro; 1 < 2<P>un<i>br</i>oken<br>line", "a&lt;b é € 1 < 2 unbroken line"),
+        (
+            "<p>a&amp;lt;b &#233;&nbsp;&euro; 1 < 2<P>un<i>br</i>oken<br>line",
+            "a&lt;b é € 1 < 2 unbroken line",
+        ),
         ('<title>t</title><script>"</p>"</script><p title="a>b">x<!-- <p>y -->z<style>', "xz"),
         ("<table><tr><td>a<td>b<tr><td>c</table><ul><li>d<li>e</ul></div></b>", "a b c d e"),
         ("<header><h1>Site</h1></header><nav>menu</nav><footer>legal</footer>", ""),
@@ -61,7 +66,10 @@ def test_tree_matching_is_as_large_as_the_recursive_definition(seed):
             "<form>e</form></article><section id=comments><article>a long comment</article>",
             "Title See this.",
         ),
-        ("<div><p>short</p></div><div><p>the long body</p><p>goes on</p></div>", "the long body goes on"),
+        (
+            "<div><p>short</p></div><div><p>the long body</p><p>goes on</p></div>",
+            "the long body goes on",
+        ),
         ("<div>" * 5_000 + "deep", "deep"),
     ],
     ids=range(9),
@@ -74,13 +82,14 @@ def test_templates_without_telling_markup_are_induced_per_host(spark):
     pages = []
     for host, size in (("big", 40), ("small", 2)):
         for n in range(size):
-            title, body = prose(5, f"{host} title {n}"), [prose(20, f"{host} {n} {k}") for k in "ab"]
+            title = prose(5, f"{host} title {n}")
+            body = [prose(20, f"{host} {n} {k}") for k in "ab"]
             extra = f"<div>{prose(9, 'optional')}</div>" if host == "big" and n % 4 == 0 else ""
             plea = f"<p>{prose(12, 'plea')}" if host == "big" else ""
             markup = (
                 f"{extra}<div>{prose(8, host)}</div><div><h1>{title}</h1><p>{body[0]}"
-                f"<div class=x{n}>{prose(15, f'rotating {n // 2 % 5}')}</div><p>{body[1]}{plea}</div>"
-                f"<div><p>{prose(300, 'legal')}</div>"
+                f"<div class=x{n}>{prose(15, f'rotating {n // 2 % 5}')}</div>"
+                f"<p>{body[1]}{plea}</div><div><p>{prose(300, 'legal')}</div>"
             )
             pages.append((f"https://{host}.example.org/{n}", markup, " ".join([title, *body])))
     assert all(alone(markup) != text for _, markup, text in pages)
@@ -92,7 +101,7 @@ def test_copies_of_an_article_are_not_taken_for_template(spark):
     for n in range(12):
         for host, ending in (("exact", ""), ("near", f" Edit {n}.")):
             parts = [prose(30, 1), prose(30, 2), prose(9, 3) + ending]
-            markup = f"<div>{prose(6, n)}</div><article><h1>Same</h1><p>{'<p>'.join(parts)}</article>"
+            markup = f"<div>{prose(6, n)}</div><article><h1>Same</h1><p>{'<p>'.join(parts)}"
             pages.append((f"http://{host}.example.org/{n}", markup, " ".join(["Same", *parts])))
     assert extracted(spark, pages) == [text for *_, text in pages]
 
@@ -119,5 +128,7 @@ def test_odd_rows_and_no_rows(spark):
         (5, "http://c/", "".join(f"<div>{line}</div>" for line in long), " ".join(long)),
     ]
     pages = with_clashing_columns(spark.createDataFrame(rows, f"{SCHEMA}, text string"))
-    assert bag(main_text.extract_main_text(pages)) == bag((n, url, text) for n, url, _, text in rows)
+    assert bag(main_text.extract_main_text(pages)) == bag(
+        (n, url, text) for n, url, _, text in rows
+    )
     assert main_text.extract_main_text(pages.limit(0)).collect() == []

@@ -20,7 +20,9 @@ def padded_size(histogram, lengths):
 @pytest.mark.parametrize("seed", range(40))
 def test_no_other_bucket_lengths_pad_less(seed):
     draw = random.Random(seed)
-    histogram = {n: draw.choice([1, 2, 9, 10**12]) for n in draw.sample(range(1, 60), 1 + seed % 13)}
+    histogram = {
+        n: draw.choice([1, 2, 9, 10**12]) for n in draw.sample(range(1, 60), 1 + seed % 13)
+    }
     buckets = min(1 + seed % 5, len(histogram))
     chosen = optimal_bucket_lengths(histogram, 1 + seed % 5)
     options = ([*some, max(histogram)] for some in combinations(histogram, buckets - 1))

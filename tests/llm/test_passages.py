@@ -46,7 +46,15 @@ def test_the_fenwick_tree_finds_the_chains_of_the_quadratic_programme(seed):
 
 def test_exact_fuzzy_moved_and_short_passages(spark):
     shared, other = prose(200, "shared").split(), prose(60, "other")
-    edited = [*shared[:30], "changed", *shared[31:70], *shared[73:110], "two", "more", *shared[110:]]
+    edited = [
+        *shared[:30],
+        "changed",
+        *shared[31:70],
+        *shared[73:110],
+        "two",
+        "more",
+        *shared[110:],
+    ]
     edited[150] = "again"
     own = [prose(25, n) for n in range(14)]
     texts = [
@@ -83,7 +91,9 @@ def test_a_passage_is_found_although_fragments_of_it_came_first(spark):
 def test_a_passage_in_a_third_of_the_documents_without_broadcasts(spark, session_conf):
     session_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     passage = prose(51, "hot")
-    texts = [f"{prose(30, n)} u{n} {passage * (n % 3 == 0)} v{n} {prose(9, -n)}" for n in range(900)]
+    texts = [
+        f"{prose(30, n)} u{n} {passage * (n % 3 == 0)} v{n} {prose(9, -n)}" for n in range(900)
+    ]
     removed = [row.n_removed_words for row in report(spark, texts)]
     assert removed == [51 * (n > 0 and n % 3 == 0) for n in range(900)]
 
@@ -101,7 +111,12 @@ def test_the_job_leaves_no_long_repeat_in_the_sample_and_spares_the_rest(spark,
 
 def test_odd_rows_and_no_rows(spark, odd_docs, no_docs):
     long, nameless = ODD_ROWS[11][1], ODD_ROWS[8][1]
-    rows = [*ODD_ROWS, (8, long[-2_000:].partition(" ")[2]), *[(9, f"{nameless} né")] * 2, (10, nameless)]
+    rows = [
+        *ODD_ROWS,
+        (8, long[-2_000:].partition(" ")[2]),
+        *[(9, f"{nameless} né")] * 2,
+        (10, nameless),
+    ]
     docs = documents(spark, rows).withColumns({"n_chars": F.lit(-1), "row": F.lit("kept")})
     shortened = long.removesuffix(rows[-4][1])
     assert bag(cut_repeated_passages(docs)) == bag(

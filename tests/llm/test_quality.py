@@ -19,7 +19,9 @@ def plain_counts(doc_id, text):
     lines = [line for line in text.split("\n") if re.search(word, line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeats = len({at + k for at, window in enumerate(windows) if seen[window] > 1 for k in range(3)})
+    repeats = len(
+        {at + k for at, window in enumerate(windows) if seen[window] > 1 for k in range(3)}
+    )
     symbols, copies = sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines))
     failed = len(words) < 50 or 2 * repeats > len(words)
     return doc_id, len(words), len("".join(words)), symbols, copies, repeats, failed
@@ -46,7 +48,8 @@ def test_a_rule_that_objects_at_random_rejects_nothing(spark):
 def test_the_job_counts_the_sample_and_agrees_with_its_labels(spark, larger_dir):
     result = jobs.quality_verdicts(spark, larger_dir)
     assert result.columns == [*BASE, "kept", "p_good", "objections"]
-    rows, labels = result.collect(), {r["doc_id"]: r["quality"] for r in sample(larger_dir, "labels")}
+    rows = result.collect()
+    labels = {r["doc_id"]: r["quality"] for r in sample(larger_dir, "labels")}
     assert bag(row[:7] for row in rows) == bag(
         plain_counts(row["doc_id"], row["text"]) for row in sample(larger_dir, "documents")
     )
@@ -59,7 +62,9 @@ def test_odd_rows_and_no_rows(spark, odd_docs, no_docs):
     assert bag(judge_quality(odd_docs).select(BASE)) == bag(plain_counts(*row) for row in ODD_ROWS)
     assert judge_quality(no_docs).collect() == []
     half = f"{prose(20, 1)} {prose(40, 2)} {prose(20, 1)}"
-    rows = list(enumerate(["a a a", "a a a a", "x\r\nx\nx\n \n \nx\xa0y <|>", "ab c d a bc d", half]))
+    rows = list(
+        enumerate(["a a a", "a a a a", "x\r\nx\nx\n \n \nx\xa0y <|>", "ab c d a bc d", half])
+    )
     docs = documents(spark, rows)
     assert bag(judge_quality(docs).select(BASE)) == bag(plain_counts(*row) for row in rows)
     assert not re.search("Python|Arrow|Pandas|Exchange", plan_of(text_statistics(docs)))

@@ -58,12 +58,16 @@ def test_stems_are_learned_but_not_the_rare_words_of_copied_texts(spark):
     assert bag(drop_toxic(unseen, model).select("doc_id")) == [(2,)]
 
 
-def test_the_job_is_right_on_held_out_rows_and_never_reads_their_labels(spark, larger_dir, tmp_path):
+def test_the_job_is_right_on_held_out_rows_and_never_reads_their_labels(
+    spark, larger_dir, tmp_path
+):
     result = jobs.toxicity_scores(spark, larger_dir)
     assert result.columns == ["doc_id", "held_out", "score", "predicted", "n_clauses"]
     rows, truth = result.collect(), {r["doc_id"]: r["toxic"] for r in sample(larger_dir, "labels")}
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
-    pairs = [(row.predicted, truth[row.doc_id]) for row in rows if row.held_out and row.doc_id in truth]
+    pairs = [
+        (row.predicted, truth[row.doc_id]) for row in rows if row.held_out and row.doc_id in truth
+    ]
     assert 2 * pairs.count((1, 1)) / sum(map(sum, pairs)) >= 0.85
 
     (tmp_path / "documents.parquet").symlink_to(f"{larger_dir}/documents.parquet")
@@ -79,5 +83,7 @@ def test_odd_rows_and_no_rows(spark, odd_docs, no_docs):
     scores = score_toxicity(odd_docs, model).collect()
     assert bag((r.doc_id, 0 < r.score < 0.5) for r in scores) == bag((n, True) for n, _ in ODD_ROWS)
     assert bag(drop_toxic(odd_docs, model)) == bag(odd_docs)
-    assert fit_toxicity(no_docs, labels) == fit_toxicity(odd_docs, labels.limit(0)) == ToxicityModel()
+    assert fit_toxicity(no_docs, labels) == fit_toxicity(
+        odd_docs, labels.limit(0)
+    ) == ToxicityModel()
     assert score_toxicity(no_docs, model).collect() == []

@@ -23,7 +23,8 @@ def test_the_job_gives_the_rows_of_its_sql(spark, tmp_path):
     borderline = [(100 + n, None, "é" * 499 + "ab"[: 1 + n % 2]) for n in range(4)]
     rows = [*PAGES, *borderline, (200, "u", None), (201, "u", None)]
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/pages.parquet")
-    expected = duckdb.read_parquet(f"{tmp_path}/pages.parquet/*.parquet").query("pages", ARCHIVE_RECORDS)
+    table = duckdb.read_parquet(f"{tmp_path}/pages.parquet/*.parquet")
+    expected = table.query("pages", ARCHIVE_RECORDS)
     result = jobs.warc_archives(spark, str(tmp_path))
     assert result.columns == [*expected.columns, "file"]
     assert bag(result.drop("file")) == bag(expected.fetchall())
@@ -69,7 +70,8 @@ def test_odd_rows_and_no_rows(spark, tmp_path):
     pages = with_clashing_columns(spark.createDataFrame(rows, SCHEMA))
     write_warc(pages, str(tmp_path / "odd"), NOON, file_bytes=100)
     stored = read_warc(spark, str(tmp_path / "odd")).collect()
-    assert bag((r.page_id, r.url, r.refers_to, r.payload and r.payload.decode()) for r in stored) == bag(
+    found = ((r.page_id, r.url, r.refers_to, r.payload and r.payload.decode()) for r in stored)
+    assert bag(found) == bag(
         [
             (1, "http://a/%C3%A4%20b%0D%0AWARC-Type:%20made-up", 2, None),
             *[(2, "http://b/", None, framed)] * 2,
