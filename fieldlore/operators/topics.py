@@ -1,67 +1,89 @@
-"""Cluster datasets into subject areas by the words of their names, fields and definitions."""
+"""Cluster datasets into subject areas by the words of their names, fields and definitions.
 
-from math import isqrt, log
+Every word counts. Words are hashed into a fixed number of slots, so the model's size does not
+depend on the vocabulary, and common words are weighed down by their frequency instead of dropped.
+"""
+
+from functools import partial
+from math import isqrt
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fieldlore.functions import rules
 from fieldlore.operators.frames import count_by, fill_blanks
 from fieldlore.operators.joins import lookup
 from fieldlore.operators.learning import dataset_departments, dataset_words
-from fieldlore.scratch import materialize, snapshot
+from fieldlore.scratch import materialize, measured, scratch_path, snapshot
 from fieldlore.session import side_by_side
 
-# The size of the model, which holds a weight for each word of its vocabulary in each topic.
-VOCABULARY_SIZE = 20_000
-MOST_TOPICS = 40
+SLOTS = 1 << 15
+# K-means can settle on a poor grouping, so it starts several times and the tightest result wins.
+STARTS = 4
 LABEL_WORDS = 5
 NO_TOPIC = -1
 
 
-def _assign_topics(uses: DataFrame, datasets: int, topics: int) -> DataFrame | None:
-    """``datasetid``, ``topic_id`` and ``topic_label``, or None if the words tell nothing apart."""
-    is_telling = F.col("datasets").between(2, max(10, datasets // 8))
-    telling = count_by(uses, ["word"], "datasets").where(is_telling)
-    commonest = telling.orderBy(F.desc("datasets"), "word").limit(VOCABULARY_SIZE)
-    rarity = {row.word: log(1 + datasets / row.datasets) for row in commonest.collect()}
-    if len(rarity) < 2:
-        return None
+def _vectors(weights: DataFrame) -> tuple[DataFrame, int]:
+    """Each dataset's weights as a sparse vector of ``SLOTS`` sums, and the number of datasets.
 
-    # Only words of the vocabulary are gathered, which bounds each dataset's list.
-    bags = (
-        lookup(uses, commonest, "word", "left_semi")
+    The table is written in the form in which Spark stores vectors, which spares a Python step.
+    """
+    slot = F.pmod(F.hash("word"), F.lit(SLOTS)).alias("slot")
+    stored = (
+        weights.groupBy("datasetid", slot)
+        .agg(F.expr("double(sum(weight)) AS weight"))
         .groupBy("datasetid")
-        .agg(F.expr("flatten(collect_list(array_repeat(word, bit_count(sources)))) AS words"))
-    )
-    vocabulary, weights = list(rarity), list(rarity.values())
-    weigh = PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts"),
-            ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features"),
-        ]
+        .agg(F.expr("sort_array(collect_list(struct(slot, weight))) AS filled"))
+        .selectExpr(
+            "datasetid",
+            f"struct(0Y AS type, {SLOTS} AS size, filled.slot AS indices, filled.weight AS values)"
+            " AS features",
+        )
+        .sortWithinPartitions("datasetid")
     )
-    weighted = weigh.transform(bags).select("datasetid", "features")
-    vectors = materialize(weighted.sortWithinPartitions("datasetid"))
+    path = scratch_path(weights.sparkSession)
+    count = measured(stored, lambda rows: rows.write.parquet(path))["rows"]
+    schema = StructType().add("datasetid", "string").add("features", VectorUDT())
+    return weights.sparkSession.read.schema(schema).parquet(path), count
 
-    means = KMeans(k=topics, distanceMeasure="cosine", predictionCol="topic_id", maxIter=12, seed=1)
-    model = means.fit(vectors)
-    labels = []
-    for centre in model.clusterCenters():
-        strongest = (-centre).argsort(kind="stable")[:LABEL_WORDS]
-        labels.append(", ".join(vocabulary[n] for n in strongest if centre[n] > 0))
-    label = F.get(F.lit(labels), "topic_id").alias("topic_label")
-    return model.transform(vectors).select("datasetid", "topic_id", label)
+
+def _assign_topics(weights: DataFrame, topics: int) -> DataFrame:
+    """The ``topic_id`` of every dataset that has a word."""
+    vectors, count = _vectors(weights)
+    if min(count, topics) < 2:
+        return vectors.selectExpr("datasetid", "0 AS topic_id")
+    options = {"k": topics, "distanceMeasure": "cosine", "predictionCol": "topic_id", "maxIter": 12}
+    starts = [partial(KMeans(seed=seed, **options).fit, vectors) for seed in range(STARTS)]
+    models = side_by_side(weights.sparkSession, *starts)
+    tightest = min(models, key=lambda model: round(model.summary.trainingCost, 6))
+    return materialize(tightest.transform(vectors).drop("features"))
+
+
+def _labels(weights: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Each topic's heaviest words. Every task passes on only its own few heaviest."""
+    heaviest_first = Window.partitionBy("topic_id").orderBy(F.desc("weight"), "word")
+    listed = F.expr("sort_array(collect_list(struct(place, word))).word")
+    return (
+        lookup(weights, assigned, "datasetid")
+        .groupBy("topic_id", "word")
+        .agg(F.expr("sum(weight) AS weight"))
+        .withColumn("place", F.row_number().over(heaviest_first))
+        .where(F.col("place") <= LABEL_WORDS)
+        .groupBy("topic_id")
+        .agg(F.array_join(listed, ", ").alias("topic_label"))
+    )
 
 
 def dataset_topics(master: DataFrame, topics: int | None = None) -> DataFrame:
     """Each dataset's subject area, with its department and how much of it is undocumented.
 
     Datasets are clustered by the cosine of their rarity-weighted words, and a topic is labelled
-    with its strongest words. A dataset that has only commonplace words gets ``NO_TOPIC``.
+    with its strongest words. Only a dataset without any word gets ``NO_TOPIC``. By default the
+    number of topics grows with the logarithm of a large catalog's size.
     """
     described = (
         master.where(rules.names_a_dataset())
@@ -73,17 +95,18 @@ def dataset_topics(master: DataFrame, topics: int | None = None) -> DataFrame:
         )
         .join(dataset_departments(master), "datasetid")
     )
-    long_words = dataset_words(master).where("length(word) > 2")
     datasets, uses = side_by_side(
         master.sparkSession,
         lambda: snapshot(described),
-        lambda: materialize(long_words),
+        lambda: materialize(dataset_words(master)),
     )
-    topics = topics or min(MOST_TOPICS, max(2, isqrt(datasets.count)))
-    assigned = _assign_topics(uses, datasets.count, topics)
-    if assigned is None:
-        labelled = datasets.rows.selectExpr("*", f"{NO_TOPIC} AS topic_id", "'' AS topic_label")
-    else:
-        labelled = datasets.rows.join(assigned, "datasetid", "left").na.fill({"topic_id": NO_TOPIC})
+    # Whole thousandths, so that sums do not depend on row order; rounded up, so that none is 0.
+    weight = f"ceil(1000 * bit_count(sources) * ln({datasets.count + 1} / holders)) AS weight"
+    counted = lookup(uses, count_by(uses, ["word"], "holders"), "word")
+    weights = materialize(counted.selectExpr("datasetid", "word", weight))
+    usual = min(isqrt(datasets.count), 3 * datasets.count.bit_length())
+    assigned = _assign_topics(weights, topics or usual)
+    labelled = lookup(assigned, _labels(weights, assigned), "topic_id")
     subject = ("datasetid", "dataset_name", "department", "topic_id", "topic_label")
-    return fill_blanks(labelled, *subject, "field_count", "undocumented_fields")
+    rows = datasets.rows.join(labelled, "datasetid", "left").na.fill({"topic_id": NO_TOPIC})
+    return fill_blanks(rows, *subject, "field_count", "undocumented_fields")
