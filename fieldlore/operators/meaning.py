@@ -1,133 +1,175 @@
 """Match fields to glossary terms by the words of their names and definitions.
 
-A field is compared with a term on two *channels*: its name with the term and each of its
-spellings, and its definition with the term's. Each comparison is a cosine over words weighted by
-their rarity. The last word of a name, its *head*, tells what kind of thing it is: "ward notes"
-are notes, not a ward. So a name only matches a spelling that has its head.
+Words are weighted by their rarity, and either of two kinds of evidence can carry a match alone:
 
-Fields with the same name and definition are one *text*, which is compared once.
+* the field's name is like the term or one of its spellings;
+* its definition is like the term's, or names the term as its subject.
+
+The last word of a name, its *head*, tells what kind of thing it is: "ward notes" are notes, not a
+ward. A head that is foreign to the term weakens the evidence but does not rule the term out.
+
+Fields with the same name and definition are one *text*, which is compared once, and only with the
+terms whose rarest words it shares. No other term can reach the threshold.
 """
 
-from pyspark.sql import DataFrame
+from math import sqrt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldlore.functions.text import normalize_key, words
 from fieldlore.operators import lookups as lists
-from fieldlore.operators.frames import count_by, union_all
-from fieldlore.operators.joins import lookup
-from fieldlore.operators.master import master_scope
+from fieldlore.operators.frames import count_by, fill_blanks, union_all
+from fieldlore.operators.joins import lookup, tiled_join
 from fieldlore.scratch import materialize, snapshot
-from fieldlore.session import side_by_side
-
-NAME, DEFINITION = 0, 1
-# A word in the definitions of so many terms is a stop word: it says nothing about any of them.
-STOP_WORD_TERMS = 4
-# In a definition, the term's own words count so many times as much as the others.
-TERM_STRESS = 4
-# A name alone is weaker evidence than a name that a definition confirms.
-NAME_ONLY_DISCOUNT = 0.85
-
-# A remark in brackets or quotes, such as a unit, is not part of what a name means.
-_REMARK = r'\([^()]*\)|"[^"]*"'
-_TEXT = ["field_name", "field_definition"]
-_WORD = ["channel", "word"]
-_PROFILE = ["term", "phrase", "channel"]
 
+# What a perfect name alone, and a perfect definition alone, give as a score.
+NAME_TRUST, DEFINITION_TRUST = 0.85, 0.75
+# The share of evidence that remains with a foreign head, and with other foreign words in the name.
+FOREIGN_HEAD, FOREIGN_MODIFIER = 0.4, 0.55
 
-def _with_words(df: DataFrame, name: str, definition: str) -> DataFrame:
-    """Add the distinct words of both ``channels``, and the name's ``head``."""
-    split = df.withColumn("_name", words(F.regexp_replace(name, _REMARK, " ")))
-    channels = F.array(F.array_distinct("_name"), F.array_distinct(words(definition)))
-    head = F.try_element_at("_name", F.lit(-1))
-    return split.withColumns({"channels": channels, "head": head}).drop("_name")
+_TEXT = ["field_name", "field_definition"]
+_WORD = ["in_name", "word"]
+_PHRASE = ["term", "kind", "phrase"]
 
 
-def _channel_words(df: DataFrame, *keys: str) -> DataFrame:
-    channels = df.select(*keys, F.posexplode("channels").alias("channel", "words"))
-    return channels.select(*keys, "channel", F.explode("words").alias("word"))
+def _term_words(terms: DataFrame, spellings: DataFrame) -> DataFrame:
+    """The distinct words of each phrase that describes a term, and where fields may have them."""
+    kinds = "stack(3, 'name', term, 'subject', term, 'definition', term_definition)"
+    phrases = terms.selectExpr("term", f"{kinds} AS (kind, phrase)").union(
+        spellings.selectExpr("term", "'name'", "field_name")
+    )
+    return phrases.distinct().select(
+        *_PHRASE,
+        F.expr("kind = 'name' AS in_name"),
+        F.explode(F.array_distinct(words("phrase"))).alias("word"),
+    )
 
 
-def _term_words(terms: DataFrame, spellings: DataFrame) -> DataFrame:
-    """``term``, ``phrase``, ``channel``, ``word`` and ``stress`` for all that describes a term."""
-    phrases = union_all(
-        [
-            spellings.selectExpr("term", "field_name AS phrase"),
-            terms.selectExpr("term", "term AS phrase"),
-        ]
+def _text_words(texts: DataFrame) -> DataFrame:
+    parts = texts.selectExpr(
+        "text_no", "stack(2, true, field_name, false, field_definition) AS (in_name, phrase)"
     )
-    names = (
-        phrases.distinct()
-        .withColumn("word", F.explode(F.array_distinct(words("phrase"))))
-        .selectExpr("*", f"{NAME} AS channel", "1 AS stress")
+    word = F.explode(F.array_distinct(words("phrase"))).alias("word")
+    return parts.select("text_no", "in_name", word)
+
+
+def _rarest_words(term_words: DataFrame, min_score: float) -> DataFrame:
+    """Each phrase's heaviest words, until the rest could not lift a text to ``min_score``.
+
+    A word that many terms or fields share is light, so it is left out and joins nothing.
+    """
+    phrase, mass = Window.partitionBy(*_PHRASE), F.expr("sum(weight * weight)")
+    with_lighter = mass.over(phrase.orderBy("weight", "word")) / mass.over(phrase)
+    needed = (1 - sqrt(1 - min_score)) / max(NAME_TRUST, DEFINITION_TRUST)
+    rarest = term_words.withColumn("share", with_lighter).where(F.col("share") >= needed)
+    return rarest.select("term", *_WORD).distinct()
+
+
+def _weights(condition: str) -> Column:
+    """Aggregate: a map from word to weight over the rows that meet the condition."""
+    entries = f"collect_list(if({condition}, struct(word, weight), NULL))"
+    return F.map_from_entries(F.sort_array(F.expr(entries)))
+
+
+def _mass(vector: Column, within: Column | None = None) -> Column:
+    """The sum of a map's squared weights, or of those whose word is also ``within`` another."""
+    if within is not None:
+        vector = F.map_filter(vector, lambda word, _: F.map_contains_key(within, word))
+    return F.aggregate(F.map_values(vector), F.lit(0.0), lambda total, weight: total + weight**2)
+
+
+def _likeness(phrase: Column, text: Column) -> Column:
+    """The squared cosine of two maps that weigh their common words alike."""
+    return F.zeroifnull(F.try_divide(_mass(phrase, text) ** 2, _mass(phrase) * _mass(text)))
+
+
+def _name_evidence() -> Column:
+    def against(spelling: Column) -> Column:
+        has_head = F.map_contains_key(spelling, F.col("head"))
+        return _likeness(spelling, F.col("name")) * F.when(has_head, 1.0).otherwise(FOREIGN_HEAD)
+
+    return F.zeroifnull(F.array_max(F.transform("names", against)))
+
+
+def _definition_evidence() -> Column:
+    """A definition names the term as its subject if it has the term's words, and none is rarer.
+
+    If it also repeats words of the field's name that are foreign to the term, it is about those,
+    unless they only qualify the head and the term is named in other words than the name's.
+    """
+    text, subject = F.col("definition"), F.col("subject")
+    named = F.try_divide(
+        _mass(subject, text), F.greatest(_mass(subject), F.array_max(F.map_values(text)) ** 2)
     )
-    described = _channel_words(_with_words(terms, "term", "term_definition"), "term")
-    shared = count_by(described.where(f"channel = {DEFINITION}"), ["word"], "terms")
-    definitions = (
-        lookup(described, shared, "word")
-        .where(f"channel = {NAME} OR terms < {STOP_WORD_TERMS}")
-        .groupBy("term", "word")
-        .agg(F.expr(f"max(if(channel = {NAME}, {TERM_STRESS}, 1)) AS stress"))
-        .selectExpr("*", f"{DEFINITION} AS channel", "term AS phrase")
+    foreign = F.array_except(F.map_keys("name"), F.flatten(F.transform("names", F.map_keys)))
+    repeated = F.array_intersect(foreign, F.map_keys(text))
+    own_words = F.array_except(F.map_keys(text), F.map_keys("name"))
+    is_confirmed = F.arrays_overlap(own_words, F.map_keys(subject))
+    focus = (
+        F.when(F.array_contains(repeated, F.col("head")), FOREIGN_HEAD)
+        .when((F.size(repeated) > 0) & ~is_confirmed, FOREIGN_MODIFIER)
+        .otherwise(1.0)
     )
-    return union_all([names, definitions])
+    return F.greatest(_likeness(F.col("term_definition"), text), named * focus)
 
 
-def _similarities(texts: DataFrame, term_words: DataFrame, text_count: int) -> DataFrame:
-    """The best cosine on each channel, for every text and each term that has its head."""
-    uses = materialize(count_by(_channel_words(texts), _WORD, "uses"))
-    rarity = F.log(1 + text_count / (F.zeroifnull("uses") + 1))
-    length = F.expr("sqrt(sum(weight * weight)) AS length")
+def _best_terms(texts: DataFrame, count: int, glossary: DataFrame, min_score: float) -> DataFrame:
+    text_words = _text_words(texts)
+    holders = count_by(union_all([text_words, glossary]), _WORD, "holders")
+    rarity = materialize(holders.selectExpr(*_WORD, f"ln(1 + {count} / holders) AS weight"))
+    text_words = materialize(lookup(text_words, rarity, _WORD))
+    term_words = materialize(lookup(glossary, rarity, _WORD))
 
-    terms = lookup(term_words, uses, _WORD).withColumn("weight", F.col("stress") * rarity)
-    units = lookup(terms, terms.groupBy(*_PROFILE).agg(length), _PROFILE).selectExpr(
-        *_PROFILE, "word", "weight / length AS unit"
+    sharing = tiled_join(text_words.drop("weight"), _rarest_words(term_words, min_score), _WORD)
+    text_vectors = text_words.groupBy("text_no").agg(
+        _weights("in_name").alias("name"), _weights("NOT in_name").alias("definition")
     )
-    heads = term_words.where(f"channel = {NAME}").selectExpr("word AS head")
-    candidates = _channel_words(lookup(texts, heads, "head", "left_semi"), "text_no", "head")
-    vectors = lookup(candidates, uses, _WORD).withColumn("weight", rarity)
-    products = (
-        lookup(vectors, materialize(units), _WORD, "inner")
-        .groupBy("text_no", *_PROFILE)
-        .agg(F.expr("sum(weight * unit) AS product"), F.expr("bool_or(word = head) AS has_head"))
-        .where(f"has_head OR channel = {DEFINITION}")
+    term_vectors = (
+        term_words.groupBy(*_PHRASE)
+        .agg(_weights("true").alias("vector"))
+        .groupBy("term")
+        .agg(
+            F.expr("collect_list(vector) FILTER (WHERE kind = 'name') AS names"),
+            F.expr("first(vector) FILTER (WHERE kind = 'subject') AS subject"),
+            F.expr("first(vector) FILTER (WHERE kind = 'definition') AS term_definition"),
+        )
+    )
+    pairs = sharing.select("text_no", "term").distinct().join(text_vectors, "text_no")
+    evidence = {
+        "name_similarity": _name_evidence(),
+        "definition_similarity": _definition_evidence(),
+    }
+    name, definition = map(F.col, evidence)
+    doubt = (1 - NAME_TRUST * name) * (1 - DEFINITION_TRUST * definition)
+    return (
+        lookup(pairs.join(texts, "text_no"), term_vectors, "term")
+        .withColumns({name: F.bround(value, 6) for name, value in evidence.items()})
+        .withColumn("score", F.bround(1 - doubt, 6))
+        .groupBy(*_TEXT)
+        .agg(F.max(F.struct("score", "term", *evidence)).alias("best"))
+        .where(F.col("best.score") >= min_score)
+        .select(*_TEXT, *[f"best.{name}" for name in ("term", "score", *evidence)])
     )
-    best = [
-        F.expr(f"bround(max(if(channel = {channel}, product / length, 0)), 6) AS {name}")
-        for channel, name in ((NAME, "name_similarity"), (DEFINITION, "definition_similarity"))
-    ]
-    lengths = vectors.groupBy("text_no", "channel").agg(length)
-    cosines = products.join(lengths, ["text_no", "channel"]).groupBy("text_no", "term").agg(*best)
-    return cosines.where("name_similarity > 0")
 
 
 def glossary_matches(master: DataFrame, lookups: DataFrame, min_score: float) -> DataFrame:
-    """The likeliest term for each public field whose name is no term's spelling in any case.
+    """The likeliest term for each field whose name is no term's spelling in any case.
 
-    ``score`` is the mean of ``name_similarity`` and ``definition_similarity``. A field without a
-    definition is judged by its name.
+    ``name_similarity`` and ``definition_similarity`` are the two kinds of evidence, from 0 to 1.
+    ``score`` takes them as independent chances that the field means the term.
     """
     terms = lists.term_definitions(lookups).where("term != ''")
     spellings = lists.term_spellings(lookups, terms)
-    fields, name = master_scope(master, "public"), normalize_key("field_name").alias("name")
+    fields = fill_blanks(master, "columnid", "datasetid", *_TEXT)
+    name = normalize_key("field_name").alias("name")
     distinct = fields.select(*_TEXT).distinct().select("*", name)
-    unlisted = lookup(distinct, spellings.select(name), "name", "left_anti")
-    numbered = unlisted.select(*_TEXT, F.monotonically_increasing_id().alias("text_no"))
-    texts, term_words = side_by_side(
-        master.sparkSession,
-        lambda: snapshot(_with_words(numbered, *_TEXT)),
-        lambda: materialize(_term_words(terms, spellings)),
-    )
-
-    score = f"""if(field_definition = '', {NAME_ONLY_DISCOUNT} * name_similarity,
-                   (name_similarity + definition_similarity) / 2)"""
-    match = F.struct("term", "score", "name_similarity", "definition_similarity")
-    matches = (
-        _similarities(texts.rows, term_words, texts.count)
-        .join(texts.rows, "text_no")
-        .withColumn("score", F.expr(score))
-        .where(F.col("score") >= min_score)
-        .groupBy(*_TEXT)
-        .agg(F.max_by(match, F.struct("score", "term")).alias("best"))
+    texts = snapshot(
+        lookup(distinct, spellings.select(name).where("name != ''"), "name", "left_anti").select(
+            *_TEXT,
+            F.try_element_at(words("field_name"), F.lit(-1)).alias("head"),
+            F.monotonically_increasing_id().alias("text_no"),
+        )
     )
-    matched = lookup(fields, matches, _TEXT, "inner")
-    return matched.select("columnid", "datasetid", "field_name", "best.*")
+    best = _best_terms(texts.rows, texts.count, _term_words(terms, spellings), min_score)
+    return lookup(fields, best, _TEXT, "inner").drop("field_definition")
