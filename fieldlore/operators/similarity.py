@@ -9,6 +9,7 @@ from fieldlore.operators.frames import count_by, union_all
 from fieldlore.operators.joins import lookup, tiled_join
 from fieldlore.operators.sequences import rank_within
 from fieldlore.scratch import materialize
+from fieldlore.session import side_by_side
 
 # Up to this many names in a group, measuring the distance to each is cheaper than signatures.
 FEW_NAMES = 16
@@ -50,9 +51,13 @@ def within_two_edits(left: DataFrame, right: DataFrame, few_names: int = FEW_NAM
         sized = lookup(names, sizes, "group", "inner").withColumn("n", F.length("name"))
         return sized.selectExpr("group", f"name AS {alias}", f"explode({signatures}) AS signature")
 
-    candidates = signed(left, "left_name", 2).join(
-        signed(right, "right_name", 0), ["group", "signature"]
+    # Long names with a common third share a signature, however many they are.
+    sides = side_by_side(
+        left.sparkSession,
+        lambda: materialize(signed(left, "left_name", 2)),
+        lambda: materialize(signed(right, "right_name", 0)),
     )
+    candidates = tiled_join(*sides, ["group", "signature"])
     distance = F.levenshtein("left_name", "right_name", 2)
     return (
         candidates.drop("signature")
