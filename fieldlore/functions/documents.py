@@ -1,11 +1,14 @@
 """Expressions over free-form JSON, held as ``VARIANT`` so that every value keeps its own type."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlore.functions import ColumnOrName
 
 _END = "end of document 5f0c"
+# Spark's parser reads any document up to this length, and longer ones unless a value is as long.
+ALWAYS_READABLE_CHARS = 20_000_000
+_LAST_KEY_WINS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def members(value: ColumnOrName, path: str = "$") -> Column:
@@ -29,13 +32,19 @@ def parse_object(text: ColumnOrName) -> Column:
 
     Spark's parsers stop after the first value and ignore the rest. Parsing the text as the first
     element of a list that must end in a known marker exposes trailing junk.
+
+    Of a repeated key the last value counts; Spark offers that only as a setting, which this turns
+    on for the session. A document that may have failed for its size alone raises an error.
     """
+    SparkSession.active().conf.set(_LAST_KEY_WINS, "true")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    size = F.length(text)
+    too_large = F.raise_error(F.format_string("JSON of %s characters is too large to parse", size))
     whole = F.transform(
         F.array(wrapped),
         lambda parsed: F.when(
             F.try_variant_get(parsed, "$[1]", "string") == _END,
             F.try_variant_get(parsed, "$[0]", "variant"),
-        ),
+        ).when(parsed.isNull() & (size > ALWAYS_READABLE_CHARS), too_large),
     )
     return F.when(F.rlike(text, F.lit(r"\A\s*\{")), F.get(whole, 0))
