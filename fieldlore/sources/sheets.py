@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldlore.functions.portal import has_extension
 from fieldlore.operators.frames import fill_blanks
+from fieldlore.operators.joins import lookup
 from fieldlore.schemas import SHEET_HEADERS, SUMMARY_SHEET
 from fieldlore.scratch import materialize
 from fieldlore.sources.workbooks import header_place, read_sheets, sheet_rows
@@ -39,7 +40,11 @@ def _as_files(downloads: DataFrame) -> DataFrame:
     return downloads.selectExpr("download_url AS file", "file_bytes AS content")
 
 
-def _parsed(chunks: DataFrame, headers: dict[str, list[str]]) -> ParsedWorkbooks:
+def _parsed(
+    chunks: DataFrame, headers: dict[str, list[str]], wanted: DataFrame | None
+) -> ParsedWorkbooks:
+    if wanted is not None:
+        chunks = lookup(chunks, wanted.selectExpr("download_url AS file"), "file", "left_semi")
     chunks = materialize(chunks)
     usable = chunks.where("error IS NULL")
     return ParsedWorkbooks(
@@ -51,24 +56,28 @@ def _parsed(chunks: DataFrame, headers: dict[str, list[str]]) -> ParsedWorkbooks
     )
 
 
-def read_template_sheet(downloads: DataFrame) -> ParsedWorkbooks:
-    """Field names and definitions from the downloaded ``.xlsx`` files that follow the template."""
+def read_template_sheet(downloads: DataFrame, wanted: DataFrame | None = None) -> ParsedWorkbooks:
+    """Field names and definitions from the downloaded ``.xlsx`` files that follow the template.
+
+    If only some files are ``wanted``, they are picked after unpacking, so no file is shuffled.
+    """
     workbooks = _as_files(downloads.where(has_extension("download_url", "xlsx")))
     chunks = read_sheets(workbooks, TEMPLATE_HEADER_ROW, only=TEMPLATE_SHEET)
     problem = F.when(
-        F.array_size(F.array_compact("header")) < TEMPLATE_MIN_HEADERS,
+        F.size("header") < TEMPLATE_MIN_HEADERS,
         f"fewer than {TEMPLATE_MIN_HEADERS} headers on row {TEMPLATE_HEADER_ROW}",
     )
     for (header,) in TEMPLATE_HEADERS.values():
         problem = problem.when(header_place(header).isNull(), f"no header {header}")
-    parsed = _parsed(chunks.withColumn("error", F.coalesce("error", problem)), TEMPLATE_HEADERS)
+    judged = chunks.withColumn("error", F.coalesce("error", problem))
+    parsed = _parsed(judged, TEMPLATE_HEADERS, wanted)
     return ParsedWorkbooks(
         fill_blanks(parsed.rows.drop("sheet_no")), parsed.accepted, parsed.rejects
     )
 
 
-def read_workbook_sheets(downloads: DataFrame) -> ParsedWorkbooks:
+def read_workbook_sheets(downloads: DataFrame, wanted: DataFrame | None = None) -> ParsedWorkbooks:
     """The rows of all dataset sheets in stewards' workbooks; empty cells are null."""
     chunks = read_sheets(_as_files(downloads), header_row=1, skip=SUMMARY_SHEET)
     problem = F.when(header_place(*UPLOAD_HEADERS["columnid"]).isNull(), "no columnid header")
-    return _parsed(chunks.withColumn("error", F.coalesce("error", problem)), UPLOAD_HEADERS)
+    return _parsed(chunks.withColumn("error", F.coalesce("error", problem)), UPLOAD_HEADERS, wanted)

@@ -5,6 +5,7 @@ Task code travels with the job, so executors need PyArrow but not this package.
 
 import os
 import sys
+import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -12,7 +13,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -54,6 +55,21 @@ def map_records(
     return df.mapInArrow(run, result)
 
 
+def paced(requests: Iterable, tasks: int, total_rate: float | None) -> Iterator:
+    """Let one of so many tasks make its share of ``total_rate`` requests a second, or any number.
+
+    The tasks start at staggered times, so that their first requests do not arrive at once.
+    """
+    if not total_rate:
+        yield from requests
+        return
+    due = time.monotonic() + TaskContext.get().partitionId() % tasks / total_rate
+    for request in requests:
+        time.sleep(max(0.0, due - time.monotonic()))
+        due = time.monotonic() + tasks / total_rate
+        yield request
+
+
 def task_folder(spark: SparkSession, folder: str) -> str:
     """The address under which tasks reach a folder.
 
@@ -64,7 +80,7 @@ def task_folder(spark: SparkSession, folder: str) -> str:
     address = Folder(spark, folder).uri
     if is_local(spark) or not address.startswith("file:") or str(folder).startswith("file:"):
         return address
-    named = (spark.conf.get(key, None) for key in ("spark.checkpoint.dir", "spark.sql.warehouse.dir"))
+    named = (spark.conf.get(f"spark.{key}.dir", None) for key in ("checkpoint", "sql.warehouse"))
     if any(f"{address}/".startswith(f"{Folder(spark, root).uri}/") for root in named if root):
         return address
     raise ValueError(f"{folder} is on this machine's disk; name a folder that executors share")
@@ -96,6 +112,12 @@ def put_file(folder: str, name: str, content: bytes) -> None:
         stream.write(content)
 
 
+def file_exists(folder: str, name: str) -> bool:
+    """Whether a task finds the file."""
+    files, path = locate(folder, name)
+    return files.get_file_info(path).is_file
+
+
 def open_file(folder: str, name: str) -> pa.NativeFile:
     """Stream from a file in a task."""
     files, path = locate(folder, name)

@@ -1,24 +1,35 @@
 """Tables of workbooks: read many files into rows, and write rows out as many files."""
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import batched, count, groupby
+from functools import partial
+from itertools import count, groupby, islice
 from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlore.operators.frames import spread
-from fieldlore.sources.folders import Folder
-from fieldlore.sources.tasks import Record, get_file, map_records, put_file, ship_with_tasks
-from fieldlore.sources.xlsx import pack, unpack
-
-CHUNK_ROWS = 1_000
+from fieldlore.sources.tasks import (
+    Record,
+    file_exists,
+    get_file,
+    map_records,
+    put_file,
+    ship_with_tasks,
+    task_folder,
+)
+from fieldlore.sources.xlsx import Row, pack, unpack
+
+CHUNK_CHARS = 200_000
+# A file with no more cell text than this is parsed only once.
+HELD_CHARS = 64 * CHUNK_CHARS
 SHEET_CHUNKS = """
-    file STRING, sheet_no INT, sheet_name STRING, chunk_no INT, header ARRAY<STRING>,
-    rows ARRAY<STRUCT<sheet_row: INT, cells: ARRAY<STRING>>>, error STRING
+    file STRING, sheet_no INT, sheet_name STRING, chunk_no INT, header MAP<INT, STRING>,
+    rows ARRAY<STRUCT<sheet_row: INT, cells: MAP<INT, STRING>>>, error STRING
 """
+_CELL_OVERHEAD = 50
 
 # The format's rules for sheet names, and its limit on a drop-down list that is spelled out.
 _SHEET_NAME = re.compile("(?!')[^\\\\/?*:\\[\\]\x00-\x1f\ufffe\uffff]{1,31}(?<!')")
@@ -26,48 +37,71 @@ _MAX_INLINE_LIST = 255
 _CHOICES_SHEET = "Choices"
 
 
+def _sheet_chunks(rows: Iterator[Row], header_row: int) -> Iterator[Record]:
+    header, numbers, chunk, size = {}, count(), [], 0
+    for number, cells in rows:
+        if number == header_row:
+            header = header or cells
+        elif number > header_row:
+            if size >= CHUNK_CHARS:
+                yield {"chunk_no": next(numbers), "header": header, "rows": chunk, "size": size}
+                chunk, size = [], 0
+            chunk.append((number, cells))
+            size += sum(map(len, cells.values())) + _CELL_OVERHEAD * len(cells)
+    yield {"chunk_no": next(numbers), "header": header, "rows": chunk, "size": size}
+
+
+def _all_or_nothing(parse: Callable[[], Iterator[Record]]) -> Iterator[Record]:
+    """A file's chunks if all of it can be read, else one error.
+
+    A fault may lie in the last byte. So a file too large to hold is first read only to check it.
+    """
+    held, size = [], 0
+    try:
+        for chunk in parse():
+            if (size := size + chunk.get("size", 0) + _CELL_OVERHEAD) <= HELD_CHARS:
+                held.append(chunk)
+    except Exception as error:
+        return iter([{"error": f"unreadable workbook: {type(error).__name__}: {error}"}])
+    return iter(held) if size <= HELD_CHARS else parse()
+
+
 def read_sheets(
     files: DataFrame, header_row: int, *, only: str | None = None, skip: str | None = None
 ) -> DataFrame:
     """Unpack workbooks, given as ``file`` (any key) and ``content``, into ``SHEET_CHUNKS``.
 
-    Every sheet gives at least one chunk, numbered from 0, with the cells of ``header_row`` and up
-    to ``CHUNK_ROWS`` of the non-empty rows below it. A file that cannot be read, or lacks the
-    sheet ``only``, gives one row with an ``error`` instead of failing the job.
+    Every sheet gives at least one chunk, numbered from 0, with the filled cells of ``header_row``
+    and of some rows below it. Memory does not grow with a sheet's height or width. A file that
+    cannot be read to its end, or lacks the sheet ``only``, gives nothing but a row with an
+    ``error``.
     """
 
     def wanted(sheet_name: str) -> bool:
         return sheet_name != skip and only in (None, sheet_name)
 
+    def parse(content: bytes | None) -> Iterator[Record]:
+        if not content:
+            yield {"error": "no content"}
+            return
+        place = None
+        for place, name, rows in islice(unpack(content, wanted), 1 if only else None):
+            for chunk in _sheet_chunks(rows, header_row):
+                yield chunk | {"sheet_no": place, "sheet_name": name}
+        if only and not place:
+            yield {"error": f"no sheet named {only}"}
+
     def chunks(records: Iterator[Record]) -> Iterator[Record]:
         for record in records:
-            file = {"file": record["file"], "chunk_no": 0}
-            if not record["content"]:
-                yield file | {"error": "no content"}
-                continue
-            try:
-                sheets = unpack(record["content"], wanted)
-            except MemoryError:
-                raise
-            except Exception as error:
-                yield file | {"error": f"unreadable workbook: {type(error).__name__}: {error}"}
-                continue
-            if only and not sheets:
-                yield file | {"error": f"no sheet named {only}"}
-            for place, name, rows in sheets[:1] if only else sheets:
-                header = next((cells for number, cells in rows if number == header_row), [])
-                sheet = file | {"sheet_no": place, "sheet_name": name, "header": header}
-                below = [row for row in rows if row[0] > header_row]
-                for chunk_no, chunk in enumerate(list(batched(below, CHUNK_ROWS)) or [()]):
-                    yield sheet | {"chunk_no": chunk_no, "rows": list(chunk)}
+            for chunk in _all_or_nothing(partial(parse, record["content"])):
+                yield {"file": record["file"], "chunk_no": 0} | chunk
 
     return map_records(files.select("file", "content"), chunks, SHEET_CHUNKS)
 
 
 def header_place(*spellings: str) -> Column:
     """On sheet chunks: the place, from 1, of the leftmost header so spelled, else null."""
-    places = [F.nullifzero(F.array_position("header", text)) for text in spellings]
-    return (F.least(*places) if len(places) > 1 else places[0]).cast("int")
+    return F.array_min(F.map_keys(F.map_filter("header", lambda _, text: text.isin(*spellings))))
 
 
 def sheet_rows(chunks: DataFrame, headers: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -132,7 +166,7 @@ def write_workbooks(rows: DataFrame, folder: str, layout: WorkbookLayout) -> Dat
     order. Returns ``owner``, ``path`` and ``sheets``, the data sheets' keys in order. The files
     are written when that result is computed, so store it once.
     """
-    target = Folder(rows.sparkSession, folder).uri
+    target = task_folder(rows.sparkSession, folder)
 
     def write(records: Iterator[Record]) -> Iterator[Record]:
         for (path, owner), in_file in groupby(records, itemgetter("path", "owner")):
@@ -151,7 +185,7 @@ def write_workbooks(rows: DataFrame, folder: str, layout: WorkbookLayout) -> Dat
 
 def open_files(paths: DataFrame, folder: str) -> DataFrame:
     """``file`` and ``content`` for each ``path`` below ``folder``, without listing the folder."""
-    source = Folder(paths.sparkSession, folder).uri
+    source = task_folder(paths.sparkSession, folder)
 
     def read(records: Iterator[Record]) -> Iterator[Record]:
         for record in records:
@@ -160,4 +194,14 @@ def open_files(paths: DataFrame, folder: str) -> DataFrame:
     return map_records(spread(paths.select("path"), "path"), read, "file STRING, content BINARY")
 
 
+def check_files(paths: DataFrame, folder: str) -> DataFrame:
+    """Tell for each ``path`` below ``folder`` whether its file ``is_there``."""
+    source = task_folder(paths.sparkSession, folder)
+
+    def check(records: Iterator[Record]) -> Iterator[Record]:
+        return (record | {"is_there": file_exists(source, record["path"])} for record in records)
+
+    return map_records(spread(paths, "path"), check, f"{paths.schema.toDDL()}, is_there BOOLEAN")
+
+
 ship_with_tasks(__name__)

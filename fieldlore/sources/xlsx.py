@@ -5,23 +5,27 @@ workbooks is Spark's work, in ``sources.workbooks`` and the operators.
 """
 
 import io
+import json
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import lru_cache
+from itertools import batched
 from string import ascii_uppercase
 from xml.etree.ElementTree import Element, fromstring, iterparse
 from xml.sax.saxutils import escape, quoteattr
 
 from fieldlore.sources.tasks import ship_with_tasks
 
-Cells = list[str | None]
+# A row's number, and its filled cells by column number. Both count from 1.
+Row = tuple[int, dict[int, str]]
 
-# A file that unpacks to more than this is treated as a zip bomb.
-MAX_UNPACKED_BYTES = 2 << 30
 MAX_COLUMNS = 16_384
 # Parsing a part whole is much faster than streaming it, but takes many times its size in memory.
 _SMALL_PART_BYTES = 4 << 20
+_STRINGS_PER_BLOCK = 128
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -49,10 +53,28 @@ def _items(book: zipfile.ZipFile, part: str, name: str) -> Iterator[tuple[Elemen
         yield from ((element, ns) for element in root.iter(ns + name))
         return
     with book.open(part) as stream:
-        for _, element in iterparse(stream):
-            if element.tag.endswith("}" + name):
+        ancestors, inside = [], 0
+        for event, element in iterparse(stream, ("start", "end")):
+            is_item = element.tag.rpartition("}")[2] == name
+            if event == "start":
+                ancestors.append(element)
+                inside += is_item
+                continue
+            ancestors.pop()
+            inside -= is_item
+            if is_item:
                 yield element, element.tag.removesuffix(name)
-                element.clear()
+            if ancestors and not inside:
+                ancestors[-1].remove(element)
+
+
+def _shared_strings(book: zipfile.ZipFile, part: str | None) -> Callable[[int], str]:
+    """Look up shared strings by number. They are held compressed, about as small as in the file."""
+    texts = (_text(item, ns) for item, ns in (_items(book, part, "si") if part else ()))
+    blocks = batched(texts, _STRINGS_PER_BLOCK)
+    packed = [zlib.compress(json.dumps(block).encode(), 1) for block in blocks]
+    unpacked = lru_cache(64)(lambda block: json.loads(zlib.decompress(packed[block])))
+    return lambda number: unpacked(number // _STRINGS_PER_BLOCK)[number % _STRINGS_PER_BLOCK]
 
 
 def _column_number(letters: str) -> int:
@@ -62,7 +84,7 @@ def _column_number(letters: str) -> int:
     return number
 
 
-def _rows(book: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[tuple[int, Cells]]:
+def _rows(book: zipfile.ZipFile, part: str, shared: Callable[[int], str]) -> Iterator[Row]:
     number = 0
     for row, ns in _items(book, part, "row"):
         number, column, found = int(row.get("r", number + 1)), 0, {}
@@ -71,34 +93,29 @@ def _rows(book: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[tuple
             inline = cell.find(ns + "is")
             value = cell.findtext(ns + "v") if inline is None else _text(inline, ns)
             if value and cell.get("t") == "s":
-                value = shared[int(value)]
+                value = shared(int(value))
             if value:
                 found[column] = value
         if found:
             if max(found) > MAX_COLUMNS or not 0 < number < 2**31:
                 raise ValueError(f"row {number} has a cell outside the sheet")
-            yield number, [found.get(place) for place in range(1, max(found) + 1)]
+            yield number, found
 
 
 def unpack(
     content: bytes, wanted: Callable[[str], bool]
-) -> list[tuple[int, str, list[tuple[int, Cells]]]]:
-    """The place, name and numbered non-empty rows of each wanted sheet; empty cells are None."""
+) -> Iterator[tuple[int, str, Iterator[Row]]]:
+    """The place, name and non-empty rows of each wanted sheet, parsed as they are asked for."""
     with zipfile.ZipFile(io.BytesIO(content)) as book:
-        if sum(entry.file_size for entry in book.infolist()) > MAX_UNPACKED_BYTES:
-            raise ValueError(f"unpacks to more than {MAX_UNPACKED_BYTES} bytes")
-        parts, shared = {}, []
+        parts, kinds = {}, {}
         for link, _ in _items(book, "xl/_rels/workbook.xml.rels", "Relationship"):
             part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
-            parts[link.get("Id")] = part
-            if link.get("Type", "").endswith("/sharedStrings"):
-                shared = [_text(item, ns) for item, ns in _items(book, part, "si")]
-        sheets = []
+            parts[link.get("Id")] = kinds[link.get("Type", "").rpartition("/")[2]] = part
+        shared = _shared_strings(book, kinds.get("sharedStrings"))
         for place, (sheet, _) in enumerate(_items(book, "xl/workbook.xml", "sheet"), 1):
             if wanted(name := sheet.attrib["name"]):
                 (link_id,) = (value for key, value in sheet.items() if key.endswith("}id"))
-                sheets.append((place, name, list(_rows(book, parts[link_id], shared))))
-        return sheets
+                yield place, name, _rows(book, parts[link_id], shared)
 
 
 def _row_xml(number: int, values: Sequence[str | int | None]) -> str:
