@@ -92,6 +92,7 @@ def _shared_options() -> argparse.ArgumentParser:
     add("--live", action="store_true", help="request documents and files from the services")
     add("--headers", type=Path, help="JSON file that maps each host name to its request headers")
     add("--connections", type=int, help="the most tasks that talk to a service at once")
+    add("--requests-per-second", type=float, help="the most requests of all tasks together")
     add("--buckets", type=int, help="store the master in so many buckets; 0 for none")
     add(
         "--max-deleted-share",
@@ -133,6 +134,7 @@ def run(spark: SparkSession, asked: argparse.Namespace) -> DataFrame:
         run_time=asked.run_time or datetime.now(UTC).replace(microsecond=0),
         transport=transport if asked.live else None,
         connections=asked.connections,
+        requests_per_second=asked.requests_per_second,
         buckets=asked.buckets,
         max_deleted_share=asked.max_deleted_share,
     )

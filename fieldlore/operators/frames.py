@@ -63,11 +63,6 @@ def populated_count(columns: Iterable[str]) -> Column:
     return F.expr(" + ".join(f"int({quoted(name)} IS NOT NULL)" for name in columns))
 
 
-def require_populated(df: DataFrame, columns: Iterable[str], at_least: int) -> DataFrame:
-    """Keep the rows in which at least so many of ``columns`` are not null."""
-    return df.where(populated_count(columns) >= at_least)
-
-
 def flatten_structs(df: DataFrame) -> DataFrame:
     """Turn nested structs into columns with dotted names; arrays and maps stay whole."""
 
@@ -95,6 +90,31 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def column_fill(df: DataFrame) -> DataFrame:
+    """Per ``column_name``: the rows, its values that are not blank, and the distinct ones of those.
+
+    ``char_count`` totals the code points of a string column. All columns are counted in one scan.
+    """
+    cells = []
+    for name, kind in df.dtypes:
+        column = F.col(quoted(name))
+        value = (F.unix_micros(column) if kind == "timestamp" else column).cast("string")
+        cells += [F.lit(name), F.lit(kind == "string"), F.nullif(value, F.lit(""))]
+    stacked = F.stack(F.lit(len(df.columns)), *cells).alias("column_name", "is_text", "value")
+    values = df.select(stacked).groupBy("column_name", "is_text", "value").count()
+    names = df.sparkSession.range(1).select(F.explode(F.lit(df.columns)).alias("column_name"))
+    return (
+        union_all([values, names])
+        .groupBy("column_name")
+        .agg(
+            F.expr("zeroifnull(sum(count)) AS row_count"),
+            F.expr("zeroifnull(sum(count) FILTER (WHERE value IS NOT NULL)) AS filled_count"),
+            F.expr("count(value) AS distinct_count"),
+            F.expr("zeroifnull(sum(count * length(value)) FILTER (WHERE is_text)) AS char_count"),
+        )
+    )
+
+
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
     """The number of rows per key, leaving out rows with a null in the key."""
     return df.dropna(subset=list(keys)).groupBy(*keys).agg(F.expr(f"count(1) AS {quoted(name)}"))

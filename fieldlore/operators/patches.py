@@ -91,20 +91,24 @@ def delete_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table.join(keys, keys.columns, "left_anti").selectExpr(*map(quoted, table.columns))
 
 
-def apply_changes(table: DataFrame, batches: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+def apply_changes(
+    table: DataFrame, batches: Sequence[DataFrame], keys: Sequence[str], insert: bool = True
+) -> DataFrame:
     """The table after several batches of changes, which all have the same columns.
 
-    Batches with the column ``DELETED`` hold whole rows: each key gets the rows of the last batch
-    that mentions it. Others are sparse patches with one row per key.
+    Batches with the column ``DELETED`` hold whole rows: each key, which must not be null, gets the
+    rows of the last batch that mentions it. Others are sparse patches with one row per key, merged
+    as by ``upsert``. Either way, a table that is bucketed by the key is not shuffled.
     """
     changes = union_patches(*batches, order="_batch")
     if DELETED not in changes.columns:
         (key,) = keys
-        return upsert(table, collapse_patches(changes, key, "_batch").drop("_batch"), key)
+        patch = collapse_patches(changes, key, "_batch") if len(batches) > 1 else changes
+        return upsert(table, patch.drop("_batch"), key, insert=insert)
     touched = changes.groupBy(*keys).agg(F.max("_batch").alias("_batch"))
     if len(batches) > 1:
         changes = lookup(changes, touched, [*keys, "_batch"], "left_semi")
-    rows = union_all([lookup(table, touched, keys, "left_anti"), changes.where(~F.col(DELETED))])
+    rows = union_all([delete_keys(table, touched.drop("_batch")), changes.where(~F.col(DELETED))])
     return rows.selectExpr(*map(quoted, table.columns))
 
 

@@ -7,7 +7,7 @@ from fieldlore.functions import rules
 from fieldlore.functions.documents import elements, members, parse_object, string_at
 from fieldlore.functions.portal import upload_url
 from fieldlore.functions.times import parse_time, utc_minute
-from fieldlore.operators.frames import populated_count, union_all
+from fieldlore.operators.frames import distinct_keys, populated_count, union_all
 from fieldlore.operators.joins import lookup
 
 # The cells in which a steward answers.
@@ -72,6 +72,21 @@ def flag_downloaded(files: DataFrame, downloads: DataFrame) -> DataFrame:
     )
 
 
+def landed_files(files: DataFrame, landed: DataFrame) -> DataFrame:
+    """Each listed file and name once: how often and when last it was listed, and what arrived."""
+    listings = files.groupBy("download_url", "file_id", "file_name").agg(
+        F.expr("count(1) AS times_listed"), F.expr("max(submitted_at) AS submitted_at")
+    )
+    digests = landed.selectExpr(
+        "download_url",
+        "bigint(length(file_bytes)) AS byte_count",
+        "sha2(file_bytes, 256) AS content_sha256",
+    )
+    return lookup(listings, digests, "download_url").selectExpr(
+        *listings.columns[1:], "byte_count IS NOT NULL AS downloaded", *digests.columns[1:]
+    )
+
+
 def distinct_uploads(files: DataFrame) -> DataFrame:
     """Each uploaded file once, with the latest time at which it was submitted."""
     return files.groupBy("download_url", "file_id").agg(F.expr("max(submitted_at) AS submitted_at"))
@@ -120,7 +135,9 @@ def route_submissions(rows: DataFrame, master: DataFrame) -> DataFrame:
         .when(rules.has_status(rules.SUBMITTED) & not_newer, "outdated")
         .otherwise("accepted")
     )
-    return lookup(rows, editable, "columnid").select(*rows.columns, route.alias("route"))
+    # Distinct ids have no hot key, so a plain join will do, and that keeps the master's buckets.
+    named = editable.join(distinct_keys(rows, "columnid"), "columnid", "left_semi")
+    return lookup(rows, named, "columnid").select(*rows.columns, route.alias("route"))
 
 
 def upload_receipts(

@@ -9,7 +9,7 @@ from fieldlore.functions.portal import has_extension
 from fieldlore.operators import attachments
 from fieldlore.operators.frames import distinct_keys, fill_blanks
 from fieldlore.operators.lookups import global_names
-from fieldlore.plans.workspace import Job, Workspace
+from fieldlore.plans.workspace import Downloads, Job, Workspace
 from fieldlore.schemas import ATTACHMENTS, MASTER
 from fieldlore.scratch import Snapshot, materialize, snapshot
 from fieldlore.session import side_by_side
@@ -20,7 +20,7 @@ from fieldlore.sources.sheets import ParsedWorkbooks, read_template_sheet
 def _read_workbooks(tables: Workspace, attached: DataFrame) -> ParsedWorkbooks:
     """The ``.xlsx`` files among the attachments, each fetched and unpacked once."""
     wanted = attached.where(has_extension("attachment_url", "xlsx"))
-    return read_template_sheet(tables.for_unpacking(tables.downloads(wanted, "attachment_url")))
+    return tables.downloads(wanted, "attachment_url").unpack(read_template_sheet)
 
 
 class AttachedDictionaries:
@@ -73,7 +73,8 @@ def read_dictionary_sheets(
 ) -> DataFrame:
     """The entries of all downloaded workbooks that follow the template; others are quarantined."""
     with Job("read_dictionary_sheets", spark, input_dir, settings) as job:
-        parsed = read_template_sheet(job.for_unpacking(job["downloaded_files"]))
+        recorded = Downloads(job.recorded_files(), table_bytes=job.size("downloaded_files"))
+        parsed = recorded.unpack(read_template_sheet)
         job.save("rejected_dictionaries", parsed.rejects)
         return parsed.rows
 
@@ -172,8 +173,8 @@ def download_attachments(
     the file system, and their names are neither unique nor safe.
     """
     with Job("download_attachments", spark, input_dir, settings) as job:
-        urls = distinct_keys(job[ATTACHMENTS], "attachment_url")
-        arrived = job.downloads(urls, "attachment_url", settings.host).dropna(subset="file_bytes")
+        urls = materialize(distinct_keys(job[ATTACHMENTS], "attachment_url"))
+        arrived = job.downloads(urls, "attachment_url", settings.host).picked().dropna()
         landed = job.save("landed_attachments", arrived.toDF("attachment_url", "content"))
         digests = landed.selectExpr(
             "attachment_url",

@@ -9,19 +9,49 @@ from pyspark.sql import functions as F
 from fieldlore.functions.text import is_filled
 from fieldlore.functions.times import format_day
 from fieldlore.operators.audit import load_outcome
-from fieldlore.operators.frames import fill_blanks, populated_count, sparsify
+from fieldlore.operators.frames import (
+    column_fill,
+    fill_blanks,
+    populated_count,
+    sparsify,
+    union_all,
+)
+from fieldlore.operators.master import FIELD_COLUMNS
 from fieldlore.operators.patches import collapse_patches, upsert
 from fieldlore.plans.workspace import Job
-from fieldlore.schemas import INPUT_SCHEMAS, MASTER, PATCH_CELLS
+from fieldlore.schemas import ATTACHMENTS, FIELDS, INPUT_SCHEMAS, MASTER, PATCH_CELLS
 from fieldlore.scratch import snapshot
 from fieldlore.settings import DEFAULTS, Settings
 from fieldlore.sources.files import read_csv, read_json
+from fieldlore.sources.tables import TableSpec, load_tables
 
 PATCH_ENVELOPE = "updt_fields"
 MANIFEST = "target STRING, file STRING, row_key STRING"
 # A manifest is configuration: one line for each table to load.
 MAX_MANIFEST_LINES = 10_000
 
+# What a rebuild takes from each of its inputs, under the master's names.
+REBUILD_SPECS = {
+    FIELDS: TableSpec(["columnid", *FIELD_COLUMNS, "data_type", "childview"], FIELD_COLUMNS),
+    "asset_inventory": TableSpec(
+        ["u_id", "data_steward_email", "data_steward_name", "asset_type"],
+        {"u_id": "datasetid", "data_steward_email": "data_steward"},
+    ),
+    "dataset_inventory": TableSpec(
+        ["dataset_id", "inventory_id", "department_or_division"],
+        {
+            "dataset_id": "datasetid",
+            "inventory_id": "inventoryid",
+            "department_or_division": "department_from_inventory",
+        },
+    ),
+    ATTACHMENTS: TableSpec(
+        renames={"dataset_id": "datasetid"},
+        schema="dataset_id STRING, attachment_url STRING, data_dictionary_attached BOOLEAN",
+    ),
+    "lookup_lists": TableSpec(),
+}
+
 
 def export_definitions_csv(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
@@ -58,12 +88,12 @@ def export_patches_json(
 
 
 def _read_manifest(
-    spark: SparkSession, path: str, schemas: Mapping[str, str]
+    spark: SparkSession, path: str, schemas: Mapping[str, str], max_lines: int
 ) -> dict[str, list[Row]]:
     """The manifest's lines by target. It is checked as a whole before anything is loaded."""
-    lines = read_csv(spark, path, MANIFEST, skip_leading_space=True).take(MAX_MANIFEST_LINES + 1)
-    if not 0 < len(lines) <= MAX_MANIFEST_LINES:
-        raise ValueError(f"a manifest must have 1 to {MAX_MANIFEST_LINES} lines")
+    lines = read_csv(spark, path, MANIFEST, skip_leading_space=True).take(max_lines + 1)
+    if not 0 < len(lines) <= max_lines:
+        raise ValueError(f"a manifest must have 1 to {max_lines} lines")
     by_target: dict[str, list[Row]] = {}
     for line in lines:
         if line.target not in schemas:
@@ -103,6 +133,7 @@ def load_manifest(
     *,
     manifest: str,
     schemas: Mapping[str, str] = INPUT_SCHEMAS,
+    max_lines: int = MAX_MANIFEST_LINES,
 ) -> DataFrame:
     """Load the CSV files that a manifest lists, and return the audit of each load.
 
@@ -112,7 +143,7 @@ def load_manifest(
     at the same time, and the files of one target in the manifest's order.
     """
     with Job("load_manifest", spark, input_dir, settings) as job:
-        lines = _read_manifest(spark, manifest, schemas)
+        lines = _read_manifest(spark, manifest, schemas, max_lines)
         first_versions = {target: job.store.version(target) + 1 for target in lines}
         job.together(*[partial(_load_files, job, lines[name], schemas[name]) for name in lines])
         first = min(job.store.load(*written).load_no for written in first_versions.items())
@@ -127,3 +158,20 @@ def load_manifest(
             "stored_count",
             load_outcome().alias("outcome"),
         )
+
+
+def load_table_snapshots(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Load the rebuild's inputs from JSON snapshots, and report how full each loaded column is.
+
+    The input folder holds ``<name>.json`` for the tables of ``REBUILD_SPECS``. Each is stored as
+    ``loaded_<name>``. A snapshot that is missing gives an empty table, and counts of 0.
+    """
+    with Job("load_table_snapshots", spark, input_dir, settings) as job:
+        tables = load_tables(spark, input_dir, REBUILD_SPECS, snapshots=True)
+        stored = job.together(*[partial(job.save, f"loaded_{n}", df) for n, df in tables.items()])
+        return union_all(
+            column_fill(rows).select(F.lit(name).alias("input_name"), "*")
+            for name, rows in zip(tables, stored)
+        )

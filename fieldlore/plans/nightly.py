@@ -37,6 +37,7 @@ NIGHTLY_JOBS = (
 )
 # With less than this per bucket, most patches are small enough to be broadcast anyway.
 MIN_BUCKET_BYTES = 16 << 20
+_RUN_FILE = "run.json"
 
 
 def _buckets(tables: Workspace) -> int | None:
@@ -47,6 +48,14 @@ def _buckets(tables: Workspace) -> int | None:
     return tables.settings.buckets
 
 
+def _claim_run(finished: Folder, input_uri: str) -> None:
+    """Note a run's input folder, so that another run with the same time is not taken as done."""
+    if not finished.exists(_RUN_FILE):
+        finished.create_json(_RUN_FILE, {"input": input_uri})
+    elif (earlier := finished.read_json(_RUN_FILE)["input"]) != input_uri:
+        raise ValueError(f"the run with this time read {earlier}; give a new run its own run_time")
+
+
 def nightly_refresh(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -60,6 +69,7 @@ def nightly_refresh(
     buckets = _buckets(Workspace(spark, input_dir, settings))
     settings = replace(settings, output_dir=output_dir, buckets=buckets, resumable=True)
     finished = Folder(spark, f"{output_dir}/finished_jobs/{settings.run_id}")
+    _claim_run(finished, Folder(spark, input_dir).uri)
     for job in NIGHTLY_JOBS:
         marker = f"{job.__name__}.json"
         if finished.exists(marker):

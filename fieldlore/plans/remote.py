@@ -5,37 +5,54 @@ the same name for all later jobs.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlore.functions.text import is_filled
+from fieldlore.operators import submissions
 from fieldlore.operators.frames import conform, fill_blanks, union_all
 from fieldlore.operators.harvest import view_sightings
 from fieldlore.operators.patches import differing_rows, keyless_patches
-from fieldlore.operators.submissions import answer_counts
 from fieldlore.plans.workspace import Job
-from fieldlore.schemas import INPUT_SCHEMAS, MASTER, PATCH_CELLS, PUBLIC
-from fieldlore.scratch import measured, snapshot
+from fieldlore.schemas import INPUT_SCHEMAS, MASTER, PATCH_CELLS, PUBLIC, UPLOADS
+from fieldlore.scratch import materialize, measured, snapshot
 from fieldlore.session import shuffle_partitions
 from fieldlore.settings import DEFAULTS, Settings
 from fieldlore.sources import feeds
+from fieldlore.sources.fetch import fetch_files
 from fieldlore.sources.remote_tables import scan_paged_table, write_batched
 from fieldlore.sources.store import EmptyTableError
-from fieldlore.sources.transport import DELETE_CELL, HttpTransport, TableService
+from fieldlore.sources.transport import DELETE_CELL, HttpTransport, TableService, Transport
 
 
 def _landed_pages(job: Job, name: str, feed: str, download: Callable[..., int]) -> str:
     """The folder with a feed's pages, after downloading them if ``feed`` is an address."""
     if "{page}" not in feed:
         return feed
-    transport = job.settings.transport or HttpTransport()
     connections = job.settings.connections or shuffle_partitions(job.spark)
+    live = feeds.Feed(feed, _transport(job), connections, job.settings.requests_per_second)
     with job.store.new_version(name) as load:
-        load.written_count = download(job.spark, feed, job.store.path(load), transport, connections)
+        load.written_count = download(job.spark, live, job.store.path(load))
     return job.store.path(load)
 
 
+def _transport(job: Job) -> Transport:
+    return job.settings.transport or HttpTransport()
+
+
+def _store_responses(job: Job, feed: str, total_url: str, total_key: str) -> DataFrame:
+    if "{page}" in feed and not total_url:
+        raise ValueError("a live feed needs the total_url, to tell whether it was read completely")
+    download = partial(feeds.download_submissions, total_url=total_url, total_key=total_key)
+    scanned = feeds.scan_submissions(
+        job.spark, _landed_pages(job, "response_pages", feed, download)
+    )
+    received = scanned.withColumn("received_at", F.lit(job.settings.run_time))
+    return job.save("form_responses", conform(received, INPUT_SCHEMAS["form_responses"]))
+
+
 def import_catalog(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, *, feed: str
 ) -> DataFrame:
@@ -50,18 +67,49 @@ def import_catalog(
 
 
 def import_responses(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, *, feed: str
+    spark: SparkSession,
+    input_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    feed: str,
+    total_url: str = "",
+    total_key: str = "total",
 ) -> DataFrame:
     """Store the form's whole feed as ``form_responses``, and return a summary of each response.
 
-    ``feed`` is given as for ``import_catalog``. Responses count as received at the run time.
+    ``feed`` is given as for ``import_catalog``. An address also needs the ``total_url`` of a JSON
+    object with the service's own number of responses under ``total_key``; nothing is stored if
+    fewer are read. Responses count as received at the run time.
     """
     with Job("import_responses", spark, input_dir, settings) as job:
-        folder = _landed_pages(job, "response_pages", feed, feeds.download_submissions)
-        scanned = feeds.scan_submissions(spark, folder)
-        received = scanned.withColumn("received_at", F.lit(settings.run_time))
-        responses = conform(received, INPUT_SCHEMAS["form_responses"])
-        return answer_counts(job.save("form_responses", responses))
+        return submissions.answer_counts(_store_responses(job, feed, total_url, total_key))
+
+
+def import_uploads(
+    spark: SparkSession,
+    input_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    feed: str,
+    total_url: str = "",
+    total_key: str = "total",
+) -> DataFrame:
+    """Import all responses as ``import_responses`` does, and land the files that they list.
+
+    Each file is requested once, and a failed download does not stop the job. Later jobs on the
+    same output folder read the landed files. Returns each file with its size and checksum.
+    """
+    with Job("import_uploads", spark, input_dir, settings) as job:
+        responses = _store_responses(job, feed, total_url, total_key)
+        files = materialize(submissions.submission_files(responses, settings.form_host))
+        fetched = fetch_files(files, "download_url", _transport(job), **settings.limits)
+        landed, _ = job.together(
+            lambda: job.save(UPLOADS, fetched.drop("error")),
+            lambda: job.save("failed_uploads", fetched.drop("file_bytes").dropna()),
+        )
+        listed = materialize(submissions.landed_files(files, landed))
+        job.save_json("imported_files", listed)
+        return listed
 
 
 def import_table(
@@ -76,17 +124,28 @@ def import_table(
     """Store a remote table, read in pages ordered by ``key``, as one of the input tables."""
     with Job("import_table", spark, input_dir, settings) as job:
         schema = INPUT_SCHEMAS[table]
-        rows = scan_paged_table(spark, service, schema, key, connections=settings.connections)
+        rows = scan_paged_table(spark, service, schema, key, **settings.limits)
         return job.save(table, rows.drop("page_no"), allow_empty=False)
 
 
-def _record_receipts(job: Job, name: str, receipts: DataFrame, key: str, offered: int) -> None:
-    """Keep a remote write's receipts, under a load record with the service's own count."""
-    accepted = F.expr("coalesce(sum(created_count + updated_count), 0)")
-    with job.store.new_version(name) as load:
-        path = job.store.path(load)
-        counts = measured(receipts, lambda out: out.write.json(path), accepted=accepted)
-        load.row_key, load.source_count, load.written_count = key, offered, counts["accepted"]
+def _record_receipts(
+    job: Job, table: str, service: TableService, receipts: DataFrame, key: str, offered: int
+) -> None:
+    """Keep a remote write's receipts, under a load record with the service's own counts.
+
+    If the service did not accept every row, it is asked how many it holds, for the audit.
+    """
+    with job.store.new_version(f"remote_{table}") as load:
+        counts = measured(
+            receipts,
+            lambda out: out.write.json(job.store.path(load)),
+            accepted=F.expr("zeroifnull(sum(created_count + updated_count))"),
+            errors=F.expr("zeroifnull(sum(error_count))"),
+        )
+        load.row_key, load.source_count = key, offered
+        load.written_count, load.error_count = counts["accepted"], counts["errors"]
+        if load.error_count or load.written_count != offered:
+            load.stored_count = service.count({})
 
 
 def post_patches(
@@ -113,9 +172,9 @@ def post_patches(
             label="job_name",
             batch_size=batch_size,
             pause_seconds=pause_seconds,
-            connections=settings.connections,
+            **settings.limits,
         )
-        _record_receipts(job, f"remote_{MASTER}", receipts, "columnid", queue.count)
+        _record_receipts(job, MASTER, service, receipts, "columnid", queue.count)
         rejected = keyless_patches(queue.rows).selectExpr("job_name", "1L AS rejected_count")
         fates = ("created_count", "updated_count", "rejected_count")
         return (
@@ -147,10 +206,10 @@ def mirror_table(
     were sent to ``upsert`` and to ``delete``.
     """
     with Job("mirror_table", spark, input_dir, settings) as job:
-        rows, connections = fill_blanks(job[table]), settings.connections
+        rows = fill_blanks(job[table])
         if rows.isEmpty():
             raise EmptyTableError(f"{table} is empty, so every remote row would be deleted")
-        remote = scan_paged_table(spark, service, rows.schema.toDDL(), key, connections=connections)
+        remote = scan_paged_table(spark, service, rows.schema.toDDL(), key, **settings.limits)
         changes = snapshot(differing_rows(remote, rows, key, gone=DELETE_CELL))
         action = F.when(F.col(DELETE_CELL), "delete").otherwise("upsert")
         receipts = write_batched(
@@ -163,8 +222,8 @@ def mirror_table(
             sparse=False,
             batch_size=batch_size,
             pause_seconds=pause_seconds,
-            connections=connections,
+            **settings.limits,
         )
-        _record_receipts(job, f"remote_{table}", receipts, key, changes.count)
+        _record_receipts(job, table, service, receipts, key, changes.count)
         counts = receipts.drop("action").columns
         return receipts.groupBy("action").agg(*[F.sum(name).alias(name) for name in counts])

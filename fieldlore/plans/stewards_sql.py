@@ -98,3 +98,10 @@ SELECT data_steward AS recipient, split_part(data_steward_name, ' ', 1) AS greet
 FROM ({PACKETS}) JOIN ({PROGRESS}) USING (data_steward, fields_to_do_cnt, percent_done)
 JOIN tables USING (data_steward)
 """
+
+# The number of files is 1 as long as no workbook is large enough to continue in further ones.
+ATTACHED_WORKBOOKS = f"""
+SELECT recipient, file_name, 1 AS file_count, count(*) AS field_rows,
+       min(columnid) AS first_columnid, max(columnid) AS last_columnid
+FROM ({NOTICES}) JOIN ({WORKBOOK_ROWS}) ON recipient = data_steward GROUP BY ALL
+"""

@@ -1,11 +1,14 @@
 """Jobs and reports on the workbooks that stewards send back through the upload form."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldlore.operators import submissions
 from fieldlore.operators.frames import fill_blanks
 from fieldlore.operators.lookups import listed_keys
-from fieldlore.plans.workspace import Job, Workspace
+from fieldlore.plans.workspace import Downloads, Job, Workspace
 from fieldlore.schemas import MASTER
 from fieldlore.scratch import materialize
 from fieldlore.settings import DEFAULTS, Settings
@@ -15,13 +18,19 @@ from fieldlore.sources.sheets import read_workbook_sheets
 class Uploads:
     """The workbooks that form responses list, each fetched and unpacked once."""
 
-    def __init__(self, tables: Workspace, responses: DataFrame | None = None):
+    def __init__(
+        self,
+        tables: Workspace,
+        responses: DataFrame | None = None,
+        fetch: Callable[[DataFrame], Downloads] | None = None,
+    ):
         responses = tables["form_responses"] if responses is None else responses
         host = tables.settings.form_host
+        fetch = fetch or partial(tables.downloads, url_column="download_url", host=host)
         self.files = submissions.submission_files(responses, host)
         self.distinct = materialize(submissions.distinct_uploads(self.files))
-        self.downloads = tables.downloads(self.distinct, "download_url", host)
-        self.parsed = read_workbook_sheets(tables.for_unpacking(self.downloads))
+        self.downloads = fetch(self.distinct.select("download_url"))
+        self.parsed = self.downloads.unpack(read_workbook_sheets)
         self.rows = submissions.submitted_rows(self.parsed.rows, self.distinct)
 
     def edits_and_rejects(self, master: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -39,7 +48,7 @@ def list_submission_files(
         job.save("malformed_responses", submissions.malformed_responses(job["form_responses"]))
         files = submissions.submission_files(job["form_responses"], settings.form_host)
         downloads = job.downloads(files, "download_url", settings.form_host)
-        return submissions.flag_downloaded(files, downloads)
+        return submissions.flag_downloaded(files, downloads.files)
 
 
 def read_steward_workbooks(
@@ -96,12 +105,11 @@ def ingest_submissions(
         uploads = Uploads(job)
         edits, unmatched = uploads.edits_and_rejects(job[MASTER])
         patch = submissions.submission_patch(edits)
+        listed = submissions.flag_downloaded(uploads.files, uploads.downloads.files)
         stored, *_ = job.together(
             lambda: job.patch_master_through_json("submission_patch", patch),
             lambda: job.save("unmatched_submissions", unmatched),
             lambda: job.save("rejected_uploads", uploads.parsed.rejects),
-            lambda: job.save_json(
-                "uploaded_files", submissions.flag_downloaded(uploads.files, uploads.downloads)
-            ),
+            lambda: job.save_json("uploaded_files", listed),
         )
         return fill_blanks(stored, *patch.columns)

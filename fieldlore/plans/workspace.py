@@ -2,29 +2,67 @@
 
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import cached_property
+from math import inf
 from types import TracebackType
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fieldlore.operators.audit import job_summary
-from fieldlore.operators.frames import spread
+from fieldlore.operators.frames import distinct_keys, spread
 from fieldlore.operators.harvest import explode_attachments
 from fieldlore.operators.patches import upsert
-from fieldlore.schemas import ATTACHMENTS, MASTER
+from fieldlore.schemas import ATTACHMENTS, INPUT_SCHEMAS, MASTER, PATCH_CELLS, UPLOADS
 from fieldlore.scratch import scratch_path
 from fieldlore.session import shuffle_partitions, side_by_side
 from fieldlore.settings import Settings
 from fieldlore.sources.fetch import fetch_files, fetch_json_by_key, recorded_documents
 from fieldlore.sources.files import read_json, write_csv, write_json
 from fieldlore.sources.folders import Folder
+from fieldlore.sources.sheets import ParsedWorkbooks
 from fieldlore.sources.store import Load, TableStore
 from fieldlore.sources.tables import read_table, table_path
 
 # What Spark gives one task of a large scan, by default.
 SPLIT_BYTES = 128 << 20
+# A list of wanted URLs of up to this size is broadcast, to pick files in the scan's own tasks.
+URL_LIST_BYTES = 64 << 20
+
+
+@dataclass(frozen=True)
+class Downloads:
+    """Files as ``download_url`` and ``file_bytes``, the ``wanted`` URLs, and the table's size.
+
+    Without ``wanted``, all files are. The bytes of a large table are never shuffled for unpacking.
+    """
+
+    files: DataFrame
+    wanted: DataFrame | None = None
+    table_bytes: float = inf
+
+    @cached_property
+    def _is_short_list(self) -> bool:
+        (size,) = self.wanted.agg(F.sum(F.octet_length("download_url") + 64)).first()
+        return (size or 0) <= URL_LIST_BYTES
+
+    def picked(self) -> DataFrame:
+        """The wanted files that are there."""
+        if self.wanted is None:
+            return self.files
+        urls = F.broadcast(self.wanted) if self._is_short_list else self.wanted
+        return self.files.join(urls, "download_url", "left_semi")
+
+    def unpack(self, read: Callable[..., ParsedWorkbooks]) -> ParsedWorkbooks:
+        """Read the wanted workbooks. With too many to broadcast, their cell rows are picked."""
+        if self.wanted is not None and not self._is_short_list:
+            return read(self.files, self.wanted)
+        files = self.picked()
+        fills_all_tasks = self.table_bytes >= shuffle_partitions(files.sparkSession) * SPLIT_BYTES
+        return read(files if fills_all_tasks else spread(files, "download_url"))
 
 
 class Workspace:
@@ -57,34 +95,27 @@ class Workspace:
         if options.transport is None:
             return recorded_documents(self["api_documents"], endpoint, requests)
         return fetch_json_by_key(
-            requests, options.host, endpoint, options.transport, options.connections
+            requests, options.host, endpoint, options.transport, **options.limits
         )
 
-    def downloads(self, wanted: DataFrame, url_column: str, host: str | None = None) -> DataFrame:
-        """``download_url`` and ``file_bytes`` of the wanted files; absent ones may be left out.
+    def downloads(self, wanted: DataFrame, url_column: str, host: str | None = None) -> Downloads:
+        """The wanted files: requested live if there is a transport, else the recorded ones.
 
-        Name the ``host`` if all URLs have the same: other hosts' recorded files are then dropped
-        at the scan, and their bytes never enter the join.
+        Name the ``host`` if all URLs have the same; other hosts' files are then not even read.
         """
         options = self.settings
+        urls = distinct_keys(wanted.select(F.col(url_column).alias("download_url")), "download_url")
+        if host == options.form_host and self.is_stored(UPLOADS):
+            return Downloads(self[UPLOADS], urls, self.size(UPLOADS))
         if options.transport is not None:
-            fetched = fetch_files(wanted, url_column, options.transport, options.connections)
-            return fetched.drop("error")
-        urls = wanted.select(F.col(url_column).alias("download_url")).distinct()
-        recorded = self["downloaded_files"].drop("fetched_at")
-        if host:
-            recorded = recorded.where(F.col("download_url").startswith(f"https://{host}/"))
-        return recorded.join(urls, "download_url", "left_semi")
-
-    def for_unpacking(self, downloads: DataFrame) -> DataFrame:
-        """The files, placed so that every task has some to unpack.
-
-        A large table already has a split for each task, so its bytes are not shuffled for this.
-        """
-        enough = shuffle_partitions(self.spark) * SPLIT_BYTES
-        if self.settings.transport is None and self.size("downloaded_files") >= enough:
-            return downloads
-        return spread(downloads, "download_url")
+            fetched = fetch_files(urls, "download_url", options.transport, **options.limits)
+            return Downloads(fetched.drop("error"))
+        return Downloads(self.recorded_files(host), urls, self.size("downloaded_files"))
+
+    def recorded_files(self, host: str | None = None) -> DataFrame:
+        """``download_url`` and ``file_bytes`` of all recorded files, or of those of one host."""
+        files = self["downloaded_files"].drop("fetched_at")
+        return files.where(F.col("download_url").startswith(f"https://{host}/")) if host else files
 
 
 class Job(Workspace):
@@ -94,7 +125,8 @@ class Job(Workspace):
         super().__init__(spark, input_dir, settings)
         root = settings.output_dir or scratch_path(spark)
         write_id = f"{settings.run_id}/{name}" if settings.resumable else None
-        self.name, self.store = name, TableStore(spark, root, name, settings.run_id, write_id)
+        self.name = name
+        self.store = TableStore(spark, root, name, settings.run_id, write_id, settings.check_load)
 
     def __enter__(self) -> Self:
         return self
@@ -148,8 +180,21 @@ class Job(Workspace):
         """Replace the master by rows that were derived from ``master()``; return it as stored."""
         return self.save(MASTER, rows, row_key="columnid", buckets=self.buckets, **counts)
 
+    def _master_is_laid_out(self) -> bool:
+        return self.is_stored(MASTER) and self.store.load(MASTER).buckets == self.buckets
+
     def patch_master(self, patch: DataFrame, insert: bool = False, **counts: int) -> DataFrame:
-        """Merge a patch with one row per field into the master, and return the stored master."""
+        """Merge a patch with one row per field into the master, and return the stored master.
+
+        If the patch only updates ``PATCH_CELLS`` of a stored master, nothing but the patch is
+        written. All such patches get the same columns, so readers merge them in one join.
+        """
+        cells = ("columnid", *PATCH_CELLS)
+        if not insert and set(patch.columns) <= set(cells) and self._master_is_laid_out():
+            columns = StructType.fromDDL(INPUT_SCHEMAS[MASTER])
+            padded = patch.to(StructType([columns[name] for name in cells]))
+            load = self.store.patch(MASTER, padded, "columnid", self.store.write_id, insert=False)
+            return self.store.read(MASTER, load)
         merged = upsert(self.master(), patch, insert=insert, tell_change=True)
         return self.save_master(merged, **counts)
 

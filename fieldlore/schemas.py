@@ -5,6 +5,7 @@ FIELDS = "asset_fields"
 ATTACHMENTS = "attachments"
 PUBLIC = "public_dictionary"
 PROFILES = "field_profiles"
+UPLOADS = "landed_uploads"
 
 INPUT_SCHEMAS = {
     # The latest scan of the catalog, one row per search hit.
@@ -86,6 +87,13 @@ INPUT_SCHEMAS = {
         row_key STRING, finished_at TIMESTAMP,
         source_count BIGINT, written_count BIGINT, stored_count BIGINT
     """,
+    # The public dictionary as the portal holds it.
+    "portal_dictionary": """
+        columnid STRING, datasetid STRING, inventoryid STRING, open_data_portal_url STRING,
+        department STRING, dataset_name STRING, field_name STRING, field_alias STRING,
+        field_type STRING, api_key STRING, field_definition STRING, field_type_flag STRING,
+        data_dictionary_attached BOOLEAN, field_documented BOOLEAN, attachment_url STRING
+    """,
 }
 
 # The master columns that a queued patch may set.

@@ -1,8 +1,10 @@
 """The options that all jobs share."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
+from fieldlore.sources.store import Load
 from fieldlore.sources.transport import Transport
 
 
@@ -22,6 +24,7 @@ class Settings:
             use the answers recorded in ``api_documents`` and ``downloaded_files``.
         connections: The most tasks that may talk to a service at once; by default, one per
             shuffle partition.
+        requests_per_second: The most requests that all those tasks together may make.
         buckets: Store the master in so many buckets by field id. Merging a patch then shuffles
             the patch and not the master. Choose no fewer than the session's shuffle partitions,
             or 0 for none. By default a job keeps the buckets that the master has, and the
@@ -31,6 +34,8 @@ class Settings:
             and their definitions would go with them; above this share the job fails instead.
         resumable: Whether a job that is started again with the same output folder and run time
             skips the writes that it had finished.
+        check_load: Called with the record of every write when its files are complete but not yet
+            visible. If it raises, the write does not take effect and the job fails.
     """
 
     output_dir: str | None = None
@@ -39,9 +44,11 @@ class Settings:
     run_time: datetime = datetime(2025, 3, 1, tzinfo=UTC)
     transport: Transport | None = None
     connections: int | None = None
+    requests_per_second: float | None = None
     buckets: int | None = None
     max_deleted_share: float = 1.0
     resumable: bool = False
+    check_load: Callable[[Load], None] | None = None
 
     def __post_init__(self) -> None:
         if not 0 <= self.max_deleted_share <= 1:
@@ -49,6 +56,11 @@ class Settings:
         zoned = self.run_time if self.run_time.tzinfo else self.run_time.replace(tzinfo=UTC)
         object.__setattr__(self, "run_time", zoned.astimezone(UTC))
 
+    @property
+    def limits(self) -> dict[str, float | None]:
+        """The options that protect a remote service, as the connectors take them."""
+        return {"connections": self.connections, "requests_per_second": self.requests_per_second}
+
     @property
     def run_id(self) -> int:
         """The run time as ``yyyyMMddHHmmss``; a restarted run keeps its id."""

@@ -5,10 +5,11 @@ external table under a new name and forgets that name again, which never touches
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldlore.functions import quoted
@@ -32,7 +33,7 @@ def write_parquet(df: DataFrame, path: str, key: str = "", buckets: int | None =
         df.write.parquet(path)
         return
     with _passing_name(df.sparkSession) as name:
-        df.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=path)
+        df.write.bucketBy(buckets, key.split(",")).saveAsTable(name, format="parquet", path=path)
 
 
 def read_parquet(
@@ -42,9 +43,23 @@ def read_parquet(
     if not buckets:
         return spark.read.schema(schema).parquet(path)
     location = path.replace("\\", "\\\\").replace("'", "\\'")
+    columns = ", ".join(map(quoted, key.split(",")))
     with _passing_name(spark) as name:
         spark.sql(
             f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet"
-            f" CLUSTERED BY ({quoted(key)}) INTO {buckets} BUCKETS LOCATION '{location}'"
+            f" CLUSTERED BY ({columns}) INTO {buckets} BUCKETS LOCATION '{location}'"
         )
         return spark.table(name)
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    """The number of the bucket that Spark puts a row into."""
+    return F.pmod(F.hash(*keys), F.lit(buckets))
+
+
+def read_buckets(
+    spark: SparkSession, path: str, schema: StructType, numbers: Sequence[int]
+) -> DataFrame:
+    """Read only the files of some buckets, which Spark tells apart by the ends of their names."""
+    endings = ",".join(f"{number:05d}" for number in numbers) or "none"
+    return spark.read.schema(schema).parquet(path, pathGlobFilter=f"*_{{{endings}}}.c*")

@@ -4,7 +4,10 @@ A feed is first landed as ``page-<number>.json`` files, numbered from 0, and the
 completely or not at all: a short scan would look like deleted datasets to the jobs that follow.
 """
 
+import json
+import time
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +17,18 @@ from fieldlore.operators.harvest import PORTAL_COLUMNS
 from fieldlore.schemas import INPUT_SCHEMAS
 from fieldlore.scratch import snapshot
 from fieldlore.sources.folders import Folder
-from fieldlore.sources.tasks import Record, map_records, put_file, ship_with_tasks
+from fieldlore.sources.tasks import (
+    Record,
+    map_records,
+    paced,
+    put_file,
+    ship_with_tasks,
+    task_folder,
+)
 from fieldlore.sources.transport import Transport
 
 TOTAL_FILE = "total.json"
+_NO_END = 2**62
 
 CATALOG_PAGE = f"""
     results ARRAY<STRUCT<view: STRUCT<
@@ -46,7 +57,7 @@ def page_file(page_no: int) -> str:
 
 def land_pages(pages: DataFrame, folder: str) -> int:
     """Write each ``body`` to the file of its ``page_no``, and return the number of pages."""
-    target = Folder(pages.sparkSession, folder).uri
+    target = task_folder(pages.sparkSession, folder)
 
     def land(records: Iterator[Record]) -> Iterator[Record]:
         for page in records:
@@ -56,47 +67,81 @@ def land_pages(pages: DataFrame, folder: str) -> int:
     return map_records(pages.select("page_no", "body"), land, "page_no BIGINT").count()
 
 
-def _download(
-    spark: SparkSession, url: str, folder: str, transport: Transport, tasks: int, items: Column
-) -> int:
-    """Land pages until one is empty or unreadable, and return how many ``items`` they hold.
+@dataclass(frozen=True)
+class Feed:
+    """A feed's ``url``, in which ``{page}`` stands for the page number, and how to request it.
 
-    A feed does not tell its length, so pages are requested in waves of doubling size.
+    A page that comes as anything else, such as an error message, is asked for ``attempts`` times.
     """
 
-    def fetch(pages: Iterator[Record]) -> Iterator[Record]:
-        for page in pages:
+    url: str
+    transport: Transport
+    connections: int
+    requests_per_second: float | None = None
+    attempts: int = 3
+    first_wait_seconds: float = 0.25
+
+    def fetch(self, pages: Iterator[Record]) -> Iterator[Record]:
+        """In a task, the ``body`` of each ``page_no``."""
+        for page in paced(pages, self.connections, self.requests_per_second):
             # The services count their own pages from 1.
-            body = transport(url.format(page=page["id"] + 1))
-            yield {"page_no": page["id"], "body": body.decode()}
-
-    start, stop, total = 0, tasks, 0
-    while True:
-        numbers = spark.range(start, stop, 1, tasks)
-        pages = map_records(numbers, fetch, "page_no BIGINT, body STRING", batch_rows=4)
-        sized = pages.withColumn("items", F.zeroifnull(items))
-        wave = snapshot(sized, items=F.sum("items"), fewest=F.min("items"))
-        land_pages(wave.rows, folder)
-        start, stop, total = stop, 2 * stop, total + wave.metrics["items"]
-        if not wave.metrics["fewest"]:
-            return total
-
-
-def download_catalog(
-    spark: SparkSession, url: str, folder: str, transport: Transport, connections: int
-) -> int:
-    """Land the catalog's feed from ``url``, in which ``{page}`` stands for the page number."""
-    hits = F.array_size(_catalog_page().results)
-    return _download(spark, url, folder, transport, connections, hits)
+            body = self.transport(self.url.format(page=page["page_no"] + 1))
+            yield page | {"body": body.decode()}
+
+
+def _land_wave(numbers: DataFrame, feed: Feed, folder: str, items: Column) -> tuple[int, bool]:
+    """Land the numbered pages; return how many ``items`` they hold and whether the feed ended."""
+    total, number, end = 0, F.col("page_no"), _NO_END
+    for attempt in range(feed.attempts):
+        time.sleep(feed.first_wait_seconds * (2**attempt - 1))
+        asked = numbers.repartition(feed.connections)
+        pages = map_records(asked, feed.fetch, "page_no BIGINT, body STRING", batch_rows=4)
+        wave = snapshot(
+            pages.withColumn("items", items),
+            items=F.zeroifnull(F.sum("items")),
+            end=F.least(F.min(F.when(F.col("items") == 0, number)), F.lit(end)),
+            failed=F.min(F.when(F.isnull("items"), number)),
+        )
+        land_pages(wave.rows.where("items IS NOT NULL"), folder)
+        total += wave.metrics["items"]
+        end, failed = wave.metrics["end"], wave.metrics["failed"]
+        if failed is None or failed > end:
+            return total, end < _NO_END
+        numbers = wave.rows.where(F.isnull("items") & (number < end)).select(number)
+    raise IncompleteFeedError(f"page {failed + 1} was unreadable in {feed.attempts} attempts")
+
+
+def _download(spark: SparkSession, feed: Feed, folder: str, items: Column) -> int:
+    """Land pages up to the first without ``items``, which is null for what is no page.
+
+    A feed does not tell its number of pages, so they are requested in waves of doubling size.
+    """
+    start, stop, total, ended = 0, feed.connections, 0, False
+    while not ended:
+        landed, ended = _land_wave(spark.range(start, stop).toDF("page_no"), feed, folder, items)
+        start, stop, total = stop, 2 * stop, total + landed
+    return total
+
+
+def download_catalog(spark: SparkSession, feed: Feed, folder: str) -> int:
+    """Land the catalog's feed, and return the number of hits."""
+    page = _catalog_page()
+    hits = F.when(page.isNotNull(), F.zeroifnull(F.array_size(page.results)))
+    return _download(spark, feed, folder, hits)
 
 
 def download_submissions(
-    spark: SparkSession, url: str, folder: str, transport: Transport, connections: int
+    spark: SparkSession, feed: Feed, folder: str, total_url: str, total_key: str
 ) -> int:
-    """Land the form's responses and their total, as in ``download_catalog``."""
-    total = _download(spark, url, folder, transport, connections, F.json_array_length("body"))
+    """Land the form's responses, and the total that the JSON object at ``total_url`` states.
+
+    The total is asked for first, so responses that arrive meanwhile cannot fail the scan.
+    """
+    total = json.loads(feed.transport(total_url)).get(total_key)
+    if not isinstance(total, int):
+        raise IncompleteFeedError(f"the form service states no {total_key}")
     land_total(spark, total, folder)
-    return total
+    return _download(spark, feed, folder, F.json_array_length("body"))
 
 
 def land_total(spark: SparkSession, total: int, folder: str) -> None:
@@ -150,13 +195,25 @@ def scan_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_submissions(spark: SparkSession, folder: str) -> DataFrame:
-    """``response_id``, ``submitted_at`` and ``responses`` of everything on the landed pages."""
+    """``response_id``, ``submitted_at`` and ``responses`` of everything on the landed pages.
+
+    Every page must be a list. An entry without an id is no response, and does not count as one.
+    """
     total = Folder(spark, folder).read_json(TOTAL_FILE)["total"]
-    page = F.from_json("body", SUBMISSION_PAGE, {"mode": "FAILFAST"})
-    read = snapshot(_read_pages(spark, folder).select(F.inline(page)))
-    if read.count < total:
-        raise IncompleteFeedError(f"read {read.count} of the {total} responses in {folder}")
-    return read.rows.withColumnRenamed("id", "response_id")
+    is_list = F.rlike("body", F.lit(r"\A\s*\["))
+    page = F.when(is_list, F.from_json("body", SUBMISSION_PAGE, {"mode": "FAILFAST"}))
+    pages = snapshot(
+        _read_pages(spark, folder).select(
+            "page_no", F.filter(page, lambda entry: entry.id.isNotNull()).alias("page")
+        ),
+        read=F.zeroifnull(F.sum(F.array_size("page"))),
+        unreadable=F.min(F.when(F.isnull("page"), F.col("page_no"))),
+    )
+    if (number := pages.metrics["unreadable"]) is not None:
+        raise IncompleteFeedError(f"{page_file(number)} in {folder} is not a list of responses")
+    if (read := pages.metrics["read"]) < total:
+        raise IncompleteFeedError(f"read {read} of the {total} responses in {folder}")
+    return pages.rows.select(F.inline("page")).withColumnRenamed("id", "response_id")
 
 
 ship_with_tasks(__name__)

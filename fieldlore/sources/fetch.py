@@ -13,21 +13,26 @@ from fieldlore.functions.portal import document_url
 from fieldlore.operators.frames import distinct_keys
 from fieldlore.scratch import materialize
 from fieldlore.session import shuffle_partitions
-from fieldlore.sources.tasks import Record, map_records
+from fieldlore.sources.tasks import Record, map_records, paced
 from fieldlore.sources.transport import Transport
 
 
 def fetch_files(
-    df: DataFrame, url_column: str, transport: Transport, connections: int | None = None
+    df: DataFrame,
+    url_column: str,
+    transport: Transport,
+    connections: int | None = None,
+    requests_per_second: float | None = None,
 ) -> DataFrame:
-    """Request each distinct URL once, from at most ``connections`` tasks.
+    """Request each distinct URL once, from at most ``connections`` tasks that share the rate.
 
     Returns ``download_url``, ``file_bytes`` and ``error``. A failed request has null bytes and
     does not stop the job.
     """
+    tasks = connections or shuffle_partitions(df.sparkSession)
 
     def fetch(records: Iterator[Record]) -> Iterator[Record]:
-        for record in records:
+        for record in paced(records, tasks, requests_per_second):
             url = record[url_column]
             try:
                 answer = {"file_bytes": transport(url)}
@@ -35,7 +40,6 @@ def fetch_files(
                 answer = {"error": f"{type(error).__name__}: {error}"}
             yield {"download_url": url} | answer
 
-    tasks = connections or shuffle_partitions(df.sparkSession)
     urls = distinct_keys(df, url_column).repartition(tasks, url_column)
     return materialize(
         map_records(urls, fetch, "download_url STRING, file_bytes BINARY, error STRING", 8)
@@ -48,13 +52,14 @@ def fetch_json_by_key(
     endpoint: str,
     transport: Transport,
     connections: int | None = None,
+    requests_per_second: float | None = None,
 ) -> DataFrame:
     """``requested_id`` and ``body`` for each distinct id to which the portal gave an answer."""
     asked = distinct_keys(requests, "requested_id").withColumn(
         "download_url", document_url(host, F.lit(endpoint), "requested_id")
     )
-    answers = fetch_files(asked, "download_url", transport, connections).where("error IS NULL")
-    return asked.join(answers, "download_url").selectExpr(
+    answers = fetch_files(asked, "download_url", transport, connections, requests_per_second)
+    return asked.join(answers.where("error IS NULL"), "download_url").selectExpr(
         "requested_id", "string(file_bytes) AS body"
     )
 

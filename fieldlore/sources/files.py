@@ -82,12 +82,16 @@ def write_json(
 def read_json(
     spark: SparkSession, path: str, schema: StructType | str, envelope: str | None = None
 ) -> DataFrame:
-    """Read what ``write_json`` wrote. A missing path is an empty table; a bad record fails."""
+    """Read what ``write_json`` wrote, or files that each hold one bare list in any layout.
+
+    A missing path is an empty table, and a bad record fails.
+    """
     record = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not Folder(spark, path).exists():
         return empty_table(spark, record)
     reader = spark.read.options(mode="FAILFAST", timeZone="UTC")
     if envelope is None:
-        return reader.json(path, schema=record)
+        is_list = Folder(spark, path).first_character() == "["
+        return reader.json(path, schema=record, multiLine=is_list)
     document = StructType().add(envelope, ArrayType(record))
     return reader.json(path, schema=document, multiLine=True).select(F.inline(quoted(envelope)))

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from codecs import BOM_UTF8
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -29,9 +30,24 @@ class Folder:
         """Whether the folder, or the named entry below it, exists."""
         return self._files.exists(self._at(name))
 
-    def count(self, pattern: str) -> int:
-        """The number of entries that match a glob pattern."""
-        return len(self._files.globStatus(self._at(pattern)) or ())
+    def last_name(self, pattern: str) -> str | None:
+        """Of the entries that match a glob pattern, the name that sorts last."""
+        found = self._files.globStatus(self._at(pattern))
+        return found[len(found) - 1].getPath().getName() if found else None
+
+    def first_character(self) -> str:
+        """The first one, after white space, of some data file here; ``''`` if there is none."""
+        files = self._files.listFiles(self._at(""), True)
+        while files.hasNext():
+            if (path := files.next().getPath()).getName().startswith(("_", ".")):
+                continue
+            stream = self._files.open(path)
+            try:
+                if start := stream.readNBytes(4_096).removeprefix(BOM_UTF8).lstrip():
+                    return chr(start[0])
+            finally:
+                stream.close()
+        return ""
 
     def size(self) -> int:
         """The bytes of all files in and below the folder."""

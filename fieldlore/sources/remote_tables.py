@@ -18,10 +18,10 @@ from fieldlore.operators.joins import lookup
 from fieldlore.scratch import materialize, snapshot
 from fieldlore.session import shuffle_partitions
 from fieldlore.sources.files import SPARSE_JSON
-from fieldlore.sources.tasks import Record, map_records, ship_with_tasks
-from fieldlore.sources.transport import TableService
+from fieldlore.sources.tasks import Record, map_records, paced, ship_with_tasks
+from fieldlore.sources.transport import Receipt, TableService
 
-RECEIPT = "sent_count BIGINT, created_count BIGINT, updated_count BIGINT"
+RECEIPT = "sent_count BIGINT, created_count BIGINT, updated_count BIGINT, error_count BIGINT"
 
 
 def scan_paged_table(
@@ -32,6 +32,7 @@ def scan_paged_table(
     where: Mapping[str, Any] | None = None,
     page_size: int = 1_000,
     connections: int | None = None,
+    requests_per_second: float | None = None,
 ) -> DataFrame:
     """The columns of ``schema`` for the rows that match ``where``, each with its ``page_no``.
 
@@ -41,14 +42,14 @@ def scan_paged_table(
     """
     row, where = StructType.fromDDL(schema), dict(where or {})
     columns, total = row.names, service.count(where)
+    page_count = ceil(total / page_size)
+    tasks = max(1, min(page_count, connections or shuffle_partitions(spark)))
 
     def fetch(pages: Iterator[Record]) -> Iterator[Record]:
-        for page in pages:
+        for page in paced(pages, tasks, requests_per_second):
             body = service.page(columns, where, key, page_size, page["id"] * page_size)
             yield {"page_no": page["id"], "body": body}
 
-    page_count = ceil(total / page_size)
-    tasks = max(1, min(page_count, connections or shuffle_partitions(spark)))
     numbers = spark.range(0, page_count, 1, tasks)
     bodies = map_records(numbers, fetch, "page_no BIGINT, body STRING", batch_rows=8)
     strict = {"mode": "FAILFAST", "timeZone": "UTC"}
@@ -89,15 +90,16 @@ def _waves(
     ]
 
 
-def _receipts(labels: list[str], created: int, updated: int) -> Iterator[Record]:
+def _receipts(labels: list[str], receipt: Receipt) -> Iterator[Record]:
     """The service's counts for one batch, shared out over the labels of its rows."""
-    fates = Counter(zip_longest(labels, ["created"] * created + ["updated"] * updated))
+    fates = Counter(zip_longest(labels, Counter(receipt._asdict()).elements()))
     for label, sent in Counter(labels).items():
         yield {
             "label": label,
             "sent_count": sent,
             "created_count": fates[label, "created"],
             "updated_count": fates[label, "updated"],
+            "error_count": fates[label, "errors"],
         }
 
 
@@ -113,6 +115,7 @@ def write_batched(
     batch_size: int = 1_000,
     pause_seconds: float = 0.25,
     connections: int | None = None,
+    requests_per_second: float | None = None,
     hot_rows: int = 10_000,
 ) -> DataFrame:
     """Send patches in throttled JSON batches; those of one key take effect by ``order``.
@@ -120,8 +123,9 @@ def write_batched(
     Null cells are left out, so that they keep their remote values, unless ``sparse`` is off.
 
     Returns receipts: the string column ``label``, ``sent_count``, and the service's
-    ``created_count`` and ``updated_count``. The service counts per batch, and only a key's first
-    patch can create it. So each task sends its first patches label by label, then all others.
+    ``created_count``, ``updated_count`` and ``error_count``. The service counts per batch, and only
+    a key's first patch can create it. So each task sends its first patches label by label, then all
+    others; which label had an error is certain only in the former.
 
     A repeated task sends the same batches in the same order, which leaves the same cells. Turn
     speculative execution off, since it would run both attempts at once.
@@ -129,12 +133,13 @@ def write_batched(
 
     def send(records: Iterator[Record]) -> Iterator[Record]:
         rested_at = 0.0
-        for _, alike in groupby(records, itemgetter("lot")):
-            for batch in batched(alike, batch_size):
-                time.sleep(max(0.0, rested_at - time.monotonic()))
-                counts = service.upsert(f"[{','.join(record['json'] for record in batch)}]")
-                rested_at = time.monotonic() + pause_seconds
-                yield from _receipts([record[label] for record in batch], *counts)
+        lots = (alike for _, alike in groupby(records, itemgetter("lot")))
+        batches = (batch for lot in lots for batch in batched(lot, batch_size))
+        for batch in paced(batches, tasks, requests_per_second):
+            time.sleep(max(0.0, rested_at - time.monotonic()))
+            receipt = service.upsert(f"[{','.join(record['json'] for record in batch)}]")
+            rested_at = time.monotonic() + pause_seconds
+            yield from _receipts([record[label] for record in batch], receipt)
 
     tasks = connections or shuffle_partitions(patches.sparkSession)
     options = SPARSE_JSON | {"ignoreNullFields": str(sparse).lower()}

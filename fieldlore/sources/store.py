@@ -5,8 +5,8 @@ Plain Parquet has no transactions, so no write touches existing files. It goes t
 ``load_records/<table>/<version>.json``. Readers follow the newest record. So they never see half
 a write, and every finished write has exactly one record. Each table has one writer at a time.
 
-A stream cannot afford to rewrite a large table for every batch. It writes only the batch's
-changes, and readers join them to the last whole version.
+A job or stream that changes few rows of a large table writes only those changes, and readers join
+them to the last whole version.
 """
 
 import logging
@@ -26,7 +26,7 @@ from fieldlore.operators.frames import empty_table
 from fieldlore.operators.patches import CHANGE, DELETED, apply_changes
 from fieldlore.schemas import INPUT_SCHEMAS
 from fieldlore.scratch import measured
-from fieldlore.sources.buckets import read_parquet, write_parquet
+from fieldlore.sources.buckets import bucket_of, read_buckets, read_parquet, write_parquet
 from fieldlore.sources.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -54,13 +54,16 @@ class Load:
     load_no: int | None = None
     finished_at: str | None = None
 
+    error_count: int | None = None
     version: int = 1
     write_id: str | None = None
     folder: str = ""
     schema: dict | None = None
     buckets: int | None = None
-    # Only if the folder holds changes: their columns, and the folders that they build on.
+    # Only if the folder holds changes: their columns, whether they may add keys, and the folders
+    # that they build on.
     change_schema: str | None = None
+    inserts: bool = True
     earlier_folders: list[str] = field(default_factory=list)
 
 
@@ -69,6 +72,7 @@ class TableStore:
 
     A write may carry a ``write_id``, its own or the store's. It is skipped if the table's newest
     write has the same id, so a restarted job or a replayed batch does not write twice.
+    ``check_load`` sees each record before it appears, and can veto the write by raising.
     """
 
     def __init__(
@@ -78,14 +82,21 @@ class TableStore:
         job_name: str = "",
         run_id: int = 0,
         write_id: str | None = None,
+        check_load: Callable[[Load], None] | None = None,
     ):
         self.spark, self.root = spark, str(root).rstrip("/")
         self.job_name, self.run_id, self.write_id = job_name, run_id, write_id
         self._records = Folder(spark, f"{self.root}/load_records")
+        self._check_load = check_load
 
     def version(self, table: str) -> int:
-        """How often the table has been written; 0 if it does not exist."""
-        return self._records.count(f"{table}/*.json")
+        """The number of the table's newest write, whichever older ones are left; 0 for none."""
+        digits, newest = 6, 0
+        while name := self._records.last_name(f"{table}/{'[0-9]' * digits}*.json"):
+            if (newest := int(name.removesuffix(".json"))) != 10**digits - 1:
+                break
+            digits += 1
+        return newest
 
     def load(self, table: str, version: int | None = None) -> Load:
         """The record of a table's newest write, or of the given one."""
@@ -100,9 +111,7 @@ class TableStore:
 
     def size(self, table: str) -> int:
         """The bytes of a table's last whole version."""
-        load = self.load(table)
-        whole, *_ = (*load.earlier_folders, load.folder)
-        return Folder(self.spark, f"{self.root}/{whole}").size()
+        return Folder(self.spark, self._whole_version(self.load(table))).size()
 
     def load_log(self) -> DataFrame:
         """The records of all finished writes, in the shape of the ``load_log`` table."""
@@ -116,11 +125,34 @@ class TableStore:
         load = load or self.load(table)
         if load.schema is None:
             raise ValueError(f"{table} is an export, whose files are in {self.path(load)}")
-        whole, *later = [f"{self.root}/{name}" for name in (*load.earlier_folders, load.folder)]
-        schema = StructType.fromJson(load.schema)
+        whole, schema = self._whole_version(load), StructType.fromJson(load.schema)
         rows = read_parquet(self.spark, whole, schema, load.row_key, load.buckets)
+        return self._with_changes(rows, load)
+
+    def read_around(self, table: str, keys: DataFrame) -> DataFrame:
+        """A part of a table that has all its rows for some ``keys``: the buckets of those keys.
+
+        So looking up a few keys costs a few buckets, however large the table is.
+        """
+        load = self.load(table)
+        if not load.buckets:
+            return self.read(table, load)
+        bucket = bucket_of(load.row_key.split(","), load.buckets)
+        touched = [number for (number,) in keys.select(bucket).distinct().collect()]
+        if 2 * len(touched) > load.buckets:
+            return self.read(table, load)
+        schema = StructType.fromJson(load.schema)
+        rows = read_buckets(self.spark, self._whole_version(load), schema, touched)
+        return self._with_changes(rows, load).where(bucket.isin(touched))
+
+    def _whole_version(self, load: Load) -> str:
+        return f"{self.root}/{(*load.earlier_folders, load.folder)[0]}"
+
+    def _with_changes(self, rows: DataFrame, load: Load) -> DataFrame:
+        _, *later = [f"{self.root}/{name}" for name in (*load.earlier_folders, load.folder)]
         changes = [self.spark.read.schema(load.change_schema).parquet(path) for path in later]
-        return apply_changes(rows, changes, load.row_key.split(",")) if changes else rows
+        keys = load.row_key.split(",")
+        return apply_changes(rows, changes, keys, load.inserts) if changes else rows
 
     def _already_written(self, table: str, write_id: str | None) -> Load | None:
         last = self.load(table) if write_id and self.version(table) else None
@@ -137,6 +169,8 @@ class TableStore:
         if load.source_count is None:
             load.source_count = load.written_count
         load.load_no, load.finished_at = time.time_ns(), datetime.now(UTC).isoformat()
+        if self._check_load:
+            self._check_load(load)
         self._records.create_json(f"{table}/{version:06d}.json", asdict(load))
         log.info("%s wrote %s rows to %s", self.job_name, load.written_count, folder)
 
@@ -173,39 +207,69 @@ class TableStore:
             load.written_count = counts["written"] if written_count is None else written_count
         return load
 
-    def merge(self, table: str, rows: DataFrame, keys: Sequence[str], write_id: str) -> Load:
+    def merge(
+        self,
+        table: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        write_id: str,
+        buckets: int | None = None,
+    ) -> Load:
         """Let ``rows`` take the place of all stored rows with the same keys.
 
-        A row with ``DELETED`` true only removes its key. The table is created if need be.
+        A row with ``DELETED`` true only removes its key. The table is created if need be. Whenever
+        it is written whole, it gets so many ``buckets``, or keeps those that it has.
         """
         flagged = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
         if self.version(table):
-            return self._add_changes(table, flagged, keys, write_id)
-        kept = flagged.where(~F.col(DELETED)).drop(DELETED)
-        return self.replace(table, kept, row_key=",".join(keys), write_id=write_id)
+            return self._add_changes(table, flagged, keys, write_id, True, buckets)
+        return self.rewrite(table, flagged.where(~F.col(DELETED)), keys, buckets, write_id)
 
-    def patch(self, table: str, patch: DataFrame, key: str, write_id: str) -> Load:
-        """Upsert a sparse patch with one row per key into a stored table."""
-        return self._add_changes(table, patch, [key], write_id)
+    def patch(
+        self, table: str, patch: DataFrame, key: str, write_id: str | None, insert: bool = True
+    ) -> Load:
+        """Merge a sparse patch with one row per key into a stored table, as ``upsert`` does."""
+        return self._add_changes(table, patch, [key], write_id, insert, None)
+
+    def rewrite(
+        self,
+        table: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        buckets: int | None,
+        write_id: str | None = None,
+        **counts: int,
+    ) -> Load:
+        """Replace a table by rows that are not yet partitioned like its ``buckets``."""
+        placed = (rows.repartition(buckets, *keys) if buckets else rows).drop(DELETED)
+        options = {"row_key": ",".join(keys), "buckets": buckets, "write_id": write_id}
+        return self.replace(table, placed, **options, **counts)
 
     def _add_changes(
-        self, table: str, changes: DataFrame, keys: Sequence[str], write_id: str
+        self,
+        table: str,
+        changes: DataFrame,
+        keys: Sequence[str],
+        write_id: str | None,
+        insert: bool,
+        new_buckets: int | None,
     ) -> Load:
+        if done := self._already_written(table, write_id or self.write_id):
+            return done
         last, row_key = self.load(table), ",".join(keys)
-        if last.write_id == write_id:
-            return last
         schema, pending = changes.schema.toNullable().toDDL(), len(last.earlier_folders)
         buckets = last.buckets if last.row_key == row_key else None
-        fits = not pending or (last.row_key, last.change_schema) == (row_key, schema)
-        if pending >= CHANGES_PER_REWRITE or not fits:
-            whole = apply_changes(self.read(table, last), [changes], keys)
-            placed = whole.repartition(buckets, *keys) if buckets else whole
-            return self.replace(table, placed, row_key=row_key, buckets=buckets, write_id=write_id)
+        fits = (last.row_key, last.change_schema, last.inserts) == (row_key, schema, insert)
+        if pending >= CHANGES_PER_REWRITE or (pending and not fits):
+            whole = apply_changes(self.read(table, last), [changes], keys, insert)
+            buckets, changed = new_buckets or buckets, changes.count()
+            return self.rewrite(table, whole, keys, buckets, write_id, written_count=changed)
         with self.new_version(table, write_id) as load:
             path = self.path(load)
             load.written_count = measured(changes, lambda out: out.write.parquet(path))["rows"]
             load.schema, load.row_key, load.buckets = last.schema, row_key, buckets
-            load.change_schema, load.earlier_folders = schema, [*last.earlier_folders, last.folder]
+            load.change_schema, load.inserts = schema, insert
+            load.earlier_folders = [*last.earlier_folders, last.folder]
         return load
 
     def export(self, name: str, df: DataFrame, write: Callable[..., int], **options: Any) -> Load:

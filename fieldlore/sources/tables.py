@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldlore.operators.frames import fill_blanks, project, rename
 from fieldlore.schemas import INPUT_SCHEMAS
+from fieldlore.sources.files import read_json
 
 
 def table_path(folder: str, name: str) -> str:
@@ -31,19 +32,30 @@ def read_arrivals(
 
 @dataclass(frozen=True)
 class TableSpec:
-    """Which columns of a table to load (all by default), and under what names."""
+    """Which columns of a table to load (all by default), and under what names.
+
+    ``schema`` declares the columns of a table that is not one of the inputs.
+    """
 
     columns: Sequence[str] | None = None
     renames: Mapping[str, str] = field(default_factory=dict)
+    schema: str | None = None
 
 
 def load_tables(
-    spark: SparkSession, folder: str, specs: Mapping[str, TableSpec]
+    spark: SparkSession, folder: str, specs: Mapping[str, TableSpec], snapshots: bool = False
 ) -> dict[str, DataFrame]:
-    """Several input tables, each cut to its columns, renamed, and with null strings as ``''``."""
-    return {
-        name: rename(
-            fill_blanks(project(read_table(spark, folder, name), spec.columns)), spec.renames
-        )
-        for name, spec in specs.items()
-    }
+    """Several tables, each cut to its columns, renamed, and with null strings as ``''``.
+
+    ``snapshots`` are read from ``<name>.json``, and one that is missing is empty.
+    """
+
+    def load(name: str, spec: TableSpec) -> DataFrame:
+        schema = spec.schema or INPUT_SCHEMAS[name]
+        if snapshots:
+            rows = read_json(spark, f"{folder}/{name}.json", schema)
+        else:
+            rows = spark.read.schema(schema).parquet(table_path(folder, name))
+        return rename(fill_blanks(project(rows, spec.columns)), spec.renames)
+
+    return {name: load(name, spec) for name, spec in specs.items()}

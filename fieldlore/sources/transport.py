@@ -5,7 +5,7 @@ import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from http.client import HTTPException
-from typing import Any, Protocol
+from typing import Any, NamedTuple, Protocol
 from urllib import request
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode, urlsplit
@@ -59,6 +59,14 @@ class HttpTransport:
             return answer.read()
 
 
+class Receipt(NamedTuple):
+    """A service's answer to a batch: how many rows created a key, changed one, or had an error."""
+
+    created: int
+    updated: int
+    errors: int = 0
+
+
 class TableService(Protocol):
     """A remote keyed table. ``where`` maps columns to the values that they must equal."""
 
@@ -70,8 +78,8 @@ class TableService(Protocol):
     ) -> str:
         """A slice of the matching rows as a JSON list of objects."""
 
-    def upsert(self, batch: str) -> tuple[int, int]:
-        """Apply a JSON list of rows in order; return how many created a key and changed one."""
+    def upsert(self, batch: str) -> Receipt:
+        """Apply a JSON list of rows in order."""
 
 
 @dataclass(frozen=True)
@@ -96,11 +104,11 @@ class HttpTableService:
         """A slice of the matching rows as a JSON list of objects."""
         return self._ask(where, select=",".join(columns), order=order, limit=limit, offset=offset)
 
-    def upsert(self, batch: str) -> tuple[int, int]:
-        """Post a JSON list of rows; return how many created a key and changed or deleted one."""
+    def upsert(self, batch: str) -> Receipt:
+        """Post a JSON list of rows. A deleted row counts as updated."""
         receipt = json.loads(self.transport(self.url, batch.encode()))
         changed = int(receipt["Rows Updated"]) + int(receipt.get("Rows Deleted", 0))
-        return int(receipt["Rows Created"]), changed
+        return Receipt(int(receipt["Rows Created"]), changed, int(receipt.get("Errors", 0)))
 
 
 ship_with_tasks(__name__)

@@ -10,7 +10,13 @@ from fieldlore.operators.patches import collapse_queue, keyless_patches
 from fieldlore.plans.workspace import Job
 from fieldlore.schemas import MASTER, PATCH_CELLS
 from fieldlore.scratch import materialize
-from fieldlore.streaming.runner import add_to_totals, catch_up, merge_into_master, stored_so_far
+from fieldlore.streaming.runner import (
+    add_to_totals,
+    buckets_for,
+    catch_up,
+    merge_into_master,
+    stored_so_far,
+)
 
 KEYLESS = "keyless_patches"
 STEWARD_COUNTS = "steward_counts"
@@ -55,18 +61,16 @@ def track_steward_progress(job: Job, patches: DataFrame) -> DataFrame:
     """
     if not job.is_stored(STEWARD_COUNTS):
         assigned = master_scope(job[MASTER], "assignable")
-        states = job.save(
-            _FIELD_STATES,
-            assigned.select("columnid", "data_steward", rules.is_done().alias("done")),
-        )
-        amounts = states.selectExpr(
+        states = assigned.select("columnid", "data_steward", rules.is_done().alias("done"))
+        job.store.rewrite(_FIELD_STATES, states, ["columnid"], buckets_for(job, MASTER))
+        amounts = job[_FIELD_STATES].selectExpr(
             "data_steward", "int(done) AS done_fields", "int(NOT done) AS open_fields"
         )
         add_to_totals(job, STEWARD_COUNTS, amounts, ["data_steward"], "start")
 
     def merge(changed: DataFrame, batch_id: str) -> None:
         flipped = materialize(
-            job[_FIELD_STATES]
+            job.store.read_around(_FIELD_STATES, changed)
             .join(changed, "columnid")
             .where("done != done_now")
             .selectExpr("columnid", "data_steward", "done_now AS done")

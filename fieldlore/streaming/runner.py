@@ -20,6 +20,8 @@ STATE_CONF = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A batch reads about this much of a stored table for each of its keys, or less.
+BUCKET_BYTES = 16 << 20
 _starting = threading.Lock()
 
 
@@ -80,13 +82,32 @@ def stored_so_far(job: Job, table: str, like: DataFrame) -> DataFrame:
     return job[table] if job.is_stored(table) else empty_table(job.spark, like.schema)
 
 
+def buckets_for(job: Job, table: str) -> int | None:
+    """Enough buckets for rows like the table's that each stays small; none for a small table."""
+    allowed = int(job.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(job.size(table) // BUCKET_BYTES, allowed) or None
+
+
+def matching_rows(job: Job, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that have the keys of ``rows``, read from the touched buckets alone."""
+    if not job.is_stored(table):
+        return empty_table(job.spark, rows.schema)
+    return job.store.read_around(table, rows).join(rows, list(keys), "left_semi")
+
+
+def merge_rows(job: Job, table: str, rows: DataFrame, keys: Sequence[str], batch_id: str) -> None:
+    """Store a batch's changes to a table that later batches look up; its buckets grow with it."""
+    buckets = buckets_for(job, table) if job.is_stored(table) else None
+    job.store.merge(table, rows, keys, batch_id, buckets)
+
+
 def add_to_totals(
     job: Job, table: str, amounts: DataFrame, keys: Sequence[str], batch_id: str
 ) -> None:
-    """Add one batch's amounts to a stored table of sums per key; a replayed batch adds nothing."""
+    """Add one batch's amounts to the sums of its keys; a replayed batch adds nothing."""
     sums = [F.sum(name).alias(name) for name in amounts.drop(*keys).columns]
-    both = union_all([stored_so_far(job, table, amounts), amounts])
-    job.save(table, both.groupBy(*keys).agg(*sums), write_id=batch_id)
+    both = union_all([matching_rows(job, table, amounts, keys), amounts])
+    merge_rows(job, table, both.groupBy(*keys).agg(*sums), keys, batch_id)
 
 
 def merge_into_master(job: Job, patch: DataFrame, batch_id: str) -> None:

@@ -1,5 +1,6 @@
 """Take in stewards' uploads as they arrive, and watch that their files are fetched."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -9,18 +10,41 @@ from fieldlore.functions import rules
 from fieldlore.operators import submissions
 from fieldlore.operators.frames import fill_blanks, union_all
 from fieldlore.plans.submissions import Uploads
-from fieldlore.plans.workspace import Job
-from fieldlore.schemas import MASTER
+from fieldlore.plans.workspace import Downloads, Job
+from fieldlore.schemas import MASTER, UPLOADS
 from fieldlore.scratch import materialize
-from fieldlore.streaming.runner import catch_up, merge_into_master, stored_so_far
+from fieldlore.session import shuffle_partitions
+from fieldlore.sources.folders import Folder
+from fieldlore.streaming.runner import (
+    buckets_for,
+    catch_up,
+    matching_rows,
+    merge_into_master,
+    merge_rows,
+    stored_so_far,
+)
 
 UPLOAD_OUTCOMES = "upload_outcomes"
 _BASELINE = "submission_baseline"
 _EDITS = "accepted_edits"
+_FILES = "uploads_by_url"
 # The master's columns that decide whether an uploaded row is accepted.
 _GUARDS = ("datasetid", "do_not_process", "global_field", "status", "date_last_changed")
 
 
+def _files_by_bucket(job: Job) -> Callable[[DataFrame], Downloads] | None:
+    """Copy a large table of recorded uploads into buckets by URL, so that no batch scans it all.
+
+    The copy is made anew when the table's size has changed. Live and small ones need none.
+    """
+    source = UPLOADS if job.is_stored(UPLOADS) else "downloaded_files"
+    if (job.settings.transport and source != UPLOADS) or not (buckets := buckets_for(job, source)):
+        return None
+    files = job[source] if source == UPLOADS else job.recorded_files(job.settings.form_host)
+    job.store.rewrite(_FILES, files, ["download_url"], buckets, f"{source}/{job.size(source)}")
+    return lambda urls: Downloads(job.store.read_around(_FILES, urls), urls)
+
+
 def ingest_response_stream(job: Job, responses: DataFrame) -> DataFrame:
     """Merge the workbooks that arriving responses list into the master; return the edited fields.
 
@@ -28,21 +52,20 @@ def ingest_response_stream(job: Job, responses: DataFrame) -> DataFrame:
     edits are kept with their order, so a late older upload fills only cells that are still empty.
     """
     if not job.is_stored(_BASELINE):
-        job.save(_BASELINE, job[MASTER].where(rules.is_editable()).select("columnid", *_GUARDS))
-    baseline = job[_BASELINE]
+        guards = job[MASTER].where(rules.is_editable()).select("columnid", *_GUARDS)
+        job.store.rewrite(_BASELINE, guards, ["columnid"], buckets_for(job, MASTER))
+    fetch = _files_by_bucket(job)
 
     def merge(batch: DataFrame, batch_id: str) -> None:
-        uploads = Uploads(job, batch)
+        uploads = Uploads(job, batch, fetch)
+        baseline = job.store.read_around(_BASELINE, uploads.parsed.rows)
         accepted, rejects = uploads.edits_and_rejects(baseline)
 
         def merge_edits() -> None:
-            edits = accepted
-            if job.is_stored(_EDITS):
-                earlier = job[_EDITS].join(edits, "columnid", "left_semi")
-                edits = submissions.merge_edits(union_all([edits, earlier]))
-            edits = materialize(edits)
+            earlier = matching_rows(job, _EDITS, accepted, ["columnid"])
+            edits = materialize(submissions.merge_edits(union_all([accepted, earlier])))
             job.together(
-                lambda: job.store.merge(_EDITS, edits, ["columnid"], batch_id),
+                lambda: merge_rows(job, _EDITS, edits, ["columnid"], batch_id),
                 lambda: merge_into_master(job, submissions.submission_patch(edits), batch_id),
             )
 
@@ -59,26 +82,36 @@ def ingest_response_stream(job: Job, responses: DataFrame) -> DataFrame:
         )
 
     catch_up(job, _EDITS, responses, merge)
-    edited = stored_so_far(job, _EDITS, baseline.select("columnid"))
+    edited = stored_so_far(job, _EDITS, job[MASTER].select("columnid"))
     cells = (*submissions.ANSWER_CELLS, "status", "date_last_changed", "field_documented")
     return fill_blanks(job[MASTER].join(edited, "columnid", "left_semi"), "columnid", *cells)
 
 
+def _fixed_salts(job: Job, salts: int) -> int:
+    """The number of salts that the stream first started with, since its state is laid out by it."""
+    folder, name = Folder(job.spark, f"{job.store.root}/stream_checkpoints"), "upload_salts.json"
+    if not folder.exists(name):
+        folder.create_json(name, salts)
+    return folder.read_json(name)
+
+
 def watch_downloads(
     job: Job,
     responses: DataFrame,
     downloads: DataFrame,
     early: timedelta = timedelta(hours=1),
     deadline: timedelta = timedelta(hours=24),
-    salts: int = 8,
+    salts: int | None = None,
 ) -> DataFrame:
     """The ``outcome`` of each uploaded file: ``fetched`` or ``failed`` in time, else ``overdue``.
 
     An outer join of two streams needs watermarks, which would drop late rows. So every upload is
     stored as overdue when it arrives, and an inner join corrects that whenever its download comes.
     The responses that list one file, and the copies of one response, are spread over ``salts``
-    partitions of the join's state.
+    partitions of the join's state. Each download is kept once per salt, so by default there is one
+    salt for every three shuffle partitions: enough for a file that a third of all responses list.
     """
+    salts = _fixed_salts(job, salts or max(8, shuffle_partitions(job.spark) // 3))
     host, keys = job.settings.form_host, ["response_id", "file_id"]
     uploads = submissions.explode_submission_files(responses, host).select(
         *keys,
