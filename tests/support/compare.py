@@ -2,6 +2,7 @@
 
 import csv
 import json
+import tomllib
 from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
@@ -52,6 +53,13 @@ def assert_same_rows(df, expected):
     )
 
 
+def assert_columns(df, job):
+    """The DataFrame has the names, order and types that ``result_columns.toml`` gives the job."""
+    declared = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text())[job]
+    assert df.dtypes == [tuple(column.split()) for column in declared.split(",")]
+    return df
+
+
 def run_sql(folder, sql, **replaced):
     """The result of DuckDB SQL over an input folder, in which Arrow tables may replace some."""
     with duckdb.connect() as database:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pathlib import Path
 
 from fieldlore.sources.tasks import ship_with_tasks
-from fieldlore.sources.transport import DELETE_CELL
+from fieldlore.sources.transport import DELETE_CELL, Receipt
 
 
 @dataclass(frozen=True)
@@ -36,6 +36,7 @@ class FileTable:
     first_rows: list
     log: Path
     broken_pages: dict | None = None
+    refused_keys: tuple = ()
 
     def batches(self):
         """Each posted batch's arrival time and rows."""
@@ -64,12 +65,13 @@ class FileTable:
         return json.dumps([{name: row[name] for name in columns if name in row} for row in rows])
 
     def upsert(self, batch):
-        rows = json.loads(batch)
+        sent = json.loads(batch)
+        rows = [row for row in sent if row["columnid"] not in self.refused_keys]
         with self.log.open("a") as lines:
             fcntl.flock(lines, fcntl.LOCK_EX)
             created = len({row["columnid"] for row in rows} - set(self.rows()))
             lines.write(json.dumps([time.time(), rows]) + "\n")
-        return created, len(rows) - created
+        return Receipt(created, len(rows) - created, len(sent) - len(rows))
 
 
 ship_with_tasks(__name__)

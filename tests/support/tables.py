@@ -27,6 +27,7 @@ NEVER_NULL = {
     "downloaded_files": ("download_url", "fetched_at"),
     "agency_fields": ("row_no", "sheet"),
     "load_log": ("load_no", "run_id", "job_name", "target_id"),
+    "portal_dictionary": ("columnid",),
 }
 MAY_REPEAT_ROWS = ("asset_inventory", "master_patches", "form_responses", "load_log")
 

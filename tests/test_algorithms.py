@@ -6,8 +6,9 @@ from itertools import combinations, groupby
 from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
-from fieldlore.operators import sequences
+from fieldlore.operators import sequences, similarity
 from fieldlore.operators.graphs import connected_components, follow_parents
 from fieldlore.operators.similarity import similar_sets, within_two_edits
 from tests.support.compare import cells
@@ -38,6 +39,12 @@ def test_ranks_and_medians_cross_blocks(spark, tiny_blocks, chance):
     assert dict(cells(medians)) == {key: median(found) for key, found in values.items()}
 
 
+def test_running_totals_cross_blocks(spark, tiny_blocks):
+    rows = spark.range(200).repartition(5).selectExpr("id", "id % 7 AS amount")
+    totals = sequences.running_total(rows, ["id"], "amount", "before")
+    assert cells(totals) == [(n, n % 7, sum(k % 7 for k in range(n))) for n in range(200)]
+
+
 def test_runs_cross_blocks(spark, tiny_blocks, chance):
     histories = {
         "hot": [value for _ in range(40) for value in [chance.choice("ab")] * chance.randint(1, 9)],
@@ -129,3 +136,18 @@ def test_similar_sets_are_found_exactly(spark, chance):
     members = [(item, token) for item, tokens in sets.items() for token in tokens]
     found = similar_sets(spark.createDataFrame(members, "item INT, token INT"), Fraction(4, 5), 5)
     assert cells(found, "item_a", "item_b", "shared") == expected
+
+
+def test_long_names_with_a_common_start_are_compared_in_all_tasks(spark, monkeypatch, session_conf):
+    session_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    joins, join = [], similarity.tiled_join
+    monkeypatch.setattr(similarity, "tiled_join", lambda *on: joins.append(join(*on)) or joins[-1])
+    left, right = (
+        spark.range(1_000).selectExpr(
+            "0 AS group", f"repeat('x', 40) || md5(string(id)) || '{end}' name"
+        )
+        for end in "ab"
+    )
+    assert cells(within_two_edits(left, right), "distance") == [(1,)] * 1_000
+    per_task = [n for _, n in joins[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) >= 1_000_000 and max(per_task) < 0.3 * sum(per_task)

@@ -6,9 +6,13 @@ from collections import Counter
 
 import pytest
 
+from fieldlore.operators import meaning
+from fieldlore.operators.lookups import term_definitions, term_spellings
 from fieldlore.plans import learning
 from fieldlore.plans.quality import approx_dictionary_profile
-from tests.support.compare import by_key, cells, exported_json, rows_of
+from fieldlore.schemas import MASTER
+from fieldlore.sources.tables import read_table
+from tests.support.compare import assert_columns, by_key, cells, exported_json, rows_of
 from tests.support.plain import compared
 from tests.support.tables import field, lookup_lists, read_rows
 
@@ -22,7 +26,7 @@ PREDICTORS = {
 @pytest.mark.parametrize("subject", PREDICTORS)
 def test_held_out_accuracy(spark, larger_dir, settings, store, subject):
     job, least = PREDICTORS[subject]
-    rows = cells(job(spark, larger_dir, settings))
+    rows = cells(assert_columns(job(spark, larger_dir, settings), job.__name__))
     labelled = [known == predicted for _, known, predicted, _ in rows if known]
     accuracy = sum(labelled) / len(labelled)
     assert accuracy >= least
@@ -59,55 +63,114 @@ def test_without_labels_nothing_is_predicted(spark, make_input, subject):
     assert [row[1:] for row in cells(rows)] == [(None, None, None)]
 
 
-def test_glossary_terms_are_proposed_by_meaning(spark, make_input):
-    described = {
-        "zipCodeOfSite": None,
-        "mailing zip": "The postal code of the mailing address.",
-        "Council Ward": None,
-        "ward (2020)": "The council ward.",
-        "ward notes": "Notes about the council ward.",
-        " ZIP": "A spelling in another case.",
-        "colour": "The colour of the door.",
-        "": "The postal code.",
+def test_glossary_terms_are_proposed_by_name_or_by_definition(spark, make_input):
+    zone = "The five digits that route mail."
+    expected = {
+        "postcode": (zone, "Postal Code"),
+        "zipCodeOfSite": (zone, "Postal Code"),
+        "zip of owner": (zone, "Postal Code"),
+        "": ("The postal code.", "Postal Code"),
+        "mailing zip": ("The postal code of the mailing address.", "Postal Code"),
+        "Council Ward": (None, "Council Ward"),
+        "ward (2020)": ("The council ward.", "Council Ward"),
+        "hospital ward": (None, None),
+        "ward of the hospital": ("The ward of the hospital.", None),
+        "ward notes": ("Notes about the council ward.", None),
+        " ZIP": ("A spelling in another case.", None),
+        "colour": ("The colour of the door.", None),
     }
-    rows = [field(f"d_{name}", field_definition=text) for name, text in described.items()]
+    rows = [field(f"d_{name}", field_definition=text) for name, (text, _) in expected.items()]
     glossary = lookup_lists(
         global_fields=[("zip", "Postal Code"), ("ward", "Council Ward"), ("colour", "Undefined")],
-        global_field_defs=[("Postal Code", "The postal code."), ("Council Ward", "A district.")],
+        global_field_defs=[("Postal Code", zone), ("Council Ward", "A district.")],
+    )
+    rows[0]["privateordeleted"] = True
+    tables = make_input(master_dictionary=[*rows, {"columnid": "x"}], lookup_lists=glossary)
+    matches = assert_columns(
+        learning.match_glossary_by_meaning(spark, tables), "match_glossary_by_meaning"
     )
-    hidden = field("e_mailing zip", field_definition="The postal code.", privateordeleted=True)
-    tables = make_input(master_dictionary=[*rows, hidden, {"columnid": "x"}], lookup_lists=glossary)
-    matches = learning.match_glossary_by_meaning(spark, tables)
     assert dict(cells(matches, "columnid", "term")) == {
-        "d_mailing zip": "Postal Code",
-        "d_Council Ward": "Council Ward",
-        "d_ward (2020)": "Council Ward",
+        f"d_{name}": term for name, (_, term) in expected.items() if term
+    }
+
+
+def test_hidden_spellings_are_recovered_from_definitions(spark, larger_dir):
+    lookups, master = (read_table(spark, larger_dir, name) for name in ("lookup_lists", MASTER))
+    terms = dict(
+        cells(term_spellings(lookups, term_definitions(lookups)).where("field_name != ''"))
+    )
+    found = meaning.glossary_matches(master, lookups.where("list_name != 'global_fields'"), 0.6)
+    proposed = {
+        key: term
+        for key, name, term in cells(found, "columnid", "field_name", "term")
+        if name in terms
     }
+    hidden = [row for row in rows_of(master) if row["field_name"] in terms]
+    right = [row for row in hidden if proposed.get(row["columnid"]) == terms[row["field_name"]]]
+
+    def defined(rows):
+        return [row for row in rows if len((row["field_definition"] or "").split()) > 3]
+
+    assert len(right) / len(proposed) > 0.95
+    assert len(defined(right)) / len(defined(hidden)) > 0.8
+
+
+def test_a_word_that_all_terms_share_pairs_nothing(spark, make_input, monkeypatch):
+    joins, join = [], meaning.tiled_join
+    monkeypatch.setattr(meaning, "tiled_join", lambda *on: joins.append(join(*on)) or joins[-1])
+    names = [spelled(n) for n in range(300)]
+    tables = make_input(
+        master_dictionary=[
+            field(f"d_x{name} code", field_definition=f"The {name} code.") for name in names
+        ],
+        lookup_lists=lookup_lists(
+            global_field_defs=[(f"{name} code", f"The {name} code.") for name in names]
+        ),
+    )
+    matches = cells(learning.match_glossary_by_meaning(spark, tables), "field_name", "term")
+    assert matches == sorted((f"x{name} code", f"{name} code") for name in names)
+    assert joins[0].count() == 300
 
 
-def test_topics_recover_planted_subjects(spark, make_input):
+def spelled(number):
+    """A word for a number, since digits are no words."""
+    return "q" + str(number).translate(str.maketrans("0123456789", "abcdefghij"))
+
+
+@pytest.mark.parametrize("sizes", [(10, 10, 10), (30, 30, 30), (300, 300, 300), (200, 100, 100)])
+def test_topics_recover_planted_subjects(spark, make_input, sizes):
     subjects = {
-        "water": "basin leak valve drain pipe pump".split(),
+        "water": "basin leak valve drain ph pump".split(),
         "books": "patron shelf loan title author branch".split(),
         "votes": "ballot turnout precinct tally voter poll".split(),
     }
     chance = random.Random(1)
     rows = [
         field(f"{subject}{n}_{word}", dataset_name=None)
-        for subject, vocabulary in subjects.items()
-        for n in range(10)
+        for (subject, vocabulary), size in zip(subjects.items(), sizes)
+        for n in range(size)
         for word in ["record", *chance.sample(vocabulary, 4)]
     ]
-    odd = [field("plain0_record", dataset_name=None), field("bad_leak", datasetid="#N/A")]
-    tables = make_input(master_dictionary=rows + odd)
-    found = by_key(learning.dataset_topics(spark, tables, topic_count=3), "datasetid")
-    assert found.pop("plain0")["topic_id"] == -1
+    odd = [field(key, dataset_name=None) for key in ("plain0_record", "mute0_2020")]
+    tables = make_input(master_dictionary=[*rows, *odd, field("bad_leak", datasetid="#N/A")])
+    topics = assert_columns(learning.dataset_topics(spark, tables, topic_count=3), "dataset_topics")
+    found = by_key(topics, "datasetid")
+    assert found.pop("mute0")["topic_id"] == -1 < found.pop("plain0")["topic_id"]
     pairings = Counter((key[:5], row["topic_id"]) for key, row in found.items())
-    assert list(pairings.values()) == [10, 10, 10]
+    assert sorted(pairings.values()) == sorted(sizes) and len({topic for _, topic in pairings}) == 3
     for key, row in found.items():
         assert set(row["topic_label"].split(", ")) <= set(subjects[key[:5]])
 
 
+def test_every_dataset_gets_a_topic_however_large_the_vocabulary(spark, make_input):
+    texts = [" ".join(spelled(25 * n + k) for k in range(25)) for n in range(1_000)]
+    rows = [
+        field(f"d{n}_", dataset_name=None, field_definition=text) for n, text in enumerate(texts)
+    ]
+    found = rows_of(learning.dataset_topics(spark, make_input(master_dictionary=rows)))
+    assert len(found) == 1_000 and all(row["topic_id"] >= 0 and row["topic_label"] for row in found)
+
+
 @pytest.mark.parametrize("input_dir", ["odd", "empty"], indirect=True)
 def test_topics_and_proposals_cope_with_little_data(spark, input_dir):
     datasets = {row["datasetid"] for row in read_rows(input_dir, "master_dictionary")}
@@ -119,7 +182,8 @@ def test_topics_and_proposals_cope_with_little_data(spark, input_dir):
 @pytest.mark.parametrize("input_dir", ["larger", "odd"], indirect=True)
 def test_the_profile_is_close_to_exact_counts(spark, input_dir):
     master = read_rows(input_dir, "master_dictionary")
-    profiles = rows_of(approx_dictionary_profile(spark, input_dir))
+    profile = approx_dictionary_profile(spark, input_dir)
+    profiles = rows_of(assert_columns(profile, "approx_dictionary_profile"))
     assert sum(profile["field_count"] for profile in profiles) == len(master)
     for profile in profiles:
         rows = [row for row in master if (row["department"] or "") == profile["department"]]

@@ -7,9 +7,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from fieldlore.plans.exchange import load_manifest
+from fieldlore.plans.exchange import load_manifest, load_table_snapshots
 from fieldlore.sources.files import read_csv, read_json, write_csv, write_json
-from tests.support.compare import cells
+from tests.support.compare import assert_columns, cells
 from tests.support.odd_portal import AWKWARD
 from tests.support.tables import at
 
@@ -41,6 +41,30 @@ def test_enveloped_json_files_are_whole_sparse_documents(rows, tmp_path):
     assert len(files) > 1 and len(records) == len(ROWS) and {} in records
 
 
+def test_bare_lists_are_read_in_any_layout(spark, tmp_path):
+    for name, indent in (("one line", None), ("indented", 2)):
+        (tmp_path / f"{name}.json").write_text(
+            "\n" + json.dumps([{"text": name}] * 2, indent=indent)
+        )
+    (tmp_path / "none.json").write_text("[\n]")
+    texts = cells(read_json(spark, str(tmp_path), SCHEMA), "text")
+    assert texts == [("indented",)] * 2 + [("one line",)] * 2
+    assert read_json(spark, str(tmp_path / "indented.json"), SCHEMA).count() == 2
+
+
+def test_snapshots_are_renamed_at_once_and_missing_ones_are_empty(spark, settings, store, tmp_path):
+    fields = [{"row_no": 1, "field_type": "money", "field_render_type": "numeric"}, {"row_no": 2}]
+    (tmp_path / "asset_fields.json").write_text(json.dumps(fields, indent=1))
+    report = assert_columns(
+        load_table_snapshots(spark, str(tmp_path), settings), "load_table_snapshots"
+    )
+    counts = {row[:2]: row[2:] for row in cells(report)}
+    assert counts["asset_fields", "portal_field_type"] == (2, 1, 1, 5)
+    assert counts["asset_fields", "field_type"] == (2, 1, 1, 7)
+    assert counts["attachments", "datasetid"] == (0, 0, 0, 0) and len(counts) == 28
+    assert cells(store.read("loaded_asset_fields"), "field_type") == [("",), ("numeric",)]
+
+
 def test_a_missing_json_file_is_empty(spark, tmp_path):
     assert read_json(spark, str(tmp_path / "absent"), SCHEMA).count() == 0
 

@@ -40,8 +40,14 @@ def test_sparsifying_removes_blanks_and_nan(spark):
     assert cells(frames.sparsify(rows, ("", " "))) == [(None, None), ("  ", 0.0)]
 
 
-def test_rows_need_enough_filled_cells(table):
-    assert cells(frames.require_populated(table, table.columns, 3)) == [("a", "x", 1)]
+def test_filled_cells_are_counted_per_row(table):
+    assert cells(table.where(frames.populated_count(table.columns) >= 3)) == [("a", "x", 1)]
+
+
+def test_filled_cells_are_counted_per_column(spark):
+    rows = spark.createDataFrame([("é😀", 10), ("é😀", 10), (" ", 0), ("", None)], "a STRING, n INT")
+    assert cells(frames.column_fill(rows)) == [("a", 4, 3, 2, 5), ("n", 4, 3, 2, 0)]
+    assert cells(frames.column_fill(rows.limit(0))) == [("a", 0, 0, 0, 0), ("n", 0, 0, 0, 0)]
 
 
 def test_structs_become_dotted_columns_and_lists_stay(spark):

@@ -1,6 +1,7 @@
 """Column expressions, on the values at their edges."""
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fieldlore.functions import documents, portal, text, times
@@ -79,6 +80,21 @@ def test_only_one_whole_json_object_is_well_formed(check):
     check(documents.parse_object("value").isNotNull(), cases)
 
 
+def test_the_last_of_a_repeated_key_counts(check):
+    cases = {'{"id": "a", "id": "b"}': "b", '{"id": "a", "deep": [{"k": 1, "k": 2}]}': "a"}
+    check(documents.string_at(documents.parse_object("value"), "$.id"), cases)
+
+
+def test_an_oversized_document_is_not_called_malformed(spark):
+    def is_parsed(chars):
+        value = F.concat(F.lit('{"a": "'), F.repeat(F.col("id").cast("string"), chars), F.lit('"}'))
+        return spark.range(1).select(documents.parse_object(value).isNotNull()).first()[0]
+
+    assert is_parsed(19_000_000)
+    with pytest.raises(PySparkException, match="too large"):
+        is_parsed(21_000_000)
+
+
 def test_a_number_is_not_a_json_string(check):
     cases = {'{"id": "7"}': "7", '{"id": 7}': None, '{"id": ["7"]}': None, '{"ID": "7"}': None}
     check(documents.string_at(F.try_parse_json("value"), "$.id"), cases)

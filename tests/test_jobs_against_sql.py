@@ -17,7 +17,7 @@ from fieldlore.plans import (
     stewards_sql,
     submissions_sql,
 )
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_columns, assert_matches_sql
 
 SQL_OF_JOB = {
     "harvest_catalog": harvest_sql.HARVESTED_FIELDS,
@@ -51,6 +51,7 @@ SQL_OF_JOB = {
     "steward_packets": stewards_sql.PACKETS,
     "write_steward_workbooks": stewards_sql.WORKBOOK_ROWS,
     "steward_notices": stewards_sql.NOTICES,
+    "attach_steward_workbooks": stewards_sql.ATTACHED_WORKBOOKS,
     "mark_for_review": stewards_sql.REVIEW_PATCH,
     "steward_todo": stewards_sql.OPEN_DATASETS,
     "steward_progress": stewards_sql.PROGRESS,
@@ -86,6 +87,6 @@ REFUSE_EMPTY_INPUT = ("harvest_catalog", "maintain_master", "publish_dictionary"
 @pytest.mark.parametrize("job", SQL_OF_JOB)
 def test_job_gives_the_rows_of_its_sql(spark, on_inputs, job):
     def check(folder):
-        assert_matches_sql(JOBS[job](spark, folder), folder, SQL_OF_JOB[job])
+        assert_matches_sql(assert_columns(JOBS[job](spark, folder), job), folder, SQL_OF_JOB[job])
 
     on_inputs(check, ["sample", "dirty", "odd", *([] if job in REFUSE_EMPTY_INPUT else ["empty"])])

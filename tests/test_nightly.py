@@ -6,12 +6,13 @@ from dataclasses import replace
 import pytest
 
 from fieldlore.operators.patches import upsert
+from fieldlore.operators.submissions import route_submissions
 from fieldlore.plans import harvest_sql, master_sql, nightly
 from fieldlore.plans.master import publish_dictionary
 from fieldlore.plans.workspace import Job
-from fieldlore.schemas import MASTER, PUBLIC
-from fieldlore.sources.store import TableStore
-from tests.support.compare import assert_same_rows, cells, failure_notices, run_sql
+from fieldlore.schemas import MASTER, PUBLIC, SHEET_COLUMNS
+from fieldlore.sources.folders import Folder
+from tests.support.compare import assert_columns, assert_same_rows, cells, failure_notices, run_sql
 from tests.support.plain import PlainJobs
 from tests.support.tables import arrow_table
 
@@ -35,16 +36,21 @@ def expected_masters(folder):
     return {"synced": synced, "final": final, "public": public.to_pylist()}
 
 
-def test_a_run_equals_its_jobs_one_by_one(spark, dirty_dir, settings, store):
+def test_a_run_equals_its_jobs_one_by_one(spark, dirty_dir, odd_dir, settings, store):
     expected = expected_masters(dirty_dir)
-    assert_same_rows(nightly.nightly_refresh(spark, dirty_dir, settings), expected["final"])
+    final = assert_columns(nightly.nightly_refresh(spark, dirty_dir, settings), "nightly_refresh")
+    assert_same_rows(final, expected["final"])
     assert_same_rows(store.read(PUBLIC), expected["public"])
     assert store.load(MASTER).buckets is None
+    patches_on_top = [len(store.load(MASTER, version).earlier_folders) for version in range(1, 7)]
+    assert patches_on_top == [0, 0, 1, 2, 3, 0]
+    with pytest.raises(ValueError, match="its own run_time"):
+        nightly.nightly_refresh(spark, odd_dir, settings)
 
 
 def test_a_run_goes_on_after_every_failure(spark, odd_dir, settings, store, monkeypatch):
     """Five jobs fail once each, either before a write or just after it took effect."""
-    expected, write = expected_masters(odd_dir), TableStore.replace
+    expected, write = expected_masters(odd_dir), Folder.create_json
     faults = {
         ("harvest_catalog", "attachments"): "before",
         ("maintain_master", MASTER): "after",
@@ -54,14 +60,14 @@ def test_a_run_goes_on_after_every_failure(spark, odd_dir, settings, store, monk
     }
     failing_jobs = [job for job, _ in faults]
 
-    def faulty(self, table, df, **options):
-        moment = faults.pop((self.job_name, table), None)
-        load = None if moment == "before" else write(self, table, df, **options)
+    def faulty(self, name, record):
+        moment = faults.pop((record.get("job_name"), record.get("target_id")), None)
+        if moment != "before":
+            write(self, name, record)
         if moment:
             raise OSError("planned")
-        return load
 
-    monkeypatch.setattr(TableStore, "replace", faulty)
+    monkeypatch.setattr(Folder, "create_json", faulty)
     monkeypatch.setattr(nightly, "MIN_BUCKET_BYTES", 1)
     for job in failing_jobs:
         with pytest.raises(OSError, match="planned"):
@@ -87,3 +93,8 @@ def test_a_bucketed_master_is_patched_without_being_shuffled(
     patch = spark.range(99).selectExpr("string(id) AS columnid", "'' AS status")
     plan = upsert(job.master(), patch)._jdf.queryExecution().executedPlan().toString()
     assert job.buckets == 8 and "Bucketed: true" in plan and plan.count("Exchange") == 1
+
+    sheet = [f"string(id) AS {name}" for name in SHEET_COLUMNS]
+    uploaded = spark.range(99).selectExpr(*sheet, "timestamp_seconds(id) AS submitted_at")
+    routed = route_submissions(uploaded, job.patch_master(patch))
+    assert "Bucketed: true" in routed._jdf.queryExecution().executedPlan().toString()

@@ -4,9 +4,12 @@ import re
 
 import pytest
 
-from fieldlore import Settings
 from fieldlore.cli import JOBS
 from fieldlore.plans import workspace
+from fieldlore.scratch import materialize
+from fieldlore.sources import sheets
+from tests.support.compare import assert_same_rows
+from tests.support.plain import PlainJobs
 
 # Reports that are one lazy plan, so that the plan shows all their work.
 REPORTS = """
@@ -54,8 +57,27 @@ def test_files_of_other_hosts_are_dropped_at_the_scan(spark, sample_dir, session
     assert "StringStartsWith(download_url,https://forms.example.org/)" in plan
 
 
-def test_only_a_small_table_of_files_is_shuffled_for_unpacking(spark, sample_dir, monkeypatch):
-    tables = workspace.Workspace(spark, sample_dir, Settings())
-    assert "Exchange" in plan_of(tables.for_unpacking(tables["downloaded_files"]))
+def shuffled_columns(df):
+    """The names of all columns that pass through a shuffle."""
+    nodes, names = [df._jdf.queryExecution().executedPlan().initialPlan()], set()
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            names.update(node.schema().fieldNames())
+    return names
+
+
+@pytest.mark.parametrize("job", ["classify_attachments", "route_submissions"])
+@pytest.mark.parametrize("url_list_bytes", [0, 1 << 20], ids=["long list", "short list"])
+def test_the_bytes_of_a_large_table_of_files_are_never_shuffled(
+    spark, sample_dir, monkeypatch, session_conf, job, url_list_bytes
+):
+    session_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(workspace, "SPLIT_BYTES", 1)
-    assert "Exchange" not in plan_of(tables.for_unpacking(tables["downloaded_files"]))
+    monkeypatch.setattr(workspace, "URL_LIST_BYTES", url_list_bytes)
+    unpacked = []
+    monkeypatch.setattr(sheets, "materialize", lambda df: unpacked.append(df) or materialize(df))
+    assert_same_rows(JOBS[job](spark, sample_dir), getattr(PlainJobs(sample_dir), job)())
+    shuffled = shuffled_columns(*unpacked)
+    assert "download_url" in shuffled and not shuffled & {"file_bytes", "content"}

@@ -1,5 +1,6 @@
 """Feeds and remote tables are read completely or not at all, and written in order."""
 
+import hashlib
 import io
 import json
 from dataclasses import replace
@@ -13,16 +14,19 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from fieldlore.plans import attachments, attachments_sql, master, remote
+from fieldlore.plans.submissions import ingest_submissions
 from fieldlore.schemas import PUBLIC
 from fieldlore.sources import feeds
 from fieldlore.sources.remote_tables import scan_paged_table, write_batched
 from fieldlore.sources.transport import HttpTableService, HttpTransport
 from tests.support import odd_portal
-from tests.support.compare import assert_matches_sql, by_key, cells, rows_of
+from tests.support.books import upload_book
+from tests.support.compare import assert_columns, assert_matches_sql, by_key, cells, rows_of
 from tests.support.services import FileTable, RecordedTransport
-from tests.support.tables import at
+from tests.support.tables import at, field
 
 FEED = "https://data.example.org/feed?page={page}"
+TOTAL = "https://data.example.org/summary"
 
 
 def catalog_page(*view_ids):
@@ -36,8 +40,9 @@ def landed(folder, pages):
     return str(folder)
 
 
-def served(tmp_path, pages, otherwise):
+def served(tmp_path, pages, otherwise, total=0, files=()):
     answers = {FEED.format(page=n): body.encode() for n, body in enumerate(pages, 1)}
+    answers |= {TOTAL: b'{"total": %d}' % total} | dict(files)
     return RecordedTransport(answers, tmp_path / "requests", otherwise)
 
 
@@ -73,8 +78,8 @@ def test_the_catalog_is_imported_from_its_address(spark, empty_dir, settings, st
 def test_responses_are_imported_from_all_pages(spark, empty_dir, settings, tmp_path):
     first = {"id": 1, "submitted_at": "01/02/2025", "responses": {"a": [], "b": {}, "c": None}}
     pages = [json.dumps([first]), json.dumps([first, {"id": 2, "responses": None}])]
-    live = replace(settings, transport=served(tmp_path, pages, b"[]"), connections=2)
-    assert cells(remote.import_responses(spark, empty_dir, live, feed=FEED)) == [
+    live = replace(settings, transport=served(tmp_path, pages, b"[]", total=3), connections=2)
+    assert cells(remote.import_responses(spark, empty_dir, live, feed=FEED, total_url=TOTAL)) == [
         (1, 2, at("2025-01-02T00:00:00"), 2, 1),
         (2, 1, None, 0, 0),
     ]
@@ -86,6 +91,44 @@ def test_fewer_responses_than_the_total_fail(spark, tmp_path):
         feeds.scan_submissions(spark, landed(tmp_path, {0: '[{"id": 1}]'}))
 
 
+# The error pages are made up.
+@pytest.mark.parametrize(
+    ("page", "reason"), [('{"error": "busy"}', "not a list"), ('[{"error": "busy"}]', "1 of the 2")]
+)
+def test_a_landed_error_is_no_response(spark, tmp_path, page, reason):
+    feeds.land_total(spark, 2, str(tmp_path))
+    with pytest.raises(feeds.IncompleteFeedError, match=reason):
+        feeds.scan_submissions(spark, landed(tmp_path, {0: '[{"id": 1}]', 1: page}))
+
+
+@pytest.mark.parametrize(
+    ("page", "reason"), [('{"error": "busy"}', "page 2 was unreadable"), ("[]", "1 of the 3")]
+)
+def test_a_live_feed_never_ends_early(spark, empty_dir, settings, store, tmp_path, page, reason):
+    transport = served(tmp_path, ['[{"id": 1}]', page, '[{"id": 3}]'], b"[]", total=3)
+    live = replace(settings, transport=transport, connections=2)
+    with pytest.raises(feeds.IncompleteFeedError, match=reason):
+        remote.import_responses(spark, empty_dir, live, feed=FEED, total_url=TOTAL)
+    assert store.version("form_responses") == 0
+
+
+def test_imported_uploads_are_fetched_once_and_then_ingested(spark, make_input, settings, tmp_path):
+    book = upload_book({"columnid": "trees_a", "field_definition": "Girth"})
+    listed = {"7": [{"id": file_id, "filename": "a.xlsx"} for file_id in ("f", "f", "lost")]}
+    page = json.dumps([{"id": 1, "submitted_at": "01/02/2025", "responses": listed}])
+    files = {odd_portal.upload_url("f"): book, odd_portal.upload_url("lost"): None}
+    transport = served(tmp_path, [page], b"[]", total=1, files=files)
+    tables, day = make_input(master_dictionary=[field("trees_a")]), at("2025-01-02T00:00:00")
+    live = replace(settings, transport=transport, connections=2)
+    imported = remote.import_uploads(spark, tables, live, feed=FEED, total_url=TOTAL)
+    assert cells(assert_columns(imported, "import_uploads")) == [
+        ("f", "f_a.xlsx", 2, day, True, len(book), hashlib.sha256(book).hexdigest()),
+        ("lost", "lost_a.xlsx", 1, day, False, None, None),
+    ]
+    assert cells(ingest_submissions(spark, tables, live), "field_definition") == [("Girth",)]
+    assert len(set(transport.requests())) == len(transport.requests())
+
+
 def test_live_documents_are_requested_once_per_dataset(spark, odd_dir, settings, tmp_path):
     url = "https://data.example.org/api/migrations/{}.json"
     answers = {url.format("trees"): b'{"nbeId": "new"}', url.format("ponds"): b"<html>"}
@@ -149,6 +192,27 @@ def test_patches_are_posted_in_order_and_counted(spark, odd_dir, settings, store
     assert (load.source_count, load.written_count) == (10, 8)
 
 
+def test_refused_rows_are_recorded_and_the_table_is_recounted(
+    spark, odd_dir, settings, store, tmp_path
+):
+    service = FileTable([], tmp_path / "t", refused_keys=("ponds_depth",))
+    remote.post_patches(spark, odd_dir, settings, service=service, pause_seconds=0)
+    load = store.load("remote_master_dictionary")
+    assert load.error_count > 0 and load.written_count + load.error_count == 8
+    assert load.stored_count == len(service.rows()) == 2
+
+
+def test_all_tasks_together_keep_to_the_request_rate(spark, tmp_path):
+    patches = spark.range(30).selectExpr("id", "string(id) AS columnid", "'job' AS sender")
+    service = FileTable([], tmp_path / "t")
+    options = {"key": "columnid", "order": "id", "cells": ["id"], "label": "sender"}
+    write_batched(
+        patches, service, batch_size=1, pause_seconds=0, requests_per_second=15, **options
+    )
+    arrivals = sorted(time for time, _ in service.batches())
+    assert len(arrivals) == 30 and arrivals[-1] - arrivals[0] >= 1.5
+
+
 def test_a_hot_key_is_sent_from_many_tasks_with_the_same_result(spark, tmp_path):
     patches = spark.range(300).selectExpr(
         "id",
@@ -165,7 +229,7 @@ def test_a_hot_key_is_sent_from_many_tasks_with_the_same_result(spark, tmp_path)
     service = FileTable([], tmp_path / "t")
     options = {"key": "columnid", "order": "id", "cells": ["a", "b"], "label": "sender"}
     receipts = write_batched(patches, service, pause_seconds=0, hot_rows=20, **options)
-    assert cells(receipts.groupBy().sum()) == [(300, 4, 296)]
+    assert cells(receipts.groupBy().sum()) == [(300, 4, 296, 0)]
     assert service.rows() == expected
     assert max(len(batch) for _, batch in service.batches()) < 100
 
@@ -179,7 +243,7 @@ def test_mirroring_sends_only_what_differs(spark, empty_dir, settings, store, tm
     def mirror():
         return remote.mirror_table(spark, empty_dir, settings, service=service, pause_seconds=0)
 
-    assert cells(mirror()) == [("delete", 1, 0, 1), ("upsert", 2, 1, 1)]
+    assert cells(mirror()) == [("delete", 1, 0, 1, 0), ("upsert", 2, 1, 1, 0)]
     assert service.rows() == {
         key: {name: value for name, value in row.items() if value is not None}
         for key, row in by_key(store.read(PUBLIC)).items()
@@ -241,3 +305,9 @@ def test_a_portal_table_is_asked_for_columns_filter_and_order(tmp_path):
         "$offset": "20",
         "hidden": "false",
     }
+
+
+def test_the_portal_receipt_has_its_errors(tmp_path):
+    answer = b'{"Rows Created": 1, "Rows Updated": 2, "Rows Deleted": 3, "Errors": 4}'
+    table = HttpTableService("https://example.org/t", RecordedTransport({}, tmp_path / "r", answer))
+    assert table.upsert("[]") == (1, 5, 4)

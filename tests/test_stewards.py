@@ -1,14 +1,17 @@
 """What stewards are sent: progress figures, names, workbooks, manifest and notices."""
 
+import re
+from dataclasses import replace
 from pathlib import Path
 
+from fieldlore.operators import sequences
 from fieldlore.operators import stewards as operators
 from fieldlore.plans import stewards
 from fieldlore.plans.submissions import ingest_submissions
 from fieldlore.schemas import MASTER
 from fieldlore.sources import xlsx
 from fieldlore.sources.workbooks import WorkbookLayout
-from tests.support.books import UPLOAD_HEADER, make_book, read_book, sheet_trees
+from tests.support.books import UPLOAD_HEADER, read_book, sheet_trees
 from tests.support.compare import by_key, cells, exported_json
 from tests.support.odd_portal import AWKWARD, downloads, response, upload_url
 from tests.support.tables import RUN_TIME, field, lookup_lists
@@ -127,12 +130,37 @@ def test_sheet_names_and_long_lists_follow_the_format():
     numbered = [f"Sheet {n}" for n in range(1, 6)]
     assert [name for name, _ in trees] == ["Summary", "ok", *numbered, "Choices"]
     assert drop_downs(trees[1][1]) == {"A2:A2": "Choices!$A$1:$A$2"}
-    assert xlsx.unpack(content, lambda name: name == "ok")[0][2][1] == (2, ["\x00\x1f_x0041_"])
+    (rows,) = (list(rows) for _, _, rows in xlsx.unpack(content, lambda name: name == "ok"))
+    assert rows[1] == (2, {1: "\x00\x1f_x0041_"})
+
+
+def test_a_notice_lists_every_file_of_a_split_workbook(
+    spark, make_input, settings, store, monkeypatch
+):
+    monkeypatch.setattr(sequences, "BLOCK_ROWS", 4)
+    datasets = [f"d{n:02}" for n in range(60)]
+    rows = [field(f"{dataset}_{n}") for dataset in datasets for n in "ab"]
+    tables = make_input(master_dictionary=[*rows, field("z_a", data_steward="ANA.lee@example.org")])
+    found = stewards.attach_steward_workbooks(spark, tables, settings, rows_per_file=50)
+    name = "data_dictionary_Ana_Lee_2025_03_01_.xlsx"
+    assert cells(found) == [
+        ("ANA.lee@example.org", name, 1, 1, "z_a", "z_a"),
+        ("ana.lee@example.org", name, 3, 120, "d00_a", "d59_b"),
+    ]
+    outbox = by_key(store.read(stewards.OUTBOX), "recipient")
+    paths = {Path(path) for notice in outbox.values() for path in notice["file_paths"]}
+    assert len(paths) == 4 and all(path.is_file() for path in paths)
+    assert re.findall("<tr><td>(...)", outbox["ana.lee@example.org"]["dataset_rows"]) == datasets
+
 
+def test_a_notice_whose_file_is_missing_is_held_back(spark, make_input, settings, store):
+    def lose_a_file(load):
+        if load.target_id == stewards.WORKBOOKS:
+            next(Path(store.path(load)).glob("steward-bo*/*.xlsx")).unlink()
 
-def test_large_parts_are_streamed_to_the_same_rows(monkeypatch):
-    content = make_book({"a": [["x", None, 3], [], [AWKWARD, "y", "z"]], "b": []})
-    whole = xlsx.unpack(content, bool)
-    monkeypatch.setattr(xlsx, "_SMALL_PART_BYTES", 0)
-    expected = [(1, "a", [(1, ["x", None, "3"]), (3, [AWKWARD, "y", "z"])]), (2, "b", [])]
-    assert xlsx.unpack(content, bool) == whole == expected
+    tables = make_input(
+        master_dictionary=[field("a_a"), field("b_a", data_steward="bo@example.org")]
+    )
+    stewards.steward_packets(spark, tables, replace(settings, check_load=lose_a_file))
+    assert cells(store.read(stewards.OUTBOX), "recipient") == [("ana.lee@example.org",)]
+    assert cells(store.read(stewards.HELD_NOTICES), "recipient") == [("bo@example.org",)]

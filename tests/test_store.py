@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fieldlore import scratch
 from fieldlore.operators.patches import DELETED
 from fieldlore.sources import store as storage
+from fieldlore.sources import tasks
 from tests.support.compare import cells
 
 
@@ -42,6 +43,28 @@ def test_of_two_writers_the_slower_fails(store, table):
     assert cells(store.read("t")) == [("a", "faster")]
 
 
+def test_the_newest_version_is_found_after_old_ones_expired(store, table):
+    for text in ("first", "second", "third"):
+        store.replace("t", table(("a", text)))
+    records = Path(store.root, "load_records/t")
+    (records / "000001.json").unlink()
+    assert (store.version("t"), cells(store.read("t"))) == (3, [("a", "third")])
+    for number in (999_999, 1_000_000):
+        (records / f"{number}.json").touch()
+        assert store.version("t") == number
+
+
+def test_looking_up_keys_reads_only_their_buckets(spark, store, table):
+    rows = spark.range(500).selectExpr("string(id) AS key", "'old' AS text")
+    store.rewrite("t", rows, ["key"], buckets=16)
+    store.merge("t", table(("7", "new"), ("8", "new")), ["key"], "batch 1")
+    wanted = table(("7", None), ("400", None))
+    around = store.read_around("t", wanted)
+    assert cells(around.join(wanted, "key", "left_semi")) == [("400", "old"), ("7", "new")]
+    assert len([file for file in around.inputFiles() if "/000001-" in file]) <= 2
+    assert cells(store.read_around("t", table())) == []
+
+
 def test_a_replayed_write_is_skipped(store, table):
     for text in ("first", "replayed"):
         store.replace("t", table(("a", text)), write_id="batch 1")
@@ -89,3 +112,11 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_path(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_tasks_on_a_cluster_never_write_to_their_own_disks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tasks, "is_local", lambda _: False)
+    with pytest.raises(ValueError, match="this machine's disk"):
+        tasks.task_folder(spark, str(tmp_path))
+    for shared in (scratch.scratch_path(spark), f"file:{tmp_path}"):
+        assert tasks.task_folder(spark, shared).startswith("file:")

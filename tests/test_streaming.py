@@ -8,8 +8,8 @@ from fieldlore.plans import audit_sql, harvest_sql, patches_sql
 from fieldlore.plans.common_sql import ASSIGNABLE, DONE
 from fieldlore.sources.folders import Folder
 from fieldlore.sources.tables import read_arrivals
-from fieldlore.streaming import jobs
-from tests.support.compare import assert_same_rows, cells, run_sql
+from fieldlore.streaming import jobs, runner
+from tests.support.compare import assert_columns, assert_same_rows, cells, run_sql
 from tests.support.odd_portal import response, upload_url
 from tests.support.plain import PlainJobs
 from tests.support.tables import arrow_table, at, read_rows
@@ -19,8 +19,10 @@ from tests.support.tables import arrow_table, at, read_rows
 def feed(spark, settings, tmp_path, monkeypatch):
     """Run a streaming job on tables that arrive in two halves, out of order.
 
-    The second call fails just after its first write took effect, and a third one goes on.
+    The second call fails just after its first write took effect, and a third one goes on. Buckets
+    are made so small that the tables which batches look up are laid out as large ones would be.
     """
+    monkeypatch.setattr(runner, "BUCKET_BYTES", 2_000)
     create_json = Folder.create_json
 
     def failing(self, name, content):
@@ -46,7 +48,7 @@ def feed(spark, settings, tmp_path, monkeypatch):
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
             patched.setattr(Folder, "create_json", failing)
             catch_up()
-        return catch_up()
+        return assert_columns(catch_up(), job.__name__)
 
     return run
 
@@ -73,13 +75,15 @@ def test_patches(feed, dirty_dir, store):
     assert cells(store.read("keyless_patches"), "patch_no") == sorted(keyless)
 
 
-def test_steward_progress(feed, dirty_dir):
+def test_steward_progress(feed, dirty_dir, store):
     counts = f"""
         SELECT data_steward, count(*) FILTER (p.status IN {DONE}) AS done_fields,
                count(*) FILTER (p.status NOT IN {DONE}) AS open_fields
         FROM ({ASSIGNABLE}) JOIN ({patches_sql.PATCHED_MASTER}) p USING (columnid) GROUP BY 1"""
     progress = feed(jobs.stream_steward_progress, dirty_dir, "master_patches")
     assert_same_rows(progress, sql_rows(dirty_dir, counts))
+    assert store.load("assigned_field_states").buckets > 8
+    assert store.load("steward_counts").earlier_folders
 
 
 def test_submissions(feed, dirty_dir, store):
@@ -88,6 +92,7 @@ def test_submissions(feed, dirty_dir, store):
     assert_same_rows(edited, plain.edited_fields().values())
     unmatched = [row for row in plain.route_submissions() if row["route"] == "unmatched"]
     assert_same_rows(store.read("unmatched_upload_rows"), unmatched)
+    assert (store.version("uploads_by_url"), store.load("uploads_by_url").buckets > 8) == (1, True)
 
 
 def test_load_health(feed, dirty_dir):

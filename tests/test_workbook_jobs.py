@@ -9,7 +9,13 @@ from fieldlore.plans.attachments import read_dictionary_sheets, reconcile_attach
 from fieldlore.plans.submissions import ingest_submissions, list_submission_files
 from fieldlore.schemas import MASTER
 from tests.support import odd_portal
-from tests.support.compare import assert_same_rows, cells, exported_csv, exported_json
+from tests.support.compare import (
+    assert_columns,
+    assert_same_rows,
+    cells,
+    exported_csv,
+    exported_json,
+)
 from tests.support.plain import ROUTES, PlainJobs
 from tests.support.tables import field
 
@@ -25,7 +31,8 @@ WORKBOOK_JOBS = """
 @pytest.mark.parametrize("job", WORKBOOK_JOBS)
 def test_job_gives_the_rows_of_its_plain_version(spark, on_inputs, job):
     def check(folder):
-        assert_same_rows(JOBS[job](spark, folder), getattr(PlainJobs(folder), job)())
+        rows = assert_columns(JOBS[job](spark, folder), job)
+        assert_same_rows(rows, getattr(PlainJobs(folder), job)())
 
     on_inputs(check)
 
