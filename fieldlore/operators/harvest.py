@@ -42,8 +42,10 @@ def latest_hits(catalog: DataFrame, *columns: Column | str) -> DataFrame:
     return last_per_key(hits, ["view_id"], "hit_no")
 
 
-def latest_views(catalog: DataFrame, with_columns: bool = True) -> DataFrame:
-    """Each view's last hit, with what the field table needs of it.
+def latest_views(
+    catalog: DataFrame, with_columns: bool = True, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Each view's last hit, with what the field table needs of it and the columns to ``carry``.
 
     Map views take their name, times and columns from a layer, so they need no ``with_columns``.
     """
@@ -54,6 +56,7 @@ def latest_views(catalog: DataFrame, with_columns: bool = True) -> DataFrame:
         F.get("child_views", 0).alias("childview"),
         portal.publishing_department("metadata.custom_fields").alias("department"),
         *(["view_name", *VIEW_TIMES, "view_columns"] if with_columns else []),
+        *carry,
     )
 
 
@@ -209,7 +212,11 @@ def combine_fields(*field_tables: DataFrame) -> DataFrame:
 
 def explode_attachments(catalog: DataFrame, host: str) -> DataFrame:
     """One row per file attached to a view of any type, with its download URL."""
-    views = latest_hits(catalog, "view_name", "metadata.attachments")
+    return attached_files(latest_hits(catalog, "view_name", "metadata.attachments"), host)
+
+
+def attached_files(views: DataFrame, host: str) -> DataFrame:
+    """``explode_attachments`` for views that are already reduced to their last ``attachments``."""
     files = views.select("view_id", "view_name", F.posexplode("attachments").alias("place", "file"))
     file_id = first_filled("file.asset_id", "file.blob_id")
     file_name = F.translate(or_empty("file.filename"), "\\", "|")

@@ -17,13 +17,15 @@ def _view_details(tables: Workspace, requests: DataFrame) -> DataFrame:
     return harvest.view_details(tables.documents("views", requests))
 
 
-def _harvest(tables: Workspace) -> tuple[DataFrame, DataFrame]:
-    """The fields of the latest scan, and the view documents that were read for them.
+def _harvest(tables: Workspace) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The fields and attachments of the latest scan, and the view documents read for them.
 
     The scan is reduced once and each document is parsed once. To need only one wave of requests,
     it asks for the maps' layers and for every published dataset without tabular fields together.
     """
-    views = materialize(harvest.latest_views(tables["catalog_views"]))
+    views = materialize(
+        harvest.latest_views(tables["catalog_views"], carry=["metadata.attachments"])
+    )
     tabular = harvest.filter_views(views, ["tabular"])
     published = harvest.published_datasets(tables["asset_inventory"])
     unlisted = harvest.missing_datasets(published, harvest.views_with_fields(tabular))
@@ -36,7 +38,7 @@ def _harvest(tables: Workspace) -> tuple[DataFrame, DataFrame]:
         harvest.explode_columns(union_all([tabular, maps])),
         harvest.backfill_fields(missing, details),
     )
-    return fields, details
+    return fields, harvest.attached_files(views, tables.settings.host), details
 
 
 def harvest_catalog(
@@ -49,9 +51,8 @@ def harvest_catalog(
     nothing, since it would make every field look deleted.
     """
     with Job("harvest_catalog", spark, input_dir, settings) as job:
-        fields, details = _harvest(job)
+        fields, attachments, details = _harvest(job)
         stored = job.save(FIELDS, fields, allow_empty=False)
-        attachments = harvest.explode_attachments(job["catalog_views"], settings.host)
         job.together(
             lambda: job.save(ATTACHMENTS, attachments),
             lambda: job.save("malformed_documents", harvest.malformed_documents(details)),
@@ -131,5 +132,5 @@ def flatten_catalog_metadata(
 def schema_drift(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The fields that were added, removed or changed on the portal since the last harvest."""
     tables = Workspace(spark, input_dir, settings)
-    fresh, _ = _harvest(tables)
+    fresh, *_ = _harvest(tables)
     return harvest.field_drift(tables[FIELDS], fresh)
