@@ -8,7 +8,11 @@ from fieldlore.functions import ColumnOrName
 _END = "end of document 5f0c"
 # Spark's parser reads any document up to this length, and longer ones unless a value is as long.
 ALWAYS_READABLE_CHARS = 20_000_000
-_LAST_KEY_WINS = "spark.sql.variant.allowDuplicateKeys"
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last value of a repeated JSON key count, which Spark offers only as a setting."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def members(value: ColumnOrName, path: str = "$") -> Column:
@@ -33,10 +37,10 @@ def parse_object(text: ColumnOrName) -> Column:
     Spark's parsers stop after the first value and ignore the rest. Parsing the text as the first
     element of a list that must end in a known marker exposes trailing junk.
 
-    Of a repeated key the last value counts; Spark offers that only as a setting, which this turns
-    on for the session. A document that may have failed for its size alone raises an error.
+    This turns ``allow_repeated_keys`` on for the active session. A document that may have failed
+    for its size alone raises an error.
     """
-    SparkSession.active().conf.set(_LAST_KEY_WINS, "true")
+    allow_repeated_keys(SparkSession.active())
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
     size = F.length(text)
     too_large = F.raise_error(F.format_string("JSON of %s characters is too large to parse", size))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fieldlore.functions.documents import allow_repeated_keys
 from fieldlore.operators.audit import job_summary
 from fieldlore.operators.frames import distinct_keys, spread
 from fieldlore.operators.harvest import explode_attachments
@@ -69,6 +70,7 @@ class Workspace:
     """The current tables: what earlier jobs stored in the output folder, else the input."""
 
     def __init__(self, spark: SparkSession, input_dir: str, settings: Settings):
+        allow_repeated_keys(spark)
         self.spark, self.input_dir, self.settings = spark, input_dir, settings
         self.store = TableStore(spark, settings.output_dir) if settings.output_dir else None
 
