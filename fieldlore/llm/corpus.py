@@ -23,8 +23,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 def whole_text(name: str = "text") -> Column:
-    """The column as valid UTF-8 text, with null as ``''``."""
-    return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
+    """The column as text, with null as ``''``."""
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+
+
+def valid_text(name: str = "text") -> Column:
+    """``whole_text`` that Python can decode: bytes that are no UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(whole_text(name))
 
 
 def doc_id() -> Column:

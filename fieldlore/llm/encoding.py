@@ -2,6 +2,7 @@
 
 import json
 import os
+from collections.abc import Sequence
 from itertools import batched, pairwise
 
 import numpy as np
@@ -11,76 +12,122 @@ from tokenizers import Tokenizer
 
 from fieldlore.sources.tasks import ship_with_tasks
 
-# Together these bound a worker's remembered words to about 200 MB.
-MAX_WORDS = 1_200_000
-MAX_WORD_BYTES = 40
+# A worker stops remembering words at this size. Frequent ones come early, so it loses little.
+MEMORY_BYTES = 80 << 20
 
 _WORDS_PER_CALL = 256
-_DIVIDER = b" ` "
+_BYTES_IN_CACHE = 100_000
+_MARKS = ".,;:!?#$%&*)"
+_IS_MARK = bytes(chr(byte) in _MARKS for byte in range(256))
 _SQUEEZE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
 
 def _encodes_words_alone(tokenizer: Tokenizer, config: dict) -> bool:
-    """Whether white space only separates: then a text's ids are its words' ids in a row."""
+    """Whether a text's ids are those of its ``_words`` in a row, with marked ends of pieces."""
     normalizer = config["normalizer"] or {"normalizers": []}
     split = tokenizer.pre_tokenizer.pre_tokenize_str if tokenizer.pre_tokenizer else None
-    return (
-        split is not None
-        and [piece for piece, _ in split(" a\tb\n1\x0b2\x0c!\r? ")] == list("ab12!?")
+    probe = " a b\n1 2 ! ? " + "".join(f"a{mark}" for mark in _MARKS)
+    specials = "".join(token["content"] for token in config["added_tokens"])
+    return bool(
+        split
+        and config["model"].get("end_of_word_suffix")
+        and [piece for piece, _ in split(probe)] == list("".join(probe.split()))
         and all(
             step["type"] in ("NFC", "NFD", "Lowercase") or step == _SQUEEZE_SPACE
             for step in normalizer.get("normalizers", [normalizer])
         )
-        and all(token["content"].split() == [token["content"]] for token in config["added_tokens"])
+        and set(specials).isdisjoint(" \n" + _MARKS)
     )
 
 
+def _layout(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all strings in a row, and the offsets at which they start and the last ends."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[values.offset :][: len(values) + 1]
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def _cut(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """Whether a word ends after each byte: white space, or a letter before one of ``_MARKS``."""
+    small = data | 0x20
+    is_letter = small - ord("a") < 26
+    # In UTF-8, the letters from à to ö are the byte C3 and one from A0 to B6.
+    is_letter[1:] |= (data[:-1] == 0xC3) & (small[1:] - 0xA0 <= 0xB6 - 0xA0)
+    is_mark = np.frombuffer(data.tobytes().translate(_IS_MARK), bool)
+    ends = (data == ord(" ")) | (data == ord("\n"))
+    ends[:-1] |= is_letter[:-1] & is_mark[1:]
+    return ends
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts' words, without copying them, and the place at which each text's words start."""
+    data, starts = _layout(texts)
+    stretches = np.array_split(data, len(data) // _BYTES_IN_CACHE + 1)
+    cuts = np.concatenate([[True], *map(_word_ends, stretches)])
+    cuts[starts] = True
+    offsets = np.flatnonzero(cuts)
+    return _cut(data, offsets), np.searchsorted(offsets, starts)
+
+
 class Encoder:
     """Turns texts into their ids, packed as little-endian unsigned 32-bit integers."""
 
     def __init__(self, tokenizer_json: str):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._tokenizer, config = Tokenizer.from_str(tokenizer_json), json.loads(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _encodes_words_alone(self._tokenizer, json.loads(tokenizer_json))
-        self._divider = self._ids(_DIVIDER)
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: pa.StringArray) -> list[bytes]:
+        self._known = self._known_ids = pa.array([], pa.large_binary())
+        self._ends_piece = None
+        if _encodes_words_alone(self._tokenizer, config):
+            vocabulary, suffix = self._tokenizer.get_vocab(), config["model"]["end_of_word_suffix"]
+            self._ends_piece = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._ends_piece[[n for text, n in vocabulary.items() if text.endswith(suffix)]] = True
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, without added special tokens."""
-        if not self._by_word:
+        if self._ends_piece is None:
             return [self._ids(text.as_buffer().to_pybytes()).tobytes() for text in texts]
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().cast(pa.large_binary()).dictionary_encode()
-        ids = self._word_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        in_order = pa.array(ids, pa.large_binary()).take(words.indices)
-        per_text = pa.ListArray.from_arrays(split.offsets, in_order)
-        return pc.binary_join(per_text, pa.scalar(b"", pa.large_binary())).to_pylist()
+        words, first_words = _words(texts)
+        ids, offsets = _layout(self._look_up(words))
+        return [ids[start:end].tobytes() for start, end in pairwise(offsets[first_words].tolist())]
 
     def _ids(self, text: bytes) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        texts = [text.decode(errors="replace")]
+        (encoding,) = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return np.array(encoding.ids, "<u4")
 
-    def _word_ids(self, words: list[bytes]) -> list[bytes]:
-        ids = list(map(self._known.get, words))
-        for new in batched((at for at, found in enumerate(ids) if found is None), _WORDS_PER_CALL):
-            for at, found in zip(new, self._ask_library([words[at] for at in new])):
-                ids[at] = found
-                # Frequent words come early, so a full memory is not worth renewing.
-                if len(words[at]) <= MAX_WORD_BYTES and len(self._known) < MAX_WORDS:
-                    self._known[words[at]] = found
-        return ids
-
-    def _ask_library(self, words: list[bytes]) -> list[bytes]:
-        """Encode words in one call with a divider between, or one by one if it is ambiguous."""
-        ids = self._ids(_DIVIDER.join(words))
-        dividers = np.flatnonzero(np.isin(ids, self._divider)).tolist()
-        if len(self._divider) != 1 or len(dividers) != len(words) - 1:
-            return [self._ids(word).tobytes() for word in words]
-        packed = ids.tobytes()
-        return [packed[4 * at + 4 : 4 * end] for at, end in pairwise([-1, *dividers, len(ids)])]
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(words, self._known)
+        unknown = words.filter(places.is_null())
+        new = pc.unique(unknown)
+        is_plain = pc.match_substring_regex(new.view(pa.large_string()), r"^\pL+\s*$")
+        plain, others = new.filter(is_plain), new.filter(pc.invert(is_plain))
+        together = map(self._encode_plain, batched(plain.to_numpy(False), _WORDS_PER_CALL))
+        ids = pa.concat_arrays([self._known_ids, *together, self._encode_each(others.to_pylist())])
+        new = pa.concat_arrays([plain, others])
+        new_places = pc.add(pc.index_in(unknown, new), np.int32(len(self._known)))
+        if self._known.nbytes + self._known_ids.nbytes < MEMORY_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        return ids.take(pc.replace_with_mask(places, places.is_null(), new_places))
+
+    def _encode_each(self, words: Sequence[bytes]) -> pa.Array:
+        return pa.array([self._ids(word).tobytes() for word in words], pa.large_binary())
+
+    def _encode_plain(self, words: Sequence[bytes]) -> pa.Array:
+        """Encode words of letters in one call. With as many pieces as words, each piece is one."""
+        ids = self._ids(b" ".join(words))
+        ends = np.flatnonzero(self._ends_piece[ids]) + 1
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return _cut(ids, ids.itemsize * np.append(0, ends))
 
 
 ship_with_tasks(__name__)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from fieldlore.llm.corpus import whole_text
+from fieldlore.llm.corpus import valid_text
 from fieldlore.llm.dom import PROSE, Block, Node, Page, parse
 from fieldlore.llm.tree_matching import slots
 from fieldlore.operators.frames import most_frequent
@@ -165,7 +165,7 @@ def _with_host(pages: DataFrame) -> DataFrame:
         F.col("page_id").cast("long").alias("page_id"),
         url.alias("url"),
         F.lower(F.regexp_extract(url, _HOST, 1)).alias("host"),
-        whole_text("html").alias("html"),
+        valid_text("html").alias("html"),
     )
 
 

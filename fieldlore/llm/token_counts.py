@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlore.llm.bpe_transducer import END, START, CountingTransducer, read_rules
-from fieldlore.llm.corpus import doc_id, whole_text
+from fieldlore.llm.corpus import doc_id, valid_text
 from fieldlore.llm.workers import PerWorker, map_texts
 from fieldlore.sources.tasks import ship_with_tasks
 
@@ -97,7 +97,7 @@ def count_tokens(docs: DataFrame, tokenizer: str | Path) -> DataFrame:
     counted as one token. Null and empty texts count 0, and long ones are counted whole. Null ids
     and repeated rows stay, other columns are ignored, and an empty table gives no rows.
     """
-    text = whole_text()
+    text = valid_text()
     return docs.select(
         doc_id(),
         F.octet_length(text).cast("long").alias("n_bytes"),

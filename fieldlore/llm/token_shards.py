@@ -16,7 +16,6 @@ gives each one's place in the stream. Readers open only what it lists.
 
 import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -41,6 +40,7 @@ from fieldlore.sources.tasks import get_file, put_file, ship_with_tasks, task_fo
 
 SHARD_TOKENS = 1 << 22
 
+_ENCODED_AT_ONCE = 24 << 20
 _MAGIC = b"WAVEMAT1"
 _HEADER = "<8s3Q"
 _LISTING = (
@@ -115,7 +115,7 @@ def write_token_shards(
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
         for batch in batches:
-            for part in portions(batch["text"]):
+            for part in portions(batch["text"], _ENCODED_AT_ONCE):
                 closed = (ids + end for ids in encoder.get().encode(batch["text"][part]))
                 yield from zip(batch["doc_id"][part].to_pylist(), closed)
 
@@ -131,7 +131,7 @@ def write_token_shards(
         keyed(docs)
         .repartitionByRange(shuffle_partitions(spark), *KEY)
         .sortWithinPartitions(*KEY)
-        .select("doc_id", "text")
+        .select("doc_id", F.col("text").cast("binary"))
     )
     written = materialize(ordered.mapInArrow(write, _LISTING))
     return commit_manifest(running_total(written, ["file"], "n_tokens", "start"), folder)
@@ -160,8 +160,11 @@ def read_token_shards(spark: SparkSession, folder: str, packed: bool = False) ->
 
     def documents(shard: Shard, start: int) -> list:
         stream = shard.tokens.decode().view("<i4")
-        ids = [stream[first:end] for first, end in pairwise(shard.bounds)]
-        ids = [array.tobytes() for array in ids] if packed else ids
+        if packed:
+            buffers = [None, pa.py_buffer((4 * shard.bounds).astype("<i4")), pa.py_buffer(stream)]
+            ids = pa.Array.from_buffers(pa.binary(), len(shard.doc_ids), buffers)
+        else:
+            ids = pa.ListArray.from_arrays(shard.bounds, stream)
         return [shard.doc_ids, start + shard.bounds[:-1], np.diff(shard.bounds), ids]
 
     ids_type = "binary" if packed else "array<int>"

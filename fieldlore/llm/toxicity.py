@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlore.llm import clause_grammar as grammar
-from fieldlore.llm.corpus import doc_id, whole_text
+from fieldlore.llm.corpus import doc_id, valid_text
 from fieldlore.llm.workers import PerWorker, map_texts
 from fieldlore.operators.frames import spread
 from fieldlore.scratch import snapshot
@@ -102,7 +102,7 @@ class _Matcher(dict):
 def _measured(spark: SparkSession, insults: Mapping[str, float]) -> Column:
     matcher = PerWorker(spark, _Matcher, dict(insults))
     result = "struct<evidence: double, n_clauses: int, n_words: long>"
-    return map_texts(whole_text(), lambda texts: list(map(matcher.get().measure, texts)), result)
+    return map_texts(valid_text(), lambda texts: list(map(matcher.get().measure, texts)), result)
 
 
 def _features(measured: Column) -> list[Column]:
@@ -202,7 +202,7 @@ def fit_toxicity(
         .orderBy(F.xxhash64("doc_id"), "toxic")
         .limit(max_examples)
     )
-    texts = docs.select(doc_id(), whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
+    texts = docs.select(doc_id(), valid_text().alias("text")).join(F.broadcast(drawn), "doc_id")
     distinct = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
     examples = snapshot(spread(distinct, "text"), toxic=F.count_if("toxic"))
     if examples.metrics["toxic"] in (0, examples.count):

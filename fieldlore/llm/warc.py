@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldlore.llm.columns import borders_below
-from fieldlore.llm.corpus import whole_text
+from fieldlore.llm.corpus import valid_text
 from fieldlore.llm.manifests import commit_manifest, listed_files, new_folder
 from fieldlore.llm.warc_records import info_record, page_record, read_pages
 from fieldlore.operators.frames import union_all
@@ -115,10 +115,10 @@ def write_warc(
     target = new_folder(spark, folder)
     zoned = captured_at if captured_at.tzinfo else captured_at.replace(tzinfo=UTC)
     date = zoned.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    payload = whole_text("html").cast("binary")
+    payload = valid_text("html").cast("binary")
     rows = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
-        whole_text("url").alias("url"),
+        valid_text("url").alias("url"),
         payload.alias("payload"),
         F.unhex(F.sha2(payload, 256)).alias("content"),
     )

@@ -14,7 +14,7 @@ from fieldlore.sources.tasks import ship_with_tasks
 # One running count of set bits is kept per block, which adds an eighth to a plane in memory.
 BLOCK_BITS = 512
 
-_STRETCH = 16_384
+_STRETCH = 65_536
 _WORD_STARTS = np.arange(0, BLOCK_BITS, 64)
 
 
@@ -65,12 +65,22 @@ class BitPlane:
 
 def _zeros_first(bits: np.ndarray) -> Iterator[tuple[slice, np.ndarray, slice]]:
     """The stable sort by a bit, in cache-sized moves: a stretch, places in it, and their target."""
-    filled = 0
-    for wanted in (~bits, bits):
-        for start in range(0, len(bits), _STRETCH):
-            stretch = slice(start, start + _STRETCH)
-            places = np.flatnonzero(wanted[stretch])
-            yield stretch, places, slice(filled, filled := filled + len(places))
+    filled = [0, len(bits) - np.count_nonzero(bits)]
+    for start in range(0, len(bits), _STRETCH):
+        stretch = slice(start, start + _STRETCH)
+        for bit, wanted in enumerate((~bits[stretch], bits[stretch])):
+            (places,) = wanted.nonzero()
+            yield stretch, places, slice(filled[bit], filled[bit] + len(places))
+            filled[bit] += len(places)
+
+
+def _translated(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """``table[keys]``, without widening all keys at once."""
+    found = np.empty(len(keys), table.dtype)
+    for start in range(0, len(keys), _STRETCH):
+        stretch = slice(start, start + _STRETCH)
+        table.take(keys[stretch], out=found[stretch], mode="clip")
+    return found
 
 
 class WaveletMatrix:
@@ -94,25 +104,30 @@ class WaveletMatrix:
         occurs = np.zeros(symbols.max() + 1, bool)
         occurs[symbols] = True
         alphabet = np.flatnonzero(occurs).astype("<u4")
-        codes = (np.cumsum(occurs) - 1).astype(np.min_scalar_type(len(alphabet)))[symbols]
+        places = (np.cumsum(occurs) - 1).astype(np.min_scalar_type(len(alphabet)))
+        codes = _translated(places, symbols)
+        spare, bits = np.empty_like(codes), np.empty(len(codes), bool)
         depth = max(1, (len(alphabet) - 1).bit_length())
         packed = np.zeros((depth, cls._plane_bytes(len(symbols))), np.uint8)
         for row, shift in zip(packed, reversed(range(depth))):
-            bits = codes & (1 << shift) != 0
+            np.not_equal(np.bitwise_and(codes, 1 << shift, out=spare), 0, out=bits)
             row[: (len(bits) + 7) // 8] = np.packbits(bits, bitorder="little")
-            codes = np.concatenate([codes[part].take(at) for part, at, _ in _zeros_first(bits)])
+            for part, at, target in _zeros_first(bits):
+                codes[part].take(at, out=spare[target], mode="clip")
+            codes, spare = spare, codes
         return cls(len(symbols), alphabet, packed)
 
     def decode(self) -> np.ndarray:
         """The whole sequence, by undoing the sorts from the last plane to the first."""
         codes = np.zeros(self.size, np.min_scalar_type(len(self.alphabet)))
-        for shift, row in enumerate(self.packed[::-1]):
-            bits = np.unpackbits(row, count=self.size, bitorder="little")
-            unsorted = np.empty_like(codes)
-            for part, at, target in _zeros_first(bits.view(bool)):
-                unsorted[part][at] = codes[target]
-            codes = unsorted | bits.astype(codes.dtype) << shift
-        return self.alphabet[codes]
+        spare = np.empty_like(codes)
+        for shift, (row, plane) in enumerate(zip(self.packed[::-1], self._planes[::-1])):
+            codes[plane.zeros :] |= 1 << shift
+            bits = np.unpackbits(row, count=self.size, bitorder="little").view(bool)
+            for part, at, target in _zeros_first(bits):
+                spare[part][at] = codes[target]
+            codes, spare = spare, codes
+        return _translated(self.alphabet, codes)
 
     def access(self, at: np.ndarray) -> np.ndarray:
         """The symbols at the positions, without decoding any other."""

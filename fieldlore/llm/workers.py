@@ -35,9 +35,9 @@ class PerWorker:
         return shared["built"]
 
 
-def portions(texts: pa.Array) -> Iterator[slice]:
-    """Cut an array of texts into slices of about ``PORTION_BYTES``; no text is split."""
-    portion = np.cumsum(pc.binary_length(texts).to_numpy()) // PORTION_BYTES
+def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
+    """Cut an array of texts into slices of about ``size`` bytes; no text is split."""
+    portion = np.cumsum(pc.binary_length(texts).to_numpy()) // size
     starts = np.flatnonzero(np.diff(portion, prepend=-1)).tolist()
     return (slice(*bounds) for bounds in pairwise([*starts, len(texts)]))
 

@@ -41,13 +41,13 @@ def test_the_matrix_answers_like_the_plain_sequence(size, symbols):
 
 @pytest.mark.parametrize("name", [jobs.SHARD_TOKENIZER, jobs.COUNTING_TOKENIZER])
 def test_the_encoder_agrees_with_the_library_on_whole_texts(name, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_WORDS", 50)
-    fragments = [*" \n\x0b\x1c\x85\xa0`'sΣJ̌İ1.é", "<|endoftext|>", "<|ENDOFTEXT|>", "the"]
+    monkeypatch.setattr(encoding, "MEMORY_BYTES", 1_000)
+    fragments = [*" \n\x0b\x1c\x85\xa0`'sΣJ̌İ1.,!*éÖ×", "<|endoftext|>", "<|ENDOFTEXT|>", "the"]
     draw = np.random.default_rng(0)
     texts = ["".join(draw.choice(fragments, n)) for n in [*range(15)] * 100]
     library = Tokenizer.from_file(str(tokenizer_file(name)))
     encoder = encoding.Encoder(library.to_str())
-    for some in (texts, [text.replace("`", "") for text in texts]):
+    for some in (texts[:500], texts, [prose(99, n) for n in range(9)], [""] * 5, texts[::-1]):
         found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(some)[3:])]
         assert found == [e.ids for e in library.encode_batch(some[3:], add_special_tokens=False)]
 
