@@ -48,6 +48,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Eight digits are beyond every character already, and thousands would fail to convert.
+_OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _TELLING = re.compile(r"class|id\s*=|role|hidden|style|itemprop", re.IGNORECASE)
 _STATE_NAME = re.compile(r"(?:has|with|no|is|tag|category)[-_]")
 
@@ -120,7 +122,7 @@ class _Builder:
         self._texts, self._linked = [], 0
 
     def text(self, raw: str) -> None:
-        self._texts.append(text := unescape(raw))
+        self._texts.append(text := unescape(_OVERLONG_NUMBER.sub(r"&#\1", raw)))
         if self._open[-1][2]:
             self._linked += len(text.strip())
 

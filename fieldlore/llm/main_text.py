@@ -75,7 +75,10 @@ def _content_region(page: Page, blocks: list[Block]) -> Node:
     for role in ("article", "main"):
         declared = [node for node in page.nodes if node.role == role and node in weights]
         region = max(declared, key=lambda node: (node in headlines, weights[node]), default=None)
-        if region and (region in headlines or 3 * weights[region] >= weights[root]):
+        is_unrivalled = len(declared) == 1 and not headlines
+        if region and (
+            region in headlines or is_unrivalled or 3 * weights[region] >= weights[root]
+        ):
             return region
 
     body = [block for block in blocks if block.node.tag != "h1"]

@@ -71,8 +71,10 @@ def test_tree_matching_is_as_large_as_the_recursive_definition(seed):
             "the long body goes on",
         ),
         ("<div>" * 5_000 + "deep", "deep"),
+        (f"&#{'0' * 5_000}65;&#{'9' * 5_000};", "A\N{REPLACEMENT CHARACTER}"),
+        ("<article><p>brief</article><div><p>a much longer text beside it</div>", "brief"),
     ],
-    ids=range(9),
+    ids=range(11),
 )
 def test_a_page_on_its_own(markup, text):
     assert alone(markup) == text
