@@ -160,9 +160,11 @@ def drop_near_duplicates(
 
     Of rows that tie in id and text, one stays. All columns are returned unchanged.
     """
-    firsts = _grouped(docs, shingle_words, max_distance).select("first.doc_id", "first.version")
-    kept = lookup(keyed(docs).drop("text"), firsts.distinct(), KEY, "left_semi")
-    return kept.dropDuplicates(list(KEY)).select("row.*")
+    firsts = _grouped(docs, shingle_words, max_distance).select("first.*")
+    # A struct with a null id in it equals itself, so one shuffle serves both of the last steps.
+    key = F.struct(*KEY).alias("key")
+    rows = keyed(docs).select(key, "row").dropDuplicates(["key"])
+    return rows.join(firsts.select(key).distinct(), "key", "left_semi").select("row.*")
 
 
 ship_with_tasks(__name__)
