@@ -6,15 +6,27 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlore.session import shuffle_partitions
+from fieldlore.sources.folders import Folder
 from fieldlore.sources.tables import table_path
 
 # ``version`` is a hash of the text. It keeps rows apart that share an id but not their text.
 KEY = ("doc_id", "version")
 
+_BYTES_WORTH_A_TASK, _ROW_GROUP_BYTES = 1 << 20, 128 << 20
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of ``documents``, ``pages``, ``labels`` and ``benchmark``, with all its columns."""
-    return spark.read.parquet(table_path(folder, name))
+    """One of ``documents``, ``pages``, ``labels`` and ``benchmark``, with all its columns.
+
+    A small file is often one row group, which only one task can read. Texts cost far more to
+    process than to move, so such a file's rows are dealt out to several.
+    """
+    table = spark.read.parquet(table_path(folder, name))
+    size = Folder(spark, table_path(folder, name)).size()
+    tasks = min(size // _BYTES_WORTH_A_TASK, shuffle_partitions(spark))
+    is_one_small_file = size < _ROW_GROUP_BYTES and len(table.inputFiles()) == 1
+    return table.repartition(tasks) if tasks > 1 and is_one_small_file else table
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
