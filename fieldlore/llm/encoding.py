@@ -2,23 +2,28 @@
 
 import json
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import batched, pairwise
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
+from fieldlore.llm.workers import portions
 from fieldlore.sources.tasks import ship_with_tasks
 
 # A worker stops remembering words at this size. Frequent ones come early, so it loses little.
 MEMORY_BYTES = 80 << 20
 
 _WORDS_PER_CALL = 256
-_BYTES_IN_CACHE = 100_000
+_BYTES_IN_CACHE = 1 << 16
 _MARKS = ".,;:!?#$%&*)"
 _IS_MARK = bytes(chr(byte) in _MARKS for byte in range(256))
+# Words that no step before the model changes, and words that are likely to be one piece.
+_KINDS = r"^[a-z]+[ \n]?$", r"^\pL+[ \n]?$"
 _SQUEEZE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
 
@@ -32,25 +37,27 @@ def _encodes_words_alone(tokenizer: Tokenizer, config: dict) -> bool:
         split
         and config["model"].get("end_of_word_suffix")
         and [piece for piece, _ in split(probe)] == list("".join(probe.split()))
+        and [piece for piece, _ in split(ascii_lowercase)] == [ascii_lowercase]
         and all(
             step["type"] in ("NFC", "NFD", "Lowercase") or step == _SQUEEZE_SPACE
             for step in normalizer.get("normalizers", [normalizer])
         )
+        and not any(token["content"].isalpha() for token in config["added_tokens"])
         and set(specials).isdisjoint(" \n" + _MARKS)
     )
 
 
 def _layout(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings in a row, and the offsets at which they start and the last ends."""
-    values = values.cast(pa.large_binary())
+    values = values.cast(pa.binary())
     _, offsets, data = values.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[values.offset :][: len(values) + 1]
+    offsets = np.frombuffer(offsets, np.int32)[values.offset :][: len(values) + 1]
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
 def _cut(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
@@ -68,13 +75,17 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts' words, without copying them, and the place at which each text's words start."""
     data, starts = _layout(texts)
-    stretches = np.array_split(data, len(data) // _BYTES_IN_CACHE + 1)
-    cuts = np.concatenate([[True], *map(_word_ends, stretches)])
+    cuts = np.append(True, _word_ends(data))
     cuts[starts] = True
     offsets = np.flatnonzero(cuts)
     return _cut(data, offsets), np.searchsorted(offsets, starts)
 
 
+def _ids(tokenizer: Tokenizer, text: bytes) -> np.ndarray:
+    texts = [text.decode(errors="replace")]
+    return np.array(tokenizer.encode_batch_fast(texts, add_special_tokens=False)[0].ids, "<u4")
+
+
 class Encoder:
     """Turns texts into their ids, packed as little-endian unsigned 32-bit integers."""
 
@@ -84,50 +95,61 @@ class Encoder:
         self._tokenizer, config = Tokenizer.from_str(tokenizer_json), json.loads(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known = self._known_ids = pa.array([], pa.large_binary())
+        self._known = self._known_ids = pa.array([], pa.binary())
+        self._model_alone = Tokenizer(self._tokenizer.model)
+        self._model_alone.pre_tokenizer = WhitespaceSplit()
         self._ends_piece = None
         if _encodes_words_alone(self._tokenizer, config):
             vocabulary, suffix = self._tokenizer.get_vocab(), config["model"]["end_of_word_suffix"]
             self._ends_piece = np.zeros(max(vocabulary.values()) + 1, bool)
             self._ends_piece[[n for text, n in vocabulary.items() if text.endswith(suffix)]] = True
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text, without added special tokens."""
         if self._ends_piece is None:
-            return [self._ids(text.as_buffer().to_pybytes()).tobytes() for text in texts]
-        words, first_words = _words(texts)
-        ids, offsets = _layout(self._look_up(words))
-        return [ids[start:end].tobytes() for start, end in pairwise(offsets[first_words].tolist())]
-
-    def _ids(self, text: bytes) -> np.ndarray:
-        texts = [text.decode(errors="replace")]
-        (encoding,) = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return np.array(encoding.ids, "<u4")
-
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        places = pc.index_in(words, self._known)
-        unknown = words.filter(places.is_null())
+            yield from self._encode_each(texts.cast(pa.binary()).to_pylist()).to_pylist()
+            return
+        parts = [_words(texts[part]) for part in portions(texts, _BYTES_IN_CACHE)]
+        table, places = self._look_up(pa.chunked_array([words for words, _ in parts], pa.binary()))
+        for words, first_words in parts:
+            ids, offsets = _layout(table.take(places[: len(words)]))
+            places = places[len(words) :]
+            yield from (ids[a:b].tobytes() for a, b in pairwise(offsets[first_words].tolist()))
+
+    def _look_up(self, words: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+        """A table of packed ids, and each word's place in it. New words go to the library."""
+        found = pc.index_in(words, self._known).combine_chunks()
+        unknown = words.filter(is_new := found.is_null())
         new = pc.unique(unknown)
-        is_plain = pc.match_substring_regex(new.view(pa.large_string()), r"^\pL+\s*$")
-        plain, others = new.filter(is_plain), new.filter(pc.invert(is_plain))
-        together = map(self._encode_plain, batched(plain.to_numpy(False), _WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._known_ids, *together, self._encode_each(others.to_pylist())])
-        new = pa.concat_arrays([plain, others])
-        new_places = pc.add(pc.index_in(unknown, new), np.int32(len(self._known)))
+        is_bare, is_plain = (pc.match_substring_regex(new.view(pa.string()), p) for p in _KINDS)
+        bare, plain, others = map(
+            new.filter, (is_bare, pc.xor(is_plain, is_bare), pc.invert(is_plain))
+        )
+        new = pa.concat_arrays([bare, plain, others])
+        ids = pa.concat_arrays(
+            [
+                self._known_ids,
+                *self._encode_plain(bare, self._model_alone),
+                *self._encode_plain(plain, self._tokenizer),
+                self._encode_each(others.to_pylist()),
+            ]
+        )
+        places = found.fill_null(0).to_numpy().copy()
+        places[np.asarray(is_new)] = len(self._known) + pc.index_in(unknown, new).to_numpy()
         if self._known.nbytes + self._known_ids.nbytes < MEMORY_BYTES:
             self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
-        return ids.take(pc.replace_with_mask(places, places.is_null(), new_places))
+        return ids, places
 
     def _encode_each(self, words: Sequence[bytes]) -> pa.Array:
-        return pa.array([self._ids(word).tobytes() for word in words], pa.large_binary())
-
-    def _encode_plain(self, words: Sequence[bytes]) -> pa.Array:
-        """Encode words of letters in one call. With as many pieces as words, each piece is one."""
-        ids = self._ids(b" ".join(words))
-        ends = np.flatnonzero(self._ends_piece[ids]) + 1
-        if len(ends) != len(words):
-            return self._encode_each(words)
-        return _cut(ids, ids.itemsize * np.append(0, ends))
+        return pa.array([_ids(self._tokenizer, word).tobytes() for word in words], pa.binary())
+
+    def _encode_plain(self, words: pa.Array, tokenizer: Tokenizer) -> Iterator[pa.Array]:
+        """Encode many words of letters per call. With as many pieces as words, each is one."""
+        for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
+            ids = _ids(tokenizer, b" ".join(some))
+            ends = np.flatnonzero(self._ends_piece[ids]) + 1
+            is_one_each = len(ends) == len(some)
+            yield _cut(ids, 4 * np.append(0, ends)) if is_one_each else self._encode_each(some)
 
 
 ship_with_tasks(__name__)

@@ -102,7 +102,8 @@ class WaveletMatrix:
     def of(cls, symbols: np.ndarray) -> "WaveletMatrix":
         """The matrix of a sequence of small unsigned integers, which must not be empty."""
         occurs = np.zeros(symbols.max() + 1, bool)
-        occurs[symbols] = True
+        for start in range(0, len(symbols), _STRETCH):
+            occurs[symbols[start : start + _STRETCH].astype(np.intp)] = True
         alphabet = np.flatnonzero(occurs).astype("<u4")
         places = (np.cumsum(occurs) - 1).astype(np.min_scalar_type(len(alphabet)))
         codes = _translated(places, symbols)
