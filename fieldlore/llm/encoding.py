@@ -16,7 +16,7 @@ from fieldlore.llm.workers import portions
 from fieldlore.sources.tasks import ship_with_tasks
 
 # A worker stops remembering words at this size. Frequent ones come early, so it loses little.
-MEMORY_BYTES = 80 << 20
+MEMORY_BYTES = 40 << 20
 
 _WORDS_PER_CALL = 256
 _BYTES_IN_CACHE = 1 << 16
@@ -110,35 +110,38 @@ class Encoder:
             yield from self._encode_each(texts.cast(pa.binary()).to_pylist()).to_pylist()
             return
         parts = [_words(texts[part]) for part in portions(texts, _BYTES_IN_CACHE)]
-        table, places = self._look_up(pa.chunked_array([words for words, _ in parts], pa.binary()))
+        words = pa.chunked_array([words for words, _ in parts], pa.binary())
+        coded = words.dictionary_encode().combine_chunks()
+        table, places = self._look_up(coded.dictionary), coded.indices
+        # Arrow would keep the room of its hash tables, which is most of a worker's memory.
+        pa.default_memory_pool().release_unused()
         for words, first_words in parts:
             ids, offsets = _layout(table.take(places[: len(words)]))
             places = places[len(words) :]
             yield from (ids[a:b].tobytes() for a, b in pairwise(offsets[first_words].tolist()))
 
-    def _look_up(self, words: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
-        """A table of packed ids, and each word's place in it. New words go to the library."""
-        found = pc.index_in(words, self._known).combine_chunks()
-        unknown = words.filter(is_new := found.is_null())
-        new = pc.unique(unknown)
-        is_bare, is_plain = (pc.match_substring_regex(new.view(pa.string()), p) for p in _KINDS)
-        bare, plain, others = map(
-            new.filter, (is_bare, pc.xor(is_plain, is_bare), pc.invert(is_plain))
-        )
-        new = pa.concat_arrays([bare, plain, others])
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. Those that are not remembered go to the library."""
+        remembered = pc.index_in(self._known, distinct)
+        places = np.full(len(distinct), -1, np.int32)
+        places[remembered.drop_null()] = pc.indices_nonzero(remembered.is_valid())
+        unknown = np.flatnonzero(places < 0)
+        as_text = distinct.take(unknown).view(pa.string())
+        plainness = sum(np.asarray(pc.match_substring_regex(as_text, kind)) for kind in _KINDS)
+        others, plain, bare = (unknown[plainness == level] for level in range(3))
         ids = pa.concat_arrays(
             [
                 self._known_ids,
-                *self._encode_plain(bare, self._model_alone),
-                *self._encode_plain(plain, self._tokenizer),
-                self._encode_each(others.to_pylist()),
+                *self._encode_plain(distinct.take(bare), self._model_alone),
+                *self._encode_plain(distinct.take(plain), self._tokenizer),
+                self._encode_each(distinct.take(others).to_pylist()),
             ]
         )
-        places = found.fill_null(0).to_numpy().copy()
-        places[np.asarray(is_new)] = len(self._known) + pc.index_in(unknown, new).to_numpy()
+        new = np.concatenate([bare, plain, others])
+        places[new] = np.arange(len(self._known), len(ids))
         if self._known.nbytes + self._known_ids.nbytes < MEMORY_BYTES:
-            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
-        return ids, places
+            self._known, self._known_ids = pa.concat_arrays([self._known, distinct.take(new)]), ids
+        return ids.take(places)
 
     def _encode_each(self, words: Sequence[bytes]) -> pa.Array:
         return pa.array([_ids(self._tokenizer, word).tobytes() for word in words], pa.binary())
