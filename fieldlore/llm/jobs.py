@@ -17,7 +17,7 @@ from fieldlore.llm.passages import passage_report
 from fieldlore.llm.quality import judge_quality
 from fieldlore.llm.simhash import near_duplicates
 from fieldlore.llm.token_counts import count_tokens
-from fieldlore.llm.token_shards import read_token_shards, write_token_shards
+from fieldlore.llm.token_shards import read_token_shards, stored_lengths, write_token_shards
 from fieldlore.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
 from fieldlore.llm.warc import read_warc, write_warc
 from fieldlore.scratch import scratch_path
@@ -120,6 +120,6 @@ def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
 def training_batches(
     spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Place all tokens of all documents in padded batches of similar lengths."""
-    tokenizer = tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir)
-    return plan_batches(count_tokens(_documents(spark, input_dir), tokenizer))
+    """Place all tokens, as the shards hold them, in padded batches of similar lengths."""
+    tokenizer = tokenizer_file(SHARD_TOKENIZER, tokenizer_dir)
+    return plan_batches(stored_lengths(_documents(spark, input_dir), tokenizer))

@@ -95,6 +95,33 @@ def _fill_shards(documents: Iterable[tuple[int, bytes]], shard_tokens: int) -> I
         yield shard()
 
 
+def _document_encoder(spark: SparkSession, tokenizer: str | Path, end_id: int) -> Callable:
+    """For tasks: from batches of ``doc_id`` and ``text`` to each id with its packed, closed ids."""
+    encoder = PerWorker(spark, Encoder, Path(tokenizer).read_text(encoding="utf-8"))
+    end = struct.pack("<I", end_id)
+
+    def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+        for batch in batches:
+            for part in portions(batch["text"], _ENCODED_AT_ONCE):
+                closed = (ids + end for ids in encoder.get().encode(batch["text"][part]))
+                yield from zip(batch["doc_id"][part].to_pylist(), closed)
+
+    return encoded
+
+
+def stored_lengths(docs: DataFrame, tokenizer: str | Path) -> DataFrame:
+    """Each row's ``doc_id`` and the ``n_tokens`` that it takes in a shard, with its end id."""
+    encoded = _document_encoder(docs.sparkSession, tokenizer, end_id=0)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = pa.array([len(ids) // 4 for _, ids in encoded([batch])], pa.int64())
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": lengths})
+
+    texts = keyed(docs).select("doc_id", F.col("text").cast("binary"))
+    return texts.mapInArrow(measure, "doc_id long, n_tokens long")
+
+
 def write_token_shards(
     docs: DataFrame,
     folder: str,
@@ -109,15 +136,9 @@ def write_token_shards(
     Every repeated row is written, and rows that share an id follow in a fixed order. Other columns
     are ignored. An empty table gives an empty manifest. A folder with a manifest is refused.
     """
-    spark, end = docs.sparkSession, struct.pack("<I", end_id)
+    spark = docs.sparkSession
     target, listing = new_folder(spark, folder), to_arrow_schema(StructType.fromDDL(_LISTING))
-    encoder = PerWorker(spark, Encoder, Path(tokenizer).read_text(encoding="utf-8"))
-
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
-        for batch in batches:
-            for part in portions(batch["text"], _ENCODED_AT_ONCE):
-                closed = (ids + end for ids in encoder.get().encode(batch["text"][part]))
-                yield from zip(batch["doc_id"][part].to_pylist(), closed)
+    encoded = _document_encoder(spark, tokenizer, end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, shard in enumerate(_fill_shards(encoded(batches), shard_tokens)):

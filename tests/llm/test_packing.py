@@ -54,10 +54,10 @@ def test_batches_hold_every_token_once_whatever_the_partitions(spark):
     assert restored == {n: ids for n, ids in tokens.items() if ids}
 
 
-def test_the_job_packs_all_tokens_of_the_sample_with_little_padding(spark, sample_dir):
+def test_the_job_packs_all_tokens_of_the_shards_with_little_padding(spark, sample_dir):
     totals = jobs.training_batches(spark, sample_dir).groupBy("doc_id").sum("n_tokens", "padding")
     rows = totals.collect()
-    counts = jobs.token_counts(spark, sample_dir).select("doc_id", "n_tokens")
+    counts = jobs.token_shards(spark, sample_dir).select("doc_id", "n_tokens")
     assert bag(row[:2] for row in rows) == bag(counts)
     assert sum(row[2] for row in rows) < 0.08 * sum(row[1] for row in rows)
 
