@@ -164,7 +164,7 @@ def drop_near_duplicates(
     # A struct with a null id in it equals itself, so one shuffle serves both of the last steps.
     key = F.struct(*KEY).alias("key")
     rows = keyed(docs).select(key, "row").dropDuplicates(["key"])
-    return rows.join(firsts.select(key).distinct(), "key", "left_semi").select("row.*")
+    return rows.join(firsts.select(key).distinct(), "key").select("row.*")
 
 
 ship_with_tasks(__name__)

@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from fieldlore.llm import jobs, simhash
 from fieldlore.llm.bit_slices import close_pairs
-from tests.llm.support import ODD_ROWS, bag, sample
+from tests.llm.support import ODD_ROWS, bag, plan_of, sample
 
 
 def plain_fingerprint(text):
@@ -77,6 +77,7 @@ def test_odd_rows_and_no_rows(odd_docs, no_docs):
     )
     kept = simhash.drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
+    assert plan_of(kept).count("Exchange hashpartitioning(key") == 2
     assert bag(kept.select("doc_id", "text")) == bag(
         {(doc_id, text) for doc_id, text in ODD_ROWS if doc_id == 1 or (text or "").strip()}
     )
