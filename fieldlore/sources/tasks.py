@@ -23,12 +23,21 @@ from fieldlore.sources.folders import Folder
 
 Record = dict[str, Any]
 
+_ROWS_AT_ONCE = 64
+
 
 def ship_with_tasks(module_name: str) -> None:
     """Have a module's functions and classes sent to executors by value instead of by name."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
+    """The rows, converted a few at a time: as Python objects they take many times their bytes."""
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_AT_ONCE):
+            yield from batch.slice(start, _ROWS_AT_ONCE).to_pylist()
+
+
 def map_records(
     df: DataFrame,
     work: Callable[[Iterator[Record]], Iterable[Record]],
@@ -44,7 +53,7 @@ def map_records(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending: list[Record] = []
-        for record in work(row for batch in batches for row in batch.to_pylist()):
+        for record in work(_records(batches)):
             pending.append(record)
             if len(pending) >= batch_rows:
                 yield pa.RecordBatch.from_pylist(pending, arrow_schema)
