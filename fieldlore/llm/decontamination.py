@@ -42,38 +42,41 @@ UNITS = """mm cm km meter meters metre metres kilometer kilometers kilometre kil
     minutes hour hours day days week weeks month months year years mph kph degree degrees percent
     dollar dollars cent cents euro euros $ € £ ¥ % °""".split()
 
-NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
-
+# A template is an array of word hashes, with these codes for placeholders.
+_SLOT_KINDS = NUMBER, UNIT, NAME = 1, 2, 3
 # Chinese and Japanese are written without spaces, so each of their characters is a token.
-_TOKEN = r"[\p{L}\p{M}&&[^\x{3040}-\x{9FFF}]]++|\d++(?:[.,]\d++)*+|[\x{3040}-\x{9FFF}$€£¥%°]"
-_SLOT_KINDS = (NUMBER, UNIT, NAME)
+_TOKEN = r"[\x{3040}-\x{9FFF}]|\p{L}++(?:\p{M}\p{L}*+)*+|\d++(?:[.,]\d++)*+|[$€£¥%°]"
 
 
 def _templates(texts: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each text's ``n_tokens`` folded ``words``, and its two templates in a row as ``template``."""
+    """Each text's ``tokens``, and its two templates in a row as ``template``."""
+
+    def is_one_of(code: Column, words: list[str]) -> Column:
+        return code.isin([F.xxhash64(F.lit(word)) for word in words])
 
-    def without_quantity(word: Column) -> Column:
-        is_number = ((word >= "0") & (word < ":")) | word.isin(NUMBER_WORDS)
-        return F.when(is_number, NUMBER).when(word.isin(UNITS), UNIT).otherwise(word)
+    def without_quantity(token: Column, code: Column) -> Column:
+        is_number = ((token < ":") & (token >= "0")) | is_one_of(code, NUMBER_WORDS)
+        return F.when(is_number, NUMBER).when(is_one_of(code, UNITS), UNIT).otherwise(code)
 
-    def without_name(token: Column, word: Column) -> Column:
+    def without_name(token: Column, code: Column) -> Column:
         starts_small = (token >= "a") & (token < "{")
-        is_name = ~starts_small & ~word.startswith("<") & token.rlike(r"^\p{Lu}\p{Ll}")
-        return F.when(is_name, NAME).otherwise(word)
+        is_name = ~starts_small & ~code.isin(NUMBER, UNIT) & token.rlike(r"^\p{Lu}\p{Ll}")
+        return F.when(is_name, NAME).otherwise(code)
 
-    words = F.split(F.lower(F.upper(F.array_join("tokens", " "))), " ")
+    # Upper case turns ß into SS, which lower case does not undo.
+    tokens = F.regexp_extract_all(F.regexp_replace("text", "ß", "ss"), F.lit(_TOKEN), 0)
+    codes = F.transform("tokens", lambda token: F.xxhash64(F.lower(token)))
     return (
-        texts.select(*key, F.regexp_extract_all("text", F.lit(_TOKEN), 0).alias("tokens"))
-        .withColumns({"n_tokens": F.size("tokens"), "words": words})
-        .withColumn("plain", F.transform("words", without_quantity))
+        texts.select(*key, tokens.alias("tokens"))
+        .withColumn("plain", F.zip_with("tokens", codes, without_quantity))
         .withColumn("template", F.concat("plain", F.zip_with("tokens", "plain", without_name)))
-        .select(*key, "n_tokens", "words", "template")
+        .drop("plain")
     )
 
 
-def _windows(templates: DataFrame, key: Sequence[str], width: Column) -> DataFrame:
-    """Every window of either template: its hash, the token ``at`` which it starts, its words."""
-    start, n_tokens = F.col("start"), F.col("n_tokens")
+def _windows(templates: DataFrame, width: Column) -> DataFrame:
+    """Every ``window`` of either template as a hash, with its ``start`` and first token ``at``."""
+    start, n_tokens = F.col("start"), F.size("tokens")
     parts = [
         F.when(F.col("width") > offset, F.get("template", start + offset))
         for offset in range(WINDOW_TOKENS)
@@ -84,29 +87,37 @@ def _windows(templates: DataFrame, key: Sequence[str], width: Column) -> DataFra
         .withColumn("start", F.explode_outer("starts"))
         .withColumn("at", F.when(start < n_tokens, start).otherwise(start - n_tokens))
         .where(F.col("at") + F.col("width") <= n_tokens)
-        .select(
-            *key,
-            "n_tokens",
-            "at",
-            F.xxhash64(*parts).alias("window"),
-            F.slice("template", start + 1, F.col("width")).alias("kinds"),
-            F.slice("words", F.col("at") + 1, F.col("width")).alias("words"),
-        )
+        .withColumn("window", F.xxhash64(*parts))
     )
 
 
+def _window_tokens() -> Column:
+    return F.slice("tokens", F.col("at") + 1, F.col("width"))
+
+
+def _lowered(tokens: Column) -> Column:
+    return F.split(F.lower(F.array_join(tokens, " ")), " ")
+
+
 def _benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """The windows of all items, each with its number of ``fixed`` words that are no slots."""
     key = ["item_id", "item_version"]
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
     templates = _templates(items.withColumn("item_version", F.hash("text")), key)
-    width = F.greatest(F.least("n_tokens", F.lit(WINDOW_TOKENS)), F.lit(MIN_ITEM_TOKENS))
+    width = F.greatest(F.least(F.size("tokens"), F.lit(WINDOW_TOKENS)), F.lit(MIN_ITEM_TOKENS))
     slots = F.size(F.filter("kinds", lambda kind: kind.isin(*_SLOT_KINDS)))
     return (
-        _windows(templates, key, width)
+        _windows(templates, width)
+        .select(
+            *key,
+            "window",
+            F.size("tokens").alias("item_tokens"),
+            F.col("at").alias("item_at"),
+            _lowered(_window_tokens()).alias("item_words"),
+            F.slice("template", F.col("start") + 1, F.col("width")).alias("kinds"),
+        )
         .withColumn("fixed", F.size("kinds") - slots)
         .where((F.col("fixed") >= MIN_FIXED_WORDS) | ~F.array_contains("kinds", NAME))
-        .withColumnsRenamed({"n_tokens": "item_tokens", "at": "item_at", "words": "item_words"})
         .distinct()
     )
 
@@ -122,24 +133,31 @@ def _union_of(arrays: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row per document and leaked item: the ``KEY``, ``item_id`` and ``coverage``.
-
-    ``reparameterised`` tells that the match needed a slot with another value than the item's.
-    """
+def _matching_windows(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents' windows beside the benchmark's equal ones, each with its own ``words``."""
     index = snapshot(
         _benchmark_windows(benchmark),
         widths=F.collect_set(F.size("kinds")),
-        bytes=F.sum(2 * F.octet_length(F.array_join("item_words", "")) + 400),
+        bytes=F.sum(F.octet_length(F.array_join("item_words", "")) + 400),
     )
-    is_small = (index.metrics["bytes"] or 0) <= BROADCAST_BYTES
     widths = sorted(index.metrics["widths"]) or [WINDOW_TOKENS]
     width = F.explode(F.lit(widths)) if len(widths) > 1 else F.lit(widths[0])
-    windows = _windows(_templates(keyed(docs), KEY), KEY, width).drop("kinds")
+    windows = _windows(_templates(keyed(docs), KEY), width)
+    if (index.metrics["bytes"] or 0) <= BROADCAST_BYTES:
+        hits = windows.join(F.broadcast(index.rows), "window").withColumn("words", _window_tokens())
+    else:
+        hits = windows.withColumn("words", _window_tokens()).join(index.rows, "window")
+    return hits.withColumn("words", _lowered(F.col("words")))
+
+
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """One row per document and leaked item: the ``KEY``, ``item_id`` and ``coverage``.
+
+    ``reparameterised`` tells that the match needed a slot with another value than the item's.
+    """
     is_verbatim = F.col("words") == F.col("item_words")
-    hits = windows.join(F.broadcast(index.rows) if is_small else index.rows, "window").where(
-        (F.col("fixed") >= MIN_FIXED_WORDS) | is_verbatim
-    )
+    hits = _matching_windows(docs, benchmark)
+    hits = hits.where((F.col("fixed") >= MIN_FIXED_WORDS) | is_verbatim)
 
     item = ["item_id", "item_version", "item_tokens"]
     covered = F.sequence("item_at", F.col("item_at") + F.size("kinds") - 1)

@@ -10,7 +10,7 @@ from tests.llm.support import ODD_ROWS, bag, documents, plan_of, prose, sample
 
 ITEMS = "item_id long, text string"
 RACE = "{0} runs {2} {4} before {1} starts, so {1} needs {3} hours until {0} is {2} {4} behind {5}?"
-SHORT = "Which river flows through Zelm?"
+SHORT = "Which river flows through Weißzelm?"
 LONG = prose(60, "item")
 CASES = {
     "verbatim": (RACE.format("Ann", "Bob", 3, 5, "miles", "Bob"), [1], False),
@@ -18,7 +18,7 @@ CASES = {
     "other values": (RACE.format("Ravi", "Émile", "1,200.5", "two", "km", "Émile"), [1], True),
     "one name for two": (RACE.format("Ravi", "Ravi", 4, 6, "km", "Ravi"), [], False),
     "two names for one": (RACE.format("Ravi", "Kim", 4, 6, "km", "Lou"), [], False),
-    "short item": (SHORT.lower(), [2], False),
+    "short item": (SHORT.upper(), [2], False),
     "part of a long item": (" ".join(LONG.split()[21:35]), [3], False),
     "edited and respaced": ("\n* ".join(LONG.split()[:19] + LONG.split()[21:]), [3], False),
     "one window only": (" ".join(LONG.split()[21:29]), [], False),
