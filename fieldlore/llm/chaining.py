@@ -9,14 +9,12 @@ from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from fieldlore.sources.tasks import ship_with_tasks
 
-SEED_WORDS = 8
-# Of so many neighbouring k-mers the one with the lowest hash is a seed, so two texts that share
-# SEED_WORDS + SEED_SPACING - 1 words share a seed.
-SEED_SPACING = 14
+# Every run of so many words is a seed. An edit at every fifth word, which is an identity of 0.8,
+# leaves no longer run intact.
+SEED_WORDS = 4
 # An anchor earns a point per word. Each word between two anchors, on either side, costs this.
 GAP_COST = 0.04
 MAX_GAP = 100
@@ -59,22 +57,10 @@ def window_hashes(codes: np.ndarray, width: int) -> np.ndarray:
     return np.correlate(codes.astype(np.uint64), powers).view(np.int64)
 
 
-def minimizers(hashes: np.ndarray) -> np.ndarray:
-    """For every ``SEED_SPACING`` k-mers in a row, the position of the lowest."""
-    if len(hashes) < SEED_SPACING:
-        return np.empty(0, np.int64)
-    lowest = sliding_window_view(hashes, SEED_SPACING).argmin(axis=1)
-    return lowest + np.arange(len(lowest))
-
-
-def seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes and positions of a text's seeds; text that repeats itself gives no more."""
-    hashes = window_hashes(codes, SEED_WORDS)
-    at = minimizers(hashes)
-    chosen, stretch = hashes[at], at // SEED_SPACING
-    is_new = np.ones(len(at), bool)
-    is_new[1:] = (chosen[1:] != chosen[:-1]) | (stretch[1:] != stretch[:-1])
-    return chosen[is_new], at[is_new].astype(np.int32)
+def fewest_seeds(words: int, identity: float) -> int:
+    """How many seeds a passage of so many words or more keeps: an edit breaks ``SEED_WORDS``."""
+    edits = round(words * (1 - identity), 9)
+    return max(1, int(words - SEED_WORDS + 1 - SEED_WORDS * edits))
 
 
 def best_predecessors(anchors: list[Anchor]) -> tuple[list[float], list[int]]:
@@ -151,46 +137,89 @@ def _exact_runs(words: list[int], source: list[int], chain: list[Anchor]) -> lis
     return runs
 
 
-def _bridged(words: list[int], source: list[int], runs: list[Stretch]) -> list[Stretch]:
-    """Join successive runs wherever the gap between them can be aligned."""
-    joined = runs[:1]
+def _bridged(words: list[int], source: list[int], runs: list[Stretch]) -> list[list[Stretch]]:
+    """Group successive runs wherever the gap between them can be aligned.
+
+    The ``edits`` of a run are those since the start of its group.
+    """
+    groups = [[run] for run in runs[:1]]
     for run in runs[1:]:
-        last = joined[-1]
+        last = groups[-1][-1]
         overlap = max(0, last.end - run.first, last.source_end - run.source_first)
         if overlap >= run.end - run.first:
             continue
-        gap = words[last.end : run.first + overlap]
-        source_gap = source[last.source_end : run.source_first + overlap]
+        first, source_first = run.first + overlap, run.source_first + overlap
+        gap, source_gap = words[last.end : first], source[last.source_end : source_first]
         across = [len(gap), len(source_gap)]
         ways = _reachable(gap, source_gap, DROP_BETWEEN)
         edits = next((last.edits + edits for _, *lengths, edits in ways if lengths == across), None)
         if edits is None:
-            joined.append(run)
+            groups.append([run])
         else:
-            joined[-1] = last._replace(end=run.end, source_end=run.source_end, edits=edits)
-    return joined
-
-
-def _extended(words: list[int], source: list[int], stretch: Stretch) -> Stretch:
-    """The stretch with both ends moved out to where the alignment scores best."""
-    first, end, source_first, source_end, edits = stretch
-    starts, ends = ((words, first), (source, source_first)), ((words, end), (source, source_end))
-    before = (side[max(at - MAX_GAP, 0) : at][::-1] for side, at in starts)
-    after = (side[at : at + MAX_GAP] for side, at in ends)
-    _, back, source_back, edits_before = max(_reachable(*before, DROP_BEYOND))
-    _, on, source_on, edits_after = max(_reachable(*after, DROP_BEYOND))
-    edits += edits_before + edits_after
-    return Stretch(
-        first - back, end + on, source_first - source_back, source_end + source_on, edits
-    )
-
-
-def align(words: list[int], source: list[int], chain: list[Anchor]) -> Iterator[Stretch]:
-    """The fuzzy alignments along a chain of several anchors, and then its exact runs."""
-    runs = _exact_runs(words, source, chain)
-    if len(chain) > 1:
-        yield from (_extended(words, source, stretch) for stretch in _bridged(words, source, runs))
-    yield from runs
+            groups[-1].append(Stretch(first, run.end, source_first, run.source_end, edits))
+    return groups
+
+
+def _outwards(sides: list[tuple[list[int], int]], backwards: bool) -> tuple[int, int, int, bool]:
+    """Align from a position in each of two lists until the score drops.
+
+    Returns both lengths and the edits at the best score, and whether the second list ran out.
+    """
+    reach = MAX_GAP
+    while True:
+        ours, theirs = (
+            side[max(at - reach, 0) : at][::-1] if backwards else side[at : at + reach]
+            for side, at in sides
+        )
+        ways = list(_reachable(ours, theirs, DROP_BEYOND))
+        _, furthest, source_furthest, _ = map(max, zip(*ways))
+        if max(furthest, source_furthest) < reach:
+            return *max(ways)[1:], source_furthest == len(theirs)
+        reach *= 4
+
+
+def _spanning(head: Stretch, tail: Stretch) -> Stretch:
+    edits = tail.edits - head.edits
+    return Stretch(head.first, tail.end, head.source_first, tail.source_end, edits)
+
+
+def _close_parts(group: list[Stretch], min_words: int, min_identity: float) -> Iterator[Stretch]:
+    """The whole of an alignment if it is long and close enough, or else such parts of it."""
+    reached = -1
+    for start, head in enumerate(group):
+        for end in range(len(group) - 1, max(reached, start - 1), -1):
+            part = _spanning(head, group[end])
+            if part.end - part.first < min_words:
+                break
+            if part.identity >= min_identity:
+                yield part
+                reached = end
+                break
+
+
+def align(
+    words: list[int], source: list[int], chain: list[Anchor], min_words: int, min_identity: float
+) -> tuple[list[Stretch], bool, bool]:
+    """The fuzzy passages along a chain of one or more anchors, and then its exact ones.
+
+    Also tells whether the search ran into the start of ``source``, and whether into its end.
+    """
+    runs, found = _exact_runs(words, source, chain), []
+    met_start = any(run.source_first == 0 for run in runs)
+    met_end = any(run.source_end == len(source) for run in runs)
+    for group in _bridged(words, source, runs):
+        head, tail = group[0], group[-1]
+        starts = [(words, head.first), (source, head.source_first)]
+        back, source_back, edits, at_start = _outwards(starts, backwards=True)
+        first, source_first = head.first - back, head.source_first - source_back
+        before = Stretch(first, first, source_first, source_first, -edits)
+        ends = [(words, tail.end), (source, tail.source_end)]
+        on, source_on, edits, at_end = _outwards(ends, backwards=False)
+        end, source_end = tail.end + on, tail.source_end + source_on
+        after = Stretch(end, end, source_end, source_end, tail.edits + edits)
+        found += _close_parts([before, *group, after], min_words, min_identity)
+        met_start, met_end = met_start or at_start, met_end or at_end
+    return found + [run for run in runs if run.end - run.first >= min_words], met_start, met_end
 
 
 ship_with_tasks(__name__)

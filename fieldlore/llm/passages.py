@@ -1,110 +1,113 @@
 """Find and cut long passages that an earlier document already has, word for word or nearly so.
 
 1. Every seed is joined to its first occurrence in the corpus. That gives one anchor per occurrence,
-   not one per pair, however many documents share a passage.
+   not one per pair, however many documents share a passage. A seed seen before is an *echo*.
 2. A document's anchors into one source are chained.
-3. Each chain fetches the few *pages* of source words around it, and is aligned with them.
+3. Each chain fetches the few *pages* of source words around it, and is aligned with them until the
+   score drops. If the pages end before that, it fetches the whole source.
 4. A passage whose seeds were all seen first in shorter fragments elsewhere has no anchor into its
    true source. Such windows are left over, and are matched with one another exactly.
 
-So no run of ``min_words`` words survives in two documents, except within text that keeps repeating
-a few words. A fuzzy passage is found if two of its seeds are intact. The largest group that any
-step gathers is one document.
+Every passage of 50 words with an identity of 0.8 shares at least seven seeds with its source.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldlore.llm import chaining
-from fieldlore.llm.chaining import SEED_SPACING, SEED_WORDS, window_hashes, word_codes
+from fieldlore.llm.chaining import SEED_WORDS, window_hashes, word_codes
 from fieldlore.llm.columns import let
 from fieldlore.llm.corpus import KEY, keyed
-from fieldlore.llm.workers import map_texts
+from fieldlore.llm.seed_join import changes_document, key_of, map_anchors
+from fieldlore.operators.frames import union_all
 from fieldlore.operators.joins import lookup
-from fieldlore.scratch import materialize, releasing_shuffles
+from fieldlore.scratch import materialize, releasing_shuffles, snapshot
 from fieldlore.sources.tasks import Record, map_records, ship_with_tasks
 
 MIN_WORDS = 50
 MIN_IDENTITY = 0.8
-PAGE_WORDS = 64
+PAGE_WORDS = 32
 
+# Stands for all pages of a source.
+_WHOLE = -1
 _SOURCE = ("source_id", "source_version")
 _KEY_FIELDS = "doc_id long, version int"
 _SOURCE_FIELDS = "source_id: long, source_version: int"
-_CHAINED = f"""{_KEY_FIELDS}, echoes array<int>, chains array<struct<
-    {_SOURCE_FIELDS}, first_page: int, last_page: int, at: array<int>, source_at: array<int>>>"""
-_ALIGNED = f"""{_KEY_FIELDS},
-    passages array<struct<first_word: int, end_word: int, source_id: long, identity: double>>,
+_CHAINED = f"""{_KEY_FIELDS}, echoes binary, chains array<struct<
+    {_SOURCE_FIELDS}, numbers: array<int>, at: array<int>, source_at: array<int>>>"""
+_PASSAGES = "array<struct<first_word: int, end_word: int, source_id: long, identity: double>>"
+_ALIGNED = f"""{_CHAINED}, passages {_PASSAGES},
     leftovers array<struct<seed: long, starts: array<int>>>"""
 _KEPT = "struct<gaps: array<struct<first: int, size: int>>, rest: int>"
 
 
-def _with_first(seeds: DataFrame, *carried: str) -> DataFrame:
+def _with_first(seeds: DataFrame) -> DataFrame:
     """The occurrences of every ``seed`` that has several, each with the ``first`` of them."""
     firsts = seeds.groupBy("seed").agg(
-        F.min(F.struct(*KEY, *carried)).alias("first"), F.count("*").alias("n")
+        F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("n")
     )
     return lookup(seeds, firsts.where("n > 1").drop("n"), "seed", "inner")
 
 
-def _anchors(texts: DataFrame) -> DataFrame:
-    """Per document, its seeds that occurred before: where they are, and where they were first."""
+def _in_crowds(echoes: np.ndarray, count: int, width: int) -> np.ndarray:
+    """Whether each position is one of ``count`` that lie within ``width`` words."""
+    if len(echoes) < count:
+        return np.zeros(len(echoes), bool)
+    opens = echoes[count - 1 :] - echoes[: len(echoes) - count + 1] < width
+    return np.convolve(opens, np.ones(count, bool))
 
-    def work(texts: list[bytes]) -> list[tuple]:
-        return [chaining.seeds(word_codes(text)) for text in texts]
 
-    found = map_texts(F.col("text"), work, "struct<seed: array<long>, at: array<int>>")
-    seeds = materialize(
-        texts.select(*KEY, found.alias("found"))
-        .select(*KEY, "found.*")
-        .select(*KEY, F.inline(F.arrays_zip("seed", "at")))
-    )
-    anchor = F.expr("struct(at, first.doc_id, first.version, first.at AS source_at)")
-    return (
-        _with_first(seeds, "at")
-        .where(F.struct(*KEY, "at") > F.col("first"))
-        .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_set(anchor)).alias("a"))
-        .select(*KEY, "a.at", "a.doc_id", "a.version", "a.source_at")
-        .toDF(*KEY, "echoes", *_SOURCE, "source_at")
-    )
-
-
-def _in_dense_runs(echoes: list[int], length: int) -> set[int]:
-    """The positions in runs of at least so many seeds that may have no new seed between them."""
-    breaks = [n for n, (a, b) in enumerate(pairwise(echoes), 1) if b - a > SEED_SPACING]
-    runs = (echoes[start:end] for start, end in pairwise([0, *breaks, len(echoes)]))
-    return {at for run in runs if len(run) >= length for at in run}
+def _chain(
+    key: tuple, echoes: np.ndarray, firsts: np.ndarray, min_words: int, min_identity: float
+) -> Record | None:
+    """Chain a document's anchors, wherever there are as many echoes as a passage must have.
 
-
-def _chain(documents: Iterator[Record], min_words: int) -> Iterator[Record]:
-    """Chain each document's anchors. A lone anchor stays only where an exact passage can be."""
-    for document in documents:
-        echoes, by_source, found = document["echoes"], defaultdict(list), []
-        for at, *source, source_at in zip(*map(document.get, ("echoes", *_SOURCE, "source_at"))):
-            by_source[tuple(source)].append((at, source_at))
-        by_source.pop((document["doc_id"], document["version"]), None)
-        dense = _in_dense_runs(echoes, (min_words - SEED_WORDS + 1) // SEED_SPACING)
-        for source, anchors in by_source.items():
-            for at, source_at in (zip(*anchors) for anchors in chaining.chains(anchors)):
-                if len(at) > 1 or at[0] in dense:
-                    reach = max(source_at[0] - min_words, 0), source_at[-1] + min_words
-                    found.append((*source, *(word // PAGE_WORDS for word in reach), at, source_at))
-        if found or dense:
-            yield document | {"chains": found}
+    Of anchors that follow word by word, the outer ones and one per page stand for all. Long chains
+    come first, and one that lies deep within another asks for no pages yet.
+    """
+    is_crowded = _in_crowds(echoes, chaining.fewest_seeds(min_words, min_identity), 2 * min_words)
+    if not is_crowded.any():
+        return None
+    breaks = changes_document(firsts) | (np.diff(echoes) != 1) | (np.diff(firsts["at"]) != 1)
+    is_outer = np.append(True, breaks) | np.append(breaks, True)
+    chosen, by_source = is_crowded & (is_outer | (echoes % PAGE_WORDS == 0)), defaultdict(list)
+    firsts = firsts[chosen]
+    for first, *anchor in zip(firsts, echoes[chosen].tolist(), firsts["at"].tolist()):
+        by_source[key_of(first)].append(anchor)
+    by_source.pop(key, None)
+    chains = [
+        (source, *zip(*chain))
+        for source, anchors in by_source.items()
+        for chain in chaining.chains(anchors)
+    ]
+    is_echo, found = np.zeros(echoes[-1] + 1, bool), []
+    is_echo[echoes] = True
+    is_open = is_echo.copy()
+    for source, at, source_at in sorted(chains, key=lambda chain: chain[1][0] - chain[1][-1]):
+        low, high = max(source_at[0] - PAGE_WORDS // 2, 0), source_at[-1] + PAGE_WORDS * 3 // 4
+        numbers = range(low // PAGE_WORDS, high // PAGE_WORDS + 1)
+        is_needed = is_open[_around(at, min_words)].any()
+        found.append((*source, list(numbers) if is_needed else [], at, source_at))
+        if at[-1] - at[0] >= min_words:
+            is_open[at[0] : at[-1] + 1] = False
+    return dict(zip(KEY, key), echoes=np.packbits(is_echo).tobytes(), chains=found)
+
+
+def _around(at: list[int], width: int) -> slice:
+    """The positions of the seeds that can share a window with one of a chain."""
+    return slice(max(at[0] - width, 0), at[-1] + width)
 
 
 def _source_pages(chained: DataFrame, texts: DataFrame) -> DataFrame:
     """Per document, the ``pages`` of word codes that its chains need. A source is read once."""
     wanted = (
         chained.select(*KEY, F.inline("chains"))
-        .select(*KEY, *_SOURCE, F.explode(F.sequence("first_page", "last_page")).alias("page"))
+        .select(*KEY, *_SOURCE, F.explode("numbers").alias("page"))
         .distinct()
     )
     sources = wanted.groupBy(*_SOURCE).agg(F.collect_set("page")).toDF(*KEY, "numbers")
@@ -112,8 +115,9 @@ def _source_pages(chained: DataFrame, texts: DataFrame) -> DataFrame:
     def cut(rows: Iterator[Record]) -> Iterator[Record]:
         for row in rows:
             codes = word_codes(row["text"])
-            pages = [(n, codes[n * PAGE_WORDS :][:PAGE_WORDS].tobytes()) for n in row["numbers"]]
-            yield row | {"pages": pages}
+            pages = {n: codes[n * PAGE_WORDS :][:PAGE_WORDS] for n in row["numbers"]}
+            pages[_WHOLE] = codes
+            yield row | {"pages": [(n, pages[n].tobytes()) for n in row["numbers"]]}
 
     schema = f"{_KEY_FIELDS}, pages array<struct<page: int, codes: binary>>"
     pages = map_records(lookup(texts, sources, KEY, "inner"), cut, schema, 256)
@@ -122,42 +126,81 @@ def _source_pages(chained: DataFrame, texts: DataFrame) -> DataFrame:
     return fetched.groupBy(*KEY).agg(F.collect_list(F.struct(*pages.columns)).alias("pages"))
 
 
-def _all_in_window(flags: np.ndarray, width: int) -> np.ndarray:
-    """Whether all flags are set, for every run of ``width`` of them."""
+def _window_sums(flags: np.ndarray, width: int) -> np.ndarray:
+    """How many flags are set, for every run of ``width`` of them."""
     totals = np.append(0, flags.cumsum())
-    return totals[width:] - totals[:-width] == width
+    return totals[width:] - totals[:-width]
 
 
-def _leftovers(codes: np.ndarray, echoes: list[int], covered: np.ndarray, width: int) -> list:
+def _leftovers(codes: np.ndarray, is_echo: np.ndarray, covered: np.ndarray, width: int) -> list:
     """The hashes and starts of the windows that have no new seed, yet are not wholly covered."""
-    if len(codes) < width or covered.all():
-        return []
-    kmers = window_hashes(codes, SEED_WORDS)
-    is_echo = np.isin(kmers[chaining.minimizers(kmers)], kmers[echoes], kind="sort")
-    suspect = _all_in_window(is_echo, width - SEED_WORDS - SEED_SPACING + 2)
-    starts, found = np.flatnonzero(suspect & ~_all_in_window(covered, width)), defaultdict(list)
+    seeds = width - SEED_WORDS + 1
+    suspect = (_window_sums(is_echo, seeds) == seeds) & (_window_sums(covered, width) < width)
+    starts, found = np.flatnonzero(suspect), defaultdict(list)
     if len(starts):
         for window, start in zip(window_hashes(codes, width)[starts].tolist(), starts.tolist()):
             found[window].append(start)
     return list(found.items())
 
 
+def _cover(covered: np.ndarray, stretches: list[chaining.Stretch], source_id: int | None) -> list:
+    """Mark the stretches as covered, and return as passages those that add a word."""
+    passages = []
+    for stretch in stretches:
+        if not (span := covered[stretch.first : stretch.end]).all():
+            passages.append((stretch.first, stretch.end, source_id, stretch.identity))
+            span[:] = True
+    return passages
+
+
 def _align(documents: Iterator[Record], min_words: int, min_identity: float) -> Iterator[Record]:
+    """Each document's passages and leftovers or, if pages were lacking, its ``chains`` again."""
     for document in documents:
-        codes, passages = word_codes(document["text"]), []
+        codes, passages, lacks_pages = word_codes(document["text"]), [], False
+        if len(codes) < min_words:
+            continue
         words, covered = codes.tolist(), np.zeros(len(codes), bool)
+        echoes = np.frombuffer(document["echoes"], np.uint8)
+        is_echo = np.unpackbits(echoes, count=len(codes) - SEED_WORDS + 1).view(bool)
+        is_open = is_echo.copy()
         pages = {tuple(key): page for *key, page in map(dict.values, document["pages"] or [])}
-        for *source, first_page, last_page, at, source_at in map(dict.values, document["chains"]):
-            fetched = b"".join(pages[*source, page] for page in range(first_page, last_page + 1))
-            anchors = [(a, b - first_page * PAGE_WORDS) for a, b in zip(at, source_at)]
-            for stretch in chaining.align(words, np.frombuffer(fetched, "<u4").tolist(), anchors):
-                span = covered[stretch.first : stretch.end]
-                if len(span) >= min_words and stretch.identity >= min_identity and not span.all():
-                    passages.append((stretch.first, stretch.end, source[0], stretch.identity))
-                    span[:] = True
-        leftovers = _leftovers(codes, document["echoes"], covered, min_words)
-        if passages or leftovers:
-            yield document | {"passages": passages, "leftovers": leftovers}
+        for chain in document["chains"]:
+            *source, numbers, at, source_at = chain.values()
+            if not is_open[_around(at, min_words)].any():
+                continue
+            if not numbers:
+                chain["numbers"], lacks_pages = [_WHOLE], True
+                continue
+            fetched = np.frombuffer(b"".join(pages[*source, n] for n in numbers), "<u4").tolist()
+            offset = max(numbers[0], 0) * PAGE_WORDS
+            anchors = [(a, b - offset) for a, b in zip(at, source_at)]
+            found, *met = chaining.align(words, fetched, anchors, min_words, min_identity)
+            goes_on = numbers != [_WHOLE] and len(fetched) == len(numbers) * PAGE_WORDS
+            if (met[0] and offset) or (met[1] and goes_on):
+                chain["numbers"], lacks_pages = [_WHOLE], True
+            passages += _cover(covered, found, source[0])
+            for stretch in found:
+                is_open[stretch.first : stretch.end - SEED_WORDS + 1] = False
+        if lacks_pages:
+            yield document
+            continue
+        found = {"passages": passages, "leftovers": _leftovers(codes, is_echo, covered, min_words)}
+        if any(found.values()):
+            yield {name: document[name] for name in KEY} | found
+
+
+def _aligned(texts: DataFrame, **limits: float) -> DataFrame:
+    """Align every document with the first occurrences of its seeds."""
+    chained, done = materialize(map_anchors(texts, partial(_chain, **limits), _CHAINED)), []
+    while True:
+        paged = materialize(lookup(chained, _source_pages(chained, texts), KEY))
+        prepared = lookup(texts, paged, KEY, "inner")
+        rows = map_records(prepared, partial(_align, **limits), _ALIGNED, 256)
+        aligned = snapshot(rows, unfinished=F.count("chains"))
+        done.append(aligned.rows.where("chains IS NULL"))
+        if not aligned.metrics["unfinished"]:
+            return union_all(done)
+        chained = aligned.rows.where("chains IS NOT NULL").select(*chained.columns)
 
 
 def _exact_rest(aligned: DataFrame, width: int) -> DataFrame:
@@ -183,15 +226,11 @@ def repeated_passages(
     Returns the ``KEY``, the words ``first_word`` to before ``end_word``, counted from 0, the
     ``source_id`` and the ``identity`` of the two. Words are split at ASCII white space.
     """
-    if min_words < SEED_WORDS + SEED_SPACING - 1:
+    if min_words < SEED_WORDS:
         raise ValueError("passages this short need not hold a seed")
     texts = keyed(docs).select(*KEY, F.col("text").cast("binary"))
-    chain = partial(_chain, min_words=min_words)
-    align = partial(_align, min_words=min_words, min_identity=min_identity)
     with releasing_shuffles(docs.sparkSession):
-        chained = materialize(map_records(_anchors(texts), chain, _CHAINED, 1_024))
-        prepared = lookup(texts, lookup(chained, _source_pages(chained, texts), KEY), KEY, "inner")
-        aligned = materialize(map_records(prepared, align, _ALIGNED, 256))
+        aligned = _aligned(texts, min_words=min_words, min_identity=min_identity)
     return aligned.select(*KEY, F.inline("passages")).union(_exact_rest(aligned, min_words))
 
 

@@ -80,6 +80,36 @@ def test_exact_fuzzy_moved_and_short_passages(spark):
     assert [tuple(passage) for passage in found[2].passages] == [(25, 224, 0, 1 - 7 / 200)]
 
 
+def with_changes(words, places):
+    """The words as a text, with made-up edits at some places."""
+    return " ".join(f"edit{at}" if at in places else word for at, word in enumerate(words))
+
+
+def test_passages_with_evenly_spread_edits_are_cut(spark):
+    texts, sizes = [], []
+    for size in (54, 99, 199):
+        for step in (5, 6, 8, 10):
+            words = prose(size, f"{size} {step}").split()
+            texts += [" ".join(words), with_changes(words, range(4, size - 4, step))]
+            sizes += [0, size]
+    assert [row.n_removed_words for row in report(spark, texts)] == sizes
+
+
+def test_a_lone_anchor_is_extended_until_the_score_drops(spark):
+    words = prose(604, "lone").split()
+    seen_before = [" ".join(words[at : at + 4]) for at in range(0, 604, 5) if at != 300]
+    texts = [*seen_before, " ".join(words), with_changes(words, range(4, 604, 5))]
+    assert [row.n_removed_words for row in report(spark, texts)] == [0] * 121 + [604]
+
+
+def test_the_close_part_of_a_loose_alignment_is_cut(spark):
+    words = prose(200, "loose").split()
+    places = {*range(4, 60, 5), *(at for at in range(64, 196) if at % 8 < 3)}
+    _, found = report(spark, [" ".join(words), with_changes(words, places)])
+    assert 64 <= found.n_removed_words < 100
+    assert all(passage.identity >= 0.8 for passage in found.passages)
+
+
 def test_a_passage_is_found_although_fragments_of_it_came_first(spark):
     words = prose(55, "mosaic").split()
     fragments = [" ".join(words[at : at + 30]) for at in range(0, 30, 5)]
