@@ -110,6 +110,24 @@ def test_the_close_part_of_a_loose_alignment_is_cut(spark):
     assert all(passage.identity >= 0.8 for passage in found.passages)
 
 
+def test_copies_of_a_repeated_line_are_cut_as_by_brute_force(spark):
+    texts = []
+    for period in range(1, 15):
+        for case, sizes in enumerate([(200, 200), (50, 50, 49), (30, 60, 300), (300, 77)]):
+            for shift, size in enumerate(sizes):
+                words = [f"w{period}-{case}-{(at + shift * case) % period}" for at in range(size)]
+                own = [f"own{len(texts)}-{n}" for n in range(10 * case)]
+                texts.append(" ".join([*own[::2], *words, *own[1::2]]))
+    holders, expected = shared_windows(dict(enumerate(texts)), 50), []
+    for doc_id, words in enumerate(map(str.split, texts)):
+        cut = set()
+        for at in range(len(words) - 49):
+            if min(holders.get(" ".join(words[at : at + 50]), [doc_id])) < doc_id:
+                cut.update(range(at, at + 50))
+        expected.append([word for at, word in enumerate(words) if at not in cut])
+    assert [row.text.split() for row in report(spark, texts)] == expected
+
+
 def test_a_passage_is_found_although_fragments_of_it_came_first(spark):
     words = prose(55, "mosaic").split()
     fragments = [" ".join(words[at : at + 30]) for at in range(0, 30, 5)]
