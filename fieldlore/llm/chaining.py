@@ -57,6 +57,12 @@ def window_hashes(codes: np.ndarray, width: int) -> np.ndarray:
     return np.correlate(codes.astype(np.uint64), powers).view(np.int64)
 
 
+def window_sums(flags: np.ndarray, width: int) -> np.ndarray:
+    """How many flags are set, for every run of ``width`` of them."""
+    totals = np.append(0, flags.cumsum())
+    return totals[width:] - totals[:-width]
+
+
 def fewest_seeds(words: int, identity: float) -> int:
     """How many seeds a passage of so many words or more keeps: an edit breaks ``SEED_WORDS``."""
     edits = round(words * (1 - identity), 9)
@@ -165,12 +171,14 @@ def _outwards(sides: list[tuple[list[int], int]], backwards: bool) -> tuple[int,
 
     Returns both lengths and the edits at the best score, and whether the second list ran out.
     """
-    reach = MAX_GAP
+    reach, without_a_match = MAX_GAP, DROP_BEYOND // (EDIT_COST - 1) + 2
     while True:
         ours, theirs = (
             side[max(at - reach, 0) : at][::-1] if backwards else side[at : at + reach]
             for side, at in sides
         )
+        if set(ours[:without_a_match]).isdisjoint(theirs[:without_a_match]):
+            return 0, 0, 0, len(theirs) < without_a_match
         ways = list(_reachable(ours, theirs, DROP_BEYOND))
         _, furthest, source_furthest, _ = map(max, zip(*ways))
         if max(furthest, source_furthest) < reach:
@@ -222,4 +230,12 @@ def align(
     return found + [run for run in runs if run.end - run.first >= min_words], met_start, met_end
 
 
+def cover(covered: np.ndarray, stretches: list[Stretch]) -> Iterator[Stretch]:
+    """Mark the stretches as covered, and yield those that add a word."""
+    for stretch in stretches:
+        if not (span := covered[stretch.first : stretch.end]).all():
+            span[:] = True
+            yield stretch
+
+
 ship_with_tasks(__name__)

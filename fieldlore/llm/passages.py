@@ -7,8 +7,11 @@
    score drops. If the pages end before that, it fetches the whole source.
 4. A passage whose seeds were all seen first in shorter fragments elsewhere has no anchor into its
    true source. Such windows are left over, and are matched with one another exactly.
+5. The echoing regions that are still uncovered are chained and aligned with one another.
 
-Every passage of 50 words with an identity of 0.8 shares at least seven seeds with its source.
+Every passage of 50 words with an identity of 0.8 shares at least seven seeds with its source. It is
+aligned if one of them occurs first in the source, or if half of some 50 of its words echo on both
+sides. A passage ends where its alignment scores best, and must be long enough then.
 """
 
 from collections import defaultdict
@@ -20,10 +23,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldlore.llm import chaining
-from fieldlore.llm.chaining import SEED_WORDS, window_hashes, word_codes
+from fieldlore.llm.chaining import SEED_WORDS, window_hashes, window_sums, word_codes
 from fieldlore.llm.columns import let
 from fieldlore.llm.corpus import KEY, keyed
+from fieldlore.llm.echo_regions import REGIONS, find_regions, with_region_passages
 from fieldlore.llm.seed_join import changes_document, key_of, map_anchors
+from fieldlore.llm.workers import small_batches
 from fieldlore.operators.frames import union_all
 from fieldlore.operators.joins import lookup
 from fieldlore.scratch import materialize, releasing_shuffles, snapshot
@@ -41,7 +46,7 @@ _SOURCE_FIELDS = "source_id: long, source_version: int"
 _CHAINED = f"""{_KEY_FIELDS}, echoes binary, chains array<struct<
     {_SOURCE_FIELDS}, numbers: array<int>, at: array<int>, source_at: array<int>>>"""
 _PASSAGES = "array<struct<first_word: int, end_word: int, source_id: long, identity: double>>"
-_ALIGNED = f"""{_CHAINED}, passages {_PASSAGES},
+_ALIGNED = f"""{_CHAINED}, passages {_PASSAGES}, regions {REGIONS},
     leftovers array<struct<seed: long, starts: array<int>>>"""
 _KEPT = "struct<gaps: array<struct<first: int, size: int>>, rest: int>"
 
@@ -126,16 +131,10 @@ def _source_pages(chained: DataFrame, texts: DataFrame) -> DataFrame:
     return fetched.groupBy(*KEY).agg(F.collect_list(F.struct(*pages.columns)).alias("pages"))
 
 
-def _window_sums(flags: np.ndarray, width: int) -> np.ndarray:
-    """How many flags are set, for every run of ``width`` of them."""
-    totals = np.append(0, flags.cumsum())
-    return totals[width:] - totals[:-width]
-
-
 def _leftovers(codes: np.ndarray, is_echo: np.ndarray, covered: np.ndarray, width: int) -> list:
     """The hashes and starts of the windows that have no new seed, yet are not wholly covered."""
     seeds = width - SEED_WORDS + 1
-    suspect = (_window_sums(is_echo, seeds) == seeds) & (_window_sums(covered, width) < width)
+    suspect = (window_sums(is_echo, seeds) == seeds) & (window_sums(covered, width) < width)
     starts, found = np.flatnonzero(suspect), defaultdict(list)
     if len(starts):
         for window, start in zip(window_hashes(codes, width)[starts].tolist(), starts.tolist()):
@@ -143,20 +142,10 @@ def _leftovers(codes: np.ndarray, is_echo: np.ndarray, covered: np.ndarray, widt
     return list(found.items())
 
 
-def _cover(covered: np.ndarray, stretches: list[chaining.Stretch], source_id: int | None) -> list:
-    """Mark the stretches as covered, and return as passages those that add a word."""
-    passages = []
-    for stretch in stretches:
-        if not (span := covered[stretch.first : stretch.end]).all():
-            passages.append((stretch.first, stretch.end, source_id, stretch.identity))
-            span[:] = True
-    return passages
-
-
 def _align(documents: Iterator[Record], min_words: int, min_identity: float) -> Iterator[Record]:
     """Each document's passages and leftovers or, if pages were lacking, its ``chains`` again."""
     for document in documents:
-        codes, passages, lacks_pages = word_codes(document["text"]), [], False
+        codes, passages, lacking = word_codes(document["text"]), [], set()
         if len(codes) < min_words:
             continue
         words, covered = codes.tolist(), np.zeros(len(codes), bool)
@@ -164,12 +153,11 @@ def _align(documents: Iterator[Record], min_words: int, min_identity: float) ->
         is_echo = np.unpackbits(echoes, count=len(codes) - SEED_WORDS + 1).view(bool)
         is_open = is_echo.copy()
         pages = {tuple(key): page for *key, page in map(dict.values, document["pages"] or [])}
-        for chain in document["chains"]:
-            *source, numbers, at, source_at = chain.values()
-            if not is_open[_around(at, min_words)].any():
+        for *source, numbers, at, source_at in map(dict.values, document["chains"]):
+            if tuple(source) in lacking or not is_open[_around(at, min_words)].any():
                 continue
             if not numbers:
-                chain["numbers"], lacks_pages = [_WHOLE], True
+                lacking.add(tuple(source))
                 continue
             fetched = np.frombuffer(b"".join(pages[*source, n] for n in numbers), "<u4").tolist()
             offset = max(numbers[0], 0) * PAGE_WORDS
@@ -177,14 +165,18 @@ def _align(documents: Iterator[Record], min_words: int, min_identity: float) ->
             found, *met = chaining.align(words, fetched, anchors, min_words, min_identity)
             goes_on = numbers != [_WHOLE] and len(fetched) == len(numbers) * PAGE_WORDS
             if (met[0] and offset) or (met[1] and goes_on):
-                chain["numbers"], lacks_pages = [_WHOLE], True
-            passages += _cover(covered, found, source[0])
-            for stretch in found:
+                lacking.add(tuple(source))
+            for stretch in chaining.cover(covered, found):
+                passages.append((stretch.first, stretch.end, source[0], stretch.identity))
                 is_open[stretch.first : stretch.end - SEED_WORDS + 1] = False
-        if lacks_pages:
-            yield document
+        if lacking:
+            for chain in document["chains"]:
+                if tuple(map(chain.get, _SOURCE)) in lacking:
+                    chain["numbers"] = [_WHOLE]
+            yield document | {"text": None, "pages": None}
             continue
         found = {"passages": passages, "leftovers": _leftovers(codes, is_echo, covered, min_words)}
+        found["regions"] = find_regions(codes, is_echo, covered, min_words)
         if any(found.values()):
             yield {name: document[name] for name in KEY} | found
 
@@ -195,7 +187,7 @@ def _aligned(texts: DataFrame, **limits: float) -> DataFrame:
     while True:
         paged = materialize(lookup(chained, _source_pages(chained, texts), KEY))
         prepared = lookup(texts, paged, KEY, "inner")
-        rows = map_records(prepared, partial(_align, **limits), _ALIGNED, 256)
+        rows = map_records(prepared, partial(_align, **limits), _ALIGNED)
         aligned = snapshot(rows, unfinished=F.count("chains"))
         done.append(aligned.rows.where("chains IS NULL"))
         if not aligned.metrics["unfinished"]:
@@ -229,9 +221,12 @@ def repeated_passages(
     if min_words < SEED_WORDS:
         raise ValueError("passages this short need not hold a seed")
     texts = keyed(docs).select(*KEY, F.col("text").cast("binary"))
-    with releasing_shuffles(docs.sparkSession):
+    with releasing_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
         aligned = _aligned(texts, min_words=min_words, min_identity=min_identity)
-    return aligned.select(*KEY, F.inline("passages")).union(_exact_rest(aligned, min_words))
+        exact = materialize(_exact_rest(aligned, min_words))
+        passages = aligned.select(*KEY, F.inline("passages")).union(exact)
+        regions = aligned.select(*KEY, F.inline("regions"))
+        return with_region_passages(passages, regions, min_words, min_identity)
 
 
 def _kept_ranges(passages: Column) -> Column:

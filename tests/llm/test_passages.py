@@ -136,6 +136,23 @@ def test_a_passage_is_found_although_fragments_of_it_came_first(spark):
     assert [row.n_removed_words for row in found] == [0] * 7 + [55, 55]
 
 
+def test_a_near_copy_is_found_although_fragments_of_it_came_first(spark):
+    words = prose(55, "mosaic").split()
+    fragments = [" ".join(words[at : at + 30]) for at in range(0, 30, 5)] * 3
+    passages = [*fragments, *(with_changes(words, places) for places in ([], [27], [9, 30, 44]))]
+    texts = [f"{prose(20, n)} {text} {prose(20, f'end {n}')}" for n, text in enumerate(passages)]
+    found = report(spark, texts)
+    assert [row.n_removed_words for row in found] == [0] * 19 + [55, 55]
+    assert [tuple(passage) for passage in found[19].passages] == [(20, 75, 18, 1 - 1 / 55)]
+
+
+def test_a_near_copy_is_found_in_longer_boilerplate_of_known_lines(spark):
+    words = prose(300, "boilerplate").split()
+    lines = [" ".join(words[at : at + 20]) for at in range(0, 300, 10)]
+    found = report(spark, [*lines, " ".join(words), with_changes(words[230:290], [15, 30, 45])])
+    assert [row.n_removed_words for row in found] == [0] * 31 + [60]
+
+
 def test_a_passage_in_a_third_of_the_documents_without_broadcasts(spark, session_conf):
     session_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     passage = prose(51, "hot")
