@@ -28,18 +28,20 @@ from fieldlore.scratch import materialize
 from fieldlore.sources.tasks import Record, map_records, ship_with_tasks
 
 # A slot is part of the template if this share of its fillings recur on other pages. That also
-# finds notices that rotate. A filling must be on this share of the host's pages to be listed, so a
-# wrapper holds at most a hundred times the slots of an average page.
+# finds notices that rotate.
 TEMPLATE_SLOT_SHARE = 0.5
+# Fillings on this share of a host's pages travel in one list with all its pages, which so holds at
+# most a hundred times the slots of an average page. Rarer ones are joined to the pages with them.
 MIN_FILLING_SHARE = 0.01
 # A single paragraph among varying ones must be on this share of at least so many pages.
 CONSTANT_PARAGRAPH_SHARE = 0.8
 CONSTANT_PARAGRAPH_PAGES = 5
 
 _OUTLINE = """
-    host string, story long, layout string,
+    host string, page long, story long, layout string,
     texts array<struct<place: int, is_whole: boolean, text: long>>
 """
+_FILLING = ["host", "slot", "text"]
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 
 
@@ -137,7 +139,7 @@ def _outline(rows: Iterator[Record]) -> Iterator[Record]:
                 texts.update((place, False, _hash(block.text, 1)) for block in filling)
         story = _hash(_joined([block for block in blocks if block.node.in_article] or blocks))
         layout = json.dumps(page.layout)
-        yield {"host": row["host"], "story": story, "layout": layout, "texts": list(texts)}
+        yield row | {"html": None, "story": story, "layout": layout, "texts": list(texts)}
 
 
 def _aligner() -> Callable[[str, str], list[int]]:
@@ -157,7 +159,7 @@ def _template(texts: DataFrame, hosts: DataFrame) -> DataFrame:
     shares = counted.groupBy(*slot).agg(F.expr("sum(if(n > 1, n, 0)) / sum(n) AS recurring"))
     return lookup(lookup(counted.where("n > 1"), shares, slot), hosts, "host").where(
         f"""if(is_whole,
-               recurring >= {TEMPLATE_SLOT_SHARE} AND n >= {MIN_FILLING_SHARE} * stories,
+               recurring >= {TEMPLATE_SLOT_SHARE},
                n >= greatest({CONSTANT_PARAGRAPH_PAGES}, {CONSTANT_PARAGRAPH_SHARE} * stories))"""
     )
 
@@ -169,29 +171,50 @@ def _with_host(pages: DataFrame) -> DataFrame:
         url.alias("url"),
         F.lower(F.regexp_extract(url, _HOST, 1)).alias("host"),
         valid_text("html").alias("html"),
+        F.xxhash64(valid_text("html")).alias("page"),
     )
 
 
+def _outlines(pages: DataFrame) -> DataFrame:
+    hosted = _with_host(pages).where("host != ''").select("host", "page", "html")
+    outlines = materialize(map_records(hosted, _outline, _OUTLINE, 512))
+    return outlines.withColumn("layout_id", F.xxhash64("layout"))
+
+
+def _in_slots(outlines: DataFrame, references: DataFrame) -> DataFrame:
+    """Every ``text`` hash of every ``page`` whose host has a reference, with its ``slot``."""
+    layouts = outlines.select("host", "layout_id", "layout").distinct()
+    layouts = lookup(layouts, references, "host", "inner")
+    aligned = map_records(layouts, _align, "host string, layout_id long, slots array<long>", 512)
+    return (
+        lookup(outlines, materialize(aligned), ["host", "layout_id"], "inner")
+        .select("host", "page", "story", "slots", F.inline("texts"))
+        .withColumn("slot", F.get("slots", "place"))
+    )
+
+
+def _induce(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The wrappers, and the texts in slots that they were learned from."""
+    outlines = _outlines(pages)
+    references = materialize(most_frequent(outlines, ["host"], "layout").toDF("host", "reference"))
+    texts = _in_slots(outlines, references)
+    hosts = outlines.groupBy("host").agg(F.count_distinct("story").alias("stories"))
+    constants = materialize(_template(texts, hosts))
+    is_common = F.expr(f"n >= {MIN_FILLING_SHARE} * stories")
+    listed = F.to_json(F.collect_list(F.when(is_common, F.array("slot", "text"))))
+    common = lookup(constants.groupBy("host").agg(listed.alias("template")), references, "host")
+    rare = constants.where(~is_common).select(*_FILLING)
+    return common.unionByName(rare, allowMissingColumns=True), texts
+
+
 def induce_wrappers(pages: DataFrame) -> DataFrame:
     """Each ``host`` that has a ``template``, with its ``reference`` tree, learned from all pages.
 
+    Each of a host's rare constant texts has a further row, with only its ``slot`` and ``text``.
     Only hashes are shuffled, each distinct layout is aligned once, and counts are combined before
     a shuffle, so no task gathers the pages of a large host.
     """
-    hosted = _with_host(pages).where("host != ''").select("host", "html")
-    outlines = materialize(map_records(hosted, _outline, _OUTLINE, 512))
-    outlines = outlines.withColumn("layout_id", F.xxhash64("layout"))
-    references = materialize(most_frequent(outlines, ["host"], "layout").toDF("host", "reference"))
-    layouts = lookup(outlines.select("host", "layout_id", "layout").distinct(), references, "host")
-    aligned = map_records(layouts, _align, "host string, layout_id long, slots array<long>", 512)
-    texts = (
-        lookup(outlines, materialize(aligned), ["host", "layout_id"])
-        .select("host", "story", "slots", F.inline("texts"))
-        .withColumn("slot", F.get("slots", "place"))
-    )
-    hosts = outlines.groupBy("host").agg(F.count_distinct("story").alias("stories"))
-    listed = F.to_json(F.collect_list(F.array("slot", "text"))).alias("template")
-    return lookup(_template(texts, hosts).groupBy("host").agg(listed), references, "host")
+    return _induce(pages)[0]
 
 
 def _varying(blocks: list[Block], slot_of: list[int], template: frozenset) -> list[Block]:
@@ -219,7 +242,10 @@ def _extract(rows: Iterator[Record]) -> Iterator[Record]:
         blocks = _outside_furniture(page)
         if row["template"]:
             slot_of = align(json.dumps(page.layout), row["reference"])
-            blocks = _varying(blocks, slot_of, load(row["template"]))
+            template = load(row["template"])
+            if row.get("rare"):
+                template = template.union(map(tuple, row["rare"]))
+            blocks = _varying(blocks, slot_of, template)
         yield row | {"text": _content(page, blocks)}
 
 
@@ -233,8 +259,18 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     and of equally common layouts the first in JSON order is the reference. Other columns are
     ignored, and an empty table gives no rows.
     """
-    wrappers = materialize(induce_wrappers(pages)) if wrappers is None else wrappers
-    wrapped = lookup(_with_host(pages), wrappers, "host")
+    texts = None
+    if wrappers is None:
+        wrappers, texts = _induce(pages)
+    hosts = materialize(wrappers.where("template IS NOT NULL").drop("slot", "text"))
+    rare = wrappers.where("slot IS NOT NULL").select(*_FILLING)
+    wrapped = lookup(_with_host(pages), hosts, "host")
+    if not rare.isEmpty():
+        if texts is None:
+            texts = _in_slots(_outlines(pages), hosts.select("host", "reference"))
+        found = lookup(texts, rare, _FILLING, "inner").groupBy("host", "page")
+        per_page = materialize(found.agg(F.collect_set(F.array("slot", "text")).alias("rare")))
+        wrapped = lookup(lookup(_with_host(pages), per_page, ["host", "page"]), hosts, "host")
     return map_records(wrapped, _extract, "page_id long, url string, text string", 256)
 
 

@@ -98,6 +98,18 @@ def test_templates_without_telling_markup_are_induced_per_host(spark):
     assert extracted(spark, pages) == [text for *_, text in pages]
 
 
+def test_a_notice_on_few_of_a_large_hosts_pages_is_removed(spark):
+    pages = []
+    for n in range(300):
+        title, body, notice = prose(5, f"title {n}"), prose(40, n), prose(12, f"notice {n // 2}")
+        markup = f"<div><h1>{title}</h1><div>{notice}</div><p>{body}</div>"
+        pages.append((f"https://large.example.org/{n}", markup, f"{title} {body}"))
+    assert extracted(spark, pages) == [text for *_, text in pages]
+    table = spark.createDataFrame([(n, *page[:2]) for n, page in enumerate(pages)], SCHEMA)
+    one = main_text.extract_main_text(table.where("page_id = 7"), main_text.induce_wrappers(table))
+    assert one.first().text == pages[7][2]
+
+
 def test_copies_of_an_article_are_not_taken_for_template(spark):
     pages = []
     for n in range(12):
