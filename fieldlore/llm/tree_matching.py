@@ -1,7 +1,9 @@
 """Simple tree matching: the largest top-down alignment of two ordered, labelled trees."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 
+import numpy as np
 from xxhash import xxh64_intdigest
 
 from fieldlore.sources.tasks import ship_with_tasks
@@ -9,9 +11,6 @@ from fieldlore.sources.tasks import ship_with_tasks
 # A tree as each node's parent and label. Parents come before children, and siblings in order.
 Layout = Sequence[tuple[int, str]]
 
-# Longer rows of siblings are aligned stretch by stretch, which keeps the cost linear in them.
-SIBLINGS_AT_ONCE = 64
-
 
 def _children(tree: Layout) -> list[list[int]]:
     children = [[] for _ in tree]
@@ -20,29 +19,75 @@ def _children(tree: Layout) -> list[list[int]]:
     return children
 
 
+def _shapes(tree: Layout, children: list[list[int]], known: dict[tuple, int]) -> list[int]:
+    """Number each node's subtree, equal ones alike; ``known`` has them by label and children."""
+    shapes = [0] * len(tree)
+    for node in reversed(range(len(tree))):
+        shape = tree[node][1], tuple(shapes[child] for child in children[node])
+        shapes[node] = known.setdefault(shape, len(known))
+    return shapes
+
+
+def _equal_start(row: Sequence[int], other: Sequence[int]) -> int:
+    differing = (at for at, (a, b) in enumerate(zip(row, other)) if a != b)
+    return next(differing, min(len(row), len(other)))
+
+
+def _align_rows(
+    row: Sequence[int], other: Sequence[int], weight: Callable[[int, int], int]
+) -> Iterator[tuple[int, int]]:
+    """The index pairs of the heaviest alignment of two rows of shapes.
+
+    Equal shapes at either end have no better partner. For the rest, a table of scores is filled
+    line by line, and two bits per cell tell the way back.
+    """
+    start = _equal_start(row, other)
+    end = _equal_start(row[start:][::-1], other[start:][::-1])
+    yield from ((at, at) for at in range(start))
+    yield from ((len(row) - back, len(other) - back) for back in range(1, end + 1))
+    row, other = row[start : len(row) - end], other[start : len(other) - end]
+    if not row or not other:
+        return
+    kinds, kind_at = np.unique(other, return_inverse=True)
+    best, ways = np.zeros(len(other) + 1, int), []
+    for shape in row:
+        above, weights = best, np.array([weight(shape, kind) for kind in kinds.tolist()])[kind_at]
+        best = np.maximum.accumulate(np.append(0, np.maximum(above[1:], above[:-1] + weights)))
+        ways.append(np.packbits([best[1:] == best[:-1], best[1:] == above[1:]], axis=1))
+    at, other_at = len(row) - 1, len(other) - 1
+    while at >= 0 and other_at >= 0:
+        skips_theirs, skips_ours = ways[at][:, other_at // 8] & (128 >> other_at % 8)
+        if skips_theirs:
+            other_at -= 1
+        elif skips_ours:
+            at -= 1
+        else:
+            yield start + at, start + other_at
+            at, other_at = at - 1, other_at - 1
+
+
 def match_trees(ours: Layout, theirs: Layout) -> dict[int, int]:
     """Pair as many nodes as possible, keeping labels, parents and the order of siblings."""
-    our_children, their_children = _children(ours), _children(theirs)
-
-    def match_rows(row: list[int], other_row: list[int]) -> list[tuple[int, int]]:
-        best: list[list] = [[] for _ in range(len(other_row) + 1)]
-        for node in row:
-            above, best = best, [[]]
-            for at, other in enumerate(other_row):
-                pairs = match(node, other) if ours[node][1] == theirs[other][1] else []
-                skipping = max(best[at], above[at + 1], key=len)
-                is_better = len(above[at]) + len(pairs) > len(skipping)
-                best.append(above[at] + pairs if is_better else skipping)
-        return best[-1]
-
-    def match(node: int, other: int) -> list[tuple[int, int]]:
-        row, other_row, pairs = our_children[node], their_children[other], [(node, other)]
-        for start in range(0, min(len(row), len(other_row)), SIBLINGS_AT_ONCE):
-            stretch = slice(start, start + SIBLINGS_AT_ONCE)
-            pairs += match_rows(row[stretch], other_row[stretch])
-        return pairs
-
-    return dict(match(0, 0))
+    our_children, their_children, known = _children(ours), _children(theirs), {}
+    our_shapes = _shapes(ours, our_children, known)
+    their_shapes = _shapes(theirs, their_children, known)
+    labels, rows = zip(*known)
+
+    def weight(shape: int, other: int) -> int:
+        return match(shape, other)[0] if labels[shape] == labels[other] else 0
+
+    @lru_cache(1 << 16)
+    def match(shape: int, other: int) -> tuple[int, list[tuple[int, int]]]:
+        pairs = list(_align_rows(rows[shape], rows[other], weight))
+        return 1 + sum(weight(rows[shape][a], rows[other][b]) for a, b in pairs), pairs
+
+    partners, pending = {}, [(0, 0)]
+    while pending:
+        node, other = pending.pop()
+        partners[node] = other
+        _, pairs = match(our_shapes[node], their_shapes[other])
+        pending += [(our_children[node][a], their_children[other][b]) for a, b in pairs]
+    return partners
 
 
 def slots(layout: Layout, reference: Layout) -> list[int]:

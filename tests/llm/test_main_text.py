@@ -48,6 +48,14 @@ def test_tree_matching_is_as_large_as_the_recursive_definition(seed):
     assert all(b[other] == (pairs[a[n][0]], a[n][1]) for n, other in pairs.items() if n)
 
 
+@pytest.mark.parametrize("shift", [1, 64, 150])
+def test_long_rows_of_siblings_are_matched_across_any_shift(shift):
+    shared = [(0, f"item{n}") for n in range(130)]
+    ours = [(-1, ""), *[(0, "extra")] * shift, *shared, (0, "our end")]
+    theirs = [(-1, ""), *shared, (0, "their end")]
+    assert match_trees(ours, theirs) == {0: 0} | {n + shift: n for n in range(1, 131)}
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
