@@ -3,10 +3,12 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fieldlore.llm import chaining, jobs
+from fieldlore.llm import passages as passage_steps
 from fieldlore.llm.passages import cut_repeated_passages, passage_report
 from tests.llm.support import ODD_ROWS, bag, documents, prose, sample
 
@@ -102,6 +104,36 @@ def test_a_lone_anchor_is_extended_until_the_score_drops(spark):
     assert [row.n_removed_words for row in report(spark, texts)] == [0] * 121 + [604]
 
 
+def test_flanks_that_an_alignment_crosses_are_never_ruled_out():
+    draw = np.random.default_rng(0)
+    crossing = []
+    for _ in range(3_000):
+        ours, theirs = draw.integers(0, 200, 80).tolist(), []
+        for at, word in enumerate(ours):
+            edit = draw.integers(7) if at < 18 else 3
+            theirs += [[], [255], [255, word], [word]][min(edit, 3)]
+        if chaining._outwards([(ours, 0), (theirs, 0)], False)[0] >= chaining.FLANK_WORDS:
+            crossing.append((ours[: chaining.FLANK_WORDS], theirs[: chaining.SOURCE_FLANK_WORDS]))
+    flanks, source_flanks = map(np.array, zip(*crossing))
+    assert len(flanks) > 500 and chaining.may_cross(flanks, source_flanks).all()
+    assert not chaining.may_cross(flanks[1:], source_flanks[:-1]).any()
+
+
+def test_seeds_that_meet_by_chance_fetch_no_pages(spark, monkeypatch):
+    sources = [[f"w{n}-{at}" for at in range(60)] for n in range(20)]
+    quoting = " ".join(f"{' '.join(words[20:24])} own{n}" for n, words in enumerate(sources))
+    fetch, asking = passage_steps._source_pages, set()
+
+    def watched(chained, texts):
+        asking.update(row.doc_id for row in chained.where("size(chains) > 0").collect())
+        return fetch(chained, texts)
+
+    monkeypatch.setattr(passage_steps, "_source_pages", watched)
+    found = report(spark, [*map(" ".join, sources), quoting, " ".join(sources[0])])
+    assert [row.n_removed_words for row in found] == [0] * 21 + [60]
+    assert asking == {21}
+
+
 def test_the_close_part_of_a_loose_alignment_is_cut(spark):
     words = prose(200, "loose").split()
     places = {*range(4, 60, 5), *(at for at in range(64, 196) if at % 8 < 3)}
