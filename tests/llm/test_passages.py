@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fieldlore.llm import chaining, jobs
+from fieldlore.llm import chaining, echo_regions, jobs
 from fieldlore.llm import passages as passage_steps
 from fieldlore.llm.passages import cut_repeated_passages, passage_report
 from tests.llm.support import ODD_ROWS, bag, documents, prose, sample
@@ -185,6 +185,37 @@ def test_a_near_copy_is_found_in_longer_boilerplate_of_known_lines(spark):
     assert [row.n_removed_words for row in found] == [0] * 31 + [60]
 
 
+def test_regions_that_share_only_a_common_line_are_not_paired(spark, monkeypatch):
+    line, mosaic = [f"line{at}" for at in range(13)], [f"mosaic{at}" for at in range(55)]
+    fragments = [" ".join(mosaic[at : at + 30]) for at in range(0, 30, 5)] * 2
+    lined = [" ".join([*line, *[f"own{n}"] * 40]) for n in range(60)]
+    parts = [*lined, *fragments, " ".join(mosaic), with_changes(mosaic, [27])]
+    texts = [f"{prose(200, n)} {part} {prose(20, f'end {n}')}" for n, part in enumerate(parts)]
+    pair_up, paired = echo_regions._with_all, set()
+
+    def watched(*arguments, **options):
+        pairs = pair_up(*arguments, **options)
+        paired.update(row.region.doc_id for row in pairs.collect())
+        return pairs
+
+    monkeypatch.setattr(echo_regions, "_with_all", watched)
+    monkeypatch.setattr(echo_regions, "_WORDS_PER_INDEX", 2_500, raising=False)
+    assert [row.n_removed_words for row in report(spark, texts)] == [0] * 73 + [55]
+    assert 73 in paired and min(paired) >= len(lined)
+
+
+def test_repeated_lines_with_one_shared_seed_are_ruled_out_but_no_close_copy_is():
+    ours, theirs = np.arange(30), np.append(np.arange(4), np.arange(100, 126))
+    assert not chaining.may_quote(np.tile(ours, 100), np.tile(theirs, 100), 50, 0.8)
+    words, places = np.arange(50), np.arange(4, 44, 4)
+    sources = [
+        np.where(np.isin(words, places), 99, words),
+        np.delete(words, places),
+        np.insert(words, np.arange(3, 39, 3), 99),
+    ]
+    assert all(chaining.may_quote(words, source, 50, 0.8) for source in sources)
+
+
 def test_a_passage_in_a_third_of_the_documents_without_broadcasts(spark, session_conf):
     session_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     passage = prose(51, "hot")
