@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fieldlore.operators.frames import union_all
 from fieldlore.operators.joins import lookup
 from fieldlore.scratch import materialize, snapshot
+from fieldlore.session import shuffle_partitions
 
 # The token that every example has exactly once. Its counts are those of the labels overall.
 ANY = 0
@@ -22,6 +23,10 @@ MIN_LABEL_SHARE = 0.05
 SMOOTHING = 2
 # Frequent labels already collect more evidence, so their frequency gets little further weight.
 PRIOR_WEIGHT = 0.1
+# Tokens compress so well that their bytes tell little, so tasks are sized by their number.
+TOKENS_PER_TASK = 2_000_000
+# The weights of so many of the commonest tokens are broadcast. No other token can crowd a task.
+COMMON_TOKENS = 5_000
 
 
 def _training_counts(labelled: DataFrame) -> DataFrame:
@@ -56,6 +61,32 @@ def _model(uses: DataFrame) -> DataFrame:
     return union_all([evidence, defaults])
 
 
+def _scores(examples: DataFrame, model: DataFrame, tasks: int) -> DataFrame:
+    """The ``score`` of each label that an example's tokens speak for, in so many tasks by ``id``.
+
+    Common tokens are weighed and added up in their example's task. Only the others are shuffled.
+    """
+    token, keys = F.explode("tokens").alias("token"), ["fold", "token"]
+    counts = examples.select(token).groupBy("token").count()
+    commonest = counts.orderBy(F.desc("count"), "token").limit(COMMON_TOKENS)
+    common = F.broadcast(materialize(commonest.select("token")))
+    columns = "id", F.expr("label AS known"), "fold", token
+    often = examples.repartition(tasks, "id").select(*columns).join(common, "token", "left_semi")
+    seldom = examples.select(*columns).join(common, "token", "left_anti")
+    weighed = (
+        often.join(F.broadcast(model.join(common, "token", "left_semi")), keys, "left"),
+        seldom.repartition(tasks, *keys).join(model.repartition(tasks, *keys), keys, "left"),
+    )
+
+    def added(rows: DataFrame) -> DataFrame:
+        sums = F.expr("sum(weight) AS weight"), F.expr("max(mass) AS mass")
+        return rows.groupBy("id", "known", "label", "base").agg(*sums)
+
+    parts = union_all(added(rows.where(f"label IS NOT NULL OR token = {ANY}")) for rows in weighed)
+    totals = added(parts.repartition(tasks, "id"))
+    return totals.withColumn("score", F.expr("weight / 1e6 + ln(base)"))
+
+
 def held_out_predictions(examples: DataFrame) -> DataFrame:
     """Predict a label for every example, never from a model that saw a label of its group.
 
@@ -68,7 +99,12 @@ def held_out_predictions(examples: DataFrame) -> DataFrame:
         only if no other group has a label to learn from.
     """
     labelled_group = F.expr("if(label IS NULL, NULL, group)")
-    listed = snapshot(examples, first=F.min(labelled_group), last=F.max(labelled_group))
+    listed = snapshot(
+        examples,
+        first=F.min(labelled_group),
+        last=F.max(labelled_group),
+        tokens=F.zeroifnull(F.sum(F.array_size("tokens"))),
+    )
     # Two groups are pinned to different folds, so that even a few never all share one.
     fold = (
         F.when(F.isnull("label"), FOLDS)
@@ -76,15 +112,13 @@ def held_out_predictions(examples: DataFrame) -> DataFrame:
         .when(F.col("group") == listed.metrics["last"], 1)
         .otherwise(F.pmod(F.hash("group"), F.lit(FOLDS)))
     )
-    seen = listed.rows.withColumn("fold", fold).withColumn("token", F.explode("tokens"))
-    uses = materialize(_training_counts(seen.where("label IS NOT NULL")))
-    model = materialize(_model(uses))
+    folded = listed.rows.withColumn("fold", fold)
+    labelled = folded.where("label IS NOT NULL").withColumn("token", F.explode("tokens"))
+    model = materialize(_model(materialize(_training_counts(labelled))))
+    needed = listed.metrics["tokens"] // TOKENS_PER_TASK
 
     verdicts = (
-        lookup(seen.withColumnRenamed("label", "known"), model, ["fold", "token"])
-        .where(f"label IS NOT NULL OR token = {ANY}")
-        .groupBy("id", "known", "label", "base")
-        .agg(F.expr("sum(weight) / 1e6 + ln(base) AS score"), F.expr("max(mass) AS mass"))
+        _scores(folded, model, max(needed, shuffle_partitions(examples.sparkSession)))
         .groupBy("id", "known")
         .agg(
             F.expr("max(struct(score, label)) AS best"),

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from fieldlore.operators import meaning
+from fieldlore.operators import classifier, meaning
 from fieldlore.operators.lookups import term_definitions, term_spellings
 from fieldlore.plans import learning
 from fieldlore.plans.quality import approx_dictionary_profile
@@ -202,3 +202,19 @@ def test_the_profile_is_close_to_exact_counts(spark, input_dir):
             last = bisect_right(lengths, profile[name])
             slack = 0.01 * len(lengths) + 1
             assert first <= last and first - slack <= share * len(lengths) <= last + slack
+
+
+def test_scoring_takes_more_tasks_for_more_tokens_and_gives_the_same_answers(spark, monkeypatch):
+    examples = spark.range(300).selectExpr(
+        "id",
+        "string(id % 20) AS group",
+        "if(id % 7 = 0, NULL, string(id % 3)) AS label",
+        f"array({classifier.ANY}L, 10 + id % 3, 20 + id % 9, 100 + id) AS tokens",
+    )
+    expected = cells(classifier.held_out_predictions(examples))
+    assert all(predicted == str(number % 3) for number, _, predicted, _ in expected)
+
+    monkeypatch.setattr(classifier, "TOKENS_PER_TASK", 100, raising=False)
+    monkeypatch.setattr(classifier, "COMMON_TOKENS", 4, raising=False)
+    found = classifier.held_out_predictions(examples)
+    assert found.rdd.getNumPartitions() == 12 and cells(found) == expected
