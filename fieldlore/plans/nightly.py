@@ -15,10 +15,9 @@ from fieldlore.plans.master import (
     update_master,
 )
 from fieldlore.plans.submissions import ingest_submissions
-from fieldlore.plans.workspace import Job, Workspace
+from fieldlore.plans.workspace import MIN_BUCKET_BYTES, Job, Workspace
 from fieldlore.schemas import MASTER
 from fieldlore.scratch import scratch_path, scratch_scope
-from fieldlore.session import shuffle_partitions
 from fieldlore.settings import DEFAULTS, Settings
 from fieldlore.sources.folders import Folder
 
@@ -35,19 +34,9 @@ NIGHTLY_JOBS = (
     ingest_submissions,
     publish_dictionary,
 )
-# With less than this per bucket, most patches are small enough to be broadcast anyway.
-MIN_BUCKET_BYTES = 16 << 20
 _RUN_FILE = "run.json"
 
 
-def _buckets(tables: Workspace) -> int | None:
-    """The run merges five patches into the master, so a large one is worth bucketing first."""
-    partitions = shuffle_partitions(tables.spark)
-    if tables.settings.buckets is None and tables.size(MASTER) >= partitions * MIN_BUCKET_BYTES:
-        return partitions
-    return tables.settings.buckets
-
-
 def _claim_run(finished: Folder, input_uri: str) -> None:
     """Note a run's input folder, so that another run with the same time is not taken as done."""
     if not finished.exists(_RUN_FILE):
@@ -66,7 +55,8 @@ def nightly_refresh(
     wherever the stop fell, each write of the run happens once and has one load record.
     """
     output_dir = settings.output_dir or scratch_path(spark)
-    buckets = _buckets(Workspace(spark, input_dir, settings))
+    # The run merges five patches into the master, so a large one is worth bucketing first.
+    buckets = Workspace(spark, input_dir, settings).master_buckets(MIN_BUCKET_BYTES)
     settings = replace(settings, output_dir=output_dir, buckets=buckets, resumable=True)
     finished = Folder(spark, f"{output_dir}/finished_jobs/{settings.run_id}")
     _claim_run(finished, Folder(spark, input_dir).uri)

@@ -98,3 +98,13 @@ def test_a_bucketed_master_is_patched_without_being_shuffled(
     uploaded = spark.range(99).selectExpr(*sheet, "timestamp_seconds(id) AS submitted_at")
     routed = route_submissions(uploaded, job.patch_master(patch))
     assert "Bucketed: true" in routed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_master_is_bucketed_by_its_whole_size_however_many_tasks_there_are(
+    spark, sample_dir, settings, store, monkeypatch
+):
+    size = Job("sizing", spark, sample_dir, settings).size(MASTER)
+    monkeypatch.setattr(nightly, "MIN_BUCKET_BYTES", size)
+    monkeypatch.setattr(nightly, "NIGHTLY_JOBS", (publish_dictionary,))
+    nightly.nightly_refresh(spark, sample_dir, settings)
+    assert store.load(MASTER).buckets == 8
