@@ -174,9 +174,5 @@ def publish_dictionary(
 ) -> DataFrame:
     """Recompute the master's documented flags, then replace and return the public dictionary."""
     with Job("publish_dictionary", spark, input_dir, settings) as job:
-        flagged = master.flag_documented(job.master())
-        published, _ = job.together(
-            lambda: job.save(PUBLIC, master.public_dictionary(flagged), allow_empty=False),
-            lambda: job.save_master(flagged),
-        )
-        return published
+        stored = job.save_master(master.flag_documented(job.master()))
+        return job.save(PUBLIC, master.public_dictionary(stored), allow_empty=False)

@@ -108,3 +108,19 @@ def test_the_master_is_bucketed_by_its_whole_size_however_many_tasks_there_are(
     monkeypatch.setattr(nightly, "NIGHTLY_JOBS", (publish_dictionary,))
     nightly.nightly_refresh(spark, sample_dir, settings)
     assert store.load(MASTER).buckets == 8
+
+
+def test_publishing_merges_pending_patches_once(spark, sample_dir, settings, store, monkeypatch):
+    save, read = Job.save, {}
+
+    def watched(job, table, df, **options):
+        read[table] = set(df.inputFiles())
+        return save(job, table, df, **options)
+
+    monkeypatch.setattr(Job, "save", watched)
+    publish_dictionary(spark, sample_dir, settings)
+    patch = store.read(MASTER).selectExpr("columnid", "'patched' AS field_alias")
+    Job("patching", spark, sample_dir, settings).patch_master(patch)
+    published = publish_dictionary(spark, sample_dir, settings)
+    assert set(cells(published, "field_alias")) == {("patched",)}
+    assert read[PUBLIC] == set(store.read(MASTER).inputFiles())
