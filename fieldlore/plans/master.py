@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldlore.functions.text import is_filled
 from fieldlore.operators import maintenance, master
 from fieldlore.operators.frames import fill_blanks, row_counts, union_all
-from fieldlore.operators.patches import delete_keys, upsert
+from fieldlore.operators.patches import change_around, delete_keys, upsert
 from fieldlore.plans.workspace import Job, Workspace
 from fieldlore.schemas import ATTACHMENTS, FIELDS, MASTER, PROFILES, PUBLIC
 from fieldlore.scratch import materialize
@@ -92,9 +92,11 @@ def _retire_stale_fields(job: Job) -> DataFrame:
     stale = maintenance.stale_fields(job[MASTER], job[FIELDS])
     _refuse_mass_deletion(job, stale)
     keys = job.save("deleted_fields", stale.select("columnid"))
+    count = job.store.load("deleted_fields").stored_count
 
     def purge(table: str) -> None:
-        job.save(table, delete_keys(job[table], keys), row_key="columnid")
+        kept = change_around(job[table], keys, count, partial(delete_keys, keys=keys))
+        job.save(table, kept, row_key="columnid")
 
     job.together(*[partial(purge, table) for table in (PUBLIC, PROFILES) if job.is_stored(table)])
     return keys
@@ -146,12 +148,13 @@ def purge_stale_fields(
             if table == MASTER or job.is_stored(table)
         }
         sizes = dict(zip(tables, job.together(*[job[table].count for table in tables.values()])))
-        job.save_master(delete_keys(job.master(), _retire_stale_fields(job)))
+        stale = _retire_stale_fields(job)
+        stale_count = job.store.load("deleted_fields").stored_count
+        job.save_master(job.changed_master(stale, stale_count, partial(delete_keys, keys=stale)))
         remaining = union_all(
             row_counts({name: job[table]}).withColumn("size_before", F.lit(sizes[name]))
             for name, table in tables.items()
         )
-        stale_count = job.store.load("deleted_fields").stored_count
         return remaining.select(
             "table_name",
             F.lit(stale_count).cast("long").alias("rows_to_delete"),

@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from fieldlore.operators import patches
+from fieldlore.operators import joins, patches
 from fieldlore.plans.patches import apply_patches
 from fieldlore.schemas import MASTER
 from tests.support.compare import by_key, cells
@@ -68,3 +68,18 @@ def test_the_job_stores_all_columns_and_quarantines_keyless_patches(
     assert first["new_field"]["inserted"]
     first["new_field"]["inserted"] = False
     assert by_key(apply_patches(spark, odd_dir, settings)) == first
+
+
+@pytest.mark.parametrize(("filter_words", "most_joined"), [(1 << 20, 13_000), (8, 60_000)])
+def test_a_large_deletion_joins_few_other_rows(spark, monkeypatch, filter_words, most_joined):
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", filter_words)
+    table = spark.range(60_000).selectExpr("id", "string(nullif(id, 5)) AS columnid")
+    keys, joined = table.where("id % 5 = 0").select("columnid"), []
+
+    def delete(rows):
+        joined.append(rows.count())
+        return patches.delete_keys(rows, keys)
+
+    kept = patches.change_around(table, keys, 12_000, delete)
+    assert kept.columns == table.columns and 12_000 <= sum(joined) <= most_joined
+    assert sorted(row.id for row in kept.collect()) == [n for n in range(60_000) if n % 5 or n == 5]
