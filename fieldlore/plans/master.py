@@ -1,5 +1,6 @@
 """Jobs that rebuild, maintain and publish the master dictionary."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from fieldlore.functions.text import is_filled
 from fieldlore.operators import maintenance, master
 from fieldlore.operators.frames import fill_blanks, row_counts, union_all
 from fieldlore.operators.patches import change_around, delete_keys, upsert
-from fieldlore.plans.workspace import Job, Workspace
+from fieldlore.plans.workspace import MIN_BUCKET_BYTES, Job, Workspace
 from fieldlore.schemas import ATTACHMENTS, FIELDS, MASTER, PROFILES, PUBLIC
 from fieldlore.scratch import materialize
 from fieldlore.settings import DEFAULTS, Settings
@@ -128,8 +129,11 @@ def maintain_master(
     """Delete vanished fields, then resolve backend ids and restore documented flags of the rest.
 
     The fields also leave the public dictionary and the field profiles, where those are stored.
+    Any row may get a new backend id, so a large master is shuffled by key once and stored in those
+    buckets; later runs do not move it again.
     """
     with Job("maintain_master", spark, input_dir, settings) as job:
+        job.settings = replace(settings, buckets=job.master_buckets(MIN_BUCKET_BYTES))
         moved = changed_backend_ids(job)
         stale, patch = job.together(lambda: _retire_stale_fields(job), lambda: materialize(moved))
         survivors = upsert(delete_keys(job.master(), stale), patch, insert=False)

@@ -8,7 +8,7 @@ import pytest
 from fieldlore.operators.patches import upsert
 from fieldlore.operators.submissions import route_submissions
 from fieldlore.plans import harvest_sql, master_sql, nightly
-from fieldlore.plans.master import publish_dictionary
+from fieldlore.plans.master import maintain_master, publish_dictionary
 from fieldlore.plans.workspace import Job
 from fieldlore.schemas import MASTER, PUBLIC, SHEET_COLUMNS
 from fieldlore.sources.folders import Folder
@@ -124,3 +124,12 @@ def test_publishing_merges_pending_patches_once(spark, sample_dir, settings, sto
     published = publish_dictionary(spark, sample_dir, settings)
     assert set(cells(published, "field_alias")) == {("patched",)}
     assert read[PUBLIC] == set(store.read(MASTER).inputFiles())
+
+
+def test_maintenance_leaves_a_large_master_in_buckets(
+    spark, sample_dir, settings, store, monkeypatch
+):
+    expected = maintain_master(spark, sample_dir)
+    monkeypatch.setattr("fieldlore.plans.master.MIN_BUCKET_BYTES", 1, raising=False)
+    assert cells(maintain_master(spark, sample_dir, settings)) == cells(expected)
+    assert store.load(MASTER).buckets == 8
