@@ -28,11 +28,10 @@ from fieldlore.llm.columns import let
 from fieldlore.llm.corpus import KEY, keyed
 from fieldlore.llm.echo_regions import REGIONS, core_windows, find_regions, with_region_passages
 from fieldlore.llm.seed_join import changes_document, key_of, map_anchors
-from fieldlore.llm.workers import small_batches
 from fieldlore.operators.frames import union_all
 from fieldlore.operators.joins import lookup
 from fieldlore.scratch import materialize, materialize_alone, releasing_shuffles, snapshot
-from fieldlore.sources.tasks import Record, map_records, ship_with_tasks
+from fieldlore.sources.tasks import Record, map_records, ship_with_tasks, small_batches
 
 MIN_WORDS = 50
 MIN_IDENTITY = 0.8

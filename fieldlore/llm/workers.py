@@ -1,7 +1,6 @@
 """Running Python on texts inside Spark tasks, a bounded number of bytes at a time."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from itertools import pairwise
 from typing import Any
 
@@ -13,11 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from fieldlore.sources.tasks import ship_with_tasks
-
-PORTION_BYTES = 4 << 20
-
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+from fieldlore.sources.tasks import PORTION_BYTES, ship_with_tasks
 
 
 class PerWorker:
@@ -45,17 +40,6 @@ def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
     return (slice(*bounds) for bounds in pairwise([*starts, len(texts)]))
 
 
-@contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Have the block's actions hand rows to Python a portion at a time, however wide they are."""
-    before = spark.conf.get(_BATCH_BYTES)
-    spark.conf.set(_BATCH_BYTES, str(PORTION_BYTES))
-    try:
-        yield
-    finally:
-        spark.conf.set(_BATCH_BYTES, before)
-
-
 def map_texts(text: Column, work: Callable[[list], Sequence], result: str) -> Column:
     """Apply ``work``, which gives one value of type ``result`` per text of a list, over Arrow."""
     arrow_type = to_arrow_type(DataType.fromDDL(result))

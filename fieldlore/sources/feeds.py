@@ -23,6 +23,7 @@ from fieldlore.sources.tasks import (
     paced,
     put_file,
     ship_with_tasks,
+    small_batches,
     task_folder,
 )
 from fieldlore.sources.transport import Transport
@@ -56,15 +57,20 @@ def page_file(page_no: int) -> str:
 
 
 def land_pages(pages: DataFrame, folder: str) -> int:
-    """Write each ``body`` to the file of its ``page_no``, and return the number of pages."""
+    """Write each ``body`` to the file of its ``page_no``, and return the number of pages.
+
+    A page may have megabytes, so a task holds only a few at a time, and never decodes them.
+    """
     target = task_folder(pages.sparkSession, folder)
 
     def land(records: Iterator[Record]) -> Iterator[Record]:
         for page in records:
-            put_file(target, page_file(page["page_no"]), page["body"].encode())
+            put_file(target, page_file(page["page_no"]), page["body"])
             yield {"page_no": page["page_no"]}
 
-    return map_records(pages.select("page_no", "body"), land, "page_no BIGINT").count()
+    encoded = pages.select("page_no", F.col("body").cast("binary"))
+    with small_batches(pages.sparkSession):
+        return map_records(encoded, land, "page_no BIGINT").count()
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ from urllib import request
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 
+import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -311,3 +312,19 @@ def test_the_portal_receipt_has_its_errors(tmp_path):
     answer = b'{"Rows Created": 1, "Rows Updated": 2, "Rows Deleted": 3, "Errors": 4}'
     table = HttpTableService("https://example.org/t", RecordedTransport({}, tmp_path / "r", answer))
     assert table.upsert("[]") == (1, 5, 4)
+
+
+def test_large_pages_reach_python_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    map_records, sizes = feeds.map_records, []
+
+    def watched(pages, *arguments):
+        def lengths(batches):
+            return (pa.record_batch({"pages": [len(batch)]}) for batch in batches)
+
+        sizes.extend(size for (size,) in pages.mapInArrow(lengths, "pages BIGINT").collect())
+        return map_records(pages, *arguments)
+
+    monkeypatch.setattr(feeds, "map_records", watched)
+    pages = spark.range(0, 12, 1, 1).selectExpr("id AS page_no", "repeat('é', 1e6 + id) AS body")
+    assert feeds.land_pages(pages, str(tmp_path)) == 12 and max(sizes) <= 3
+    assert (tmp_path / feeds.page_file(11)).read_bytes() == "é".encode() * 1_000_011
