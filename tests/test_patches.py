@@ -5,8 +5,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from fieldlore.operators import joins, patches
+from fieldlore.plans import workspace
 from fieldlore.plans.patches import apply_patches
+from fieldlore.plans.stewards import mark_for_review
 from fieldlore.schemas import MASTER
+from fieldlore.sources.tables import read_table
 from tests.support.compare import by_key, cells
 from tests.support.tables import at
 
@@ -83,3 +86,20 @@ def test_a_large_deletion_joins_few_other_rows(spark, monkeypatch, filter_words,
     kept = patches.change_around(table, keys, 12_000, delete)
     assert kept.columns == table.columns and 12_000 <= sum(joined) <= most_joined
     assert sorted(row.id for row in kept.collect()) == [n for n in range(60_000) if n % 5 or n == 5]
+
+
+def test_marking_for_review_joins_few_rows_beside_the_marked_ones(
+    spark, sample_dir, settings, store, monkeypatch
+):
+    joined = []
+
+    def watched(rows, *arguments, **options):
+        joined.append(rows.count())
+        return patches.upsert(rows, *arguments, **options)
+
+    monkeypatch.setattr(patches, "FEW_KEYS", 0)
+    monkeypatch.setattr(workspace, "upsert", watched)
+    patch = mark_for_review(spark, sample_dir, settings).drop("previous_status")
+    expected = patches.upsert(read_table(spark, sample_dir, MASTER), patch, insert=False)
+    assert cells(store.read(MASTER)) == cells(expected)
+    assert store.load(MASTER).written_count == patch.count() > 0.9 * sum(joined)
