@@ -8,7 +8,7 @@ from math import ceil
 from operator import itemgetter
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -22,6 +22,8 @@ from fieldlore.sources.tasks import Record, map_records, paced, ship_with_tasks
 from fieldlore.sources.transport import Receipt, TableService
 
 RECEIPT = "sent_count BIGINT, created_count BIGINT, updated_count BIGINT, error_count BIGINT"
+# The borders between the tasks' key ranges are chosen from so many keys per task.
+_KEYS_PER_BORDER = 100
 
 
 def scan_paged_table(
@@ -62,14 +64,35 @@ def scan_paged_table(
     return materialize(conform(rows, StructType(list(row)).add("page_no", "long")))
 
 
+def _key_range(keys: DataFrame, tasks: int) -> Column:
+    """The number of a key's range, of so many ranges that hold about equally many of the ``keys``.
+
+    The same keys always give the same ranges, which ``repartitionByRange`` does not promise.
+    """
+    key = F.col(quoted(keys.columns[0]))
+    picked = keys.dropna().distinct().orderBy(F.xxhash64(key), key).limit(tasks * _KEYS_PER_BORDER)
+    (ordered,) = picked.agg(F.sort_array(F.collect_list(key))).first()
+    if not ordered or tasks == 1:
+        return F.lit(0)
+    borders = F.lit([ordered[n * len(ordered) // tasks] for n in range(1, tasks)])
+
+    def advance(passed: Column, step: Column) -> Column:
+        return passed + F.when(F.get(borders, passed + step - 1) <= key, step).otherwise(0)
+
+    steps = [1 << bit for bit in reversed(range(tasks.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
 def _waves(
-    rows: DataFrame, key: str, order: str, cells: Sequence[str], hot_rows: int
+    rows: DataFrame, key: str, order: str, cells: Sequence[str], hot_rows: int, tasks: int
 ) -> list[DataFrame]:
-    """Split the rows into sets that are sent one after another; equal ``lane`` means same task.
+    """Split the rows into sets that are sent one after another; a ``lane`` has one ``task``.
 
     All patches of an ordinary key share a lane. A key with over ``hot_rows`` patches would keep
     one task busy for long, so its first patch goes ahead, then from all tasks the patches whose
     every cell a later one overwrites, and last, in order, the few that decide its final cells.
+
+    A task sends a range of keys, so that a batch touches one stretch of the remote table's index.
     """
     sets_cell = [F.max(F.when(F.isnotnull(quoted(cell)), F.col(order))) for cell in cells]
     totals = rows.groupBy(key).agg(
@@ -78,15 +101,17 @@ def _waves(
         F.array_compact(F.array(*sets_cell)).alias("_deciding"),
     )
     hot = snapshot(totals.where(F.col("_rows") > hot_rows))
-    by_key = F.xxhash64(key)
+    by_key = {"lane": F.xxhash64(key), "task": _key_range(rows.select(key), tasks)}
     if not hot.count:
-        return [rows.withColumn("lane", by_key)]
+        return [rows.withColumns(by_key)]
+    lane = F.xxhash64(key, order)
+    scattered = {"lane": lane, "task": F.pmod(F.hash(lane), F.lit(tasks))}
     marked = lookup(rows, hot.rows, key)
     later, deciding = F.col(order) > F.col("_first"), F.array_contains("_deciding", F.col(order))
     return [
-        marked.where(F.isnull("_first") | ~later).withColumn("lane", by_key),
-        marked.where(later & ~deciding).withColumn("lane", F.xxhash64(key, order)),
-        marked.where(later & deciding).withColumn("lane", by_key),
+        marked.where(F.isnull("_first") | ~later).withColumns(by_key),
+        marked.where(later & ~deciding).withColumns(scattered),
+        marked.where(later & deciding).withColumns(by_key),
     ]
 
 
@@ -144,12 +169,12 @@ def write_batched(
     tasks = connections or shuffle_partitions(patches.sparkSession)
     options = SPARSE_JSON | {"ignoreNullFields": str(sparse).lower()}
     record = F.to_json(F.struct(key, *map(quoted, cells)), options).alias("json")
-    opens_lane = F.row_number().over(Window.partitionBy("lane").orderBy(order)) == 1
+    opens_lane = F.row_number().over(Window.partitionBy("task", "lane").orderBy(order)) == 1
     receipts = []
-    for wave in _waves(patches, key, order, cells, hot_rows):
+    for wave in _waves(patches, key, order, cells, hot_rows, tasks):
         queued = (
-            wave.select("lane", key, order, label, record)
-            .repartition(tasks, "lane")
+            wave.select("task", "lane", key, order, label, record)
+            .repartitionById(tasks, "task")
             .withColumn("lot", F.when(opens_lane, F.col(label)))
             .sortWithinPartitions(F.asc_nulls_last("lot"), key, order)
             .select("lot", label, "json")

@@ -328,3 +328,17 @@ def test_large_pages_reach_python_a_few_at_a_time(spark, tmp_path, monkeypatch):
     pages = spark.range(0, 12, 1, 1).selectExpr("id AS page_no", "repeat('é', 1e6 + id) AS body")
     assert feeds.land_pages(pages, str(tmp_path)) == 12 and max(sizes) <= 3
     assert (tmp_path / feeds.page_file(11)).read_bytes() == "é".encode() * 1_000_011
+
+
+def test_each_batch_holds_neighbouring_keys_and_is_the_same_when_sent_again(spark, tmp_path):
+    patches = spark.range(2_000).selectExpr("id", "string(id) AS columnid", "'job' AS sender")
+    options = {"key": "columnid", "order": "id", "cells": [], "label": "sender", "connections": 4}
+
+    def sent(rows, name):
+        service = FileTable([], tmp_path / name)
+        write_batched(rows, service, pause_seconds=0, batch_size=200, **options)
+        return sorted([row["columnid"] for row in batch] for _, batch in service.batches())
+
+    batches = sent(patches, "first")
+    assert [key for batch in batches for key in batch] == sorted(map(str, range(2_000)))
+    assert sent(patches.repartition(3), "again") == batches
