@@ -2,12 +2,14 @@
 
 import random
 from collections import defaultdict
+from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fieldlore.llm import chaining, echo_regions, jobs
+from fieldlore.llm import chaining, echo_regions, jobs, passage_bounds
 from fieldlore.llm import passages as passage_steps
 from fieldlore.llm.passages import cut_repeated_passages, passage_report
 from tests.llm.support import ODD_ROWS, bag, documents, prose, sample
@@ -204,6 +206,54 @@ def test_regions_that_share_only_a_common_line_are_not_paired(spark, monkeypatch
     assert 73 in paired and min(paired) >= len(lined)
 
 
+def test_regions_that_repeat_a_common_line_are_not_paired(spark, monkeypatch):
+    line, mosaic = [f"line{at}" for at in range(13)], [f"mosaic{at}" for at in range(55)]
+    fragments = [" ".join(mosaic[at : at + 30]) for at in range(0, 30, 5)] * 2
+    lined = [" ".join([*line * (2 + n % 2), prose(40, f"gap {n}"), *line]) for n in range(60)]
+    parts = [*lined, *fragments, " ".join(mosaic), with_changes(mosaic, [27])]
+    texts = [f"{prose(40, n)} {part} {prose(40, f'end {n}')}" for n, part in enumerate(parts)]
+    pair_up, paired = echo_regions._with_all, []
+
+    def watched(*arguments, **options):
+        pairs = pair_up(*arguments, **options)
+        paired.extend(row.region.doc_id for row in pairs.collect())
+        return pairs
+
+    monkeypatch.setattr(echo_regions, "_with_all", watched)
+    assert [row.n_removed_words for row in report(spark, texts)] == [0] * 73 + [55]
+    assert 73 in paired and min(paired) >= len(lined)
+
+
+@pytest.mark.parametrize("limits", [(50, 0.8), (20, 0.9), (30, 0.6), (12, 0.3), (4, 1.0)])
+def test_no_chain_along_which_a_passage_lies_is_ruled_out(limits):
+    draw, passages = np.random.default_rng(0), 0
+    for _ in range(400):
+        kinds, rarity = draw.choice([8, 40, 10_000]), draw.choice([9, 12, 16, 30])
+        words, source = draw.integers(0, kinds, limits[0] + draw.integers(30)).tolist(), []
+        for word, other in zip(words, draw.integers(0, kinds, len(words)).tolist()):
+            source += [[], [other], [other, word], [word]][min(draw.integers(rarity), 3)]
+        ours, theirs = np.array(words, "<u4"), np.array(source, "<u4")
+        is_open = np.ones(len(words) - chaining.SEED_WORDS + 1, bool)
+        for chain in chaining.chains(echo_regions._anchors(ours, theirs, is_open, limits[0])):
+            for found in chaining.align(words, source, chain, *limits)[0]:
+                passages += 1
+                assert passage_bounds.chain_test(ours, theirs, *limits)(chain)
+                sources = passage_bounds.Sources([*map(passage_bounds.word_filter, (ours, theirs))])
+                for at in (found.first, found.end - 1):
+                    assert sources.quotable(ours, np.array([at]), np.array([1]), *limits) == [1]
+    assert passages > 50
+
+
+def test_word_codes_of_any_slice_of_texts_are_those_of_their_bare_words():
+    # Made up for the test, including the bytes that are no UTF-8.
+    texts = [b" A.\t(C) ", b"", b" \n", b". '' x", "É\xa0é\x1cz".encode(), b"\xff\x00 \x85a\x0bb"]
+    expected = [[crc32(word.strip(b".,;:!?\"'()")) for word in t.lower().split()] for t in texts]
+    for start in range(len(texts)):
+        for end in range(start, len(texts) + 1):
+            found = chaining.word_codes(pa.array(texts)[start:end])
+            assert [codes.tolist() for codes in found] == expected[start:end]
+
+
 def test_repeated_lines_with_one_shared_seed_are_ruled_out_but_no_close_copy_is():
     ours, theirs = np.arange(30), np.append(np.arange(4), np.arange(100, 126))
     assert not chaining.may_quote(np.tile(ours, 100), np.tile(theirs, 100), 50, 0.8)
