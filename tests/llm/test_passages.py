@@ -9,9 +9,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fieldlore.llm import chaining, echo_regions, jobs, passage_bounds
+from fieldlore.llm import chaining, echo_regions, jobs, passage_bounds, seed_join
 from fieldlore.llm import passages as passage_steps
 from fieldlore.llm.passages import cut_repeated_passages, passage_report
+from fieldlore.sources import tasks
 from tests.llm.support import ODD_ROWS, bag, documents, prose, sample
 
 
@@ -266,6 +267,57 @@ def test_repeated_lines_with_one_shared_seed_are_ruled_out_but_no_close_copy_is(
     assert all(chaining.may_quote(words, source, 50, 0.8) for source in sources)
 
 
+def test_all_chains_into_one_source_travel_as_one_entry(spark, monkeypatch):
+    text = " ".join([f"line{at}" for at in range(7)] * 300)
+    fetch, entries = passage_steps._source_pages, []
+
+    def watched(chained, texts):
+        entries.extend(len(row.chains) for row in chained.where("doc_id = 1").collect())
+        return fetch(chained, texts)
+
+    monkeypatch.setattr(passage_steps, "_source_pages", watched)
+    assert [row.n_removed_words for row in report(spark, [text, text])] == [0, 2_100]
+    assert set(entries) == {1}
+
+
+def test_a_region_has_a_bit_per_seed_and_closes_those_within_a_cut():
+    codes, is_echo = np.arange(1_000, dtype="<u4"), np.arange(997) >= 225
+    [(start, words, bits)] = echo_regions.find_regions(codes, is_echo, codes >= 900, 50)
+    assert (start, len(bits)) == (200, 100)
+    cuts = [(0, 150), (180, 260), (500, 560)]
+    row = {"region": {"start": start}, "codes": words, "is_open": bits}
+    row["cuts"] = [{"first_word": first, "end_word": end} for first, end in cuts]
+    [left] = echo_regions._still_open([row])
+    expected = [at for at in range(225, 900) if not any(a <= at <= b - 4 for a, b in cuts)]
+    assert (start + np.flatnonzero(echo_regions._contents(left)[1])).tolist() == expected
+    assert left["seeds"].tolist() == sorted(chaining.window_hashes(codes, 4)[expected].tolist())
+
+
+def test_rows_converted_by_columns_equal_those_of_arrow():
+    item = {"id": -(2**63), "at": [2**31 - 1, None], "codes": b"\0", "identity": 0.5}
+    nested = [[item, None, item | {"id": None, "at": None}], None, [], [item | {"at": []}]]
+    columns = {"id": [2**63 - 1, None, 0, 1], "nested": nested, "text": ["é", "", None, "a"]}
+    batch = pa.record_batch({name: values * 40 for name, values in columns.items()})
+    for part in (batch, batch[1:2], batch[2:3], batch[3:150], batch[:0]):
+        assert repr(list(tasks._records([part]))) == repr(part.to_pylist())
+
+
+def test_hashes_that_differ_only_in_their_last_bits_are_put_in_order():
+    draw = np.random.default_rng(0)
+    for size in (0, 1, 2, 256, 5_000):
+        leading, last = draw.integers(0, 16, (2, size), np.uint64)
+        hashes = leading << 60 | last
+        assert seed_join._order(hashes).tolist() == hashes.argsort(kind="stable").tolist()
+
+
+def test_anchors_that_follow_closely_are_chained_as_by_the_tree(monkeypatch):
+    steps = np.random.default_rng(0).integers([1, -2], 60, (2_000, 4, 2))
+    cases = [list(map(tuple, anchors)) for anchors in steps.cumsum(axis=1).tolist()]
+    found = [list(chaining.chains(anchors)) for anchors in cases]
+    monkeypatch.setattr(chaining, "_SURE_GAP", 0)
+    assert found == [list(chaining.chains(anchors)) for anchors in cases]
+
+
 def test_a_passage_in_a_third_of_the_documents_without_broadcasts(spark, session_conf):
     session_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     passage = prose(51, "hot")
