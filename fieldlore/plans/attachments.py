@@ -1,6 +1,6 @@
 """Jobs and reports on the dictionaries that publishers attach to their datasets."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +11,15 @@ from fieldlore.operators.frames import distinct_keys, fill_blanks
 from fieldlore.operators.lookups import global_names
 from fieldlore.plans.workspace import Downloads, Job, Workspace
 from fieldlore.schemas import ATTACHMENTS, MASTER
-from fieldlore.scratch import Snapshot, materialize, snapshot
+from fieldlore.scratch import materialize
 from fieldlore.session import side_by_side
 from fieldlore.settings import DEFAULTS, Settings
 from fieldlore.sources.sheets import ParsedWorkbooks, read_template_sheet
 
+# The patch as a table, since its CSV export does not give back every control character.
+_PATCH = "attachment_patch_rows"
+_REJECTS = "rejected_dictionaries"
+
 
 def _read_workbooks(tables: Workspace, attached: DataFrame) -> ParsedWorkbooks:
     """The ``.xlsx`` files among the attachments, each fetched and unpacked once."""
@@ -135,33 +139,44 @@ def overlooked_dictionaries(
     )
 
 
+def _store_comparison(job: Job) -> None:
+    """Store the patch, the rejects and the reports, unless an earlier attempt stored them all."""
+    reports = {
+        "attachment_match_report": AttachedDictionaries.match_report,
+        "fields_only_in_master": AttachedDictionaries.gaps,
+        "fields_only_in_attachment": AttachedDictionaries.only_in_attachment,
+        "pdf_attachments": partial(AttachedDictionaries.of_kind, kind="pdf"),
+        "other_attachments": partial(AttachedDictionaries.of_kind, kind="other"),
+    }
+    if all(job.store.has_written(name) for name in (_PATCH, _REJECTS, *reports)):
+        return
+    found = AttachedDictionaries(job)
+
+    def export(name: str) -> None:
+        job.save_csv(name, reports[name](found))
+
+    job.together(
+        lambda: job.save(_PATCH, found.patch()),
+        lambda: job.save(_REJECTS, found.parsed.rejects),
+        *[partial(export, name) for name in reports],
+    )
+
+
 def reconcile_attachments(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Merge the definitions of attached workbooks into the master, and report what did not match.
 
     A field that a workbook defines becomes ``Complete``, unless it already was. The patch and the
-    reports are exported as CSV first, so the master changes only in a run that succeeds.
+    reports are exported as CSV first, so the master changes only in a run that succeeds. If only
+    that last step fails, a restart merges the stored patch without opening the workbooks again.
     """
     with Job("reconcile_attachments", spark, input_dir, settings) as job:
-        found = AttachedDictionaries(job)
-
-        def export_patch() -> Snapshot:
-            patch = snapshot(found.patch())
-            job.save_csv("attachment_patch", patch.rows)
-            return patch
-
-        patch, *_ = job.together(
-            export_patch,
-            lambda: job.save_csv("attachment_match_report", found.match_report()),
-            lambda: job.save_csv("fields_only_in_master", found.gaps()),
-            lambda: job.save_csv("fields_only_in_attachment", found.only_in_attachment()),
-            lambda: job.save_csv("pdf_attachments", found.of_kind("pdf")),
-            lambda: job.save_csv("other_attachments", found.of_kind("other")),
-            lambda: job.save("rejected_dictionaries", found.parsed.rejects),
-        )
-        stored = job.patch_master(patch.rows, source_count=patch.count)
-        return fill_blanks(stored, *patch.rows.columns, "field_documented")
+        _store_comparison(job)
+        patch = job[_PATCH]
+        exported = job.save_csv("attachment_patch", patch)
+        stored = job.patch_master(patch, source_count=exported.written_count)
+        return fill_blanks(stored, *patch.columns, "field_documented")
 
 
 def download_attachments(

@@ -1,11 +1,16 @@
 """The jobs that read workbooks give the same rows as their row-by-row versions."""
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
 from fieldlore.cli import JOBS
-from fieldlore.plans.attachments import read_dictionary_sheets, reconcile_attachments
+from fieldlore.plans.attachments import (
+    AttachedDictionaries,
+    read_dictionary_sheets,
+    reconcile_attachments,
+)
 from fieldlore.plans.submissions import ingest_submissions, list_submission_files
 from fieldlore.schemas import MASTER
 from tests.support import odd_portal
@@ -17,7 +22,7 @@ from tests.support.compare import (
     exported_json,
 )
 from tests.support.plain import ROUTES, PlainJobs
-from tests.support.tables import field
+from tests.support.tables import at, field
 
 WORKBOOK_JOBS = """
     read_dictionary_sheets classify_attachments attachment_match_report fields_only_in_master
@@ -74,6 +79,41 @@ def test_reconciling_writes_its_reports_and_a_second_run_changes_nothing(
     assert store.load(MASTER).written_count == 0
 
 
+def stop_reconciling(spark, folder, settings, table):
+    """Let the job fail as it stores ``table``; return the settings with which it goes on."""
+
+    def fail(load):
+        if load.target_id == table:
+            raise OSError("planned")
+
+    resumable = replace(settings, resumable=True)
+    with pytest.raises(OSError, match="planned"):
+        reconcile_attachments(spark, folder, replace(resumable, check_load=fail))
+    return resumable
+
+
+@pytest.mark.parametrize("input_dir", ["dirty", "odd", "empty"], indirect=True)
+def test_a_restart_merges_the_stored_patch_without_comparing_again(
+    spark, input_dir, settings, store, monkeypatch
+):
+    resumable = stop_reconciling(spark, input_dir, settings, MASTER)
+    monkeypatch.setattr(AttachedDictionaries, "__init__", lambda *_: pytest.fail("compared again"))
+    merged = reconcile_attachments(spark, input_dir, resumable)
+    assert_same_rows(merged, PlainJobs(input_dir).reconcile_attachments())
+    assert store.load(MASTER).source_count == len(exported_csv(store, "attachment_patch"))
+    assert set(Counter(cells(store.load_log(), "target_id")).values()) == {1}
+
+
+def test_a_missing_report_or_a_later_run_compares_again(spark, odd_dir, settings, store):
+    resumable = stop_reconciling(spark, odd_dir, settings, "pdf_attachments")
+    reconcile_attachments(spark, odd_dir, resumable)
+    assert [row["datasetid"] for row in exported_csv(store, "pdf_attachments")] == ["pdf"]
+    assert store.load(MASTER).written_count == 4
+
+    reconcile_attachments(spark, odd_dir, replace(resumable, run_time=at("2025-03-02T00:00:00")))
+    assert (store.version("pdf_attachments"), store.load(MASTER).written_count) == (2, 0)
+
+
 def test_ingesting_sets_aside_what_it_cannot_use(spark, odd_dir, settings, store):
     ingest_submissions(spark, odd_dir, settings)
     assert cells(store.read("unmatched_submissions"), "columnid") == [("ponds_new",)]
