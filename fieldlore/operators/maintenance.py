@@ -18,8 +18,12 @@ def stale_fields(master: DataFrame, fields: DataFrame) -> DataFrame:
 
 
 def migration_requests(master: DataFrame) -> DataFrame:
-    """One ``requested_id`` per dataset of the master."""
-    return master.where(is_filled("datasetid")).selectExpr("datasetid AS requested_id").distinct()
+    """One ``requested_id`` per dataset of the master.
+
+    Fetching takes the same ``distinct_keys``, so Spark scans the master once for both lists.
+    """
+    named = master.where(is_filled("datasetid")).selectExpr("datasetid AS requested_id")
+    return distinct_keys(named, "requested_id")
 
 
 def migration_outcomes(answers: DataFrame) -> DataFrame:

@@ -30,20 +30,23 @@ def _read_workbooks(tables: Workspace, attached: DataFrame) -> ParsedWorkbooks:
 class AttachedDictionaries:
     """The master's attached dictionaries beside the fields of their datasets.
 
-    Few datasets have one, so the master is cut down to their ``fields`` once for all reports.
+    The attachments are classified once for all reports. Few datasets have a usable workbook, so
+    the master is also cut down once, to their ``fields``.
     """
 
     def __init__(self, tables: Workspace):
         self.tables, master = tables, tables[MASTER]
         worklist = materialize(attachments.attachment_worklist(master))
-        self.parsed, self.fields = side_by_side(
-            tables.spark,
-            lambda: _read_workbooks(tables, worklist),
-            lambda: materialize(attachments.compared_fields(master, worklist)),
+        self.parsed = _read_workbooks(tables, worklist)
+        self.classified = materialize(
+            attachments.classify_attachments(worklist, self.parsed.accepted)
         )
-        self.classified = attachments.classify_attachments(worklist, self.parsed.accepted)
         self.workbooks = attachments.usable_workbooks(self.classified)
-        self.entries = attachments.dataset_entries(self.workbooks, self.parsed.rows)
+        self.fields, self.entries = side_by_side(
+            tables.spark,
+            lambda: materialize(attachments.compared_fields(master, self.workbooks)),
+            lambda: attachments.dataset_entries(self.workbooks, self.parsed.rows),
+        )
 
     @cached_property
     def _glossary(self) -> DataFrame:

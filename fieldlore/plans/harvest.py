@@ -28,11 +28,11 @@ def _harvest(tables: Workspace) -> tuple[DataFrame, DataFrame, DataFrame]:
     )
     tabular = harvest.filter_views(views, ["tabular"])
     published = harvest.published_datasets(tables["asset_inventory"])
-    unlisted = harvest.missing_datasets(published, harvest.views_with_fields(tabular))
+    unlisted = materialize(harvest.missing_datasets(published, harvest.views_with_fields(tabular)))
     requests = union_all([harvest.child_requests(views), harvest.backfill_requests(unlisted)])
     details = materialize(_view_details(tables, requests))
 
-    maps = harvest.layered_views(views, details)
+    maps = materialize(harvest.layered_views(views, details))
     missing = harvest.missing_datasets(unlisted, harvest.views_with_fields(maps))
     fields = harvest.combine_fields(
         harvest.explode_columns(union_all([tabular, maps])),

@@ -135,7 +135,10 @@ def maintain_master(
     with Job("maintain_master", spark, input_dir, settings) as job:
         job.settings = replace(settings, buckets=job.master_buckets(MIN_BUCKET_BYTES))
         moved = changed_backend_ids(job)
-        stale, patch = job.together(lambda: _retire_stale_fields(job), lambda: materialize(moved))
+        # Only a master without buckets needs the patch's true size to be spared a shuffle.
+        stale, patch = job.together(
+            lambda: _retire_stale_fields(job), lambda: moved if job.buckets else materialize(moved)
+        )
         survivors = upsert(delete_keys(job.master(), stale), patch, insert=False)
         stored = job.save_master(maintenance.restore_documented(survivors))
         return fill_blanks(stored, "columnid", "datasetid", "nbeid", "field_documented")
