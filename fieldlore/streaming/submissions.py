stream_upload_downloads: keep fewer copies of each download

Symptom: The join of uploads and downloads took about half of the job's CPU, and its work per download grew with the number of shuffle partitions.
Evidence: Each download entered the join's state once per salt: 8 times at 12 partitions, and once per three partitions on a cluster. On ten times sf0.1, 59,464 of the 67,518 rows shuffled into the join were such copies.
Fix: Default to the square root of a third of the partitions, at least 2, which balances a much-listed file against the copies that every task carries. A running stream keeps the salts that it started with.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 884 -> 523 s, shuffle 0.57 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 1660 -> 755 s, shuffle 3.38 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 3.48 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 975 -> 502 s, shuffle 0.57 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import timedelta
+from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -108,10 +109,11 @@ def watch_downloads(
     An outer join of two streams needs watermarks, which would drop late rows. So every upload is
     stored as overdue when it arrives, and an inner join corrects that whenever its download comes.
     The responses that list one file, and the copies of one response, are spread over ``salts``
-    partitions of the join's state. Each download is kept once per salt, so by default there is one
-    salt for every three shuffle partitions: enough for a file that a third of all responses list.
+    partitions of the join's state. Each download is kept once per salt, so every further salt adds
+    to all tasks. With about one download per file, and a file that a third of all responses list,
+    the largest task is smallest at the default: the square root of a third of the partitions.
     """
-    salts = _fixed_salts(job, salts or max(8, shuffle_partitions(job.spark) // 3))
+    salts = _fixed_salts(job, salts or max(2, isqrt(shuffle_partitions(job.spark) // 3)))
     host, keys = job.settings.form_host, ["response_id", "file_id"]
     uploads = submissions.explode_submission_files(responses, host).select(
         *keys,

@@ -6,9 +6,10 @@ from pyspark.errors import StreamingQueryException
 
 from fieldlore.plans import audit_sql, harvest_sql, patches_sql
 from fieldlore.plans.common_sql import ASSIGNABLE, DONE
+from fieldlore.plans.workspace import Job
 from fieldlore.sources.folders import Folder
 from fieldlore.sources.tables import read_arrivals
-from fieldlore.streaming import jobs, runner
+from fieldlore.streaming import jobs, runner, submissions
 from tests.support.compare import assert_columns, assert_same_rows, cells, run_sql
 from tests.support.odd_portal import response, upload_url
 from tests.support.plain import PlainJobs
@@ -127,3 +128,54 @@ def test_downloads_count_from_an_hour_before_to_a_day_after(feed, make_input):
     expected += [(1, "never", "overdue"), (2, "early", "fetched")]
     assert cells(outcomes, "response_id", "file_id", "outcome") == sorted(expected)
     assert outcomes.where("isnull(fetched_at) != (outcome = 'overdue')").isEmpty()
+
+
+@pytest.fixture
+def watch(spark, settings, tmp_path):
+    """Deliver more responses and downloads, and return the outcomes once they are worked off."""
+
+    def run(responses, downloads, **options):
+        streams = []
+        for table, rows in (("form_responses", responses), ("downloaded_files", downloads)):
+            (folder := tmp_path / table).mkdir(exist_ok=True)
+            part = len(list(folder.iterdir()))
+            pq.write_table(arrow_table(table, rows), folder / f"{part}.parquet")
+            streams.append(read_arrivals(spark, str(folder), table))
+        job = Job("watching", spark, str(tmp_path), settings)
+        outcomes = submissions.watch_downloads(job, *streams, **options)
+        return cells(outcomes, "response_id", "file_id", "outcome")
+
+    return run
+
+
+def download(name, **changes):
+    fetched = {"fetched_at": at("2025-01-15T13:00:00"), "file_bytes": b"x"}
+    return {"download_url": upload_url(name)} | fetched | changes
+
+
+def upload_checkpoint(store):
+    return f"{store.root}/stream_checkpoints/{submissions.UPLOAD_OUTCOMES}"
+
+
+def test_two_copies_of_a_download_serve_all_responses_however_odd(spark, watch, store):
+    crowd = [response(number, None, "shared") for number in range(30)]
+    odd = [
+        response(None, None, "shared"),
+        response(30, None, "shared") | {"received_at": None},
+        response(31, None, "shared") | {"responses": None},
+        response(32, None, "timeless"),
+    ]
+    fetched = [download("shared"), download("timeless", fetched_at=None)]
+    assert watch([*crowd, *odd, *crowd], [*fetched, download("", download_url=None)]) == [
+        *[(number, "shared", "fetched") for number in (None, *range(30))],
+        (30, "shared", "overdue"),
+        (32, "timeless", "overdue"),
+    ]
+    kept = spark.read.load(upload_checkpoint(store), "statestore", joinSide="right")
+    assert cells(kept.select("value.download_url")).count((upload_url("shared"),)) == 2
+
+
+def test_a_stream_goes_on_with_the_salts_that_it_started_with(watch):
+    watch([response(number, None, "shared") for number in range(30)], [], salts=8)
+    outcomes = watch([], [download("shared")])
+    assert outcomes == [(number, "shared", "fetched") for number in range(30)]
