stream_upload_downloads: keep the join's state in one lean store

Symptom: Join tasks ran far longer than their rows warrant, and at 211 partitions the job passed 2.3 GB of disk on a few MB of input.
Evidence: Every batch loaded and committed four RocksDB stores in each partition, and each write was preceded by a read only to count the state's rows.
Fix: Start this stream with Spark's one-store join format and without the row count, so numRowsTotal is no longer reported. Existing checkpoints, other state providers and the session's own settings keep what they have.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 884 -> 523 s, shuffle 0.57 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 1660 -> 755 s, shuffle 3.38 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 3.48 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 975 -> 502 s, shuffle 0.57 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -13,11 +13,11 @@ from fieldlore.schemas import MASTER
 from fieldlore.scratch import scratch_path, scratch_scope
 from fieldlore.session import SHUFFLE_PARTITIONS, shuffle_partitions
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # State grows with the number of keys, so it is kept on disk and checkpointed as changes only.
 STATE_CONF = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _PROVIDER: _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 # A batch reads about this much of a stored table for each of its keys, or less.
@@ -26,13 +26,15 @@ _starting = threading.Lock()
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession, rocksdb_conf: dict[str, str]) -> Iterator[None]:
     """Apply ``STATE_CONF`` while a stream starts, where the session has no choice of its own.
 
     Every batch commits every partition of the state, so a local session gets one per core.
     """
     with _starting:
         defaults = STATE_CONF | {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
+        if spark.conf.get(_PROVIDER, _ROCKSDB) == _ROCKSDB:
+            defaults |= rocksdb_conf
         unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
             spark.conf.set(key, defaults[key])
@@ -49,10 +51,12 @@ def catch_up(
     stream: DataFrame,
     handle: Callable[[DataFrame, str], None],
     mode: str = "append",
+    rocksdb_conf: dict[str, str] | None = None,
 ) -> None:
     """Give each waiting batch to ``handle``, with an id that stays the same if it is replayed.
 
     The stream's checkpoint lies under ``name`` in the output folder, beside the tables it feeds.
+    ``rocksdb_conf`` adds to ``STATE_CONF``, unless the session keeps its state in another store.
     """
 
     def handle_batch(batch: DataFrame, batch_no: int) -> None:
@@ -69,7 +73,7 @@ def catch_up(
         .trigger(availableNow=True)
         .foreachBatch(handle_batch)
     )
-    with _state_defaults(job.spark):
+    with _state_defaults(job.spark, rocksdb_conf or {}):
         query = writer.start()
     try:
         query.awaitTermination()

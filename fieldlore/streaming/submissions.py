@@ -31,6 +31,12 @@ _EDITS = "accepted_edits"
 _FILES = "uploads_by_url"
 # The master's columns that decide whether an uploaded row is accepted.
 _GUARDS = ("datasetid", "do_not_process", "global_field", "status", "date_last_changed")
+# A join gets one store per partition instead of four, and no read before each write merely to
+# count the rows of its state. Spark keeps the format of a checkpoint that already exists.
+_JOIN_STATE_CONF = {
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def _files_by_bucket(job: Job) -> Callable[[DataFrame], Downloads] | None:
@@ -147,5 +153,5 @@ def watch_downloads(
             UPLOAD_OUTCOMES, best.select(*keys, "best.*").select(*columns), keys, batch_id
         )
 
-    catch_up(job, UPLOAD_OUTCOMES, events, merge)
+    catch_up(job, UPLOAD_OUTCOMES, events, merge, rocksdb_conf=_JOIN_STATE_CONF)
     return stored_so_far(job, UPLOAD_OUTCOMES, events)

@@ -1,5 +1,7 @@
 """Each stream ends with its batch job's result, despite late rows, repeats and a failed batch."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -175,7 +177,22 @@ def test_two_copies_of_a_download_serve_all_responses_however_odd(spark, watch,
     assert cells(kept.select("value.download_url")).count((upload_url("shared"),)) == 2
 
 
-def test_a_stream_goes_on_with_the_salts_that_it_started_with(watch):
-    watch([response(number, None, "shared") for number in range(30)], [], salts=8)
+def test_a_stream_goes_on_with_the_salts_and_stores_that_it_started_with(watch, monkeypatch):
+    with monkeypatch.context() as patched:
+        patched.setattr(submissions, "_JOIN_STATE_CONF", {})
+        watch([response(number, None, "shared") for number in range(30)], [], salts=8)
     outcomes = watch([], [download("shared")])
     assert outcomes == [(number, "shared", "fetched") for number in range(30)]
+
+
+@pytest.mark.parametrize("provider, stores", [(None, 1), ("HDFSBackedStateStoreProvider", 4)])
+def test_the_join_shares_one_store_where_the_provider_allows(spark, watch, store, provider, stores):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    if provider:
+        spark.conf.set(setting, f"org.apache.spark.sql.execution.streaming.state.{provider}")
+    try:
+        assert watch([response(1, None, "a")], [download("a")]) == [(1, "a", "fetched")]
+    finally:
+        spark.conf.unset(setting)
+    first_batch = Path(upload_checkpoint(store), "state/0/1").rglob("1.*")
+    assert len({path.parent for path in first_batch}) == stores
